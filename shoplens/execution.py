@@ -1,8 +1,10 @@
 """How the jobs cut lineage, fetch small results and overlap independent Spark actions."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -68,6 +70,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def shared(compute: Callable[[str], T]) -> Callable[[str], T]:
+    """`compute`, run once per argument even if several concurrent actions ask for it at the same time."""
+    cached, locks = cache(compute), {}
+
+    def get(key: str) -> T:
+        with locks.setdefault(key, threading.Lock()):
+            return cached(key)
+
+    return get
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

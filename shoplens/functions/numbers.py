@@ -1,37 +1,33 @@
 """Reading numbers from text, and the small transforms applied to measures. Nulls always stay null."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplens.functions.text import strip
-
 # Spark's own cast is more lenient: it accepts '45000d', '0x1p3', 'nan' and 'inf'.
-DECIMAL = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def finite(number: Column) -> Column:
     """Null in place of NaN and the infinities, which would otherwise poison every aggregate."""
-    return F.when(F.abs(number) < math.inf, number)
+    # x - x is NaN for exactly those values. Unlike a condition, this lets Spark evaluate a costly x once.
+    return F.nanvl(number + (number - number), F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, exponent and surrounding spaces; null for any other text."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & (F.abs(number) < math.inf), number)
+    return finite(F.when(text.rlike(rf"^ *+{DECIMAL} *+\z"), text.try_cast("double")))
 
 
 def parse_id(text: Column) -> Column:
     """A whole number such as '12' or '12.0', exact over the full 64 bits; null for any other text."""
     number = text.try_cast("decimal(38, 19)")
-    whole = number.try_cast("bigint")
-    return F.when(text.rlike(DECIMAL) & (number == whole.cast("decimal(19, 0)")), whole)
+    return F.when(text.rlike(rf"^ *+{DECIMAL} *+\z") & (number % 1 == 0), number.try_cast("bigint"))
 
 
 def parse_percent(text: Column) -> Column:
-    """The number in a text such as ' 7 %', not yet divided by 100."""
-    return parse_number(strip(F.replace(text, F.lit("%"))))
+    """The decimal that is left of a text such as ' 7 %' without signs and outer white space; not yet divided."""
+    number = F.regexp_extract_all(F.replace(text, F.lit("%")), F.lit(rf"(?U)^\s*+({DECIMAL})\s*+\z"))
+    return finite(F.get(number, 0).try_cast("double"))
 
 
 def at_least(number: Column, floor: float) -> Column:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # Spark's trim and a plain \s miss no-break and wide spaces; (?U) makes the classes follow Unicode.
 WHITE_SPACE = r"(?U)\s+"
-OUTER_WHITE_SPACE = r"(?U)^\s+|(?<!\s)\s++\z"
 WORD = r"(?U)\S+"
 BRACKETED_NOTE = r"\([^)\n]*+\)"
 
@@ -16,11 +15,6 @@ def nfc(text: Column) -> Column:
     return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
 
 
-def strip(text: Column) -> Column:
-    """`text` without leading and trailing Unicode white space."""
-    return F.regexp_replace(text, OUTER_WHITE_SPACE, "")
-
-
 def empty_to_null(text: Column) -> Column:
     """Null in place of the empty text."""
     return F.nullif(text, F.lit(""))

@@ -8,18 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID
-from shoplens.execution import concurrently
+from shoplens.execution import concurrently, materialize
 from shoplens.functions.literals import constant
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold
-from shoplens.ml.selection import grid, ranked
-from shoplens.ml.trees import RANKING_FOREST, Forest, rank_by_forest
-from shoplens.operators.dedupe import first_rows
+from shoplens.ml.selection import grid
+from shoplens.operators.dedupe import first_copies
 from shoplens.operators.joins import lookup
 from shoplens.operators.neighbours import NeighbourIndex, inverse_distance_mean
 from shoplens.operators.scaling import Standardizer
 
 FOLDS = 3
-SELECTED_FEATURES = 40
 RECALL = 0.95
 
 
@@ -46,13 +44,14 @@ class NeighbourModel:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `prediction`. Rows with equal features search once."""
         rows = df.withColumn("vector", _standardised(self.scaler))
-        queries = rows.select(F.lit(FOLDS).alias("space"), F.col("vector").alias("query_id"), "vector").distinct()
+        distinct = rows.select(F.lit(FOLDS).alias("space"), "vector").distinct()
+        queries = materialize(distinct.withColumn("query_id", F.monotonically_increasing_id()))
         matches = self.index.search(queries, self.setting.k, self.setting.power, RECALL)
-        means = matches.groupBy(F.col("query_id").alias("vector")).agg(_mean(self.setting.weighted).alias(PREDICTION))
-        return lookup(rows, means, ["vector"]).drop("vector")
+        means = matches.groupBy("query_id").agg(_mean(self.setting.weighted).alias(PREDICTION))
+        return lookup(rows, means.join(queries, "query_id").select("vector", PREDICTION), ["vector"]).drop("vector")
 
 
-def tune_neighbours(samples: Samples, settings: Sequence[Neighbours] = SEARCH) -> Trained:
+def train_neighbours(samples: Samples, settings: Sequence[Neighbours] = SEARCH) -> Trained:
     """The setting with the least three-fold squared error.
 
     One search per kind of distance, for the greatest k and all folds together, scores every setting.
@@ -61,20 +60,19 @@ def tune_neighbours(samples: Samples, settings: Sequence[Neighbours] = SEARCH) -
     rows = samples.rows.select(ROW_ID, LABEL, fold(FOLDS).alias("fold"), _standardised(scaler).alias("vector"))
     counts = sorted({setting.k for setting in settings})
     in_spaces = rows.withColumn("space", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).where("space != fold")
-    points = first_rows(in_spaces, ["space", "vector"], [ROW_ID], counts[-1])
+    points = first_copies(in_spaces, ["space", "vector"], counts[-1])
     points = points.selectExpr("space", f"{ROW_ID} AS point_id", "vector", LABEL)
     index = NeighbourIndex.build(points, len(samples.features), scales=[1.0] * (FOLDS + 1))
-    queries = rows.select(F.col("fold").alias("space"), F.struct(ROW_ID, LABEL).alias("query_id"), "vector")
+    queries = rows.select(F.col("fold").alias("space"), F.col(ROW_ID).alias("query_id"), "vector", LABEL)
 
     def errors_under(power: int) -> dict[Neighbours, float]:
         matches = index.search(queries, counts[-1], power, RECALL).withColumn("k", F.explode(F.lit(counts)))
-        truth = F.col("query_id")[LABEL]
-        squared = {name: (_mean(name == "weighted") - truth) ** 2 for name in ("equal", "weighted")}
-        errors = matches.where("place <= k").groupBy("query_id", "space", "k")
-        errors = errors.agg(*[error.alias(name) for name, error in squared.items()])
-        for keys in (["space", "k"], ["k"]):
-            errors = errors.groupBy(*keys).agg(*[F.avg(name).alias(name) for name in squared])
-        return {Neighbours(row.k, name == "weighted", power): row[name] for row in errors.collect() for name in squared}
+        kinds = {"equal": False, "weighted": True}
+        means = [_mean(weighted).alias(kind) for kind, weighted in kinds.items()]
+        predicted = matches.where("place <= k").groupBy("query_id", "k").agg(*means).join(queries, "query_id")
+        per_fold = predicted.groupBy("k", "space").agg(*[F.expr(f"avg(pow({kind} - {LABEL}, 2)) AS {kind}") for kind in kinds])
+        per_count = per_fold.groupBy("k").agg(*[F.avg(kind).alias(kind) for kind in kinds]).collect()
+        return {Neighbours(row.k, weighted, power): row[kind] for row in per_count for kind, weighted in kinds.items()}
 
     searches = [partial(errors_under, power) for power in {setting.power for setting in settings}]
     errors = {setting: error for found in concurrently(rows.sparkSession, searches) for setting, error in found.items()}
@@ -83,11 +81,6 @@ def tune_neighbours(samples: Samples, settings: Sequence[Neighbours] = SEARCH) -
     return Trained(NeighbourModel(index, scaler, best), choices)
 
 
-def train_neighbours(samples: Samples, settings: Sequence[Neighbours] = SEARCH, ranking: Forest = RANKING_FOREST) -> Trained:
-    """Tune on a forest's forty best features."""
-    return tune_neighbours(samples.using(ranked(rank_by_forest(samples, ranking))[:SELECTED_FEATURES]), settings)
-
-
 def _standardised(scaler: Standardizer) -> Column:
     moments = constant(list(scaler.moments.values()), "array<array<double>>")
     return F.zip_with(

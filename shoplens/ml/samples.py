@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -18,6 +19,7 @@ LABEL = "label"
 PREDICTION = "prediction"
 # Fifteen random parts combine into three folds, five folds, or a held-out fifth that cuts across the three.
 PARTS = 15
+MAX_ROWS_PER_TASK = 500_000
 
 
 class Model(Protocol):
@@ -52,6 +54,15 @@ class Samples:
         """The same rows with changed values."""
         return replace(self, rows=transform(self.rows))
 
+    def laid_out(self, rows_per_task: int) -> DataFrame:
+        """The rows in as many tasks as are worth starting for an algorithm that passes over them many times.
+
+        Their place depends on the row id alone, so that seeded sampling draws the same rows in every run.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(math.ceil(self.size / rows_per_task), cores), math.ceil(self.size / MAX_ROWS_PER_TASK), 1)
+        return self.rows.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
+
 
 @dataclass(frozen=True)
 class Trained:

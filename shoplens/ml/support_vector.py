@@ -17,21 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import quoted
-from shoplens.execution import materialize, spread
+from shoplens.execution import materialize
 from shoplens.ml.permutation import permutation_importances
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold
-from shoplens.ml.selection import grid, ranked
-from shoplens.ml.trees import RANKING_FOREST, Forest, rank_by_forest
+from shoplens.ml.selection import grid
 from shoplens.operators.array_sums import sum_over_rows
 from shoplens.operators.scaling import Standardizer
 from shoplens.operators.splitting import SEED, random_order
 
 FOLDS = 3
-LANDMARKS = 200
+LANDMARKS = 150
 ITERATIONS = 8
 # Errors closer than this to the edge of the tube are weighted as if they were this far from it.
 EDGE_SMOOTHING = 0.02
-SELECTED_FEATURES = 20
+ROWS_PER_TASK = 1_500
 MIN_REFINED_FEATURES = 10
 
 
@@ -115,7 +114,7 @@ class KernelModel:
 def tune_support_vector(samples: Samples, settings: Sequence[SupportVector] = SEARCH) -> Trained:
     """The setting with the least three-fold squared error, fitted on all samples."""
     columns = ["_fold", LABEL, *samples.features]
-    rows = materialize(spread(samples.rows.withColumn("_fold", fold(FOLDS)).select(*map(quoted, columns))))
+    rows = materialize(samples.laid_out(ROWS_PER_TASK).withColumn("_fold", fold(FOLDS)).select(*map(quoted, columns)))
     scaler = Standardizer.fit(rows, samples.features)
     drawn = samples.rows.orderBy(random_order(SEED + 1)).limit(LANDMARKS).select(feature_array(samples.features))
     landmarks = np.array([row[0] for row in drawn.collect()])
@@ -136,11 +135,8 @@ def tune_support_vector(samples: Samples, settings: Sequence[SupportVector] = SE
     return Trained(KernelModel(samples.features, maps[best.kernel], weights[best][FOLDS]), choices)
 
 
-def train_support_vector(
-    samples: Samples, settings: Sequence[SupportVector] = SEARCH, ranking: Forest = RANKING_FOREST
-) -> Trained:
-    """Tune on a forest's twenty best features, then again on those that survive shuffling; keep the better."""
-    samples = samples.using(ranked(rank_by_forest(samples, ranking))[:SELECTED_FEATURES])
+def train_support_vector(samples: Samples, settings: Sequence[SupportVector] = SEARCH) -> Trained:
+    """Tune on all the samples' features, then again on those that matter when shuffled, and keep the better."""
     first = refined = tune_support_vector(samples, settings)
     kept = {row.feature for row in permutation_importances(first.model, samples).where("is_kept").collect()}
     if MIN_REFINED_FEATURES <= len(kept) < len(samples.features):

@@ -18,7 +18,6 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.columns import ROW_ID
 from shoplens.execution import concurrently, materialize
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold, is_held_out
 from shoplens.ml.selection import grid, random_settings, ranked, without_weakest
@@ -27,7 +26,6 @@ from shoplens.operators.splitting import SEED
 FOLDS = 3
 # Spark's deepest tree stands in for no limit.
 UNLIMITED_DEPTH = 30
-MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -143,11 +141,9 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 
 def as_vectors(samples: Samples, rows_per_task: int) -> DataFrame:
-    """`part`, `label` and `features`, laid out by row id so that seeded sampling draws the same rows each run."""
-    cores = samples.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(samples.size / rows_per_task), cores), math.ceil(samples.size / MAX_ROWS_PER_TASK), 1)
-    laid_out = samples.rows.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
-    return materialize(laid_out.select("part", LABEL, feature_vector(samples.features).alias("features")))
+    """`part`, `label` and the vector `features`, computed once for all the fits that read them."""
+    vector = feature_vector(samples.features).alias("features")
+    return materialize(samples.laid_out(rows_per_task).select("part", LABEL, vector))
 
 
 def fit_trees(samples: Samples, setting: Forest | Boosting) -> Trained:

@@ -29,6 +29,6 @@ def sum_over_rows(
     partials = df.selectExpr(*[f"double({quoted(name)})" for name in columns]).mapInArrow(partial_sum, "total binary")
     zero = np.zeros(shape).ravel()
     if df.rdd.getNumPartitions() <= DIRECT_MERGE_PARTITIONS:
-        return sum((np.frombuffer(row.total) for row in partials.collect()), zero).reshape(shape)
+        return sum((np.frombuffer(total.as_buffer()) for total in partials.toArrow()["total"]), zero).reshape(shape)
     arrays = partials.rdd.map(lambda row: np.frombuffer(row.total))
     return arrays.treeAggregate(zero, operator.add, operator.add, depth=3).reshape(shape)

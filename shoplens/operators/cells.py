@@ -11,6 +11,9 @@ BLOCK_POINTS = 256
 QUERIES_PER_STEP = 256
 LEAF = -1
 
+# The lower and the upper corners of the nodes' bounding boxes.
+Boxes = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -60,6 +63,11 @@ class CellTree:
                 members += [vectors[goes_left], vectors[~goes_left]]
         return cls(*map(np.array, zip(*nodes, strict=True)))
 
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any space has more than one cell."""
+        return bool((self.child != LEAF).any())
+
     def locate(self, vectors: np.ndarray, spaces: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
         node = spaces.astype(np.int32)
@@ -68,7 +76,7 @@ class CellTree:
             node[moving] = self.child[at] + (vectors[moving, self.axis[at]] > self.threshold[at])
         return node
 
-    def boxes(self, cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def boxes(self, cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> Boxes:
         """The bounding box of every node, from those of the occupied cells. Empty ones are infinitely far."""
         lows = np.full((len(self.child), low.shape[1]), np.inf)
         highs = -lows
@@ -79,7 +87,7 @@ class CellTree:
         return lows, highs
 
     def cells_within(
-        self, boxes: tuple[np.ndarray, np.ndarray], space: int, queries: np.ndarray, radius: np.ndarray, metric: Metric
+        self, boxes: Boxes, space: int, queries: np.ndarray, radius: np.ndarray, metric: Metric
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of query number and occupied cell whose box is within that query's `radius`."""
         query, node = np.arange(len(queries)), np.full(len(queries), space)

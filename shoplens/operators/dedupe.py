@@ -29,6 +29,14 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return df.withColumn("place", place).where(F.col("place") <= count)
 
 
+def first_copies(df: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """Of the rows that are equal in `columns`, the `count` that arrived first, with their `place`.
+
+    Also adds `fingerprint`, a hash of the columns. Sorting on it first spares most comparisons of vectors.
+    """
+    return first_rows(df.withColumn("fingerprint", F.xxhash64(*columns)), ["fingerprint", *columns], [ROW_ID], count)
+
+
 def keep_first(df: DataFrame, key: str) -> DataFrame:
     """Per key, the row that arrived first, with its number of `copies`. Rows without a key all stay."""
     unmatched_row = F.when(F.col(key).isNull(), F.col(ROW_ID))

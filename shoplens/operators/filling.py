@@ -1,12 +1,15 @@
 """Filling missing values by rule. A rule whose columns are absent is skipped."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import RATES, ROW_ID, UNKNOWN, present
-from shoplens.operators.joins import lookup
+from shoplens.operators.joins import Dimension
 
 # The marketplace leaves these out when there is nothing to show: no sales, no badge, no seller.
 ABSENT_MEANS_ZERO = ("quantity_sold", "is_freeship_xtra", "is_authentic", "is_official", "store_id")
@@ -19,26 +22,33 @@ def fill_zeros(df: DataFrame) -> DataFrame:
     return df.fillna(0, present(df, ABSENT_MEANS_ZERO))
 
 
-def fill_texts(df: DataFrame) -> DataFrame:
-    """Fill the missing texts of a typed product table; what nothing else fills becomes 'Unknown'.
-
-    A store's name comes from its first named row. The grade of a known rate becomes the commonest grade.
-    """
-    graded = [status for status in present(df, RATE_OF_STATUS) if RATE_OF_STATUS[status] in df.columns]
-    grades = {
-        status: F.coalesce(status, F.when(F.col(RATE_OF_STATUS[status]).isNotNull(), grade))
-        for status, grade in commonest_values(df, graded).items()
-    }
-    if {"store_id", "store_name"} <= set(df.columns):
-        df = fill_from_same_key(df, "store_id", "store_name")
-    return df.withColumns(grades).fillna(UNKNOWN, present(df, FILLED_TEXTS))
-
-
-def fill_from_same_key(df: DataFrame, key: str, column: str) -> DataFrame:
-    """Fill nulls in `column` with the value of the earliest row that has one and the same non-null key."""
-    known = df.dropna(subset=[key, column]).groupBy(key).agg(F.min_by(column, ROW_ID).alias("_known"))
-    joined = lookup(df, known, [key], only=F.col(column).isNull() & F.col(key).isNotNull())
-    return joined.withColumn(column, F.coalesce(column, "_known")).drop("_known")
+@dataclass(frozen=True)
+class TextFiller:
+    """Each store's name in its first named row, and the commonest value of each grade column."""
+
+    store_names: Dimension | None
+    grades: dict[str, str]
+
+    @classmethod
+    def fit(cls, df: DataFrame) -> TextFiller:
+        """Learn the names and grades from the rows that have them."""
+        names = None
+        if {"store_id", "store_name"} <= set(df.columns):
+            named = df.dropna(subset=["store_id", "store_name"]).groupBy("store_id")
+            names = Dimension.of(named.agg(F.min_by("store_name", ROW_ID).alias("_first_name")), ["store_id"])
+        return cls(names, commonest_values(df, present(df, RATE_OF_STATUS)))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Fill store names, and grades whose typed rate is known. Any text still missing becomes 'Unknown'."""
+        fills = {
+            status: F.coalesce(status, F.when(F.col(RATE_OF_STATUS[status]).isNotNull(), grade))
+            for status, grade in self.grades.items()
+            if RATE_OF_STATUS[status] in df.columns
+        }
+        if self.store_names:
+            df = self.store_names.attach(df, only=F.expr("store_name IS NULL AND store_id IS NOT NULL"))
+            fills["store_name"] = F.coalesce("store_name", "_first_name")
+        return df.withColumns(fills).drop("_first_name").fillna(UNKNOWN, present(df, FILLED_TEXTS))
 
 
 def commonest_values(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:

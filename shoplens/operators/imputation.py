@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID, quoted
-from shoplens.execution import local_frame, materialize
-from shoplens.operators.dedupe import first_rows
+from shoplens.execution import local_frame, materialize, spread
+from shoplens.operators.dedupe import first_copies, first_rows
 from shoplens.operators.joins import lookup
 from shoplens.operators.neighbours import Layout, NeighbourIndex, inverse_distance_mean
 
@@ -25,10 +25,12 @@ log = logging.getLogger(__name__)
 
 # The number of spaces grows as three to the power of the number of columns.
 MAX_COLUMNS = 8
+# In so few dimensions a cell is quick to search, and large cells need few visits between them.
+LAYOUT = Layout(cell_points=32_768)
 
 
 def impute_from_neighbours(
-    df: DataFrame, columns: Sequence[str], targets: Sequence[str] | None = None, k: int = 5, layout: Layout = Layout()
+    df: DataFrame, columns: Sequence[str], targets: Sequence[str] | None = None, k: int = 5, layout: Layout = LAYOUT
 ) -> DataFrame:
     """Fill the nulls of `targets`, by default all `columns`, from the `k` rows most similar in `columns`.
 
@@ -62,49 +64,53 @@ def impute_from_neighbours(
     if not routes:
         return df.withColumns({name: F.coalesce(name, F.lit(means[name])) for name in targets})
 
-    estimates = _estimates(_nearest_donors(rows, bits, routes, k, layout), targets, k)
+    candidates = materialize(first_copies(rows, columns, k))
+    found = _estimates(_nearest_donors(candidates, bits, targets, routes, k, layout), k)
+    estimates = found.join(candidates, F.col("query_id") == F.col(ROW_ID)).select(*columns, "_estimates")
     incomplete = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in targets))
-    filled = {name: F.coalesce(name, F.col("_estimates")[name], F.lit(means[name])) for name in targets}
+    filled = {name: F.coalesce(name, F.col("_estimates")[at], F.lit(means[name])) for at, name in enumerate(targets)}
     return lookup(df, estimates, columns, only=incomplete).withColumns(filled).drop("_estimates")
 
 
 def _nearest_donors(
-    rows: DataFrame, bits: dict[str, int], routes: list[tuple[int, int]], k: int, layout: Layout
+    candidates: DataFrame,
+    bits: dict[str, int],
+    targets: list[str],
+    routes: list[tuple[int, int]],
+    k: int,
+    layout: Layout,
 ) -> DataFrame:
-    """Per distinct incomplete row (`query_id`, its values) and space: the nearest `donors` and `distance`."""
-    spark, columns = rows.sparkSession, list(bits)
+    """For the first of each set of equal rows, in each of its spaces: the nearest points and their `donors`."""
+    spark = candidates.sparkSession
     spaces = sorted({(donor, own & donor) for own, donor in routes})
     numbers = {space: number for number, space in enumerate(spaces)}
-    schema = "pattern int, shared int, space int"
-    donor_routes = local_frame(spark, [(*space, number) for space, number in numbers.items()], schema)
-    query_routes = local_frame(spark, [(own, own & donor, numbers[donor, own & donor]) for own, donor in routes], schema)
-
-    candidates = materialize(first_rows(rows, columns, [ROW_ID], k))
-    values = F.struct(*columns)
+    donor_routes = [(*space, number) for space, number in numbers.items()]
+    query_routes = [(own, own & donor, numbers[donor, own & donor]) for own, donor in routes]
     on_shared = ", ".join(f"if(shared & {bit} > 0, {quoted(name)}, 0D)" for name, bit in bits.items())
-    vector = F.expr(f"array({on_shared})").alias("vector")
-    projected = candidates.join(F.broadcast(donor_routes), "pattern").select("space", vector, ROW_ID, values.alias("values"))
+    on_offer = ", ".join(f"if(shared & {bits[name]} = 0, {quoted(name)}, NULL)" for name in targets)
+
+    def projected(rows: DataFrame, along: list[tuple[int, int, int]]) -> DataFrame:
+        routed = rows.join(F.broadcast(local_frame(spark, along, "pattern int, shared int, space int")), "pattern")
+        return routed.selectExpr("space", ROW_ID, f"array({on_shared}) AS vector", f"array({on_offer}) AS offers")
+
     # A point is known by its first donor. The k nearest points by that order hold the k nearest donors.
     points = (
-        first_rows(projected, ["space", "vector"], [ROW_ID], k)
-        .groupBy("space", "vector")
-        .agg(F.min(ROW_ID).alias("point_id"), F.collect_list(F.struct(ROW_ID, "values")).alias("donors"))
+        first_copies(projected(spread(candidates), donor_routes), ["space", "vector"], k)
+        .groupBy("fingerprint", "space", "vector")
+        .agg(F.min(ROW_ID).alias("point_id"), F.collect_list(F.struct(ROW_ID, "offers")).alias("donors"))
+        .drop("fingerprint")
     )
-    queries = candidates.where("place = 1").join(F.broadcast(query_routes), "pattern")
-    scales = [len(columns) / shared.bit_count() for _, shared in spaces]
-    index = NeighbourIndex.build(points, len(columns), scales, layout)
-    return index.search(queries.select("space", values.alias("query_id"), vector), k)
+    queries = projected(candidates.where("place = 1"), query_routes).withColumnRenamed(ROW_ID, "query_id")
+    scales = [len(bits) / shared.bit_count() for _, shared in spaces]
+    return NeighbourIndex.build(points, len(bits), scales, layout).search(queries, k)
 
 
-def _estimates(matches: DataFrame, targets: Sequence[str], k: int) -> DataFrame:
-    """The values of each distinct incomplete row, with `_estimates`: a map from column name to estimate."""
-    donors = matches.select("query_id", "distance", F.inline("donors"))
-    gifts = [F.when(F.col("query_id")[name].isNull(), F.col("values")[name]).alias(name) for name in targets]
+def _estimates(matches: DataFrame, k: int) -> DataFrame:
+    """Per `query_id`, `_estimates`: a map from the number of a target to its estimate."""
     offers = (
-        donors.select("query_id", "distance", ROW_ID, *gifts)
-        .unpivot(["query_id", "distance", ROW_ID], list(targets), "target", "value")
+        matches.select("query_id", "distance", F.inline("donors"))
+        .select("query_id", "distance", ROW_ID, F.posexplode("offers").alias("target", "value"))
         .where("value IS NOT NULL")
-        .repartition("query_id")
     )
     return (
         first_rows(offers, ["query_id", "target"], ["distance", ROW_ID], k)
@@ -112,5 +118,4 @@ def _estimates(matches: DataFrame, targets: Sequence[str], k: int) -> DataFrame:
         .agg(inverse_distance_mean(F.col("value")).alias("estimate"))
         .groupBy("query_id")
         .agg(F.expr("map_from_entries(collect_list(struct(target, estimate))) AS _estimates"))
-        .select("query_id.*", "_estimates")
     )

@@ -1,7 +1,10 @@
 """Enriching a large table from a dimension whose size is not known beforehand."""
 
+from __future__ import annotations
+
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,33 +13,45 @@ from pyspark.sql import functions as F
 from shoplens.columns import ROW_ID, present, quoted
 from shoplens.execution import materialize
 
+BROADCAST_SETTING = "spark.shoplens.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_LANE = 1_000_000
 # A key that is not among this many hottest ones holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    only: Column | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_lane: int = ROWS_PER_LANE,
-) -> DataFrame:
-    """Add the columns of `dimension`, which has one row per key, to `facts`; null without a match.
-
-    A null key matches a null key. With `only`, the other fact rows get nulls and are never shuffled.
-    The dimension is measured first and broadcast if it is small. Otherwise both sides are shuffled, and
-    each hot key is spread over as many lanes as its rows need.
-    """
-    dimension = materialize(dimension)
-    wanted = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
-    if _size_in_bytes(dimension) <= broadcast_bytes:
-        marked = facts.withColumn("_wanted", wanted)
-        return _left_join(marked, F.broadcast(dimension), keys, F.col("_wanted")).drop("_wanted")
-    joined = _salted_join(facts.where(wanted), dimension, keys, rows_per_lane)
-    return joined.unionByName(facts.where(~wanted), allowMissingColumns=True)
+@dataclass(frozen=True)
+class Dimension:
+    """A materialised table with one row per key, and whether it was measured small enough to broadcast."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str]) -> Dimension:
+        """Compute and measure `df`. The session setting `spark.shoplens.broadcastBytes` moves the limit."""
+        rows = materialize(df)
+        limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+        return cls(rows, keys, _size_in_bytes(rows) <= limit)
+
+    def attach(self, facts: DataFrame, only: Column | None = None, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+        """Add the dimension's columns to `facts`; null without a match. A null key matches a null key.
+
+        A large dimension is joined by shuffling, with each hot key spread over as many lanes as its rows
+        need. With `only`, the other fact rows get nulls and are never shuffled.
+        """
+        wanted = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+        if self.is_small:
+            marked = facts.withColumn("_wanted", wanted)
+            return _left_join(marked, F.broadcast(self.rows), self.keys, F.col("_wanted")).drop("_wanted")
+        joined = _salted_join(facts.where(wanted), self.rows, self.keys, rows_per_lane)
+        return joined.unionByName(facts.where(~wanted), allowMissingColumns=True)
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], only: Column | None = None) -> DataFrame:
+    """Measure a dimension and attach it to `facts` once."""
+    return Dimension.of(dimension, keys).attach(facts, only)
 
 
 def _size_in_bytes(df: DataFrame) -> int:
@@ -62,4 +77,4 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], ro
     lane = F.pmod(F.xxhash64(*map(quoted, present(facts, [ROW_ID]) or facts.columns)), lanes)
     spread = _left_join(facts, hot, keys).withColumn("_lane", lane).drop("_lanes")
     copied = _left_join(dimension, hot, keys).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return _left_join(spread, copied.drop("_lanes"), [*keys, "_lane"]).drop("_lane")
+    return _left_join(spread, copied.drop("_lanes").hint("merge"), [*keys, "_lane"]).drop("_lane")

@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 
 from shoplens.columns import ROW_ID
 from shoplens.execution import collect_bounded, materialize, shuffle_width
-from shoplens.operators.cells import LEAF, CellTree, Metric, search_cell
-from shoplens.operators.dedupe import first_rows
+from shoplens.operators.cells import Boxes, CellTree, Metric, search_cell
+from shoplens.operators.dedupe import first_copies, first_rows
 from shoplens.operators.joins import lookup
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,10 @@ class Layout:
     """How much work one task gets: the points per cell, and the queries that meet them at a time."""
 
     cell_points: int = 4_096
-    lane_queries: int = 50_000
+    lane_queries: int = 100_000
+
+
+DEFAULT_LAYOUT = Layout()
 
 
 @dataclass(frozen=True)
@@ -54,14 +57,15 @@ class NeighbourIndex:
     """Points placed in cells, ready to be searched any number of times."""
 
     points: DataFrame
+    dimensions: int
     tree: CellTree
-    boxes: tuple[np.ndarray, np.ndarray]
+    boxes: Boxes | None
     scales: tuple[float, ...]
     layout: Layout
 
     @classmethod
     def build(
-        cls, points: DataFrame, dimensions: int, scales: Sequence[float] = (1.0,), layout: Layout = Layout()
+        cls, points: DataFrame, dimensions: int, scales: Sequence[float] = (1.0,), layout: Layout = DEFAULT_LAYOUT
     ) -> NeighbourIndex:
         """Index `points`: `space`, a `point_id` unique in it, a finite `vector`, and any columns to hand back.
 
@@ -69,56 +73,53 @@ class NeighbourIndex:
         entry in `scales` for its metric. No cut can separate equal vectors, so reduce them to the first k.
         """
         points = materialize(points)
-        total = points.count()
-        fraction = min(SAMPLE_PER_CELL / layout.cell_points, MAX_SAMPLE_VALUES / max(total * dimensions, 1), 1)
+        fraction = min(SAMPLE_PER_CELL / layout.cell_points, MAX_SAMPLE_VALUES / max(points.count() * dimensions, 1))
         drawn = points.where(_drawn(fraction, "space", "point_id")).select("space", "vector")
         sample = collect_bounded(drawn, 2 * MAX_SAMPLE_VALUES // dimensions, "sampled points")
         vectors, spaces = _matrix(sample["vector"], dimensions), sample["space"].to_numpy()
         leaf_size = min(SAMPLE_PER_CELL, layout.cell_points)
         tree = CellTree.grow([vectors[spaces == space] for space in range(len(scales))], leaf_size)
-
-        placed = points.withColumn("cell", _cell(tree, dimensions))
-        corners = [
-            F.expr(f"array({', '.join(f'{extreme}(vector[{axis}])' for axis in range(dimensions))})").alias(extreme)
-            for extreme in ("min", "max")
-        ]
-        cells = collect_bounded(placed.groupBy("cell").agg(*corners), MAX_CELLS, "cells")
-        low, high = _matrix(cells["min"], dimensions), _matrix(cells["max"], dimensions)
-        return cls(placed.drop("space"), tree, tree.boxes(cells["cell"].to_numpy(), low, high), tuple(scales), layout)
+        placed = points.withColumn("cell", _cell(tree, dimensions)).drop("space")
+        boxes = _bounding_boxes(placed, tree, dimensions) if tree.has_cuts else None
+        return cls(placed, dimensions, tree, boxes, tuple(scales), layout)
 
     def search(self, queries: DataFrame, k: int, power: int = 2, recall: float = 1.0) -> DataFrame:
-        """The `k` nearest points of each query, which has a `space`, a `query_id` unique in it and a `vector`.
+        """The `k` nearest points of each query: a `space`, a bigint `query_id` unique in it, and a `vector`.
 
-        Gives `space`, `query_id`, the point's columns, `distance` and `place`; ties go to the smaller
-        `point_id`. About the share `recall` of the matches is no farther than the true k-th neighbour.
+        Gives `space`, `query_id`, the point's columns, `distance` and `place`, partitioned by `query_id`;
+        ties go to the smaller `point_id`. About the share `recall` of the matches is no farther than the
+        true k-th neighbour. The queries are read a few times, so they should be cheap to compute.
         """
-        queries = materialize(queries.select("space", "query_id", "vector"))
+        queries = queries.select("space", "query_id", "vector")
+        count = queries.count()
         is_large = len(self.tree.child) > 2 * TRIAL_CELLS * len(self.scales)
-        reach = self._reach_for(queries, k, power, recall) if recall < 1 and is_large else 1.0
-        return self._search(queries.withColumn("reach", F.lit(reach)), k, power).drop("reach")
+        reach = self._reach_for(queries, count, k, power, recall) if recall < 1 and is_large else 1.0
+        return self._search(queries.withColumn("reach", F.lit(reach)), count, k, power).drop("reach")
 
-    def _reach_for(self, queries: DataFrame, k: int, power: int, recall: float) -> float:
+    def _reach_for(self, queries: DataFrame, count: int, k: int, power: int, recall: float) -> float:
         """The smallest share of the radius that still gives `recall` on a sample of the queries."""
-        trial = queries.where(_drawn(TRIAL_QUERIES / max(queries.count(), 1), "query_id", "space"))
-        found = self._search(materialize(trial.withColumn("reach", F.explode(F.lit(list(REACHES))))), k, power)
-        true_radius = F.expr("max(if(reach = 1, distance, NULL))").over(Window.partitionBy("space", "query_id"))
+        trial = queries.where(_drawn(TRIAL_QUERIES / max(count, 1), "query_id", "space"))
+        trial = materialize(trial.withColumn("reach", F.explode(F.lit(list(REACHES)))))
+        found = self._search(trial, trial.count(), k, power)
+        true_radius = F.expr("max(if(reach = 1, distance, NULL))").over(Window.partitionBy("query_id", "space"))
         hits = found.select("reach", (F.col("distance") <= true_radius).cast("int").alias("hit"))
         measured = dict(hits.groupBy("reach").avg("hit").collect())
         log.info("Recall by share of the search radius: %s", sorted(measured.items()))
         return min((reach for reach, share in measured.items() if share >= recall), default=1.0)
 
-    def _search(self, queries: DataFrame, k: int, power: int) -> DataFrame:
-        at_home = queries.withColumns({"cell": _cell(self.tree, self.boxes[0].shape[1]), "radius": F.lit(np.inf)})
-        first = materialize(self._visit(at_home, k, power, plan_visits=True))
-        matches, visits = first.where("cell IS NULL"), first.where("cell IS NOT NULL").select(*at_home.columns)
-        if len(self.tree.child) > len(self.scales):
-            matches = matches.unionByName(self._visit(visits, k, power, plan_visits=False))
-        matches = matches.drop("vector", "cell", "radius")
+    def _search(self, queries: DataFrame, count: int, k: int, power: int) -> DataFrame:
+        at_home = queries.withColumns({"cell": _cell(self.tree, self.dimensions), "radius": F.lit(np.inf)})
+        matches = self._visit(at_home, count, k, power, self.boxes)
+        if self.tree.has_cuts:
+            first = materialize(matches)
+            visits = first.where("cell IS NOT NULL").select(*at_home.columns)
+            matches = first.where("cell IS NULL").unionByName(self._visit(visits, count, k, power, None))
+        matches = matches.drop("vector", "cell", "radius").repartition(shuffle_width(queries.sparkSession), "query_id")
         return first_rows(matches, ["query_id", "space", "reach"], ["distance", "point_id"], k)
 
-    def _visit(self, visits: DataFrame, k: int, power: int, plan_visits: bool) -> DataFrame:
-        """Matches in the visited cells and, if asked, the visits still to make: the rows with a `cell`."""
-        tree, boxes, scales, dimensions = self.tree, self.boxes, self.scales, self.boxes[0].shape[1]
+    def _visit(self, visits: DataFrame, count: int, k: int, power: int, boxes: Boxes | None) -> DataFrame:
+        """Matches in the visited cells and, given `boxes`, the visits still to make: the rows with a `cell`."""
+        tree, scales, dimensions = self.tree, self.scales, self.dimensions
         query_key = ["space", "query_id", "reach"]
         payload = [name for name in self.points.columns if name not in ("vector", "cell")]
         fields = [*visits.schema, *(self.points.schema[name] for name in payload)]
@@ -138,7 +139,7 @@ class NeighbourIndex:
                 columns = {name: queries[name].take(query) for name in query_key}
                 columns |= {name: points[name].take(point) for name in payload}
                 parts.append(pa.table(columns | {"distance": distance}))
-            if plan_visits:
+            if boxes:
                 query, cell = tree.cells_within(boxes, space, vectors, radius * queries["reach"].to_numpy(), metric)
                 away = cell != queries["cell"][0].as_py()
                 columns = {name: queries[name].take(query[away]) for name in (*query_key, "vector")}
@@ -149,12 +150,14 @@ class NeighbourIndex:
         # Both sides may stem from one table; toDF gives their columns the separate identities a cogroup needs.
         queries, points = (
             side.toDF(*side.columns).drop("lanes").repartition(width, *key).groupBy(*key)
-            for side in self._in_lanes(visits)
+            for side in self._in_lanes(visits, count)
         )
         return queries.cogroup(points).applyInArrow(meet, schema)
 
-    def _in_lanes(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _in_lanes(self, visits: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
         """Spread the visitors of a crowded cell over several lanes, each with a copy of the cell's points."""
+        if count <= self.layout.lane_queries:
+            return visits.withColumn("lane", F.lit(0)), self.points.withColumn("lane", F.lit(0))
         loads = visits.groupBy("cell").agg(F.ceil(F.count("*") / self.layout.lane_queries).cast("int").alias("lanes"))
         crowded = collect_bounded(loads.where("lanes > 1"), MAX_CELLS, "crowded cells")
         crowded = F.broadcast(visits.sparkSession.createDataFrame(crowded, loads.schema))
@@ -166,24 +169,28 @@ class NeighbourIndex:
 
 
 def nearest_rows(
-    rows: DataFrame, dimensions: int, k: int, recall: float = 1.0, layout: Layout = Layout()
+    rows: DataFrame, dimensions: int, k: int, recall: float = 1.0, layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """For each `row_id`, the `k` other rows whose `vector` is nearest: `place`, `neighbour_id`, `distance`.
 
-    Copies of a vector search once, together, and only the first k + 1 of them can be anyone's neighbour.
+    Only the first k + 1 copies of a vector take part in the search. Any further copy's neighbours are
+    simply the first k.
     """
-    rows = materialize(rows.select(F.col(ROW_ID), "vector"))
-    candidates = materialize(first_rows(rows, ["vector"], [ROW_ID], k + 1).withColumn("space", F.lit(0)))
-    index = NeighbourIndex.build(candidates.selectExpr("space", "row_id AS point_id", "vector"), dimensions, layout=layout)
-    queries = candidates.where("place = 1").withColumn("query_id", F.col("vector"))
-    found = index.search(queries, k + 1, recall=recall).groupBy(F.col("query_id").alias("vector"))
-    lists = found.agg(F.expr("sort_array(collect_list(struct(distance, point_id))) AS nearest"))
-    others = f"posexplode(slice(filter(nearest, other -> other.point_id != row_id), 1, {k})) AS (position, other)"
-    return (
-        lookup(rows, lists, ["vector"])
-        .selectExpr(ROW_ID, others)
-        .selectExpr(ROW_ID, "position + 1 AS place", "other.point_id AS neighbour_id", "other.distance")
+    rows = materialize(rows.select(ROW_ID, "vector"))
+    searching = materialize(first_copies(rows, ["vector"], k + 1).withColumn("space", F.lit(0)))
+    points = searching.selectExpr("space", f"{ROW_ID} AS point_id", "vector")
+    index = NeighbourIndex.build(points, dimensions, layout=layout)
+    found = index.search(searching.withColumnRenamed(ROW_ID, "query_id"), k + 1, recall=recall)
+    others = first_rows(found.where("point_id != query_id"), ["query_id"], ["distance", "point_id"], k)
+
+    common = searching.groupBy("vector").agg(F.sort_array(F.collect_list(ROW_ID)).alias("first_copies"))
+    later_copies = (
+        lookup(rows, common.where(F.size("first_copies") > k), ["vector"])
+        .where(F.col(ROW_ID) > F.array_max("first_copies"))
+        .select(ROW_ID, F.posexplode(F.slice("first_copies", 1, k)).alias("position", "neighbour_id"))
+        .selectExpr(ROW_ID, "position + 1 AS place", "neighbour_id", "0D AS distance")
     )
+    return later_copies.union(others.select("query_id", "place", "point_id", "distance"))
 
 
 def inverse_distance_mean(value: Column) -> Column:
@@ -202,8 +209,17 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=float).reshape(-1, dimensions)
 
 
+def _bounding_boxes(placed: DataFrame, tree: CellTree, dimensions: int) -> Boxes:
+    corners = [
+        F.expr(f"array({', '.join(f'{extreme}(vector[{axis}])' for axis in range(dimensions))})").alias(extreme)
+        for extreme in ("min", "max")
+    ]
+    cells = collect_bounded(placed.groupBy("cell").agg(*corners), MAX_CELLS, "cells")
+    return tree.boxes(cells["cell"].to_numpy(), _matrix(cells["min"], dimensions), _matrix(cells["max"], dimensions))
+
+
 def _cell(tree: CellTree, dimensions: int) -> Column:
-    if (tree.child == LEAF).all():
+    if not tree.has_cuts:
         return F.col("space")
 
     @F.arrow_udf("int")

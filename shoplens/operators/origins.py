@@ -3,41 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import ResultTooLarge, collect_bounded
-from shoplens.functions.literals import constant
 from shoplens.functions.text import normalize_text, split_list
-from shoplens.operators.joins import lookup
+from shoplens.operators.joins import Dimension
 
 OTHER = "Other"
 # Hyphens are left alone because they occur inside country names.
 SEPARATORS = "/,;|"
-MAX_INLINE_ALIASES = 1_000
 
 
-def origin_pieces(origin: Column) -> Column:
-    """The normalised, non-empty pieces of an origin text."""
-    return split_list(normalize_text(origin), SEPARATORS)
-
-
-def with_countries(df: DataFrame, aliases: DataFrame, inline_limit: int = MAX_INLINE_ALIASES) -> DataFrame:
-    """Add `countries`, the sorted distinct labels of `origin`, and `unmatched`, its pieces without a spelling.
+def origin_labels(df: DataFrame, aliases: DataFrame) -> Dimension:
+    """Per distinct `origin`: `countries`, its sorted distinct labels, and `unmatched`, its unknown pieces.
 
     A piece that `aliases` (spelling, country) doesn't know gives 'Other', and so does an origin without
-    pieces. A short alias table becomes a literal, so nothing is shuffled; a long one is joined to the
-    distinct origin texts.
+    pieces. Sellers repeat their origins, so the text work is done once per spelling, not once per row.
     """
-    try:
-        known = collect_bounded(aliases.select("spelling", "country"), inline_limit, "aliases").to_pydict()
-    except ResultTooLarge:
-        labelled = lookup(df, _labels_by_join(df.select("origin").distinct(), aliases), ["origin"])
-    else:
-        country = constant(dict(zip(known["spelling"], known["country"], strict=True)), "map<string, string>")
-        pieces = origin_pieces(F.col("origin"))
-        labelled = df.withColumn("_labels", F.transform(pieces, lambda piece: F.try_element_at(country, piece)))
-    labels = F.transform("_labels", lambda label: F.coalesce(label, F.lit(OTHER)))
-    countries = F.when(F.size("_labels") > 0, F.sort_array(F.array_distinct(labels))).otherwise(F.array(F.lit(OTHER)))
-    unmatched = F.coalesce(F.array_size("_labels") - F.array_size(F.array_compact("_labels")), F.lit(0))
-    return labelled.withColumns({"countries": countries, "unmatched": unmatched}).drop("_labels")
+    pieces = _pieces(df.select("origin").distinct()).join(aliases, "spelling", "left")
+    labels = pieces.groupBy("origin").agg(
+        F.sort_array(F.collect_set(F.coalesce("country", F.lit(OTHER)))).alias("countries"),
+        (F.count("spelling") - F.count("country")).cast("int").alias("unmatched"),
+    )
+    return Dimension.of(labels, ["origin"])
+
+
+def with_countries(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add the `countries` and `unmatched` of each row's origin."""
+    return origin_labels(df, aliases).attach(df)
 
 
 def countries_text(countries: Column) -> Column:
@@ -45,19 +35,13 @@ def countries_text(countries: Column) -> Column:
     return F.array_join(countries, ", ")
 
 
-def countries_of_text(origin: Column) -> Column:
-    """The labels of a canonical origin text."""
-    return F.split(origin, ", ")
-
-
 def unknown_spellings(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """The origin pieces that `aliases` lacks, with the number of `mentions` of each."""
-    texts = df.groupBy("origin").count().withColumn("pieces", origin_pieces(F.col("origin")))
-    pieces = texts.select(F.explode("pieces").alias("spelling"), "count")
+    pieces = _pieces(df.groupBy("origin").count()).dropna(subset="spelling")
     return pieces.groupBy("spelling").agg(F.sum("count").alias("mentions")).join(aliases, "spelling", "left_anti")
 
 
-def _labels_by_join(origins: DataFrame, aliases: DataFrame) -> DataFrame:
-    pieces = origins.withColumn("pieces", origin_pieces(F.col("origin")))
-    matched = lookup(pieces.select("origin", F.explode("pieces").alias("spelling")), aliases, ["spelling"])
-    return matched.groupBy("origin").agg(F.collect_list(F.struct("country"))["country"].alias("_labels"))
+def _pieces(origins: DataFrame) -> DataFrame:
+    """One row per normalised, non-empty piece, as `spelling`; one with null for an origin without any."""
+    split = origins.withColumn("pieces", split_list(normalize_text(F.col("origin")), SEPARATORS))
+    return split.withColumn("spelling", F.explode_outer("pieces")).drop("pieces")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID, TARGET
-from shoplens.execution import spread
 from shoplens.operators.dedupe import first_rows, latest
 from shoplens.plans.collection import assembly
 from shoplens.plans.collection.dimensions import CATALOG_VALUES, ProductCatalog, StoreDimension
@@ -108,5 +107,5 @@ def top_sellers_per_subcategory(spark: SparkSession, data_dir: str) -> DataFrame
 def export_products_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the product table as quoted CSV files and return what is read back from them."""
     products, path = stored_products(spark, data_dir), OutputFolder.open(spark, out_dir).path("products_csv")
-    write_csv(spread(products), path)
+    write_csv(products, path)
     return read_csv(spark, path, products.schema)

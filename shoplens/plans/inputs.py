@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID, present
+from shoplens.execution import spread
 from shoplens.operators.coercion import type_products
 from shoplens.sources.schemas import PRODUCT_FIELDS
 from shoplens.sources.tables import read_as_stored, read_table
@@ -20,7 +21,7 @@ def typed_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 def stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """`row_id` and whichever product columns `raw_products` has, not yet typed."""
     raw = read_as_stored(spark, data_dir, "raw_products")
-    return raw.selectExpr(*present(raw, [ROW_ID, *PRODUCT_FIELDS]))
+    return spread(raw.selectExpr(*present(raw, [ROW_ID, *PRODUCT_FIELDS])))
 
 
 def crawled_since(moment: str) -> Column:

@@ -1,18 +1,17 @@
 """Running models on one train/test split, saving what each of them found, and comparing them."""
 
-from __future__ import annotations
-
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID, TARGET
-from shoplens.execution import concurrently, local_frame
-from shoplens.ml import elastic_net, metrics, nearest, support_vector, trees
-from shoplens.ml.elastic_net import LinearModel
+from shoplens.execution import concurrently, local_frame, shared
+from shoplens.ml import metrics, nearest, support_vector, trees
+from shoplens.ml.elastic_net import SEGMENT_GRID, LinearModel, train_elastic_net
 from shoplens.ml.metrics import ALL, HIGH, LOW, PREDICTED, TRUTH
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, Trainer
 from shoplens.ml.segments import segment_of
@@ -28,61 +27,70 @@ log = logging.getLogger(__name__)
 # Cross-validation needs a row in each of five folds.
 MIN_TRAIN_ROWS = 5
 TOP_FEATURES = 10
-# These repeat what reputation_score and video_count say, and only dilute the boosted model's importances.
-REDUNDANT_FOR_BOOSTING = ("review_count", "has_video")
-
-
-def _train_lean_boosting(samples: Samples) -> Trained:
-    return trees.train_boosting(samples.using([name for name in samples.features if name not in REDUNDANT_FOR_BOOSTING]))
+SELECTED_FEATURES = 20
 
 
-TRAINERS: dict[tuple[str, str], Trainer] = {
-    (ALL, "elastic_net"): elastic_net.train_elastic_net,
-    (ALL, "random_forest"): trees.train_forest,
-    (ALL, "gradient_boosting"): _train_lean_boosting,
-    (LOW, "boosting"): trees.train_leaf_limited_boosting,
-    (LOW, "support_vector"): support_vector.train_support_vector,
-    (LOW, "neighbours"): nearest.train_neighbours,
-    (HIGH, "elastic_net"): partial(elastic_net.train_elastic_net, settings=elastic_net.SEGMENT_GRID, drop_weakest=True),
-    (HIGH, "forest"): trees.train_pruned_forest,
-    (HIGH, "boosting"): trees.train_pruned_boosting,
+@dataclass(frozen=True)
+class Recipe:
+    """A trainer and its features: all but those `without`, or just the `best` by a forest's ranking."""
+
+    trainer: Trainer
+    without: tuple[str, ...] = ()
+    best: int | None = None
+
+
+RECIPES = {
+    (ALL, "elastic_net"): Recipe(train_elastic_net),
+    (ALL, "random_forest"): Recipe(trees.train_forest),
+    # These two repeat what reputation_score and video_count say, and only dilute the importances.
+    (ALL, "gradient_boosting"): Recipe(trees.train_boosting, without=("review_count", "has_video")),
+    (LOW, "boosting"): Recipe(trees.train_leaf_limited_boosting),
+    (LOW, "support_vector"): Recipe(support_vector.train_support_vector, best=SELECTED_FEATURES),
+    (LOW, "neighbours"): Recipe(nearest.train_neighbours, best=40),
+    (HIGH, "elastic_net"): Recipe(partial(train_elastic_net, settings=SEGMENT_GRID, drop_weakest=True)),
+    (HIGH, "forest"): Recipe(trees.train_pruned_forest),
+    (HIGH, "boosting"): Recipe(trees.train_pruned_boosting),
 }
 
 
-@dataclass(frozen=True)
 class Experiment:
-    """Models named by segment and model. Each keeps its predictions and reports in `<out>/<segment>_<model>`."""
-
-    train: DataFrame
-    test: DataFrame
-    out: OutputFolder
-    trainers: dict[tuple[str, str], Trainer] = field(default_factory=TRAINERS.copy)
-
-    @classmethod
-    def on(cls, train: DataFrame, test: DataFrame, out: OutputFolder) -> Experiment:
-        """Drop the leaking features from both tables, and give `test` every column of `train`."""
-        train = train.drop(*LEAKING_FEATURES)
-        return cls(train, conform_columns(test.drop(*LEAKING_FEATURES), train), out)
-
-    def samples(self, segment: str) -> Samples:
-        """The train rows of a segment."""
-        return Samples.of(_rows_of(self.train, segment))
-
-    def fit(self, segment: str, trainer: Trainer) -> Trained:
+    """Models named by segment and model. Each keeps its predictions and reports in `<out>/<segment>_<model>`.
+
+    The leaking features are dropped from both tables, and `test` gets any column of `train` that it lacks.
+    A segment's `samples` and feature `importances` are computed once for all of its models.
+    """
+
+    def __init__(
+        self,
+        train: DataFrame,
+        test: DataFrame,
+        out: OutputFolder,
+        recipes: Mapping[tuple[str, str], Recipe] = RECIPES,
+        ranking: trees.Forest = trees.RANKING_FOREST,
+    ):
+        self.train = train.drop(*LEAKING_FEATURES)
+        self.test = conform_columns(test.drop(*LEAKING_FEATURES), self.train)
+        self.out = out
+        self.recipes = recipes
+        self.samples = shared(lambda segment: Samples.of(_rows_of(self.train, segment)))
+        self.importances = shared(lambda segment: trees.rank_by_forest(self.samples(segment), ranking))
+
+    def fit(self, segment: str, recipe: Recipe) -> Trained:
         """Train on a segment. One too small to tune on gets the mean of its train rows, 0 without any."""
         samples = self.samples(segment)
-        if samples.size >= MIN_TRAIN_ROWS:
-            return trainer(samples)
-        log.warning("Segment '%s' has only %d train rows; predicting their mean", segment, samples.size)
-        mean = samples.rows.agg(F.avg(LABEL)).first()[0]
-        return Trained(LinearModel(mean or 0.0, {}), {"chosen": "mean", "train_rows": samples.size})
+        if samples.size < MIN_TRAIN_ROWS:
+            log.warning("Segment '%s' has only %d train rows; predicting their mean", segment, samples.size)
+            mean = samples.rows.agg(F.avg(LABEL)).first()[0]
+            return Trained(LinearModel(mean or 0.0, {}), {"chosen": "mean", "train_rows": samples.size})
+        features = ranked(self.importances(segment))[: recipe.best] if recipe.best else samples.features
+        return recipe.trainer(samples.using([name for name in features if name not in recipe.without]))
 
     def run(self, segment: str, model: str) -> DataFrame:
         """Train a model and save its predictions of the test rows, unless they are there already."""
         folder = self._folder(segment, model)
 
         def train_and_predict() -> DataFrame:
-            trained = self.fit(segment, self.trainers[segment, model])
+            trained = self.fit(segment, self.recipes[segment, model])
             folder.report("choices", trained.choices)
             if trained.importances:
                 folder.write("importances", importance_table(self.out.spark, trained.importances))
@@ -112,14 +120,14 @@ class Experiment:
 
     def compare_full_models(self) -> DataFrame:
         """Run the models of all products and compare them on both scales."""
-        compared = metrics.compare_on_both_scales(self.run_all([model for model in self.trainers if model[0] == ALL]))
+        compared = metrics.compare_on_both_scales(self.run_all([model for model in self.recipes if model[0] == ALL]))
         return self.out.write("comparison", compared.withColumnRenamed("n", "test_rows").drop("skipped"))
 
     def compare_segment_models(self) -> DataFrame:
         """Run the models of low and of high sellers and compare them. A segment too small gets null metrics."""
         sizes = self.segment_sizes()
         self.out.report("segment_sizes", sizes)
-        models = [model for model in self.trainers if model[0] in sizes]
+        models = [model for model in self.recipes if model[0] in sizes]
         usable = {segment for segment, size in sizes.items() if size[TRAIN] >= MIN_TRAIN_ROWS and size[TEST]}
         self.run_all([model for model in models if model[0] in usable])
         scores = metrics.compare_within_segments(self.saved_predictions(models))

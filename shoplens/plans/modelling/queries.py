@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.columns import MEASURES, ROW_ID, TARGET
-from shoplens.execution import concurrently, local_frame
-from shoplens.ml import elastic_net, metrics, trees
+from shoplens.execution import concurrently, local_frame, spread
+from shoplens.ml import elastic_net, metrics
 from shoplens.ml.early_stopping import boost_until_stalled
 from shoplens.ml.elastic_net import Moments, Penalty
 from shoplens.ml.metrics import ALL, HIGH, LOW, PREDICTED, TRUTH
@@ -16,13 +16,12 @@ from shoplens.ml.permutation import permutation_importances
 from shoplens.ml.samples import Samples, feature_array
 from shoplens.ml.segments import GatedModel, segment_of, train_gate
 from shoplens.ml.selection import importance_table
-from shoplens.ml.support_vector import SELECTED_FEATURES
 from shoplens.operators.filling import fill_zeros
 from shoplens.operators.neighbours import nearest_rows
 from shoplens.operators.scaling import Standardizer, cap_and_log
 from shoplens.operators.splitting import equal_parts
 from shoplens.plans.inputs import stored_products, typed_columns
-from shoplens.plans.modelling.experiment import Experiment, as_predictions
+from shoplens.plans.modelling.experiment import SELECTED_FEATURES, Experiment, Recipe, as_predictions
 from shoplens.plans.preparation.stages import Preparation
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.tables import read_table
@@ -101,7 +100,7 @@ def segment_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def gated_sales_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict unseen products by routing each through the segment classifier to that segment's elastic net."""
     experiment = _experiment(spark, data_dir, out_dir)
-    fits = [partial(experiment.fit, segment, elastic_net.train_elastic_net) for segment in (LOW, HIGH)]
+    fits = [partial(experiment.fit, segment, Recipe(elastic_net.train_elastic_net)) for segment in (LOW, HIGH)]
     gate, low, high = concurrently(spark, [lambda: train_gate(experiment.samples(ALL)), *fits])
     scored = GatedModel(gate, low.model, high.model).transform(experiment.test)
     predictions = experiment.out.child("gated").write("predictions", as_predictions(scored, ALL, "gated", "routed_to"))
@@ -113,7 +112,7 @@ def forest_feature_selection(spark: SparkSession, data_dir: str, out_dir: str |
     experiment = _experiment(spark, data_dir, out_dir)
     flags = Preparation(experiment.out).flag_columns()
     own_names = {column: name for columns in flags.values() for column, name in columns.items()}
-    importances = {own_names.get(column, column): share for column, share in trees.rank_by_forest(experiment.samples(LOW)).items()}
+    importances = {own_names.get(column, column): share for column, share in experiment.importances(LOW).items()}
     return importance_table(spark, importances).withColumn("selected", F.col("place") <= SELECTED_FEATURES)
 
 
@@ -155,7 +154,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five most similar products, by the standardised measures other than sales."""
     features = [name for name in MEASURES if name != TARGET]
-    points = cap_and_log(typed_columns(spark, data_dir, ROW_ID, *features)).fillna(0)
+    points = cap_and_log(spread(typed_columns(spark, data_dir, ROW_ID, *features))).fillna(0)
     points = Standardizer.fit(points, features).transform(points).select(ROW_ID, feature_array(features).alias("vector"))
     return nearest_rows(points, len(features), SIMILAR_PRODUCTS, RECALL)
 
@@ -180,7 +179,7 @@ def prediction_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def _experiment(spark: SparkSession, data_dir: str, out_dir: str | None) -> Experiment:
     out = OutputFolder.open(spark, out_dir)
     train, test = Preparation(out).run(stored_products(spark, data_dir), read_table(spark, data_dir, "origin_aliases"))
-    return Experiment.on(train, test, out)
+    return Experiment(train, test, out)
 
 
 def _run(experiment: Experiment, segment: str, model: str) -> DataFrame:

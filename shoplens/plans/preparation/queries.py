@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.columns import CAPPED, CATEGORY, FLAGS, MEASURES, RATES, ROW_ID, SHOP_METRICS, TARGET
-from shoplens.execution import materialize, spread
+from shoplens.execution import spread
 from shoplens.functions.text import normalize_text
 from shoplens.operators import features
 from shoplens.operators.encoding import OneHotEncoder
-from shoplens.operators.filling import FILLED_TEXTS, fill_texts, fill_zeros
+from shoplens.operators.filling import FILLED_TEXTS, TextFiller, fill_zeros
 from shoplens.operators.imputation import impute_from_neighbours
 from shoplens.operators.origins import countries_text, unknown_spellings, with_countries
 from shoplens.operators.scaling import Caps, MinMaxScaler, Standardizer, cap_and_log, take_logs
@@ -49,7 +49,8 @@ def knn_impute_shop_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand, origin, store name and grades with their gaps filled."""
-    return fill_texts(typed_columns(spark, data_dir, ROW_ID, "store_id", *RATES, *FILLED_TEXTS)).select(ROW_ID, *FILLED_TEXTS)
+    products = typed_columns(spark, data_dir, ROW_ID, "store_id", *RATES, *FILLED_TEXTS)
+    return TextFiller.fit(products).transform(products).select(ROW_ID, *FILLED_TEXTS)
 
 
 def winsorize_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def normalize_product_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each free-text origin as a sorted list of standard country names."""
-    labelled = with_countries(_texts(spark, data_dir, "origin"), _aliases(spark, data_dir))
+    labelled = with_countries(read_table(spark, data_dir, "raw_products"), _aliases(spark, data_dir))
     return labelled.select(ROW_ID, "countries", countries_text(F.col("countries")).alias("origin"), "unmatched")
 
 
@@ -99,7 +100,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def encode_origins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Origins as indicators, pooling countries on at most 2% of products; shares and labels are kept."""
-    origins = materialize(canonical_origins(spark, data_dir).select(ROW_ID, "countries"))
+    origins = canonical_origins(spark, data_dir)
     encoder, out = fit_origin_encoder(origins), OutputFolder.open(spark, out_dir)
     out.report("origin_labels", asdict(encoder))
     shares = {label: {"share": share, "kept": label in encoder.frequent} for label, share in encoder.shares.items()}

@@ -7,14 +7,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.columns import CATEGORY, FLAGS, MEASURES, ROW_ID, SHOP_METRICS, TARGET, present
+from shoplens.columns import CATEGORY, FLAGS, MEASURES, ROW_ID, SHOP_METRICS, TARGET, UNKNOWN, present
 from shoplens.execution import concurrently
 from shoplens.operators import encoding, features
 from shoplens.operators.coercion import type_products, without_non_finite
 from shoplens.operators.encoding import MultiLabelEncoder, OneHotEncoder
-from shoplens.operators.filling import ABSENT_MEANS_ZERO, FILLED_TEXTS, fill_texts, fill_zeros
+from shoplens.operators.filling import ABSENT_MEANS_ZERO, FILLED_TEXTS, TextFiller, fill_zeros
 from shoplens.operators.imputation import impute_from_neighbours
-from shoplens.operators.origins import OTHER, countries_text, with_countries
+from shoplens.operators.origins import OTHER, countries_text, origin_labels
 from shoplens.operators.profile import column_counts
 from shoplens.operators.scaling import Caps, MinMaxScaler, take_logs
 from shoplens.operators.splitting import TEST, TRAIN, with_split
@@ -73,13 +73,22 @@ class Preparation:
         return df
 
     def _cleaned(self, typed: DataFrame, aliases: DataFrame) -> DataFrame:
-        imputed = impute_from_neighbours(fill_zeros(typed), present(typed, SHOP_METRICS))
-        filled, caps = concurrently(self.out.spark, [lambda: fill_texts(imputed), lambda: Caps.fit(imputed)])
+        products = fill_zeros(typed).fillna(UNKNOWN, present(typed, ["origin"]))
+        # Texts and origins are learned without the imputed values, so all three can be worked on at once.
+        imputed, texts, origins = concurrently(
+            self.out.spark,
+            [
+                lambda: impute_from_neighbours(products, present(products, SHOP_METRICS)),
+                lambda: TextFiller.fit(products),
+                lambda: origin_labels(products, aliases) if "origin" in products.columns else None,
+            ],
+        )
+        caps = Caps.fit(imputed)
         self.out.report("caps", asdict(caps))
-        tamed = take_logs(caps.transform(filled))
-        if "origin" not in tamed.columns:
+        tamed = take_logs(caps.transform(texts.transform(imputed)))
+        if origins is None:
             return tamed
-        return with_countries(tamed, aliases).withColumn("origin", countries_text(F.col("countries"))).drop("unmatched")
+        return origins.attach(tamed).withColumn("origin", countries_text(F.col("countries"))).drop("unmatched")
 
     def _processed(self, cleaned: DataFrame) -> DataFrame:
         numbers = [name for name in cleaned.columns if name in (ROW_ID, *MEASURES, *FLAGS)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import CATEGORY, ROW_ID, SHOP_METRICS, TARGET
-from shoplens.execution import local_frame, materialize
+from shoplens.execution import local_frame, materialize, spread
 from shoplens.operators.coercion import type_products
 from shoplens.operators.origins import with_countries
 from shoplens.plans.questions import origins, prices, stores, titles, visuals
@@ -50,7 +50,7 @@ RESULTS = {
 
 def answer_questions(raw: DataFrame, aliases: DataFrame, category_groups: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the cleaned table and every result table, replacing earlier ones, and return the headlines."""
-    cleaned = with_countries(analysis_table(type_products(raw.selectExpr(*SOURCE_COLUMNS))), aliases)
+    cleaned = with_countries(analysis_table(type_products(spread(raw.selectExpr(*SOURCE_COLUMNS)))), aliases)
     table = out.write("analysis_table", cleaned)
     builders = {name: partial(question, table) for name, question in RESULTS.items()}
     results = out.write_all({"official_store_effect": partial(official_effect, table, category_groups, out), **builders})

@@ -20,7 +20,7 @@ def answer_research_questions(spark: SparkSession, data_dir: str, out_dir: str |
 
 def origin_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1: the twenty origins with most products and the twenty with the best mean rating."""
-    products = spread(typed_columns(spark, data_dir, "origin", "rating_average"))
+    products = typed_columns(spark, data_dir, "origin", "rating_average")
     return origins.rankings(with_countries(products, read_table(spark, data_dir, "origin_aliases")))
 
 
@@ -123,4 +123,5 @@ def sales_by_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return analysis_table(typed_columns(spark, data_dir, *columns))
+    products = typed_columns(spark, data_dir, *columns)
+    return analysis_table(spread(products) if "product_name" in columns else products)

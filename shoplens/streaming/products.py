@@ -82,4 +82,7 @@ def _numbers(raw: DataFrame) -> DataFrame:
 
 
 def _model_inputs(raw: DataFrame, caps: Caps) -> DataFrame:
-    return with_row_features(take_logs(caps.transform(_numbers(raw))), ["reputation_score", "discount_amount", "has_video"])
+    tamed = take_logs(caps.transform(_numbers(raw)))
+    # The model reads a null as 0; this lets it tell unknown reviews from none.
+    tamed = tamed.withColumn("reviews_unknown", F.col("review_count").isNull().cast("int"))
+    return with_row_features(tamed, ["reputation_score", "discount_amount", "has_video"])

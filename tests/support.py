@@ -2,17 +2,24 @@
 
 import json
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import TypeVar
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.execution import local_frame
 from shoplens.sources.schemas import TABLES
 
+T = TypeVar("T")
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -60,6 +67,19 @@ def response(response_id: int, body: dict | str | None, minute: float = 0, statu
     return {"response_id": response_id, "fetched_at": fetched_at, "http_status": status, "body": text, **request}
 
 
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, run: Callable[..., T]) -> Iterator[Callable[..., T]]:
+    """Start `run(**parameters)` for every selected test that uses the calling fixture, several at a time.
+
+    On small tables a query mostly waits for Spark's scheduling, so this shortens the suite a great deal.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        started = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        yield lambda **case: started[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of `sql` in DuckDB, with the tables of `data_dir` as views."""
     with duckdb.connect() as connection:

@@ -12,13 +12,29 @@ from shoplens.sources.outputs import OutputFolder
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the named job, keep its result as `results/<name>` in the output folder, and show its first rows."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    job = JOBS[arguments.name]
+    parameters = inspect.signature(job).parameters
+    kinds = {name: type(known.default) for name, known in parameters.items() if isinstance(known.default, int | str)}
+    if unknown := [name for name, _ in arguments.option if name not in kinds]:
+        parser.error(f"{arguments.name} has no option {unknown[0]}; it has: {', '.join(kinds) or 'none'}")
+    options = {name: kinds[name](value) for name, value in arguments.option}
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoplens").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
-    job, out = JOBS[arguments.name], OutputFolder.open(spark, arguments.out)
-    folders = {"out_dir": out.root} if "out_dir" in inspect.signature(job).parameters else {}
-    out.write(f"results/{arguments.name}", job(spark, arguments.data, **folders)).show(arguments.rows)
+    spark = build_session(arguments.master, dict(arguments.conf))
+    out = OutputFolder.open(spark, arguments.out)
+    if "out_dir" in parameters:
+        options["out_dir"] = out.root
+    out.write(f"results/{arguments.name}", job(spark, arguments.data, **options)).show(arguments.rows)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -26,9 +42,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="shoplens", epilog=f"jobs and queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
+    repeated = {"action": "append", "default": [], "type": _assignment, "metavar": "KEY=VALUE"}
     parser.add_argument("name", choices=JOBS, metavar="NAME", help="one of the names listed below")
     parser.add_argument("--data", required=True, help="folder that holds <table>.parquet for each input table")
     parser.add_argument("--out", help="folder for tables and reports (default: a new one in spark.checkpoint.dir)")
+    parser.add_argument("--option", help="a parameter of the job, such as seed=7", **repeated)
+    parser.add_argument("--conf", help="a setting of the session, such as spark.shoplens.fullSearch=true", **repeated)
     parser.add_argument("--master", help="Spark master (default: as given to spark-submit, else local)")
     parser.add_argument("--rows", type=int, default=20, help="number of result rows to show")
     return parser

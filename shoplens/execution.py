@@ -52,6 +52,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+def held_in_plan(df: DataFrame, limit: int, what: str) -> DataFrame:
+    """A result of at most `limit` rows, computed now, so that later plans can broadcast and reuse it freely."""
+    return df.sparkSession.createDataFrame(collect_bounded(df, limit, what), df.schema)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few fitted values as a DataFrame that is part of the plan and needs no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

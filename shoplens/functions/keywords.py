@@ -30,7 +30,9 @@ KEYWORDS = (
 
 def keyword_count(lower_title: Column, keywords: Sequence[str] = KEYWORDS) -> Column:
     """Non-overlapping occurrences of any keyword in a lower-cased title, repeats included."""
-    return F.regexp_count(lower_title, F.lit("|".join(map(re.escape, keywords))))
+    # Checking the first letter spares trying every keyword at every position.
+    initials = re.escape("".join(sorted({keyword[0] for keyword in keywords})))
+    return F.regexp_count(lower_title, F.lit(f"(?=[{initials}])(?:{'|'.join(map(re.escape, keywords))})"))
 
 
 def keyword_flags(lower_title: Column, keywords: Sequence[str] = KEYWORDS) -> Column:

@@ -40,8 +40,8 @@ class BoostedTrees:
         steps = [f"_step_{number}" for number in range(len(self.trees))]
         for tree, step in zip(self.trees, steps, strict=True):
             scored = tree.transform(scored, {tree.predictionCol: step})
-        total = F.aggregate(F.array(*steps).cast("array<double>"), F.lit(self.start), lambda so_far, step: so_far + self.rate * step)
-        return scored.withColumn(PREDICTION, total).drop("features", *steps)
+        total = F.aggregate(F.array(*steps), F.lit(0.0), lambda so_far, step: so_far + step)
+        return scored.withColumn(PREDICTION, self.start + self.rate * total).drop("features", *steps)
 
     def save(self, folder: OutputFolder) -> None:
         """Store the model in `folder`."""
@@ -80,7 +80,8 @@ def boost_until_stalled(samples: Samples, setting: Boosting = EARLY_STOPPED, pat
         for number in numbers:
             before, step = f"residual_{number - 1}", f"step_{number}"
             trees.append(learner.setParams(labelCol=before, predictionCol=step).fit(state.where("NOT held_out")))
-            state = trees[-1].transform(state).selectExpr("*", f"{before} - {setting.rate}D * {step} AS residual_{number}")
+            after = f"{before} - {setting.rate}D * {step} AS residual_{number}"
+            state = trees[-1].transform(state).selectExpr("*", after)
         residuals = [f"residual_{number}" for number in numbers]
         state = materialize(state.select("held_out", "features", *residuals))
         mean_squares = F.expr(f"array({', '.join(f'avg({name} * {name})' for name in residuals)})")
@@ -94,4 +95,5 @@ def boost_until_stalled(samples: Samples, setting: Boosting = EARLY_STOPPED, pat
     gains = falls @ np.array([tree.featureImportances.toArray() for tree in trees[:best]])
     importances = dict(zip(samples.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
     model = BoostedTrees(samples.features, start, setting.rate, trees[:best])
-    return LearningCurve(np.sqrt(train_mse[1:]).tolist(), np.sqrt(validation_mse[1:]).tolist(), best, model, importances)
+    train_rmse, validation_rmse = np.sqrt([train_mse[1:], validation_mse[1:]]).tolist()
+    return LearningCurve(train_rmse, validation_rmse, best, model, importances)

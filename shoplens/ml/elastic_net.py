@@ -41,7 +41,11 @@ FULL_GRID = grid(
     alpha=(0.0001, 0.001, 0.01, 0.1, 0.5, 1.0, 5.0, 10.0),
     l1_ratio=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99),
 )
-SEGMENT_GRID = grid(Penalty, alpha=(0.0001, 0.001, 0.01, 0.1, 1.0, 10.0), l1_ratio=(0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 0.99))
+SEGMENT_GRID = grid(
+    Penalty,
+    alpha=(0.0001, 0.001, 0.01, 0.1, 1.0, 10.0),
+    l1_ratio=(0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 0.99),
+)
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ class LinearModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `prediction`. A null counts as 0."""
-        terms = [f"{sql_double(weight)} * coalesce({quoted(name)}, 0)" for name, weight in self.weights.items() if weight]
+        terms = [f"{sql_double(weight)} * coalesce({quoted(name)}, 0)" for name, weight in self.weights.items()]
         return df.withColumn(PREDICTION, F.expr(" + ".join([sql_double(self.intercept), *terms])))
 
 
@@ -120,7 +124,7 @@ def train_elastic_net(samples: Samples, settings: Sequence[Penalty] = FULL_GRID,
     used = {name: size for name, size in moments.fit(best).coefficients.items() if abs(size) > NEGLIGIBLE_COEFFICIENT}
     features = without_weakest(used, 0.25, at_least=10, else_best=15) if drop_weakest and used else list(used)
     final = moments.fit(best, features)
-    choices = {"chosen": asdict(best), "cv_mse": errors[best], "settings_tried": len(errors), "features": features}
+    choices = {"chosen": asdict(best), "cv_mse": errors[best], "features": features}
     return Trained(final.model, choices, final.coefficients)
 
 

@@ -21,7 +21,8 @@ def error_metrics(truth: Column, predicted: Column) -> dict[str, Column]:
     error = predicted - truth
     mse = F.avg(error * error)
     variance = F.when(F.min(truth) < F.max(truth), finite(F.var_pop(truth)))
-    return {"rmse": finite(F.sqrt(mse)), "mae": finite(F.avg(F.abs(error))), "r2": finite(1 - F.try_divide(mse, variance))}
+    metrics = {"rmse": F.sqrt(mse), "mae": F.avg(F.abs(error)), "r2": 1 - F.try_divide(mse, variance)}
+    return {name: finite(metric) for name, metric in metrics.items()}
 
 
 def compare_on_both_scales(predictions: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
@@ -57,17 +58,18 @@ def compare_within_segments(predictions: DataFrame) -> DataFrame:
     )
 
 
-def prediction_cells(predictions: DataFrame, cells: int = 20) -> DataFrame:
+def prediction_cells(predictions: DataFrame) -> DataFrame:
     """Per segment and model, prediction against truth as counts on a square grid with equal axes."""
     keys = ["segment", "model"]
     shown = F.when(F.col("segment") == ALL, F.col("predicted")).otherwise(at_least(F.col("predicted"), 0.0))
-    points = _usable(predictions, keys).select(*keys, F.col("truth").alias("x"), shown.alias("y"))
-    return scatter_cells(points, keys, cells, equal_axes=True).selectExpr(
-        *keys, "x_cell AS truth_cell", "y_cell AS predicted_cell", "n", "x_min AS axis_min", "x_max AS axis_max"
+    points = _usable(predictions, keys).withColumn("predicted", shown)
+    return scatter_cells(points, keys, ("truth", "predicted"), equal_axes=True).selectExpr(
+        *keys, "truth_cell", "predicted_cell", "n", "truth_min AS axis_min", "truth_max AS axis_max"
     )
 
 
 def _usable(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`truth` and `predicted`, both null unless both are finite."""
-    both = finite(F.col(TRUTH)).isNotNull() & finite(F.col(PREDICTED)).isNotNull()
-    return predictions.select(*keys, F.when(both, F.col(TRUTH)).alias("truth"), F.when(both, F.col(PREDICTED)).alias("predicted"))
+    truth, predicted = F.col(TRUTH), F.col(PREDICTED)
+    both = finite(truth).isNotNull() & finite(predicted).isNotNull()
+    return predictions.select(*keys, F.when(both, truth).alias("truth"), F.when(both, predicted).alias("predicted"))

@@ -70,14 +70,15 @@ def train_neighbours(samples: Samples, settings: Sequence[Neighbours] = SEARCH)
         kinds = {"equal": False, "weighted": True}
         means = [_mean(weighted).alias(kind) for kind, weighted in kinds.items()]
         predicted = matches.where("place <= k").groupBy("query_id", "k").agg(*means).join(queries, "query_id")
-        per_fold = predicted.groupBy("k", "space").agg(*[F.expr(f"avg(pow({kind} - {LABEL}, 2)) AS {kind}") for kind in kinds])
+        squared_errors = [F.expr(f"avg(pow({kind} - {LABEL}, 2)) AS {kind}") for kind in kinds]
+        per_fold = predicted.groupBy("k", "space").agg(*squared_errors)
         per_count = per_fold.groupBy("k").agg(*[F.avg(kind).alias(kind) for kind in kinds]).collect()
         return {Neighbours(row.k, weighted, power): row[kind] for row in per_count for kind, weighted in kinds.items()}
 
     searches = [partial(errors_under, power) for power in {setting.power for setting in settings}]
     errors = {setting: error for found in concurrently(rows.sparkSession, searches) for setting, error in found.items()}
     best = min(settings, key=errors.get)
-    choices = {"chosen": asdict(best), "cv_mse": errors[best], "settings_tried": len(settings), "features": samples.features}
+    choices = {"chosen": asdict(best), "cv_mse": errors[best], "features": samples.features}
     return Trained(NeighbourModel(index, scaler, best), choices)
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID, quoted
-from shoplens.execution import shuffle_width
-from shoplens.functions.literals import constant
+from shoplens.execution import local_frame, shuffle_width
 from shoplens.ml.samples import LABEL, PREDICTION, Model, Samples
 from shoplens.operators.splitting import SEED
 
@@ -27,15 +26,19 @@ def permutation_importances(model: Model, samples: Samples, repeats: int = 10, s
         for position, name in enumerate(samples.features)
     ]
     squared_error = f"({PREDICTION} - {LABEL}) * ({PREDICTION} - {LABEL})"
-    unshuffled = model.transform(samples.rows).selectExpr(ROW_ID, LABEL, f"{squared_error} AS base", *map(quoted, samples.features))
+    scored = model.transform(samples.rows)
+    unshuffled = scored.selectExpr(ROW_ID, LABEL, f"{squared_error} AS base", *map(quoted, samples.features))
     variants = (
         _with_partners(unshuffled, samples, repeats, seed)
         .withColumn("shuffled", F.explode(F.sequence(F.lit(0), F.lit(len(samples.features) - 1))))
         .selectExpr("repeat", "shuffled", "base", LABEL, *swapped)
     )
     rises = model.transform(variants).groupBy("shuffled", "repeat").agg(F.expr(f"avg({squared_error} - base) AS rise"))
-    feature = F.get(constant(samples.features, "array<string>"), "shuffled").alias("feature")
-    importances = rises.groupBy(feature).agg(F.avg("rise").alias("importance"), F.stddev_pop("rise").alias("importance_std"))
+    measured = rises.groupBy("shuffled").agg(
+        F.avg("rise").alias("importance"), F.stddev_pop("rise").alias("importance_std")
+    )
+    names = local_frame(samples.rows.sparkSession, enumerate(samples.features), "shuffled int, feature string")
+    importances = names.join(measured, "shuffled", "left").drop("shuffled").fillna(0.0)
     threshold = KEEP_ABOVE_SHARE_OF_MEAN * F.avg("importance").over(Window.partitionBy())
     return importances.withColumn("is_kept", F.col("importance") > threshold)
 

@@ -54,12 +54,13 @@ class Samples:
         """The same rows with changed values."""
         return replace(self, rows=transform(self.rows))
 
-    def laid_out(self, rows_per_task: int) -> DataFrame:
-        """The rows in as many tasks as are worth starting for an algorithm that passes over them many times.
+    def laid_out(self, rows_per_task: int, fits: int = 1) -> DataFrame:
+        """The rows in as many tasks as are worth starting for `fits` that each pass over them many times.
 
-        Their place depends on the row id alone, so that seeded sampling draws the same rows in every run.
+        The fits share the cores, and no task gets more than `MAX_ROWS_PER_TASK`. A row's place depends on
+        its id alone, so that seeded sampling draws the same rows in every run.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / fits)
         tasks = max(min(math.ceil(self.size / rows_per_task), cores), math.ceil(self.size / MAX_ROWS_PER_TASK), 1)
         return self.rows.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
 
@@ -73,7 +74,8 @@ class Trained:
     importances: dict[str, float] = field(default_factory=dict)
 
 
-Trainer = Callable[[Samples], Trained]
+# A trainer takes the samples and the settings to choose from.
+Trainer = Callable[[Samples, Sequence], Trained]
 
 
 def fold(folds: int) -> Column:

@@ -35,7 +35,8 @@ class Gate:
         else:
             # A forest that saw only low sellers has no entry for the other class.
             p_high = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-            scored = self.forest.transform(df).withColumn("p_high", p_high).drop("rawPrediction", "probability", PREDICTION)
+            scored = self.forest.transform(df).withColumn("p_high", p_high)
+            scored = scored.drop("rawPrediction", "probability", PREDICTION)
         return scored.withColumn("predicted_segment", F.when(F.col("p_high") > 0.5, HIGH).otherwise(LOW))
 
 

@@ -84,7 +84,8 @@ class KernelMap:
         products = gamma * scaled @ self.landmarks.T
         if self.kernel == "cubic":
             return products * products * products
-        return np.exp(2 * products - gamma * (scaled**2).sum(axis=1, keepdims=True) - gamma * (self.landmarks**2).sum(axis=1))
+        squared_lengths = (scaled**2).sum(axis=1, keepdims=True) + (self.landmarks**2).sum(axis=1)
+        return np.exp(2 * products - gamma * squared_lengths)
 
     def coordinates(self, rows: np.ndarray) -> np.ndarray:
         """A constant 1 and the kernel coordinates, per row."""

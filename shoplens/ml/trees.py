@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import concurrently, materialize
+from shoplens.execution import CONCURRENT_ACTIONS, concurrently, materialize
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold, is_held_out
 from shoplens.ml.selection import grid, random_settings, ranked, without_weakest
 from shoplens.operators.splitting import SEED
@@ -50,6 +50,7 @@ class Forest:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=self.features_per_split,
             cacheNodeIds=True,
+            maxMemoryInMB=512,
             seed=SEED,
         )
 
@@ -65,7 +66,7 @@ class Boosting:
     feature_share: float = 1.0
     max_leaves: int | None = None
 
-    rows_per_task = 50_000
+    rows_per_task = 10_000
 
     def estimator(self) -> GBTRegressor:
         """The Spark ML estimator with these settings.
@@ -88,16 +89,16 @@ Settings = Sequence[Forest] | Sequence[Boosting]
 FULL_FOREST_SEARCH = grid(
     Forest, trees=(200, 500), depth=(10, 20, UNLIMITED_DEPTH), min_leaf_rows=(1, 2), features_per_split=("sqrt", "log2")
 )
-FULL_BOOSTING_SEARCH = random_settings(
-    grid(
-        Boosting,
-        rounds=(100, 500, 1000, 5000, 10000),
-        rate=(0.01, 0.05, 0.1, 0.2),
-        depth=(3, 5, 7, 9),
-        row_share=(0.6, 0.8, 1.0),
-        feature_share=(0.6, 0.8, 1.0),
-    )
+BOOSTING_GRID = grid(
+    Boosting,
+    rounds=(100, 500, 1000, 5000, 10000),
+    rate=(0.01, 0.05, 0.1, 0.2),
+    depth=(3, 5, 7, 9),
+    row_share=(0.6, 0.8, 1.0),
+    feature_share=(0.6, 0.8, 1.0),
 )
+FULL_BOOSTING_SEARCH = random_settings(BOOSTING_GRID)
+FULL_PRUNED_BOOSTING_SEARCH = random_settings([setting for setting in BOOSTING_GRID if setting.rounds <= 5000])
 FULL_LEAF_LIMITED_SEARCH = random_settings(
     grid(
         Boosting,
@@ -140,10 +141,10 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(feature_array(features))
 
 
-def as_vectors(samples: Samples, rows_per_task: int) -> DataFrame:
-    """`part`, `label` and the vector `features`, computed once for all the fits that read them."""
+def as_vectors(samples: Samples, rows_per_task: int, fits: int = 1) -> DataFrame:
+    """`part`, `label` and the vector `features`, computed once for all the `fits` that read them."""
     vector = feature_vector(samples.features).alias("features")
-    return materialize(samples.laid_out(rows_per_task).select("part", LABEL, vector))
+    return materialize(samples.laid_out(rows_per_task, fits).select("part", LABEL, vector))
 
 
 def fit_trees(samples: Samples, setting: Forest | Boosting) -> Trained:
@@ -158,7 +159,8 @@ def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column
     All fits of the search run side by side.
     """
     spark = samples.rows.sparkSession
-    vectors = as_vectors(samples, min(setting.rows_per_task for setting in settings))
+    fits = len(settings) * (FOLDS + 1)
+    vectors = as_vectors(samples, min(setting.rows_per_task for setting in settings), min(fits, CONCURRENT_ACTIONS))
     searched = vectors if among is None else vectors.where(among)
 
     def score(setting: Forest | Boosting, number: int) -> float:
@@ -170,7 +172,7 @@ def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column
     trials = [partial(score, setting, number) for setting in settings for number in range(FOLDS)]
     final_fits = [partial(setting.estimator().fit, vectors) for setting in settings]
     # Cores that the search would leave idle fit every setting on all rows, so the winner needn't wait.
-    has_spare_cores = (len(trials) + len(settings)) * vectors.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    has_spare_cores = fits * vectors.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     results = concurrently(spark, trials + (final_fits if has_spare_cores else []))
     scores = [fmean(results[start : start + FOLDS]) for start in range(0, len(trials), FOLDS)]
     best = scores.index(min(scores) if metric == "mse" else max(scores))
@@ -213,7 +215,8 @@ def train_boosting(samples: Samples, settings: Sequence[Boosting] = BOOSTING_SEA
 
     def first_fit() -> dict:
         vectors = as_vectors(samples, EARLY_STOPPED.rows_per_task).withColumn("held_out", is_held_out())
-        estimator = EARLY_STOPPED.estimator().setParams(validationIndicatorCol="held_out", validationTol=EARLY_STOP_TOLERANCE)
+        estimator = EARLY_STOPPED.estimator()
+        estimator.setParams(validationIndicatorCol="held_out", validationTol=EARLY_STOP_TOLERANCE)
         model = TreeModel(estimator.fit(vectors), samples.features)
         return {"first_fit_trees": model.fitted.getNumTrees, "first_fit_ranking": ranked(model.importances())}
 

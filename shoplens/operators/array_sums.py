@@ -1,7 +1,8 @@
-"""Summing a fixed-size numpy array over all rows, for statistics that are matrix products."""
+"""Adding up a fixed-size numpy array over all rows, for statistics that are matrix products."""
 
 import operator
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,22 +14,28 @@ DIRECT_MERGE_PARTITIONS = 64
 
 
 def sum_over_rows(
-    df: DataFrame, columns: Sequence[str], shape: tuple[int, ...], term: Callable[[np.ndarray], np.ndarray]
+    df: DataFrame,
+    columns: Sequence[str],
+    shape: tuple[int, ...],
+    term: Callable[[np.ndarray], np.ndarray],
+    add: Callable[[np.ndarray, np.ndarray], np.ndarray] = operator.add,
 ) -> np.ndarray:
     """The sum of `term(block)` over blocks of rows; a block has one double column per name, NaN for null.
 
     Each task returns one array of `shape`. Many tasks' arrays are added up in a tree on the executors.
+    `add` may be any associative way of combining two arrays in which zeros change nothing.
     """
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            total += term(np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+            total = add(total, term(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T))
         yield pa.record_batch({"total": [total.tobytes()]})
 
+    def unpack(total: bytes) -> np.ndarray:
+        return np.frombuffer(total).reshape(shape)
+
     partials = df.selectExpr(*[f"double({quoted(name)})" for name in columns]).mapInArrow(partial_sum, "total binary")
-    zero = np.zeros(shape).ravel()
     if df.rdd.getNumPartitions() <= DIRECT_MERGE_PARTITIONS:
-        return sum((np.frombuffer(total.as_buffer()) for total in partials.toArrow()["total"]), zero).reshape(shape)
-    arrays = partials.rdd.map(lambda row: np.frombuffer(row.total))
-    return arrays.treeAggregate(zero, operator.add, operator.add, depth=3).reshape(shape)
+        return reduce(add, map(unpack, partials.toArrow()["total"].to_pylist()), np.zeros(shape))
+    return partials.rdd.map(lambda row: unpack(row.total)).treeAggregate(np.zeros(shape), add, add, depth=3)

@@ -41,7 +41,9 @@ def coercion_losses(text: DataFrame) -> DataFrame:
     """Per numeric column of an all-text table, the values `filled`, `converted` and `lost` by typing."""
     names = present(text, MEASURES + FLAGS + RATES)
     counts = [
-        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("filled"), F.count(_parsed(name)).alias("converted"))
+        F.struct(
+            F.lit(name).alias("column_name"), F.count(name).alias("filled"), F.count(_parsed(name)).alias("converted")
+        )
         for name in names
     ]
     per_column = text.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))

@@ -48,9 +48,9 @@ def keep_first(df: DataFrame, key: str) -> DataFrame:
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each of the columns `keys`, the values that occur more than once. Null counts as a value."""
-    as_text = df.select(ROW_ID, *[F.col(key).cast("string") for key in keys])
+    entries = F.create_map(*[part for key in keys for part in (F.lit(key), F.col(key).cast("string"))])
     return (
-        as_text.unpivot(ROW_ID, list(keys), "key_column", "key_value")
+        df.select(ROW_ID, F.explode(entries.cast("map<string, string>")).alias("key_column", "key_value"))
         .groupBy("key_column", "key_value")
         .agg(
             F.count("*").alias("occurrences"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplens.columns import quoted
-from shoplens.execution import collect_bounded, local_frame, materialize
+from shoplens.execution import held_in_plan, local_frame, materialize
 from shoplens.functions.bins import equal_width_bin
 from shoplens.functions.numbers import grid_point
 from shoplens.operators.joins import lookup
@@ -25,6 +25,7 @@ from shoplens.operators.quantiles import series_quantiles
 BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 MAX_SERIES = 10_000
 FENCE_WIDTH = 1.5
+SCATTER_CELLS = 20
 NEGLIGIBLE_DENSITY = 1e-12
 # This many bandwidths away, a Gaussian kernel is below 1e-48 of its peak.
 KERNEL_REACH = 15
@@ -74,7 +75,10 @@ class Distribution:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """Per series: counts, moments, quartiles, and what lies inside and outside the box-plot fences."""
+        """Per series: counts, moments, quartiles, and what lies inside and outside the box-plot fences.
+
+        It is computed when first asked for, and then serves every report without another pass.
+        """
         deviation = F.col("value") - F.col("median")
         inside = "value BETWEEN lower_bound AND upper_bound"
         # Moments are taken around the median, which keeps the variance free of cancellation.
@@ -96,13 +100,14 @@ class Distribution:
                 F.sum(F.col("n") * deviation * deviation).alias("second_moment"),
             )
         )
-        return (
+        return self._per_series(
             totals.selectExpr(
                 "* EXCEPT (first_moment, second_moment)",
                 "median + try_divide(first_moment, n) AS mean",
                 "try_divide(second_moment - try_divide(first_moment * first_moment, n), n - 1) AS variance",
+                "sqrt(variance) AS std",
             )
-        ).withColumn("std", F.sqrt("variance"))
+        )
 
     def box(self) -> DataFrame:
         """The numbers behind a box plot. Whiskers are the extreme values within the fences."""
@@ -136,7 +141,7 @@ class Distribution:
             )
         )
         low, high, number = F.col("low"), F.col("high"), F.col("bin")
-        filled = self.counts.dropna(subset="value").join(ranges, self.keys)
+        filled = self.counts.dropna(subset="value").join(F.broadcast(ranges), self.keys)
         filled = filled.withColumn("bin", equal_width_bin(F.col("value"), low, high, bins)).drop("value")
         every_bin = ranges.withColumns({"bin": F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), "n": F.lit(0)})
         totals = filled.unionByName(every_bin).groupBy(*self.keys, "low", "high", "bin").agg(F.sum("n").alias("n"))
@@ -158,6 +163,7 @@ class Distribution:
         kernels = self._per_series(
             self.summary.where("minimum < maximum").select(
                 *self.keys,
+                F.monotonically_increasing_id().alias("curve"),
                 F.col("n").alias("total"),
                 bandwidth.alias("bandwidth"),
                 (F.col("minimum") - margin * bandwidth).alias("low"),
@@ -168,15 +174,20 @@ class Distribution:
         reached = F.expr(f"""sequence(
             int(greatest(floor((value - {KERNEL_REACH} * bandwidth - low) / {step}), 0)),
             int(least(ceil((value + {KERNEL_REACH} * bandwidth - low) / {step}), {points - 1})))""")
-        visits = self.counts.dropna(subset="value").join(kernels, self.keys).withColumn("point", F.explode(reached))
-        every_point = kernels.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        mass = F.expr("sum(n * exp(-0.5D * ((x - value) / bandwidth) * ((x - value) / bandwidth)))")
-        density = mass / (F.col("total") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+        x = grid_point(F.col("point"), F.col("low"), F.col("high"), points)
+        gap = (x - F.col("value")) / F.col("bandwidth")
+        masses = (
+            self.counts.dropna(subset="value")
+            .join(F.broadcast(kernels), self.keys)
+            .withColumn("point", F.explode(reached))
+            .groupBy("curve", "point")
+            .agg(F.sum(F.col("n") * F.exp(-0.5 * gap * gap)).alias("mass"))
+        )
+        density = F.col("mass") / (F.col("total") * F.col("bandwidth") * math.sqrt(2 * math.pi))
         return (
-            visits.unionByName(every_point, allowMissingColumns=True)
-            .withColumn("x", grid_point(F.col("point"), F.col("low"), F.col("high"), points))
-            .groupBy(*self.keys, "point", "x", "total", "bandwidth")
-            .agg(F.when(density >= NEGLIGIBLE_DENSITY, density).otherwise(0.0).alias("density"))
+            kernels.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+            .join(masses, ["curve", "point"], "left")
+            .withColumns({"x": x, "density": F.when(density >= NEGLIGIBLE_DENSITY, density).otherwise(0.0)})
             .select(*self.keys, "point", "x", "density", "bandwidth")
         )
 
@@ -192,16 +203,24 @@ class Distribution:
 
     def _per_series(self, df: DataFrame) -> DataFrame:
         """A frame of one row per series, computed now and held in the plan."""
-        return df.sparkSession.createDataFrame(collect_bounded(df, MAX_SERIES, "series"), df.schema)
+        return held_in_plan(df, MAX_SERIES, "series")
+
 
+def scatter_cells(
+    df: DataFrame, keys: Sequence[str], axes: tuple[str, str], cells: int = SCATTER_CELLS, equal_axes: bool = False
+) -> DataFrame:
+    """A scatter plot of two columns per group as counts `n` on a grid, so its size doesn't grow with the data.
 
-def scatter_cells(points: DataFrame, keys: Sequence[str], cells: int, equal_axes: bool = False) -> DataFrame:
-    """A scatter plot of `x` and `y` per group as counts on a grid, so its size doesn't grow with the data."""
-    points = points.select(*keys, "x", "y").dropna(subset=["x", "y"])
-    axes = ("x", "y")
+    Each axis gives three columns, named after it: the `_cell`, and the `_min` and `_max` of the grid.
+    """
+    points = df.select(*keys, *axes).dropna(subset=list(axes))
     limits = points.groupBy(*keys).agg(
         *[F.min(F.least(*axes) if equal_axes else axis).alias(f"{axis}_min") for axis in axes],
         *[F.max(F.greatest(*axes) if equal_axes else axis).alias(f"{axis}_max") for axis in axes],
     )
-    cell = {f"{axis}_cell": equal_width_bin(F.col(axis), F.col(f"{axis}_min"), F.col(f"{axis}_max"), cells) for axis in axes}
-    return lookup(points, limits, keys).withColumns(cell).groupBy(*limits.columns, *cell).agg(F.count("*").alias("n"))
+    cell = [
+        equal_width_bin(F.col(axis), F.col(f"{axis}_min"), F.col(f"{axis}_max"), cells).alias(f"{axis}_cell")
+        for axis in axes
+    ]
+    placed = lookup(points, limits, keys).groupBy(*keys, *cell, *limits.drop(*keys).columns)
+    return placed.agg(F.count("*").alias("n"))

@@ -44,8 +44,10 @@ class OneHotEncoder:
 
     def flags(self) -> Column:
         """The row's flags. The baseline, null and a level not seen in fitting give all zeros."""
-        own = F.col(self.column)
-        return F.transform(constant(self.levels[1:], "array<string>"), lambda level: level.eqNullSafe(own).cast("int"))
+        flagged = self.levels[1:]
+        position = F.array_position(constant(flagged, "array<string>"), F.col(self.column)).cast("int")
+        with_flag = F.array_insert(F.array_repeat(F.lit(0), len(flagged) - 1), position, 1)
+        return F.when(position > 0, with_flag).otherwise(F.array_repeat(F.lit(0), len(flagged)))
 
     def flag_name(self) -> Column:
         """The name of the flag that is set, or null."""
@@ -65,8 +67,7 @@ class MultiLabelEncoder:
     def fit(cls, df: DataFrame, column: str, rare_share: float = 0.02, pooled: Sequence[str] = ()) -> MultiLabelEncoder:
         """A label is frequent if more than `rare_share` of the rows have it and it isn't always `pooled`."""
         # Each row also counts once under null, which yields the total in the same pass.
-        labels = F.array_compact(F.coalesce(column, F.array().cast("array<string>")))
-        mentions = df.select(F.explode(F.array_append(F.array_distinct(labels), F.lit(None).cast("string"))).alias("label"))
+        mentions = df.selectExpr(f"explode(array_union(coalesce({quoted(column)}, array()), array(NULL))) AS label")
         counted = collect_bounded(mentions.groupBy("label").count(), MAX_LEVELS, f"labels in {column}").to_pydict()
         counts = dict(zip(counted["label"], counted["count"], strict=True))
         total = counts.pop(None, 0)
@@ -76,15 +77,13 @@ class MultiLabelEncoder:
 
     def flags(self) -> Column:
         """One 0/1 entry per frequent label."""
-        own = F.col(self.column)
-        return F.transform(self._frequent(), lambda label: F.when(F.array_contains(own, label), 1).otherwise(0))
+        has_label = [F.array_contains(self.column, label).eqNullSafe(True) for label in self.frequent]
+        return F.array(*has_label).cast("array<int>")
 
     def others(self) -> Column:
         """The number of the row's labels that have no flag."""
-        return F.coalesce(F.array_size(F.array_except(self.column, self._frequent())), F.lit(0))
-
-    def _frequent(self) -> Column:
-        return constant(self.frequent, "array<string>")
+        remaining = F.array_except(self.column, constant(self.frequent, "array<string>"))
+        return F.coalesce(F.array_size(remaining), F.lit(0))
 
 
 def storable_names(names: Sequence[str]) -> list[str]:

@@ -46,7 +46,8 @@ def with_row_features(df: DataFrame, names: Iterable[str] = ROW_FEATURES) -> Dat
     """Add those of the features `names` whose source columns `df` has. A projection, so fit for streams."""
     available = set(df.columns)
     wanted = {name: ROW_FEATURES[name] for name in names}
-    return df.withColumns({name: F.expr(formula) for name, (sources, formula) in wanted.items() if available >= set(sources)})
+    possible = {name: F.expr(formula) for name, (sources, formula) in wanted.items() if available >= set(sources)}
+    return df.withColumns(possible)
 
 
 def with_relative_price(df: DataFrame) -> DataFrame:

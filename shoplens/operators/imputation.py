@@ -47,7 +47,8 @@ def impute_from_neighbours(
     bits = {name: 1 << position for position, name in enumerate(columns)}
     pattern = F.expr(" + ".join(f"nvl2({quoted(name)}, {bit}, 0)" for name, bit in bits.items()))
     rows = df.select(ROW_ID, *columns, pattern.alias("pattern"))
-    census = rows.groupBy("pattern").agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in targets]).collect()
+    sums = [F.sum(name).alias(name) for name in targets]
+    census = rows.groupBy("pattern").agg(F.count("*").alias("n"), *sums).collect()
 
     means = {}
     for name in targets:

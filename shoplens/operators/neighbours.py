@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplens.columns import ROW_ID
-from shoplens.execution import collect_bounded, materialize, shuffle_width
+from shoplens.execution import collect_bounded, held_in_plan, materialize, shuffle_width
 from shoplens.operators.cells import Boxes, CellTree, Metric, search_cell
 from shoplens.operators.dedupe import first_copies, first_rows
 from shoplens.operators.joins import lookup
@@ -72,7 +72,7 @@ class NeighbourIndex:
         Spaces are independent searches that share the passes; they are numbered from 0, and each has an
         entry in `scales` for its metric. No cut can separate equal vectors, so reduce them to the first k.
         """
-        points = materialize(points)
+        points = materialize(points.withColumn("space", F.col("space").cast("int")))
         fraction = min(SAMPLE_PER_CELL / layout.cell_points, MAX_SAMPLE_VALUES / max(points.count() * dimensions, 1))
         drawn = points.where(_drawn(fraction, "space", "point_id")).select("space", "vector")
         sample = collect_bounded(drawn, 2 * MAX_SAMPLE_VALUES // dimensions, "sampled points")
@@ -90,7 +90,8 @@ class NeighbourIndex:
         ties go to the smaller `point_id`. About the share `recall` of the matches is no farther than the
         true k-th neighbour. The queries are read a few times, so they should be cheap to compute.
         """
-        queries = queries.select("space", "query_id", "vector")
+        # The two sides of a cogroup meet only if their keys have the same type.
+        queries = queries.select(F.col("space").cast("int"), "query_id", "vector")
         count = queries.count()
         is_large = len(self.tree.child) > 2 * TRIAL_CELLS * len(self.scales)
         reach = self._reach_for(queries, count, k, power, recall) if recall < 1 and is_large else 1.0
@@ -159,8 +160,7 @@ class NeighbourIndex:
         if count <= self.layout.lane_queries:
             return visits.withColumn("lane", F.lit(0)), self.points.withColumn("lane", F.lit(0))
         loads = visits.groupBy("cell").agg(F.ceil(F.count("*") / self.layout.lane_queries).cast("int").alias("lanes"))
-        crowded = collect_bounded(loads.where("lanes > 1"), MAX_CELLS, "crowded cells")
-        crowded = F.broadcast(visits.sparkSession.createDataFrame(crowded, loads.schema))
+        crowded = F.broadcast(held_in_plan(loads.where("lanes > 1"), MAX_CELLS, "crowded cells"))
         lanes = F.coalesce("lanes", F.lit(1))
         return (
             visits.join(crowded, "cell", "left").withColumn("lane", F.pmod(F.hash("query_id"), lanes)),

@@ -11,18 +11,21 @@ OTHER = "Other"
 SEPARATORS = "/,;|"
 
 
-def origin_labels(df: DataFrame, aliases: DataFrame) -> Dimension:
-    """Per distinct `origin`: `countries`, its sorted distinct labels, and `unmatched`, its unknown pieces.
+def label_origins(origins: DataFrame, aliases: DataFrame) -> DataFrame:
+    """To one row per `origin`, add `countries`, its sorted distinct labels, and `unmatched`, its unknown pieces.
 
-    A piece that `aliases` (spelling, country) doesn't know gives 'Other', and so does an origin without
-    pieces. Sellers repeat their origins, so the text work is done once per spelling, not once per row.
+    A piece that `aliases` (spelling, country) doesn't know gives 'Other', and so does an origin without pieces.
     """
-    pieces = _pieces(df.select("origin").distinct()).join(aliases, "spelling", "left")
-    labels = pieces.groupBy("origin").agg(
+    pieces = _pieces(origins).join(aliases, "spelling", "left")
+    return pieces.groupBy(*origins.columns).agg(
         F.sort_array(F.collect_set(F.coalesce("country", F.lit(OTHER)))).alias("countries"),
         (F.count("spelling") - F.count("country")).cast("int").alias("unmatched"),
     )
-    return Dimension.of(labels, ["origin"])
+
+
+def origin_labels(df: DataFrame, aliases: DataFrame) -> Dimension:
+    """The labels of the origins in `df`. Sellers repeat their origins, so the text work is done once for each."""
+    return Dimension.of(label_origins(df.select("origin").distinct(), aliases), ["origin"])
 
 
 def with_countries(df: DataFrame, aliases: DataFrame) -> DataFrame:

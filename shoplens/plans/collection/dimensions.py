@@ -15,6 +15,7 @@ from shoplens.sources.upsert_table import UpsertTable
 MAX_LOAD_DAYS = 100_000
 VERSION = "fetched_at timestamp_ntz, response_id bigint"
 CATALOG_VALUES = ("price", "quantity_sold", "rating_average", "review_count", "store_id")
+SIGHTING_COLUMNS = (ROW_ID, "crawled_at", "product_id", "product_name", *CATALOG_VALUES)
 
 
 class StoreDimension:
@@ -48,14 +49,15 @@ class StoreDimension:
     @staticmethod
     def _updates(shops: DataFrame, performance: DataFrame) -> DataFrame:
         def side(parsed: DataFrame, name: str, fields: dict[str, str]) -> DataFrame:
-            return good(parsed).select("store_id", F.to_date("fetched_at").alias("day"), F.struct(*RECENCY, *fields).alias(name))
+            day = F.to_date("fetched_at").alias("day")
+            return good(parsed).select("store_id", day, F.struct(*RECENCY, *fields).alias(name))
 
         performance_side = side(performance, "performance", PERFORMANCE_FIELDS)
         return side(shops, "shop", SHOP_FIELDS).unionByName(performance_side, allowMissingColumns=True)
 
     @staticmethod
     def _newest(rows: DataFrame, *within: str) -> DataFrame:
-        return rows.groupBy("store_id", *within).agg(F.max("shop").alias("shop"), F.max("performance").alias("performance"))
+        return rows.groupBy("store_id", *within).agg(*[F.max(side).alias(side) for side in ("shop", "performance")])
 
 
 class ProductCatalog:
@@ -73,8 +75,8 @@ class ProductCatalog:
 
     def add_crawls(self, products: DataFrame) -> None:
         """Enter the latest sighting of each product in finished crawls."""
-        sightings = products.select("product_id", "product_name", *CATALOG_VALUES, "crawled_at", ROW_ID)
-        newest = latest(sightings.where("product_id IS NOT NULL"), ["product_id"], ["crawled_at", ROW_ID])
+        sightings = products.select(*SIGHTING_COLUMNS).where("product_id IS NOT NULL")
+        newest = latest(sightings, ["product_id"], ["crawled_at", ROW_ID])
         # The greatest response id lets a crawled row win against a response of the same instant.
         version = {"fetched_at": F.col("crawled_at"), "response_id": F.lit(2**63 - 1)}
         self._table.upsert(newest.withColumns({"action": F.lit("kept"), "previous_price": F.col("price"), **version}))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoplens.columns import ROW_ID, TARGET
 from shoplens.operators.dedupe import first_rows, latest
 from shoplens.plans.collection import assembly
-from shoplens.plans.collection.dimensions import CATALOG_VALUES, ProductCatalog, StoreDimension
+from shoplens.plans.collection.dimensions import SIGHTING_COLUMNS, ProductCatalog, StoreDimension
 from shoplens.plans.collection.stages import Collection, checked_responses
 from shoplens.plans.inputs import stored_products, typed_columns
 from shoplens.sources.csv_files import read_csv, write_csv
@@ -47,16 +47,15 @@ def collect_listings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def collect_product_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collection stage 2: every listed product with its price, sales, media, brand, origin and seller."""
     collection = Collection(data_dir, OutputFolder.open(spark, out_dir))
-    collection.run(until="listings")
+    collection.listings()
     collection.details()
     return collection.read("details")
 
 
 def collect_raw_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collection stage 3: the raw product table, with shop and shop-performance attributes."""
-    collection = Collection(data_dir, OutputFolder.open(spark, out_dir))
-    collection.run(until="details")
-    collection.shops()
+    collection = Collection.restartable(spark, data_dir, out_dir)
+    collection.run()
     return collection.products()
 
 
@@ -64,9 +63,9 @@ def run_collection_with_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_after: str = "details"
 ) -> DataFrame:
     """All three stages in two starts on one folder, the second continuing the first; counts per stage."""
-    out = OutputFolder.open(spark, out_dir)
-    Collection(data_dir, out).run(until=stop_after)
-    restarted = Collection(data_dir, out)
+    stopped = Collection.restartable(spark, data_dir, out_dir)
+    stopped.run(until=stop_after)
+    restarted = Collection.restartable(spark, data_dir, stopped.out.root)
     restarted.run()
     return restarted.summary()
 
@@ -82,14 +81,14 @@ def pending_detail_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 def upsert_store_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current row per store, kept by merging daily loads of shop and performance responses."""
     stores = StoreDimension(OutputFolder.open(spark, out_dir))
-    stores.load_by_day(read_responses(spark, data_dir, "shop_responses"), read_responses(spark, data_dir, "shop_performance"))
+    stores.load_by_day(*(read_responses(spark, data_dir, name) for name in ("shop_responses", "shop_performance")))
     return stores.read()
 
 
 def refresh_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalogue of earlier crawls after merging the new crawl's product details into it."""
     catalog = ProductCatalog(OutputFolder.open(spark, out_dir))
-    catalog.add_crawls(typed_columns(spark, data_dir, ROW_ID, "product_id", "product_name", *CATALOG_VALUES, "crawled_at"))
+    catalog.add_crawls(typed_columns(spark, data_dir, *SIGHTING_COLUMNS))
     catalog.merge_details(read_responses(spark, data_dir, "product_details"))
     return catalog.read()
 
@@ -100,8 +99,8 @@ def top_sellers_per_subcategory(spark: SparkSession, data_dir: str) -> DataFrame
     products = latest(rows.where("product_id IS NOT NULL"), ["category_id", "product_id"], ["crawled_at", ROW_ID])
     shown = assembly.MAX_PAGES * assembly.PAGE_SIZE
     best = first_rows(products.fillna(0, TARGET), ["category_id"], [F.desc(TARGET), "product_id"], shown)
-    page = F.ceil(F.col("place") / assembly.PAGE_SIZE).cast("int")
-    return best.select("category_id", F.col("place").alias("sales_rank"), page.alias("page"), "product_id", ROW_ID, TARGET)
+    page = F.ceil(F.col("place") / assembly.PAGE_SIZE).cast("int").alias("page")
+    return best.select("category_id", F.col("place").alias("sales_rank"), page, "product_id", ROW_ID, TARGET)
 
 
 def export_products_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,6 +31,11 @@ def type_product_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return OutputFolder.open(spark, out_dir).write_all(tables)["typed"]
 
 
+def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV records that can't be read as a product, each with its file and the reason."""
+    return rejected_records(_split_records(spark, data_dir))
+
+
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column, the CSV values that are lost when text is converted to numbers."""
     return coercion_losses(accepted_rows(_split_records(spark, data_dir), PRODUCT_COLUMNS))
@@ -46,6 +51,16 @@ def explore_products(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return reports.explore(stored_products(spark, data_dir), OutputFolder.open(spark, out_dir))
 
 
+def column_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of the typed product table: each column's position and type, and its present and missing values."""
+    return profile.column_counts(typed_columns(spark, data_dir, *PRODUCT_COLUMNS))
+
+
+def reduction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, distinct values and ranges of all columns, marking the eleven that the models leave out."""
+    return reports.reduction_preview(typed_columns(spark, data_dir, *PRODUCT_COLUMNS))
+
+
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts, moments and quartiles of every numeric product column."""
     return reports.numeric_profile(_distribution(spark, data_dir, MEASURES + FLAGS + IDS + RATES))

@@ -1,4 +1,4 @@
-"""The typed product table, from which most queries start."""
+"""What the jobs start from: the typed product table, and a folder that is tied to its input."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from shoplens.columns import ROW_ID, present
 from shoplens.execution import spread
 from shoplens.operators.coercion import type_products
+from shoplens.sources import files
+from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.schemas import PRODUCT_FIELDS
-from shoplens.sources.tables import read_as_stored, read_table
+from shoplens.sources.tables import read_as_stored, read_table, table_path
 
 # The start of the latest weekly crawl: the default border between rows to fit on and new rows.
 LATEST_CRAWL_FROM = "2024-03-25"
@@ -27,3 +29,19 @@ def stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawled_since(moment: str) -> Column:
     """Whether a row was crawled at or after `moment`, compared as stored, without a time zone."""
     return F.col("crawled_at") >= F.lit(moment).cast("timestamp_ntz")
+
+
+def restartable_folder(spark: SparkSession, data_dir: str, out_dir: str | None, *tables: str) -> OutputFolder:
+    """The folder of a job that skips finished work, which is only right as long as its input is the same.
+
+    The place and size of the input `tables` are noted in the folder, and a restart on others is refused.
+    """
+    out = OutputFolder.open(spark, out_dir)
+    paths = {name: table_path(data_dir, name) for name in tables}
+    inputs = {name: {"path": path, "bytes": files.size_in_bytes(spark, path)} for name, path in paths.items()}
+    noted = out.read_report("inputs") if out.has_report("inputs") else {}
+    if changed := [name for name in inputs if noted.get(name, inputs[name]) != inputs[name]]:
+        raise ValueError(f"{out.root} holds work on other input ({', '.join(changed)}); choose a new folder.")
+    if not inputs.keys() <= noted.keys():
+        out.report("inputs", noted | inputs)
+    return out

@@ -1,8 +1,8 @@
 """Running models on one train/test split, saving what each of them found, and comparing them."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.columns import ROW_ID, TARGET
 from shoplens.execution import concurrently, local_frame, shared
 from shoplens.ml import metrics, nearest, support_vector, trees
-from shoplens.ml.elastic_net import SEGMENT_GRID, LinearModel, train_elastic_net
+from shoplens.ml.elastic_net import FULL_GRID, SEGMENT_GRID, LinearModel, train_elastic_net
 from shoplens.ml.metrics import ALL, HIGH, LOW, PREDICTED, TRUTH
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, Trainer
 from shoplens.ml.segments import segment_of
@@ -24,6 +24,7 @@ from shoplens.sources.schemas import TABLES
 
 log = logging.getLogger(__name__)
 
+FULL_SEARCH_SETTING = "spark.shoplens.fullSearch"
 # Cross-validation needs a row in each of five folds.
 MIN_TRAIN_ROWS = 5
 TOP_FEATURES = 10
@@ -32,24 +33,35 @@ SELECTED_FEATURES = 20
 
 @dataclass(frozen=True)
 class Recipe:
-    """A trainer and its features: all but those `without`, or just the `best` by a forest's ranking."""
+    """A trainer, its whole search space, and the part of it that is searched unless the whole is asked for.
+
+    It learns from all features but those `without`, or from just the `best` by a forest's ranking.
+    """
 
     trainer: Trainer
+    settings: Sequence
+    narrowed: Sequence | None = None
     without: tuple[str, ...] = ()
     best: int | None = None
 
 
 RECIPES = {
-    (ALL, "elastic_net"): Recipe(train_elastic_net),
-    (ALL, "random_forest"): Recipe(trees.train_forest),
-    # These two repeat what reputation_score and video_count say, and only dilute the importances.
-    (ALL, "gradient_boosting"): Recipe(trees.train_boosting, without=("review_count", "has_video")),
-    (LOW, "boosting"): Recipe(trees.train_leaf_limited_boosting),
-    (LOW, "support_vector"): Recipe(support_vector.train_support_vector, best=SELECTED_FEATURES),
-    (LOW, "neighbours"): Recipe(nearest.train_neighbours, best=40),
-    (HIGH, "elastic_net"): Recipe(partial(train_elastic_net, settings=SEGMENT_GRID, drop_weakest=True)),
-    (HIGH, "forest"): Recipe(trees.train_pruned_forest),
-    (HIGH, "boosting"): Recipe(trees.train_pruned_boosting),
+    (ALL, "elastic_net"): Recipe(train_elastic_net, FULL_GRID),
+    (ALL, "random_forest"): Recipe(trees.train_forest, trees.FULL_FOREST_SEARCH, trees.FOREST_SEARCH),
+    # The two left out repeat what reputation_score and video_count say, and only dilute the importances.
+    (ALL, "gradient_boosting"): Recipe(
+        trees.train_boosting, trees.FULL_BOOSTING_SEARCH, trees.BOOSTING_SEARCH, without=("review_count", "has_video")
+    ),
+    (LOW, "boosting"): Recipe(
+        trees.train_leaf_limited_boosting, trees.FULL_LEAF_LIMITED_SEARCH, trees.LEAF_LIMITED_SEARCH
+    ),
+    (LOW, "support_vector"): Recipe(
+        support_vector.train_support_vector, support_vector.FULL_SEARCH, support_vector.SEARCH, best=SELECTED_FEATURES
+    ),
+    (LOW, "neighbours"): Recipe(nearest.train_neighbours, nearest.SEARCH, best=40),
+    (HIGH, "elastic_net"): Recipe(partial(train_elastic_net, drop_weakest=True), SEGMENT_GRID),
+    (HIGH, "forest"): Recipe(trees.train_pruned_forest, trees.FULL_FOREST_SEARCH, trees.FOREST_SEARCH),
+    (HIGH, "boosting"): Recipe(trees.train_pruned_boosting, trees.FULL_PRUNED_BOOSTING_SEARCH, trees.BOOSTING_SEARCH),
 }
 
 
@@ -76,14 +88,21 @@ class Experiment:
         self.importances = shared(lambda segment: trees.rank_by_forest(self.samples(segment), ranking))
 
     def fit(self, segment: str, recipe: Recipe) -> Trained:
-        """Train on a segment. One too small to tune on gets the mean of its train rows, 0 without any."""
+        """Train on a segment. One too small to tune on gets the mean of its train rows, 0 without any.
+
+        The session setting `spark.shoplens.fullSearch` asks for the recipe's whole search space.
+        """
         samples = self.samples(segment)
         if samples.size < MIN_TRAIN_ROWS:
             log.warning("Segment '%s' has only %d train rows; predicting their mean", segment, samples.size)
             mean = samples.rows.agg(F.avg(LABEL)).first()[0]
             return Trained(LinearModel(mean or 0.0, {}), {"chosen": "mean", "train_rows": samples.size})
         features = ranked(self.importances(segment))[: recipe.best] if recipe.best else samples.features
-        return recipe.trainer(samples.using([name for name in features if name not in recipe.without]))
+        wants_all = self.out.spark.conf.get(FULL_SEARCH_SETTING, "false").lower() == "true"
+        settings = recipe.settings if wants_all or not recipe.narrowed else recipe.narrowed
+        trained = recipe.trainer(samples.using([name for name in features if name not in recipe.without]), settings)
+        search = {"settings_tried": len(settings), "settings_in_full_search": len(recipe.settings)}
+        return replace(trained, choices=search | trained.choices)
 
     def run(self, segment: str, model: str) -> DataFrame:
         """Train a model and save its predictions of the test rows, unless they are there already."""
@@ -120,8 +139,11 @@ class Experiment:
 
     def compare_full_models(self) -> DataFrame:
         """Run the models of all products and compare them on both scales."""
-        compared = metrics.compare_on_both_scales(self.run_all([model for model in self.recipes if model[0] == ALL]))
-        return self.out.write("comparison", compared.withColumnRenamed("n", "test_rows").drop("skipped"))
+        models = [model for model in self.recipes if model[0] == ALL]
+        scores = metrics.compare_on_both_scales(self.run_all(models)).withColumnRenamed("n", "test_rows")
+        planned = local_frame(self.out.spark, models, "segment string, model string")
+        compared = planned.join(scores, "model", "left").fillna(0, "test_rows").drop("segment", "skipped")
+        return self.out.write("comparison", compared)
 
     def compare_segment_models(self) -> DataFrame:
         """Run the models of low and of high sellers and compare them. A segment too small gets null metrics."""
@@ -142,7 +164,8 @@ class Experiment:
     def segment_sizes(self) -> dict[str, dict[str, int]]:
         """The train and test rows of low and of high sellers."""
         rows = self.with_train_rows(self.test.select(ROW_ID, F.col(TARGET).alias("actual")))
-        counts = {(row[0], row.split): row["count"] for row in rows.groupBy(segment_of(F.col("actual")), "split").count().collect()}
+        counted = rows.groupBy(segment_of(F.col("actual")), "split").count().collect()
+        counts = {(segment, side): count for segment, side, count in counted}
         return {segment: {side: counts.get((segment, side), 0) for side in (TRAIN, TEST)} for segment in (LOW, HIGH)}
 
     def with_train_rows(self, scored: DataFrame, segment: str = ALL) -> DataFrame:

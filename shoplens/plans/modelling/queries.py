@@ -21,7 +21,7 @@ from shoplens.operators.neighbours import nearest_rows
 from shoplens.operators.scaling import Standardizer, cap_and_log
 from shoplens.operators.splitting import equal_parts
 from shoplens.plans.inputs import stored_products, typed_columns
-from shoplens.plans.modelling.experiment import SELECTED_FEATURES, Experiment, Recipe, as_predictions
+from shoplens.plans.modelling.experiment import RECIPES, SELECTED_FEATURES, Experiment, as_predictions
 from shoplens.plans.preparation.stages import Preparation
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.tables import read_table
@@ -89,7 +89,7 @@ def segment_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Classify the test rows as low or high sellers without knowing their sales."""
     experiment = _experiment(spark, data_dir, out_dir)
     folder, gate = experiment.out.child("gate"), train_gate(experiment.samples(ALL))
-    scored = gate.transform(experiment.test).select(ROW_ID, F.col(TARGET).alias("actual"), "predicted_segment", "p_high")
+    scored = gate.transform(experiment.test).selectExpr(ROW_ID, f"{TARGET} AS actual", "predicted_segment", "p_high")
     scored, actual_segment = folder.write("predictions", scored), segment_of(F.col("actual"))
     accuracy = F.avg((actual_segment == F.col("predicted_segment")).cast("int"))
     folder.report("test_metrics", {"accuracy": scored.agg(accuracy).first()[0]})
@@ -100,7 +100,7 @@ def segment_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def gated_sales_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict unseen products by routing each through the segment classifier to that segment's elastic net."""
     experiment = _experiment(spark, data_dir, out_dir)
-    fits = [partial(experiment.fit, segment, Recipe(elastic_net.train_elastic_net)) for segment in (LOW, HIGH)]
+    fits = [partial(experiment.fit, segment, RECIPES[ALL, "elastic_net"]) for segment in (LOW, HIGH)]
     gate, low, high = concurrently(spark, [lambda: train_gate(experiment.samples(ALL)), *fits])
     scored = GatedModel(gate, low.model, high.model).transform(experiment.test)
     predictions = experiment.out.child("gated").write("predictions", as_predictions(scored, ALL, "gated", "routed_to"))
@@ -132,7 +132,8 @@ def boosting_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | N
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised coefficients of one elastic net of sales on the other nine measures."""
     fit = Moments.of(Samples.of(_measures(spark, data_dir), part=F.lit(0))).fit(MODERATE_PENALTY)
-    return local_frame(spark, [*fit.coefficients.items(), ("intercept", fit.intercept)], "feature string, coefficient double")
+    rows = [*fit.coefficients.items(), ("intercept", fit.intercept)]
+    return local_frame(spark, rows, "feature string, coefficient double")
 
 
 def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,7 @@ def approx_nearest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five most similar products, by the standardised measures other than sales."""
     features = [name for name in MEASURES if name != TARGET]
     points = cap_and_log(spread(typed_columns(spark, data_dir, ROW_ID, *features))).fillna(0)
-    points = Standardizer.fit(points, features).transform(points).select(ROW_ID, feature_array(features).alias("vector"))
+    points = Standardizer.fit(points, features).transform(points).withColumn("vector", feature_array(features))
     return nearest_rows(points, len(features), SIMILAR_PRODUCTS, RECALL)
 
 
@@ -177,9 +178,9 @@ def prediction_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _experiment(spark: SparkSession, data_dir: str, out_dir: str | None) -> Experiment:
-    out = OutputFolder.open(spark, out_dir)
-    train, test = Preparation(out).run(stored_products(spark, data_dir), read_table(spark, data_dir, "origin_aliases"))
-    return Experiment(train, test, out)
+    preparation = Preparation.restartable(spark, data_dir, out_dir)
+    train, test = preparation.run(stored_products(spark, data_dir), read_table(spark, data_dir, "origin_aliases"))
+    return Experiment(train, test, preparation.out)
 
 
 def _run(experiment: Experiment, segment: str, model: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.columns import CAPPED, CATEGORY, FLAGS, MEASURES, RATES, ROW_ID, SHOP_METRICS, TARGET
-from shoplens.execution import spread
+from shoplens.execution import local_frame, spread
 from shoplens.functions.text import normalize_text
 from shoplens.operators import features
 from shoplens.operators.encoding import OneHotEncoder
@@ -23,20 +23,20 @@ from shoplens.sources.tables import read_table
 
 def clean_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The cleaning job: fill missing values, tame outliers and standardise origins."""
-    preparation = Preparation(OutputFolder.open(spark, out_dir))
+    preparation = Preparation.restartable(spark, data_dir, out_dir)
     return preparation.clean(stored_products(spark, data_dir), _aliases(spark, data_dir)).drop("countries")
 
 
 def build_processed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature job: the cleaned table with eleven features and encoded category and origin, all numeric."""
-    preparation = Preparation(OutputFolder.open(spark, out_dir))
+    preparation = Preparation.restartable(spark, data_dir, out_dir)
     preparation.clean(stored_products(spark, data_dir), _aliases(spark, data_dir))
     return preparation.with_flag_arrays(preparation.process())
 
 
 def prepare_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All preprocessing, from raw products to scaled train and test rows; a restart continues it."""
-    preparation = Preparation(OutputFolder.open(spark, out_dir))
+    preparation = Preparation.restartable(spark, data_dir, out_dir)
     train, test = preparation.run(stored_products(spark, data_dir), _aliases(spark, data_dir))
     both = train.withColumn("split", F.lit(TRAIN)).union(test.withColumn("split", F.lit(TEST)))
     return preparation.with_flag_arrays(both).selectExpr(ROW_ID, "split", f"* EXCEPT ({ROW_ID}, split)")
@@ -108,6 +108,13 @@ def encode_origins(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return origins.select(ROW_ID, encoder.flags().alias("origin_flags"), encoder.others().alias("others"))
 
 
+def origin_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of products from each country, and whether that earns it an indicator of its own."""
+    encoder = fit_origin_encoder(canonical_origins(spark, data_dir))
+    rows = [(label, share, label in encoder.frequent) for label, share in encoder.shares.items()]
+    return local_frame(spark, rows, "country string, share double, has_flag boolean")
+
+
 def split_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """A repeatable random split into train, validation and test rows, written with all their columns."""
     split = with_split(read_table(spark, data_dir, "raw_products"), validation_share=0.2, seed=seed)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.columns import CATEGORY, FLAGS, MEASURES, ROW_ID, SHOP_METRICS, TARGET, UNKNOWN, present
@@ -18,6 +19,7 @@ from shoplens.operators.origins import OTHER, countries_text, origin_labels
 from shoplens.operators.profile import column_counts
 from shoplens.operators.scaling import Caps, MinMaxScaler, take_logs
 from shoplens.operators.splitting import TEST, TRAIN, with_split
+from shoplens.plans.inputs import restartable_folder
 from shoplens.sources.outputs import OutputFolder
 
 CLEANED, PROCESSED, FULL = "cleaned", "processed", "full"
@@ -30,6 +32,11 @@ class Preparation:
 
     out: OutputFolder
 
+    @classmethod
+    def restartable(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> Preparation:
+        """A preparation that may continue what an earlier start on the same tables left in `out_dir`."""
+        return cls(restartable_folder(spark, data_dir, out_dir, "raw_products", "origin_aliases"))
+
     def clean(self, raw: DataFrame, aliases: DataFrame) -> DataFrame:
         """Fill missing values, tame outliers and standardise origins. Rules for absent columns are skipped.
 
@@ -40,7 +47,8 @@ class Preparation:
         typed = type_products(raw)
         steps = [lambda: self.out.write(CLEANED, self._cleaned(typed, aliases)), lambda: _missing_by_column(typed)]
         cleaned, missing_before = concurrently(self.out.spark, steps)
-        self.out.report("filled_values", _filling_report(missing_before, _missing_by_column(cleaned)))
+        filled = cleaned.selectExpr(*present(cleaned, chain(*FILLING_STEPS.values())))
+        self.out.report("filled_values", _filling_report(missing_before, _missing_by_column(filled)))
         return cleaned
 
     def process(self) -> DataFrame:
@@ -94,30 +102,39 @@ class Preparation:
         numbers = [name for name in cleaned.columns if name in (ROW_ID, *MEASURES, *FLAGS)]
         categorical = present(cleaned, [CATEGORY, "countries"])
         reduced = cleaned.selectExpr(*numbers, *categorical, *present(cleaned, ["product_name"]))
-
-        featured = features.with_title_features(features.with_relative_price(features.with_row_features(reduced)))
+        priced, categories, origins = concurrently(
+            self.out.spark,
+            [
+                lambda: features.with_relative_price(reduced),
+                lambda: OneHotEncoder.fit(reduced, CATEGORY) if CATEGORY in categorical else None,
+                lambda: fit_origin_encoder(reduced) if "countries" in categorical else None,
+            ],
+        )
+        featured = features.with_title_features(features.with_row_features(priced))
         added = present(featured, features.NUMERIC_FEATURES + features.TITLE_FEATURES)
-        encoded = featured = featured.selectExpr(*numbers, *categorical, *added)
-
-        fitted, flag_names = {}, {}
-        if CATEGORY in categorical:
-            categories = OneHotEncoder.fit(reduced, CATEGORY)
-            encoded = encoded.withColumn("category_flags", categories.flags())
-            fitted["categories"], flag_names["category_flags"] = asdict(categories), categories.flag_names
-        if "countries" in categorical:
-            origins = fit_origin_encoder(reduced)
-            encoded = encoded.withColumns({"others": origins.others(), "origin_flags": origins.flags()})
-            fitted["origins"], flag_names["origin_flags"] = asdict(origins), [f"origin_{label}" for label in origins.frequent]
-
-        flag_columns = {array: dict(zip(encoding.storable_names(names), names, strict=True)) for array, names in flag_names.items()}
-        encoded = encoded.drop(*categorical)
-        for array, columns in flag_columns.items():
-            encoded = encoding.spread_flags(encoded, array, list(columns))
+        featured = featured.selectExpr(*numbers, *categorical, *added)
+        encoded = self._encoded(featured, categories, origins).drop(*categorical)
         steps = {"cleaned": cleaned, "reduced": reduced, "featured": featured, "encoded": encoded}
         self.out.report("column_counts", {step: len(df.columns) for step, df in steps.items()})
-        self.out.report("encoding", fitted | {"flag_columns": flag_columns})
         return encoded
 
+    def _encoded(self, df: DataFrame, categories: OneHotEncoder | None, origins: MultiLabelEncoder | None) -> DataFrame:
+        """Add one named column per flag, and keep the encoders and the columns' names."""
+        fitted, flag_names, flag_columns = {}, {}, {}
+        if categories:
+            df = df.withColumn("category_flags", categories.flags())
+            fitted["categories"] = asdict(categories)
+            flag_names["category_flags"] = categories.flag_names
+        if origins:
+            df = df.withColumns({"others": origins.others(), "origin_flags": origins.flags()})
+            fitted["origins"] = asdict(origins)
+            flag_names["origin_flags"] = [f"origin_{label}" for label in origins.frequent]
+        for array, names in flag_names.items():
+            flag_columns[array] = dict(zip(encoding.storable_names(names), names, strict=True))
+            df = encoding.spread_flags(df, array, list(flag_columns[array]))
+        self.out.report("encoding", fitted | {"flag_columns": flag_columns})
+        return df
+
     def _scaled(self, full: DataFrame) -> DataFrame:
         unscaled = {ROW_ID, "split", TARGET, *(name for columns in self.flag_columns().values() for name in columns)}
         candidates = [name for name in full.columns if name not in unscaled]

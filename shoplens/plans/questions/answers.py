@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shoplens.columns import CATEGORY, ROW_ID, SHOP_METRICS, TARGET
 from shoplens.execution import local_frame, materialize, spread
 from shoplens.operators.coercion import type_products
-from shoplens.operators.origins import with_countries
 from shoplens.plans.questions import origins, prices, stores, titles, visuals
 from shoplens.plans.questions.table import analysis_table
 from shoplens.sources.outputs import OutputFolder
@@ -26,16 +25,16 @@ SOURCE_COLUMNS = (
     *prices.VARIABLES,
     *SHOP_METRICS,
 )
+# The result tables that need nothing but the cleaned table.
 RESULTS = {
-    "origin_rankings": origins.rankings,
     "visuals_sales_correlation": visuals.correlations,
+    "visuals_sales_scatter_grid": visuals.sales_cells,
     "sales_by_visual_bins": visuals.sales_by_bins,
     "sales_violin_by_video": visuals.sales_violins,
     "image_trend_by_video": visuals.image_trends,
     "video_effect_by_category": visuals.video_effect,
     "price_discount_summary": prices.summary,
     "price_discount_spearman": prices.rank_correlations,
-    "price_sensitivity_by_category": prices.price_sensitivity,
     "price_sales_scatter_grid": prices.price_cells,
     "discount_effect_by_category": prices.discount_effect,
     "spearman_tests_by_category": prices.significance_tests,
@@ -50,11 +49,19 @@ RESULTS = {
 
 def answer_questions(raw: DataFrame, aliases: DataFrame, category_groups: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the cleaned table and every result table, replacing earlier ones, and return the headlines."""
-    cleaned = with_countries(analysis_table(type_products(spread(raw.selectExpr(*SOURCE_COLUMNS)))), aliases)
-    table = out.write("analysis_table", cleaned)
+    table = out.write("analysis_table", analysis_table(type_products(spread(raw.selectExpr(*SOURCE_COLUMNS)))))
     builders = {name: partial(question, table) for name, question in RESULTS.items()}
-    results = out.write_all({"official_store_effect": partial(official_effect, table, category_groups, out), **builders})
-    return out.write("headlines", headlines(results))
+    builders["origin_rankings"] = partial(origins.rankings, table, aliases)
+    builders["price_sensitivity_by_category"] = partial(price_sensitivity, table, out)
+    builders["official_store_effect"] = partial(official_effect, table, category_groups, out)
+    return out.write("headlines", headlines(out.write_all(builders)))
+
+
+def price_sensitivity(table: DataFrame, out: OutputFolder) -> DataFrame:
+    """The ranking of question 3, after reporting how many categories respond strongly to price."""
+    sensitivity = materialize(prices.price_sensitivity(table))
+    out.report("price_sensitive_categories", prices.strength_counts(sensitivity))
+    return sensitivity
 
 
 def official_effect(table: DataFrame, category_groups: DataFrame, out: OutputFolder) -> DataFrame:
@@ -66,23 +73,28 @@ def official_effect(table: DataFrame, category_groups: DataFrame, out: OutputFol
 
 def headlines(results: dict[str, DataFrame]) -> DataFrame:
     """Per question, the `subject` that stands out and its `value`; ties go to the first in code-point order."""
-    advantage = "max(if(is_official = 1, median_sold, NULL)) - max(if(is_official = 0, median_sold, NULL)) AS advantage"
+    advantage = F.expr("max(if(is_official = 1, median_sold, NULL)) - max(if(is_official = 0, median_sold, NULL))")
+    advantages = results["official_store_effect"].groupBy("category_group").agg(advantage.alias("advantage"))
     # Each question's candidates: their table, subject, value, and the score by which they compete.
     contests = [
         (results["origin_rankings"], "country", "products", "products"),
         (results["visuals_sales_correlation"].where(F.col("y_name") == TARGET), "x_name", "r", "abs(r)"),
         (results["price_sensitivity_by_category"], CATEGORY, "rho", "abs(rho)"),
-        (results["official_store_effect"].groupBy("category_group").agg(F.expr(advantage)), "category_group", "advantage", "advantage"),
+        (advantages, "category_group", "advantage", "advantage"),
         (results["keyword_rating_impact"], "keyword", "impact", "impact"),
         (results["follower_sales_trend"], "'slope'", "slope", "slope"),
         (results["title_length_optimum"], "'vertex'", "vertex", "vertex"),
     ]
     candidates = [
-        table.selectExpr(f"{number}", subject, f"double({value})", f"round(double({score}), 12) AS score").dropna(subset="score")
+        table.dropna(subset=value).selectExpr(f"{number}", subject, f"double({value})", f"round(double({score}), 12)")
         for number, (table, subject, value, score) in enumerate(contests, 1)
     ]
     fixed_subjects = {6: "slope", 7: "vertex"}
-    unanswered = [(number, fixed_subjects.get(number), None, -math.inf) for number in range(1, len(contests) + 1)]
-    fallbacks = local_frame(candidates[0].sparkSession, unanswered, "question int, subject string, value double, score double")
+    unanswered = local_frame(
+        advantages.sparkSession,
+        [(number, fixed_subjects.get(number), None, -math.inf) for number in range(1, len(contests) + 1)],
+        "question int, subject string, value double, score double",
+    )
     winner = F.expr("min_by(struct(subject, value), struct(-score, subject)) AS winner")
-    return reduce(DataFrame.union, candidates, fallbacks).groupBy("question").agg(winner).select("question", "winner.*")
+    winners = reduce(DataFrame.union, candidates, unanswered).groupBy("question").agg(winner)
+    return winners.select("question", "winner.*")

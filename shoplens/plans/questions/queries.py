@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.columns import CATEGORY, ROW_ID, SHOP_METRICS, TARGET
-from shoplens.execution import materialize, spread
-from shoplens.operators.origins import with_countries
+from shoplens.execution import spread
 from shoplens.plans.inputs import typed_columns
 from shoplens.plans.questions import answers, origins, prices, stores, titles, visuals
 from shoplens.plans.questions.table import analysis_table
@@ -21,7 +20,7 @@ def answer_research_questions(spark: SparkSession, data_dir: str, out_dir: str |
 def origin_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1: the twenty origins with most products and the twenty with the best mean rating."""
     products = typed_columns(spark, data_dir, "origin", "rating_average")
-    return origins.rankings(with_countries(products, read_table(spark, data_dir, "origin_aliases")))
+    return origins.rankings(products, read_table(spark, data_dir, "origin_aliases"))
 
 
 def visuals_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +28,11 @@ def visuals_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return visuals.correlations(_table(spark, data_dir, "image_count", "video_count", TARGET))
 
 
+def visuals_sales_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question 2: sales against images, videos and both together, as cell counts for scatter plots."""
+    return visuals.sales_cells(_table(spark, data_dir, "image_count", "video_count", TARGET))
+
+
 def sales_by_visual_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2: the spread of sales across bins of images, of videos and of both together."""
     return visuals.sales_by_bins(_table(spark, data_dir, "image_count", "video_count", TARGET))
@@ -61,9 +65,8 @@ def price_discount_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_sensitivity_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Question 3: root categories ranked by how strongly sales follow price, with a trend line for each."""
-    sensitivity = materialize(prices.price_sensitivity(_table(spark, data_dir, CATEGORY, "price", TARGET)))
-    OutputFolder.open(spark, out_dir).report("price_sensitive_categories", prices.strength_counts(sensitivity))
-    return sensitivity
+    table = _table(spark, data_dir, CATEGORY, "price", TARGET)
+    return answers.price_sensitivity(table, OutputFolder.open(spark, out_dir))
 
 
 def price_sales_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,8 @@ def spearman_tests_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def official_store_effect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Question 4: median units sold in official and ordinary stores for each group of categories."""
-    table, groups = _table(spark, data_dir, CATEGORY, "is_official", TARGET), read_table(spark, data_dir, "category_groups")
+    table = _table(spark, data_dir, CATEGORY, "is_official", TARGET)
+    groups = read_table(spark, data_dir, "category_groups")
     return answers.official_effect(table, groups, OutputFolder.open(spark, out_dir))
 
 

@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _existing(spark: SparkSession, path: str):
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no file or folder at {path}.")
+    return _resolve(spark, path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _resolve(spark, path)
@@ -34,7 +40,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = _existing(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -50,9 +56,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        raise FileNotFoundError(f"There is no file at {path}.")
+    file_system, location = _existing(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

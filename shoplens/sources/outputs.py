@@ -78,8 +78,12 @@ class OutputFolder:
         files.write_text(self.spark, self.path(f"{name}.json"), json.dumps(facts, ensure_ascii=False, indent=2))
 
     def has_report(self, name: str) -> bool:
-        """Whether the report `name` was kept."""
-        return files.exists(self.spark, self.path(f"{name}.json"))
+        """Whether the report `name` was written to its end."""
+        try:
+            self.read_report(name)
+        except (FileNotFoundError, ValueError):
+            return False
+        return True
 
     def read_report(self, name: str) -> dict:
         """The facts kept by `report`."""

@@ -1,7 +1,8 @@
 """Landed API responses: judging each one and flattening its JSON body into typed columns.
 
 Each parser is a projection of a response log, so it serves batch and streaming reads. It keeps every
-response, replaces `body` by the attributes, and adds `outcome`; only a 'good' response has attributes.
+response, replaces `body` by the attributes, and adds `outcome`. Only a 'good' response has attributes; any
+other keeps its text as `failed_body`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from shoplens.functions.json_values import (
 )
 from shoplens.functions.text import empty_to_null
 from shoplens.operators.dedupe import latest
-from shoplens.sources.schemas import PERFORMANCE_FIELDS
+from shoplens.sources.schemas import PERFORMANCE_FIELDS, REQUEST_FIELDS
 from shoplens.sources.tables import read_table
 
 GOOD = "good"
@@ -62,17 +63,19 @@ def read_bodies(responses: DataFrame, shape: str = "variant") -> DataFrame:
         .otherwise(GOOD)
     )
     # Exploding a one-element array keeps later filters from parsing the body again below it.
-    return responses.withColumn("body", F.explode(F.array(document))).withColumn("outcome", outcome)
+    parsed = responses.withColumn("failed_body", F.col("body")).withColumn("body", F.explode(F.array(document)))
+    return parsed.withColumns({"failed_body": F.expr("nvl2(body, NULL, failed_body)"), "outcome": outcome})
 
 
 def good(parsed: DataFrame) -> DataFrame:
     """The responses with status 200 and a well-formed, non-empty JSON object."""
-    return parsed.where(F.col("outcome") == GOOD).drop("outcome", "http_status")
+    return parsed.where(F.col("outcome") == GOOD).drop("outcome", "http_status", "failed_body")
 
 
-def failures(parsed: DataFrame) -> DataFrame:
-    """The failed and malformed responses, each once however often it was delivered."""
-    return parsed.where(F.col("outcome") != GOOD).select(*RECENCY, "http_status", "outcome").distinct()
+def failures(parsed: DataFrame, log: str) -> DataFrame:
+    """The failed and malformed responses of `log` as they landed, each once, with their `outcome`."""
+    failed = parsed.where(F.col("outcome") != GOOD).withColumnRenamed("failed_body", "body")
+    return failed.select(*RECENCY, *REQUEST_FIELDS[log], "http_status", "outcome", "body").distinct()
 
 
 def latest_good(parsed: DataFrame, *request: str) -> DataFrame:

@@ -40,24 +40,29 @@ PERFORMANCE_FIELDS = {
 }
 PRODUCT_FIELDS = LISTING_FIELDS | DETAIL_FIELDS | SHOP_FIELDS | PERFORMANCE_FIELDS
 
+# The response logs, and what each of them records about the request.
+REQUEST_FIELDS = {
+    "category_responses": {"root_id": "bigint"},
+    "listing_pages": {"category_id": "bigint", "page": "int"},
+    "product_details": {"product_id": "bigint", "spid": "string"},
+    "shop_responses": {"store_id": "bigint", "product_id": "bigint", "spid": "string"},
+    "shop_performance": {"store_id": "bigint"},
+}
+RESPONSE_LOGS = tuple(REQUEST_FIELDS)
+
 
 def ddl(fields: dict[str, str]) -> str:
     """`fields` as a schema string."""
     return ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
 
 
-def _response_log(request: str) -> str:
-    return f"response_id bigint, fetched_at timestamp_ntz, {request}, http_status int, body string"
-
-
 TABLES = {
     "raw_products": f"row_id bigint, {ddl(PRODUCT_FIELDS)}, crawled_at timestamp_ntz",
     "csv_records": "record_id bigint, file_name string, record_text string",
-    "category_responses": _response_log("root_id bigint"),
-    "listing_pages": _response_log("category_id bigint, page int"),
-    "product_details": _response_log("product_id bigint, spid string"),
-    "shop_responses": _response_log("store_id bigint, product_id bigint, spid string"),
-    "shop_performance": _response_log("store_id bigint"),
+    **{
+        log: f"response_id bigint, fetched_at timestamp_ntz, {ddl(request)}, http_status int, body string"
+        for log, request in REQUEST_FIELDS.items()
+    },
     "saved_predictions": (
         "sample_id bigint, segment string, model string, "
         "quantity_sold_ground_truth double, quantity_sold_predicted double"
@@ -66,5 +71,3 @@ TABLES = {
     "category_groups": "root_name string, category_group string",
     "origin_aliases": "spelling string, country string",
 }
-
-RESPONSE_LOGS = ("category_responses", "listing_pages", "product_details", "shop_responses", "shop_performance")

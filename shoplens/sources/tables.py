@@ -21,6 +21,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """A table's folder as a stream of the files that land in it, with the declared schema."""
+    """A table as a stream of the files that land in its folder, with the declared schema."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+    # A stream's plain path must be a folder that exists; a pattern also matches a single file, or nothing yet.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -5,7 +5,7 @@ Call a job again with the same `out_dir`, for instance from a scheduler, to brin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans.inputs import LATEST_CRAWL_FROM, crawled_since
+from shoplens.plans.inputs import LATEST_CRAWL_FROM
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.schemas import RESPONSE_LOGS
 from shoplens.sources.tables import read_table, stream_table
@@ -39,6 +39,5 @@ def follow_sales_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, new_from: str = LATEST_CRAWL_FROM
 ) -> DataFrame:
     """Predict the sales of rows crawled from `new_from` on as they land, by a model of the rows before."""
-    history = read_table(spark, data_dir, "raw_products").where(~crawled_since(new_from))
-    arriving = stream_table(spark, data_dir, "raw_products").where(crawled_since(new_from))
-    return products.score_new_products(history, arriving, OutputFolder.open(spark, out_dir))
+    stored, arriving = read_table(spark, data_dir, "raw_products"), stream_table(spark, data_dir, "raw_products")
+    return products.score_new_products(stored, arriving, OutputFolder.open(spark, out_dir), new_from)

@@ -15,6 +15,7 @@ from shoplens.operators.coercion import without_non_finite
 from shoplens.operators.features import with_row_features
 from shoplens.operators.filling import fill_zeros
 from shoplens.operators.scaling import Caps, take_logs
+from shoplens.plans.inputs import LATEST_CRAWL_FROM, crawled_since
 from shoplens.sources.outputs import OutputFolder
 from shoplens.streaming.sinks import append_rows, store_aggregates
 
@@ -70,11 +71,17 @@ class SalesScorer:
         return scored.select(ROW_ID, F.col(TARGET).alias("actual"), predicted.alias("predicted"))
 
 
-def score_new_products(history: DataFrame, products: DataFrame, out: OutputFolder) -> DataFrame:
-    """Append a sales prediction for every arriving row, by the scorer that the first start fitted on `history`."""
+def score_new_products(
+    stored: DataFrame, arriving: DataFrame, out: OutputFolder, new_from: str = LATEST_CRAWL_FROM
+) -> DataFrame:
+    """Append a sales prediction for every `arriving` row that was crawled from `new_from` on.
+
+    The first start fits the scorer on the `stored` rows from before that time; later starts load it.
+    """
+    is_new = crawled_since(new_from)
     if not out.has_report("sales_scorer"):
-        SalesScorer.fit(history).save(out)
-    return append_rows(SalesScorer.load(out).score(products), out, "scored_products")
+        SalesScorer.fit(stored.where(~is_new)).save(out)
+    return append_rows(SalesScorer.load(out).score(arriving.where(is_new)), out, "scored_products")
 
 
 def _numbers(raw: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def track_offers(details: DataFrame, out: OutputFolder) -> DataFrame:
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            out.write(f"failed_details/batch={batch_id}", failures(batch))
+            out.write(f"failed_details/batch={batch_id}", failures(batch, "product_details"))
             offers.upsert(good(batch))
         finally:
             batch.unpersist()
@@ -49,12 +49,12 @@ def monitor_health(logs: dict[str, DataFrame], out: OutputFolder) -> DataFrame:
     Telling a repeated delivery from a late one takes the id of every response seen, but never its body.
     """
     judged = [
-        read_bodies(log).select(F.lit(endpoint).alias("endpoint"), *RECENCY, "outcome") for endpoint, log in logs.items()
+        read_bodies(log).select(F.lit(name).alias("endpoint"), *RECENCY, "outcome") for name, log in logs.items()
     ]
     hourly = (
         reduce(DataFrame.union, judged)
         .dropDuplicates(["endpoint", "response_id"])
-        .groupBy("endpoint", F.col("fetched_at").cast("date").alias("fetch_date"), F.hour("fetched_at").alias("fetch_hour"))
+        .groupBy("endpoint", F.to_date("fetched_at").alias("fetch_date"), F.hour("fetched_at").alias("fetch_hour"))
         .agg(
             F.count("*").alias("responses"),
             *[F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in COUNTED_OUTCOMES.items()],

@@ -13,7 +13,8 @@ from shoplens.sources.upsert_table import UpsertTable
 
 def catch_up(writer: DataStreamWriter, out: OutputFolder, name: str) -> None:
     """Process what has landed since the progress saved under `name`, in as many batches as it takes."""
-    writer.option("checkpointLocation", out.path(f"progress/{name}")).trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=out.path(f"progress/{name}"))
+    query.awaitTermination()
 
 
 def append_rows(stream: DataFrame, out: OutputFolder, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The session and folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +16,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        # On small tables, the JVM's optimising compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -47,11 +54,19 @@ def out(spark, tmp_path) -> OutputFolder:
 
 
 @pytest.fixture
-def nothing_is_small(spark) -> Iterator[None]:
+def session_setting(spark) -> Iterator[Callable[[str, str], None]]:
+    """Sets a setting that is otherwise at its default, until the test ends."""
+    with ExitStack() as resets:
+
+        def change(name: str, value: str) -> None:
+            resets.callback(spark.conf.unset, name)
+            spark.conf.set(name, value)
+
+        yield change
+
+
+@pytest.fixture
+def nothing_is_small(session_setting) -> None:
     """Makes every join take the way that it takes on large data."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    session_setting(BROADCAST_SETTING, "-1")
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -39,7 +39,8 @@ ORIGINS = [
 RATES = [None, "", "--", "1,5%", "nan", "1e999", "0%", "0%", " 7 %", "3", " 1.5%", "-2e1%", "%4%"]
 # Values of every JSON type, to be put where another type is expected.
 JSON_VALUES = [None, True, False, 0, 1, 2.5, "", " ", "12", [], [1, None], {}, {"name": "x", "id": "7"}]
-BAD_BODIES = [None, "", "{}", " { } ", "[]", "null", "<html>", '{"data": [', '{"a": 1} x', '{"a": 1},{"b": 2}', "{'a': 1}"]
+EMPTY_BODIES = [None, "", "{}", " { } ", "[]", "null"]
+BAD_BODIES = [*EMPTY_BODIES, "<html>", '{"data": [', '{"a": 1} x', '{"a": 1},{"b": 2}', "{'a': 1}"]
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -101,7 +102,8 @@ def _product(draw: random.Random, row_id: int) -> dict:
 
 
 def _csv_records(draw: random.Random) -> list[dict]:
-    numbers = ["", '""', "12", "12.0", "12.5", " 42 ", "1e3", "-.5", "1e999", "1.2k", "45000d", "nan", "0x10", '"1,5"', "7%"]
+    numbers = ["", '""', "12", "12.0", "12.5", " 42 ", "1e3", "-.5"]
+    numbers += ["1e999", "1.2k", "45000d", "nan", "0x10", '"1,5"', "7%"]
     texts = ["", '""', '" a, b "', '"say ""hi"""', '"line\nfeed"', '"back\\"', 'in"side', '"5 %"', "8"]
 
     def record(fields: int = len(PRODUCT_FIELDS)) -> str:
@@ -147,12 +149,17 @@ def _response_logs(draw: random.Random) -> dict[str, list[dict]]:
         return draw.sample(rows + rows[::5], len(rows) + len(rows[::5]))
 
     def categories() -> dict:
-        entries = [usually(spoiled(id=draw.randrange(12), name="n", url_key="k", children=[{"id": 99}])) for _ in range(4)]
+        entries = [
+            usually(spoiled(id=draw.randrange(12), name="n", url_key="k", children=[{"id": 99}])) for _ in range(4)
+        ]
         return spoiled(data=entries)
 
     def page() -> dict:
         paths = ["p", "p?spid=", "p?spid=1&x=2", "p?spid=2", "p?xspid=1&spid=2"]
-        entries = [usually(spoiled(id=draw.randrange(12), name=draw.choice(TITLES), url_path=draw.choice(paths))) for _ in range(9)]
+        entries = [
+            usually(spoiled(id=draw.randrange(12), name=draw.choice(TITLES), url_path=draw.choice(paths)))
+            for _ in range(9)
+        ]
         return spoiled(data=entries, paging=spoiled(last_page=draw.choice([1, 2, 9, 9])))
 
     def detail() -> dict:
@@ -176,7 +183,8 @@ def _response_logs(draw: random.Random) -> dict[str, list[dict]]:
         )
 
     def shop() -> dict:
-        return spoiled(data=spoiled(seller=spoiled(name="s", review_count=3, total_follower=draw.random(), is_official=1)))
+        seller = spoiled(name="s", review_count=3, total_follower=draw.random(), is_official=1)
+        return spoiled(data=spoiled(seller=seller))
 
     def performance() -> dict:
         return spoiled(cancel_by_seller_rate_l4w=" 1 %", cancel_by_seller_rate_l4w_status="good", return_rate_l4w="")

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -13,7 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.execution import local_frame
 from shoplens.sources.schemas import TABLES
@@ -40,6 +41,38 @@ def tuples(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=_sort_key)
 
 
+def applied(spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string") -> list:
+    """The result of a column function for each of the values, in order."""
+    rows = frame(spark, f"position int, value {kind}", *enumerate(values)).repartition(2)
+    return [result for _, result in sorted(rows.select("position", function(F.col("value"))).collect())]
+
+
+def numbered(spark: SparkSession, **columns: Iterable[float]) -> DataFrame:
+    """`row_id` from 0 and the given double columns, with null for NaN, in a few partitions."""
+    rows = [
+        (row_id, *(None if math.isnan(value) else float(value) for value in values))
+        for row_id, values in enumerate(zip(*columns.values(), strict=True))
+    ]
+    return frame(spark, ", ".join(["row_id bigint", *(f"{name} double" for name in columns)]), *rows).coalesce(3)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after an action, the plan that ran."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def written_files(folder: str) -> dict[str, int]:
+    """Every file under `folder` with the time it was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def cut_short(table: str) -> None:
+    """Make a written table look as a crash would leave it: unmarked, with a broken file."""
+    Path(table, "_SUCCESS").unlink()
+    # The damaged content is made up for the test.
+    Path(table, "part-99999-broken").write_text('"cut off')
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write every input table to `folder`; tables and fields that aren't given are empty and null."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from shoplens.catalog import JOBS
 from shoplens.session import build_session
+from shoplens.sources.csv_files import write_csv
 from shoplens.sources.outputs import OutputFolder
 
 
@@ -27,7 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     out = OutputFolder.open(spark, arguments.out)
     if "out_dir" in parameters:
         options["out_dir"] = out.root
-    out.write(f"results/{arguments.name}", job(spark, arguments.data, **options)).show(arguments.rows)
+    result = out.write(f"results/{arguments.name}", job(spark, arguments.data, **options))
+    if arguments.csv:
+        write_csv(result, out.path(f"results/{arguments.name}_csv"))
+    result.show(arguments.rows)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -46,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("name", choices=JOBS, metavar="NAME", help="one of the names listed below")
     parser.add_argument("--data", required=True, help="folder that holds <table>.parquet for each input table")
     parser.add_argument("--out", help="folder for tables and reports (default: a new one in spark.checkpoint.dir)")
+    parser.add_argument("--csv", action="store_true", help="also keep the result as CSV")
     parser.add_argument("--option", help="a parameter of the job, such as seed=7", **repeated)
     parser.add_argument("--conf", help="a setting of the session, such as spark.shoplens.fullSearch=true", **repeated)
     parser.add_argument("--master", help="Spark master (default: as given to spark-submit, else local)")

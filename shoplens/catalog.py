@@ -2,10 +2,12 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shoplens.plans import end_to_end
+from shoplens.plans.collection import importing
 from shoplens.plans.collection import queries as collection
 from shoplens.plans.exploration import queries as exploration
 from shoplens.plans.modelling import queries as modelling
@@ -13,9 +15,16 @@ from shoplens.plans.preparation import queries as preparation
 from shoplens.plans.questions import queries as questions
 from shoplens.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (collection, exploration, preparation, questions, modelling, end_to_end, streaming)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# The jobs that read the input tables as they are at the start.
+BATCH_JOBS = _public_functions(collection, exploration, preparation, questions, modelling, end_to_end)
+JOBS = _public_functions(importing) | BATCH_JOBS | _public_functions(streaming)

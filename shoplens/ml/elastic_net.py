@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from shoplens.columns import quoted
 from shoplens.functions.literals import sql_double
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, fold
 from shoplens.ml.selection import grid, without_weakest
-from shoplens.operators.array_sums import sum_over_rows
+from shoplens.operators.array_sums import centred_moments, pooled, sum_over_rows
 from shoplens.operators.scaling import Standardizer
 
 FOLDS = 5
@@ -80,16 +81,17 @@ class Moments:
 
     @classmethod
     def of(cls, samples: Samples) -> Moments:
-        """Two passes: one for the means and deviations, one for the sums."""
-        scaler = Standardizer.fit(samples.rows, samples.features)
-        rows = scaler.transform(samples.rows).withColumns({"_fold": fold(FOLDS), "_one": F.lit(1.0)})
-        width = len(samples.features) + 2
+        """One pass. The features are standardised afterwards, which takes only their moments."""
 
-        def products(block: np.ndarray) -> np.ndarray:
-            return np.array([(own := block[block[:, 0] == number, 1:]).T @ own for number in range(FOLDS)])
+        def fold_moments(block: np.ndarray) -> np.ndarray:
+            return np.array([centred_moments(block[block[:, 0] == number, 1:]) for number in range(FOLDS)])
 
-        sums = sum_over_rows(rows, ["_fold", "_one", *samples.features, LABEL], (FOLDS, width, width), products)
-        return cls(samples.features, scaler, sums)
+        rows, columns = samples.rows.withColumn("_fold", fold(FOLDS)), ["_fold", *samples.features, LABEL]
+        folds = sum_over_rows(rows, columns, (FOLDS, len(columns), len(columns)), fold_moments, pooled)
+        overall = reduce(pooled, folds)
+        means, deviations = overall[0, 1:-1], np.sqrt(overall.diagonal()[1:-1] / max(overall[0, 0], 1))
+        scaler = Standardizer(dict(zip(samples.features, np.column_stack([means, deviations]).tolist(), strict=True)))
+        return cls(samples.features, scaler, np.array([_standardised_sums(own, means, deviations) for own in folds]))
 
     def cross_validate(self, penalties: Sequence[Penalty]) -> dict[Penalty, float]:
         """Per penalty, the plain mean over folds of a fold's mean squared error under the others' optimum."""
@@ -128,6 +130,13 @@ def train_elastic_net(samples: Samples, settings: Sequence[Penalty] = FULL_GRID,
     return Trained(final.model, choices, final.coefficients)
 
 
+def _standardised_sums(moments: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+    """From a fold's centred moments, its sums of products among 1, the standardised features and the label."""
+    units = np.array([*np.where(deviations > 0, deviations, np.inf), 1.0])
+    centre = np.array([1.0, *(moments[0, 1:] - [*means, 0.0]) / units])
+    return moments[0, 0] * np.outer(centre, centre) + np.pad(moments[1:, 1:] / np.outer(units, units), (1, 0))
+
+
 def _optimum(sums: np.ndarray, penalty: Penalty, start: np.ndarray) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise the objective, by an active-set method (Osborne et al. 2000).
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shoplens.columns import ROW_ID, quoted
 from shoplens.execution import local_frame, shuffle_width
 from shoplens.ml.samples import LABEL, PREDICTION, Model, Samples
-from shoplens.operators.splitting import SEED
+from shoplens.operators.splitting import SEED, random_order
 
-ROWS_PER_RING = 5_000
+ROWS_PER_RING = 200
 KEEP_ABOVE_SHARE_OF_MEAN = 0.1
 
 
@@ -46,15 +46,22 @@ def permutation_importances(model: Model, samples: Samples, repeats: int = 10, s
 def _with_partners(rows: DataFrame, samples: Samples, repeats: int, seed: int) -> DataFrame:
     """Each row once per `repeat`, with `partner`: the features of the row it takes its shuffled value from.
 
-    Rows are dealt at random into rings of bounded size, and each takes from the next in its ring. That
-    is a permutation in which a row's partner is equally likely any other row, and it needs no global sort.
+    Rows are dealt at random into rings of bounded size, and in repeat r each takes from the r-th next in
+    its ring. Each repeat is then a permutation in which a row's partner is equally likely any other row,
+    and all of them come from one shuffle, without a global sort.
     """
-    draw = F.xxhash64(F.lit(seed), "repeat", ROW_ID)
-    dealt = (
-        rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-        .withColumns({"draw": draw, "ring": F.pmod(draw, F.lit(max(math.ceil(samples.size / ROWS_PER_RING), 1)))})
-        .repartition(shuffle_width(rows.sparkSession), "repeat", "ring")
+    draw = random_order(seed)
+    ring = F.pmod(draw, F.lit(max(math.ceil(samples.size / ROWS_PER_RING), 1)))
+    rings = (
+        rows.select(ring.alias("ring"), F.struct(draw.alias("_draw"), "*").alias("member"))
+        .repartition(shuffle_width(rows.sparkSession), "ring")
+        .groupBy("ring")
+        .agg(F.sort_array(F.collect_list("member")).alias("own"))
+    )
+    turned = "slice(concat(own, own), repeat % size(own) + 1, size(own)) AS partner"
+    return (
+        rings.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        .selectExpr("repeat", "own", turned)
+        .select("repeat", F.inline(F.arrays_zip("own", "partner")))
+        .select("repeat", "own.*", "partner")
     )
-    ring = Window.partitionBy("repeat", "ring").orderBy("draw")
-    features = F.struct(*map(quoted, samples.features))
-    return dealt.withColumn("partner", F.coalesce(F.lead(features).over(ring), F.nth_value(features, 1).over(ring)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shoplens.columns import quoted
 
-DIRECT_MERGE_PARTITIONS = 64
+DIRECT_MERGE_BYTES = 128 * 2**20
 
 
 def sum_over_rows(
@@ -22,8 +22,8 @@ def sum_over_rows(
 ) -> np.ndarray:
     """The sum of `term(block)` over blocks of rows; a block has one double column per name, NaN for null.
 
-    Each task returns one array of `shape`. Many tasks' arrays are added up in a tree on the executors.
-    `add` may be any associative way of combining two arrays in which zeros change nothing.
+    Each task returns one array of `shape`. If those are too many bytes to fetch, they are added up in a tree
+    on the executors. `add` may be any associative way of combining two arrays in which zeros change nothing.
     """
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,6 +36,31 @@ def sum_over_rows(
         return np.frombuffer(total).reshape(shape)
 
     partials = df.selectExpr(*[f"double({quoted(name)})" for name in columns]).mapInArrow(partial_sum, "total binary")
-    if df.rdd.getNumPartitions() <= DIRECT_MERGE_PARTITIONS:
-        return reduce(add, map(unpack, partials.toArrow()["total"].to_pylist()), np.zeros(shape))
-    return partials.rdd.map(lambda row: unpack(row.total)).treeAggregate(np.zeros(shape), add, add, depth=3)
+    zero = np.zeros(shape)
+    if df.rdd.getNumPartitions() * zero.nbytes <= DIRECT_MERGE_BYTES:
+        return reduce(add, map(unpack, partials.toArrow()["total"].to_pylist()), zero)
+    return partials.rdd.map(lambda row: unpack(row.total)).treeAggregate(zero, add, add, depth=3)
+
+
+def centred_moments(block: np.ndarray) -> np.ndarray:
+    """A block's number of rows at [0, 0], its column means at [0, 1:], and its sums of centred products at [1:, 1:]."""
+    moments = np.zeros((block.shape[1] + 1,) * 2)
+    if len(block):
+        # Measured from the first row, the mean of a constant column is exact and its spread exactly 0.
+        means = block[0] + (block - block[0]).mean(axis=0)
+        centred = block - means
+        moments[0], moments[1:, 1:] = [len(block), *means], centred.T @ centred
+    return moments
+
+
+def pooled(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The `centred_moments` of two sets of rows together, free of cancellation (Chan et al. 1979).
+
+    Stacks of moments are pooled entry by entry.
+    """
+    total = left + right
+    share = right[..., :1, :1] / np.maximum(total[..., :1, :1], 1)
+    gap = right[..., :1, 1:] - left[..., :1, 1:]
+    total[..., :1, 1:] = left[..., :1, 1:] + share * gap
+    total[..., 1:, 1:] += left[..., :1, :1] * share * gap * gap.swapaxes(-1, -2)
+    return total

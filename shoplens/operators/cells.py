@@ -86,19 +86,25 @@ class CellTree:
             lows[node], highs[node] = lows[children].min(axis=0), highs[children].max(axis=0)
         return lows, highs
 
-    def cells_within(
-        self, boxes: Boxes, space: int, queries: np.ndarray, radius: np.ndarray, metric: Metric
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of query number and occupied cell whose box is within that query's `radius`."""
+    def other_cells_within(
+        self, boxes: Boxes, space: int, home: int, queries: np.ndarray, radius: np.ndarray, metric: Metric
+    ) -> list[np.ndarray]:
+        """For each query, the occupied cells other than `home` whose box is within that query's `radius`."""
         query, node = np.arange(len(queries)), np.full(len(queries), space)
         found = []
         while len(query):
             gap = metric.to_box(queries[query], boxes[0][node], boxes[1][node])
-            near = (gap <= radius[query]) & (boxes[0][node, 0] < np.inf)
+            near = (gap <= radius[query]) & (boxes[0][node, 0] < np.inf) & (node != home)
             inner = near & (self.child[node] != LEAF)
             found.append(np.stack([query, node])[:, near & ~inner])
             query, node = np.repeat(query[inner], 2), (self.child[node[inner], None] + [0, 1]).ravel()
-        return tuple(np.concatenate(found, axis=1))
+        query, cell = np.concatenate(found, axis=1).astype(np.int32)
+        return np.split(cell[query.argsort()], np.bincount(query, minlength=len(queries)).cumsum()[:-1])
+
+
+def in_steps(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """Query numbers a few at a time, which bounds the memory that their distances take."""
+    return (numbers[start : start + QUERIES_PER_STEP] for start in range(0, len(numbers), QUERIES_PER_STEP))
 
 
 def search_cell(
@@ -120,9 +126,7 @@ def search_cell(
             wanted = (home == block) == at_home
             if not at_home:
                 wanted &= metric.to_box(queries, vectors.min(axis=0), vectors.max(axis=0)) <= best[:, -1]
-            visitors = np.flatnonzero(wanted)
-            for start in range(0, len(visitors), QUERIES_PER_STEP):
-                step = visitors[start : start + QUERIES_PER_STEP]
+            for step in in_steps(np.flatnonzero(wanted)):
                 distances = metric.between(queries[step], vectors)
                 best[step] = np.partition(np.hstack([best[step], distances]), k - 1, axis=1)[:, :k]
                 row, column = np.nonzero(distances <= best[step, -1:])

@@ -68,9 +68,9 @@ def impute_from_neighbours(
     candidates = materialize(first_copies(rows, columns, k))
     found = _estimates(_nearest_donors(candidates, bits, targets, routes, k, layout), k)
     estimates = found.join(candidates, F.col("query_id") == F.col(ROW_ID)).select(*columns, "_estimates")
-    incomplete = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in targets))
+    has_donors = pattern.isin(sorted({own for own, _ in routes}))
     filled = {name: F.coalesce(name, F.col("_estimates")[at], F.lit(means[name])) for at, name in enumerate(targets)}
-    return lookup(df, estimates, columns, only=incomplete).withColumns(filled).drop("_estimates")
+    return lookup(df, estimates, columns, only=has_donors).withColumns(filled).drop("_estimates")
 
 
 def _nearest_donors(

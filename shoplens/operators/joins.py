@@ -15,7 +15,8 @@ from shoplens.execution import materialize
 
 BROADCAST_SETTING = "spark.shoplens.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_LANE = 1_000_000
+ROWS_PER_LANE = 200_000
+SAMPLED_PER_LANE = 100
 # A key that is not among this many hottest ones holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -70,7 +71,10 @@ def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *conditio
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
-    loads = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+    # The sample only sizes the lanes; every row is joined, however many lanes its key gets.
+    fraction = min(SAMPLED_PER_LANE / rows_per_lane, 1.0)
+    sampled = facts.select(*keys).sample(fraction, seed=0)
+    loads = sampled.groupBy(*keys).agg(F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("_lanes"))
     hot = F.broadcast(materialize(loads.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS)))
     lanes = F.coalesce("_lanes", F.lit(1))
     # The lane is a function of the row, so a task that is run again sends each row the same way.

@@ -21,16 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from shoplens.columns import ROW_ID
+from shoplens.columns import ROW_ID, present
 from shoplens.execution import collect_bounded, held_in_plan, materialize, shuffle_width
-from shoplens.operators.cells import Boxes, CellTree, Metric, search_cell
+from shoplens.operators.cells import Boxes, CellTree, Metric, in_steps, search_cell
 from shoplens.operators.dedupe import first_copies, first_rows
 from shoplens.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
+QUERY_KEY = ("query_id", "space", "reach")
 SAMPLE_PER_CELL = 64
 # The sample that places the cell boundaries holds about this many numbers at most; beyond, cells grow.
 MAX_SAMPLE_VALUES = 32_000_000
@@ -43,10 +44,11 @@ TRIAL_CELLS = 64
 
 @dataclass(frozen=True)
 class Layout:
-    """How much work one task gets: the points per cell, and the queries that meet them at a time."""
+    """How much work one task gets: the points to aim for per cell, and the most that meet at a time."""
 
     cell_points: int = 4_096
-    lane_queries: int = 100_000
+    lane_queries: int = 50_000
+    shard_points: int = 250_000
 
 
 DEFAULT_LAYOUT = Layout()
@@ -54,12 +56,16 @@ DEFAULT_LAYOUT = Layout()
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points placed in cells, ready to be searched any number of times."""
+    """Points placed in cells, ready to be searched any number of times.
+
+    `oversized` lists the cells, if there are any, whose points have to be divided into several shards.
+    """
 
     points: DataFrame
     dimensions: int
     tree: CellTree
     boxes: Boxes | None
+    oversized: DataFrame | None
     scales: tuple[float, ...]
     layout: Layout
 
@@ -70,18 +76,23 @@ class NeighbourIndex:
         """Index `points`: `space`, a `point_id` unique in it, a finite `vector`, and any columns to hand back.
 
         Spaces are independent searches that share the passes; they are numbered from 0, and each has an
-        entry in `scales` for its metric. No cut can separate equal vectors, so reduce them to the first k.
+        entry in `scales` for its metric. A sample places the boundaries of the cells; all points are indexed.
         """
         points = materialize(points.withColumn("space", F.col("space").cast("int")))
-        fraction = min(SAMPLE_PER_CELL / layout.cell_points, MAX_SAMPLE_VALUES / max(points.count() * dimensions, 1))
+        count = points.count()
+        fraction = min(SAMPLE_PER_CELL / layout.cell_points, MAX_SAMPLE_VALUES / max(count * dimensions, 1))
         drawn = points.where(_drawn(fraction, "space", "point_id")).select("space", "vector")
         sample = collect_bounded(drawn, 2 * MAX_SAMPLE_VALUES // dimensions, "sampled points")
         vectors, spaces = _matrix(sample["vector"], dimensions), sample["space"].to_numpy()
         leaf_size = min(SAMPLE_PER_CELL, layout.cell_points)
         tree = CellTree.grow([vectors[spaces == space] for space in range(len(scales))], leaf_size)
         placed = points.withColumn("cell", _cell(tree, dimensions)).drop("space")
-        boxes = _bounding_boxes(placed, tree, dimensions) if tree.has_cuts else None
-        return cls(placed, dimensions, tree, boxes, tuple(scales), layout)
+        boxes = None
+        if tree.has_cuts:
+            placed = materialize(placed)
+            boxes = _bounding_boxes(placed, tree, dimensions)
+        oversized = _overfull(placed, count, layout.shard_points)
+        return cls(placed, dimensions, tree, boxes, oversized, tuple(scales), layout)
 
     def search(self, queries: DataFrame, k: int, power: int = 2, recall: float = 1.0) -> DataFrame:
         """The `k` nearest points of each query: a `space`, a bigint `query_id` unique in it, and a `vector`.
@@ -113,59 +124,48 @@ class NeighbourIndex:
         matches = self._visit(at_home, count, k, power, self.boxes)
         if self.tree.has_cuts:
             first = materialize(matches)
-            visits = first.where("cell IS NOT NULL").select(*at_home.columns)
-            matches = first.where("cell IS NULL").unionByName(self._visit(visits, count, k, power, None))
-        matches = matches.drop("vector", "cell", "radius").repartition(shuffle_width(queries.sparkSession), "query_id")
-        return first_rows(matches, ["query_id", "space", "reach"], ["distance", "point_id"], k)
+            visits = first.withColumn("cell", F.explode("next_cells")).select(*at_home.columns)
+            matches = first.where("next_cells IS NULL").unionByName(self._visit(visits, count, k, power, None))
+        matches = matches.drop("vector", "radius", "next_cells")
+        by_query = matches.repartition(shuffle_width(queries.sparkSession), "query_id")
+        return first_rows(by_query, QUERY_KEY, ["distance", "point_id"], k)
 
     def _visit(self, visits: DataFrame, count: int, k: int, power: int, boxes: Boxes | None) -> DataFrame:
-        """Matches in the visited cells and, given `boxes`, the visits still to make: the rows with a `cell`."""
+        """Matches in the visited cells and, given `boxes`, one more row per query with its `next_cells`."""
         tree, scales, dimensions = self.tree, self.scales, self.dimensions
-        query_key = ["space", "query_id", "reach"]
-        payload = [name for name in self.points.columns if name not in ("vector", "cell")]
-        fields = [*visits.schema, *(self.points.schema[name] for name in payload)]
-        schema = StructType(fields).add("distance", "double").toNullable()
+        payload = self.points.drop("vector", "cell").schema
+        schema = StructType([*visits.drop("cell").schema, *payload])
+        schema = schema.add("distance", "double").add("next_cells", ArrayType(IntegerType())).toNullable()
         nothing = to_arrow_schema(schema).empty_table()
 
-        def meet(queries: pa.Table, points: pa.Table) -> pa.Table:
+        def meet(key: tuple, queries: pa.Table, points: pa.Table) -> pa.Table:
             if not queries.num_rows:
                 return nothing
-            space = queries["space"][0].as_py()
+            cell, shard, space = key[0].as_py(), key[1].as_py(), queries["space"][0].as_py()
             metric, parts = Metric(power, scales[space]), [nothing]
             vectors, radius = _matrix(queries["vector"], dimensions), queries["radius"].to_numpy()
             if points.num_rows:
                 points = points.sort_by("point_id")
                 found = search_cell(vectors, radius, _matrix(points["vector"], dimensions), k, metric)
                 query, point, distance, radius = found
-                columns = {name: queries[name].take(query) for name in query_key}
-                columns |= {name: points[name].take(point) for name in payload}
+                columns = {name: queries[name].take(query) for name in QUERY_KEY}
+                columns |= {name: points[name].take(point) for name in payload.names}
                 parts.append(pa.table(columns | {"distance": distance}))
-            if boxes:
-                query, cell = tree.cells_within(boxes, space, vectors, radius * queries["reach"].to_numpy(), metric)
-                away = cell != queries["cell"][0].as_py()
-                columns = {name: queries[name].take(query[away]) for name in (*query_key, "vector")}
-                parts.append(pa.table(columns | {"cell": cell[away].astype(np.int32), "radius": radius[query[away]]}))
+            if boxes and shard == 0:
+                reach, next_cells = radius * queries["reach"].to_numpy(), []
+                for step in in_steps(np.arange(len(vectors))):
+                    next_cells += tree.other_cells_within(boxes, space, cell, vectors[step], reach[step], metric)
+                columns = {name: queries[name] for name in (*QUERY_KEY, "vector")}
+                parts.append(pa.table(columns | {"radius": radius, "next_cells": next_cells}))
             return pa.concat_tables(parts, promote_options="permissive").cast(nothing.schema)
 
-        width, key = shuffle_width(visits.sparkSession), ("cell", "lane")
+        # Each lane of a cell's visitors meets each shard of its points, so no group outgrows a task.
+        visits, points = _divided(visits, self.points, _overfull(visits, count, self.layout.lane_queries), "lane")
+        points, visits = _divided(points, visits, self.oversized, "shard")
+        width, key = shuffle_width(visits.sparkSession), ("cell", "shard", "lane")
         # Both sides may stem from one table; toDF gives their columns the separate identities a cogroup needs.
-        queries, points = (
-            side.toDF(*side.columns).drop("lanes").repartition(width, *key).groupBy(*key)
-            for side in self._in_lanes(visits, count)
-        )
-        return queries.cogroup(points).applyInArrow(meet, schema)
-
-    def _in_lanes(self, visits: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-        """Spread the visitors of a crowded cell over several lanes, each with a copy of the cell's points."""
-        if count <= self.layout.lane_queries:
-            return visits.withColumn("lane", F.lit(0)), self.points.withColumn("lane", F.lit(0))
-        loads = visits.groupBy("cell").agg(F.ceil(F.count("*") / self.layout.lane_queries).cast("int").alias("lanes"))
-        crowded = F.broadcast(held_in_plan(loads.where("lanes > 1"), MAX_CELLS, "crowded cells"))
-        lanes = F.coalesce("lanes", F.lit(1))
-        return (
-            visits.join(crowded, "cell", "left").withColumn("lane", F.pmod(F.hash("query_id"), lanes)),
-            self.points.join(crowded, "cell", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
-        )
+        visits, points = (side.toDF(*side.columns).repartition(width, *key).groupBy(*key) for side in (visits, points))
+        return visits.cogroup(points).applyInArrow(meet, schema)
 
 
 def nearest_rows(
@@ -200,6 +200,30 @@ def inverse_distance_mean(value: Column) -> Column:
     return F.coalesce(F.avg(F.when(distance == 0, value)), weighted)
 
 
+def _overfull(rows: DataFrame, most_per_cell: int, limit: int) -> DataFrame | None:
+    """The cells with more than `limit` rows and the `parts` that each needs, or None if there are none."""
+    if most_per_cell <= limit:
+        return None
+    loads = rows.groupBy("cell").agg(F.ceil(F.count("*") / limit).cast("int").alias("parts"))
+    overfull = held_in_plan(loads.where("parts > 1"), MAX_CELLS, "overfull cells")
+    return None if overfull.isEmpty() else F.broadcast(overfull)
+
+
+def _divided(
+    rows: DataFrame, partners: DataFrame, overfull: DataFrame | None, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the `rows` of each overfull cell into parts, numbered in `name`, and give every part its `partners`."""
+    if overfull is None:
+        return rows.withColumn(name, F.lit(0)), partners.withColumn(name, F.lit(0))
+    parts = F.coalesce("parts", F.lit(1))
+    own_part = F.pmod(F.hash(*present(rows, ["query_id", "point_id"])), parts)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return (
+        rows.join(overfull, "cell", "left").withColumn(name, own_part).drop("parts"),
+        partners.join(overfull, "cell", "left").withColumn(name, every_part).drop("parts"),
+    )
+
+
 def _drawn(fraction: float, *key: str) -> Column:
     """A repeatable random choice of about this fraction of the rows."""
     return F.shiftrightunsigned(F.xxhash64(*key), 1) < fraction * 2.0**63

@@ -1,36 +1,51 @@
-"""Turning seller-typed origins, which may name several countries in any spelling, into standard names."""
+"""Turning seller-typed origins, which may name several countries in any spelling, into standard names.
+
+An origin's `countries` are its sorted distinct labels. A piece that the alias table (spelling, country)
+doesn't know gives 'Other' and counts as `unmatched`; an origin without pieces gives 'Other' too.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.literals import constant
 from shoplens.functions.text import normalize_text, split_list
 from shoplens.operators.joins import Dimension
 
 OTHER = "Other"
 # Hyphens are left alone because they occur inside country names.
 SEPARATORS = "/,;|"
+# Spark searches a map entry by entry, so a longer alias table is better joined.
+MAX_INLINED_ALIASES = 2_000
 
 
 def label_origins(origins: DataFrame, aliases: DataFrame) -> DataFrame:
-    """To one row per `origin`, add `countries`, its sorted distinct labels, and `unmatched`, its unknown pieces.
-
-    A piece that `aliases` (spelling, country) doesn't know gives 'Other', and so does an origin without pieces.
-    """
-    pieces = _pieces(origins).join(aliases, "spelling", "left")
+    """Add `countries` and `unmatched` to a table with one row per `origin`."""
+    pieces = _one_row_per_piece(origins).join(aliases, "spelling", "left")
     return pieces.groupBy(*origins.columns).agg(
         F.sort_array(F.collect_set(F.coalesce("country", F.lit(OTHER)))).alias("countries"),
         (F.count("spelling") - F.count("country")).cast("int").alias("unmatched"),
     )
 
 
-def origin_labels(df: DataFrame, aliases: DataFrame) -> Dimension:
-    """The labels of the origins in `df`. Sellers repeat their origins, so the text work is done once for each."""
-    return Dimension.of(label_origins(df.select("origin").distinct(), aliases), ["origin"])
+def origin_labeller(df: DataFrame, aliases: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds `countries` and `unmatched` to rows whose origins occur in `df`.
+
+    Sellers repeat their origins, so each distinct one is labelled once and the labels are broadcast. If
+    there are too many for that, labelling every row in place is still cheaper than shuffling the rows.
+    """
+    labels = Dimension.of(label_origins(df.select("origin").distinct(), aliases), ["origin"])
+    if labels.is_small:
+        return labels.attach
+    known = aliases.select("spelling", "country").take(MAX_INLINED_ALIASES + 1)
+    return partial(_label_in_place, dict(known)) if len(known) <= MAX_INLINED_ALIASES else labels.attach
 
 
 def with_countries(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the `countries` and `unmatched` of each row's origin."""
-    return origin_labels(df, aliases).attach(df)
+    return df.transform(origin_labeller(df, aliases))
 
 
 def countries_text(countries: Column) -> Column:
@@ -40,11 +55,23 @@ def countries_text(countries: Column) -> Column:
 
 def unknown_spellings(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """The origin pieces that `aliases` lacks, with the number of `mentions` of each."""
-    pieces = _pieces(df.groupBy("origin").count()).dropna(subset="spelling")
+    pieces = _one_row_per_piece(df.groupBy("origin").count()).dropna(subset="spelling")
     return pieces.groupBy("spelling").agg(F.sum("count").alias("mentions")).join(aliases, "spelling", "left_anti")
 
 
-def _pieces(origins: DataFrame) -> DataFrame:
-    """One row per normalised, non-empty piece, as `spelling`; one with null for an origin without any."""
-    split = origins.withColumn("pieces", split_list(normalize_text(F.col("origin")), SEPARATORS))
-    return split.withColumn("spelling", F.explode_outer("pieces")).drop("pieces")
+def _pieces() -> Column:
+    return split_list(normalize_text(F.col("origin")), SEPARATORS)
+
+
+def _one_row_per_piece(origins: DataFrame) -> DataFrame:
+    """Each normalised, non-empty piece as `spelling`; null for an origin without any."""
+    return origins.withColumn("pieces", _pieces()).withColumn("spelling", F.explode_outer("pieces")).drop("pieces")
+
+
+def _label_in_place(known: dict[str, str], df: DataFrame) -> DataFrame:
+    matches = F.transform(_pieces(), lambda piece: F.try_element_at(constant(known, "map<string, string>"), piece))
+    matched = F.array_compact("_matches")
+    unmatched = F.size("_matches") - F.size(matched)
+    labels = F.when((unmatched > 0) | (F.size("_matches") == 0), F.array_append(matched, OTHER)).otherwise(matched)
+    added = {"countries": F.sort_array(F.array_distinct(labels)), "unmatched": unmatched}
+    return df.withColumn("_matches", matches).withColumns(added).drop("_matches")

@@ -15,7 +15,7 @@ from shoplens.operators.coercion import type_products, without_non_finite
 from shoplens.operators.encoding import MultiLabelEncoder, OneHotEncoder
 from shoplens.operators.filling import ABSENT_MEANS_ZERO, FILLED_TEXTS, TextFiller, fill_zeros
 from shoplens.operators.imputation import impute_from_neighbours
-from shoplens.operators.origins import OTHER, countries_text, origin_labels
+from shoplens.operators.origins import OTHER, countries_text, origin_labeller
 from shoplens.operators.profile import column_counts
 from shoplens.operators.scaling import Caps, MinMaxScaler, take_logs
 from shoplens.operators.splitting import TEST, TRAIN, with_split
@@ -57,11 +57,9 @@ class Preparation:
 
     def split_and_scale(self) -> tuple[DataFrame, DataFrame]:
         """The train and test tables, scaled by the train rows' ranges. The unscaled rows are kept as `full`."""
-        if not (self.out.is_complete(TRAIN) and self.out.is_complete(TEST)):
-            full = self.out.resume(FULL, lambda: with_split(self.out.read(PROCESSED)))
-            scaled = self._scaled(full)
-            sides = {side: scaled.where(F.col("split") == side).drop("split") for side in (TRAIN, TEST)}
-            self.out.write_all({TRAIN: lambda: sides[TRAIN], TEST: lambda: sides[TEST]})
+        if not all(map(self.out.is_complete, (FULL, TRAIN, TEST))):
+            full = with_split(self.out.read(PROCESSED))
+            concurrently(self.out.spark, [lambda: self._write_sides(full), lambda: self.out.resume(FULL, lambda: full)])
         return self.out.read(TRAIN), self.out.read(TEST)
 
     def run(self, raw: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,20 +81,20 @@ class Preparation:
     def _cleaned(self, typed: DataFrame, aliases: DataFrame) -> DataFrame:
         products = fill_zeros(typed).fillna(UNKNOWN, present(typed, ["origin"]))
         # Texts and origins are learned without the imputed values, so all three can be worked on at once.
-        imputed, texts, origins = concurrently(
+        imputed, texts, labeller = concurrently(
             self.out.spark,
             [
                 lambda: impute_from_neighbours(products, present(products, SHOP_METRICS)),
                 lambda: TextFiller.fit(products),
-                lambda: origin_labels(products, aliases) if "origin" in products.columns else None,
+                lambda: origin_labeller(products, aliases) if "origin" in products.columns else None,
             ],
         )
         caps = Caps.fit(imputed)
         self.out.report("caps", asdict(caps))
         tamed = take_logs(caps.transform(texts.transform(imputed)))
-        if origins is None:
+        if labeller is None:
             return tamed
-        return origins.attach(tamed).withColumn("origin", countries_text(F.col("countries"))).drop("unmatched")
+        return labeller(tamed).withColumn("origin", countries_text(F.col("countries"))).drop("unmatched")
 
     def _processed(self, cleaned: DataFrame) -> DataFrame:
         numbers = [name for name in cleaned.columns if name in (ROW_ID, *MEASURES, *FLAGS)]
@@ -135,7 +133,7 @@ class Preparation:
         self.out.report("encoding", fitted | {"flag_columns": flag_columns})
         return df
 
-    def _scaled(self, full: DataFrame) -> DataFrame:
+    def _write_sides(self, full: DataFrame) -> None:
         unscaled = {ROW_ID, "split", TARGET, *(name for columns in self.flag_columns().values() for name in columns)}
         candidates = [name for name in full.columns if name not in unscaled]
         numbers = without_non_finite(full, as_double=candidates)
@@ -149,7 +147,9 @@ class Preparation:
         scaler = MinMaxScaler({name: limits for name, limits in scaler.ranges.items() if name not in binary})
         self.out.report("binary_columns", {"left_unscaled": binary})
         self.out.report("ranges", asdict(scaler))
-        return scaler.transform(numbers)
+        scaled = scaler.transform(numbers)
+        train, test = (scaled.where(F.col("split") == side).drop("split") for side in (TRAIN, TEST))
+        self.out.write_all({TRAIN: lambda: train, TEST: lambda: test})
 
 
 def fit_origin_encoder(df: DataFrame) -> MultiLabelEncoder:

@@ -4,9 +4,11 @@ The files are UTF-8 with a header, quoted fields and doubled inner quotes; backs
 characters. Text survives unchanged, except that empty text, like a non-finite number, comes back as null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplens.columns import quoted
 from shoplens.operators.coercion import without_non_finite
 from shoplens.sources import files
 
@@ -24,14 +26,24 @@ ROWS_PER_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder `path` by the rows of `df`."""
-    writer = without_non_finite(df).write.mode("overwrite").options(**DIALECT, **files.MARK_SUCCESS)
-    writer.options(quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    """Replace the folder `path` by the rows of `df`. Lists are written as JSON."""
+    lists = {name: F.to_json(quoted(name)) for name, data_type in df.dtypes if data_type.startswith("array")}
+    writer = without_non_finite(df).withColumns(lists).write.mode("overwrite")
+    writer.options(**DIALECT, **files.MARK_SUCCESS, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A CSV file or folder with a declared schema. A header or row that doesn't fit it is an error."""
+    """What `write_csv` wrote, with a declared schema. A header or row that doesn't fit it is an error."""
+    return _strict_reader(spark, path).schema(schema).options(**DIALECT).csv(path)
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV from any tool and with any line ending, as text columns named by its header."""
+    dialect = {option: value for option, value in DIALECT.items() if option != "lineSep"}
+    return _strict_reader(spark, path).options(**dialect).csv(path)
+
+
+def _strict_reader(spark: SparkSession, path: str) -> DataFrameReader:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file or folder at {path}.")
-    reader = spark.read.schema(schema).options(**DIALECT)
-    return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    return spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST")

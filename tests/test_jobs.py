@@ -11,6 +11,7 @@ from shoplens.plans.exploration import queries as exploration
 from shoplens.plans.exploration.reports import explore
 from shoplens.plans.preparation.queries import prepare_train_test
 from shoplens.plans.preparation.stages import Preparation
+from shoplens.sources.csv_files import read_csv_as_text
 from shoplens.sources.schemas import PRODUCT_FIELDS
 from shoplens.sources.tables import read_table
 from shoplens.sql_specs import load_spec
@@ -78,6 +79,18 @@ def test_the_command_line_runs_a_job_with_its_options(spark, odd_dir, out, capsy
     assert Path(out.path("caps.json")).exists()
 
 
+def test_an_imported_csv_file_serves_the_other_jobs(spark, tmp_path, out):
+    lines = ["\ufeffproduct_id,product_name,price,image_count,notes", '12.0,"hot, ""new""",1.2k,3.0,', "13,,5,,x"]
+    (tmp_path / "crawl.csv").write_bytes("\r\n".join(lines).encode())
+    main(["import_products_csv", "--data", str(tmp_path / "crawl.csv"), "--out", out.root])
+    imported = read_table(spark, out.root, "raw_products").select("product_id", "product_name", "price", "image_count")
+    assert tuples(imported) == [(12, 'hot, "new"', None, 3), (13, None, 5, None)]
+
+    main(["title_features", "--data", out.root, "--out", out.root, "--csv"])
+    first_row = tuples(read_csv_as_text(spark, out.path("results/title_features_csv")))[0]
+    assert first_row == ("0", "1", "[0,0,0,0,1,0,0,0,0,0,0,0]", "10", "2")
+
+
 def test_the_command_line_refuses_an_unknown_option(capsys):
     with pytest.raises(SystemExit):
         main(["split_train_test", "--data", "anywhere", "--option", "sead=1"])

@@ -8,8 +8,8 @@ from shoplens.operators.imputation import impute_from_neighbours
 from shoplens.operators.neighbours import Layout, NeighbourIndex, nearest_rows
 from tests.support import frame, numbered, tuples
 
-# So small that the few test rows fill many cells, and crowd some of them.
-TINY_CELLS = Layout(cell_points=16, lane_queries=25)
+# So small that the few test rows fill many cells, and overfill some with visitors or points.
+TINY_CELLS = Layout(cell_points=16, lane_queries=25, shard_points=12)
 
 
 def as_vectors(spark, points: np.ndarray, id_column: str):

@@ -7,6 +7,7 @@ import pytest
 
 from shoplens.catalog import JOBS
 from shoplens.execution import concurrently
+from shoplens.operators import origins
 from shoplens.sql_specs import load_spec
 from tests.support import assert_same_rows, plan_of, run_sql
 
@@ -26,6 +27,14 @@ def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark,
     concurrently(spark, [partial(check, name) for name in WITH_LOOKUPS])
 
 
+@pytest.mark.parametrize(("inlined_aliases", "shuffles_rows"), [(4, False), (3, True)])
+def test_countless_origins(spark, odd_dir, nothing_is_small, monkeypatch, inlined_aliases, shuffles_rows):
+    monkeypatch.setattr(origins, "MAX_INLINED_ALIASES", inlined_aliases)
+    labelled = JOBS["canonical_origins"](spark, odd_dir)
+    assert ("Exchange" in plan_of(labelled)) == shuffles_rows
+    assert_same_rows(labelled.toArrow(), run_sql(load_spec("canonical_origins"), odd_dir))
+
+
 @pytest.mark.parametrize(
     "name", ["percent_rates_to_fractions", "winsorize_and_log", "standardize_measures", "one_hot_categories"]
 )

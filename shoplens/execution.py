@@ -10,9 +10,12 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoplens.columns import ROW_ID, present
+
 T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 12
@@ -70,9 +73,18 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan or checkpoint with fewer partitions than cores out to all cores, ahead of costly row work."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    """Ahead of costly row work, deal out the rows of a scan that would leave at least half of the cores idle.
+
+    A large table has more splits than cores and is never shuffled for this.
+    """
+    cores, tasks = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    if cores < 2 * tasks <= 4 * cores:
+        # Spark cuts a mid-sized table into a split per core, but splits within one Parquet row group are empty.
+        tasks = len(df.select(F.spark_partition_id()).distinct().collect())
+    if 2 * tasks > cores:
+        return df
+    # Dealing by id spares the sort that makes dealing in turn repeatable.
+    return df.repartition(cores, *present(df, (ROW_ID, "record_id")))
 
 
 def shared(compute: Callable[[str], T]) -> Callable[[str], T]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import finite
 
-# How the values that count as "nothing there" are written.
-EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+# How the values that count as "nothing there" read as text.
+EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "", "[]", "{}")
 
 
 def parse_object(body: Column) -> Column:
@@ -40,8 +40,8 @@ def json_integer(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A finite JSON number."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, finite(value.try_cast("double")))
+    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return finite(F.when(is_number, value.try_cast("double")))
 
 
 def json_list_length(value: Column) -> Column:
@@ -56,7 +56,8 @@ def is_given(value: Column) -> Column:
 
 def is_filled(value: Column) -> Column:
     """Whether the value is something other than absent, null, false, 0, "", [] and {}."""
-    return F.coalesce(~F.to_json(value).isin(*EMPTY_VALUES), F.lit(False))
+    looks_filled = ~value.cast("string").isin(*EMPTY_VALUES)
+    return F.coalesce(looks_filled | (json_text(value) != ""), F.lit(False))
 
 
 def json_flag(value: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID, TARGET, quoted
-from shoplens.execution import materialize
 from shoplens.operators.features import LEAKING_FEATURES
 from shoplens.operators.splitting import SEED, equal_parts, random_order
 
@@ -38,12 +37,14 @@ class Samples:
 
     @classmethod
     def of(cls, df: DataFrame, target: str = TARGET, part: Column | None = None) -> Samples:
-        """Learn `target` from all other columns of `df` that don't leak it. Nulls count as 0."""
+        """Learn `target` from all other columns of `df` that don't leak it. Nulls count as 0.
+
+        Trainers read `df` a few times, so it should be a stored table or a projection of one.
+        """
         features = [name for name in df.columns if name not in (ROW_ID, target, *LEAKING_FEATURES)]
         part = equal_parts(df, random_order(SEED), PARTS) if part is None else part
         numbers = [f"coalesce(double({quoted(name)}), 0D)" for name in (target, *features)]
         rows = df.withColumn("_part", part).selectExpr(ROW_ID, "_part", *numbers).toDF(ROW_ID, "part", LABEL, *features)
-        rows = materialize(rows)
         return cls(rows, features, rows.count())
 
     def using(self, features: Sequence[str]) -> Samples:

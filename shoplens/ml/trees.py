@@ -16,7 +16,6 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shoplens.execution import CONCURRENT_ACTIONS, concurrently, materialize
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold, is_held_out
@@ -156,7 +155,7 @@ def fit_trees(samples: Samples, setting: Forest | Boosting) -> Trained:
 def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column | None = None) -> Trained:
     """Choose a setting by cross-validated 'mse' or 'r2', optionally `among` some rows, and fit it on all.
 
-    All fits of the search run side by side.
+    All fits of the search run side by side, whereas a CrossValidator takes the folds one after another.
     """
     spark = samples.rows.sparkSession
     fits = len(settings) * (FOLDS + 1)

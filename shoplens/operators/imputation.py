@@ -10,7 +10,7 @@ ever be chosen, so a store with a third of all rows costs no more than any other
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.columns import ROW_ID, quoted
 from shoplens.execution import local_frame, materialize, spread
 from shoplens.operators.dedupe import first_copies, first_rows
-from shoplens.operators.joins import lookup
+from shoplens.operators.joins import Dimension
 from shoplens.operators.neighbours import Layout, NeighbourIndex, inverse_distance_mean
 
 log = logging.getLogger(__name__)
@@ -39,38 +39,47 @@ def impute_from_neighbours(
     Donors are weighted by inverse distance, unless some match exactly, which then count alone. A row
     without donors gets the column's mean. Imputed values are never used as input.
     """
+    return df.transform(neighbour_imputer(df, columns, targets, k, layout))
+
+
+def neighbour_imputer(
+    df: DataFrame, columns: Sequence[str], targets: Sequence[str] | None = None, k: int = 5, layout: Layout = LAYOUT
+) -> Callable[[DataFrame], DataFrame]:
+    """Do the search of `impute_from_neighbours`, and return the step that fills rows of `df` with its results."""
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"Neighbour imputation takes at most {MAX_COLUMNS} columns.")
     targets = list(columns if targets is None else targets)
-    if not targets:
-        return df
     bits = {name: 1 << position for position, name in enumerate(columns)}
-    pattern = F.expr(" + ".join(f"nvl2({quoted(name)}, {bit}, 0)" for name, bit in bits.items()))
+    pattern = F.expr(" + ".join(["0", *(f"nvl2({quoted(name)}, {bit}, 0)" for name, bit in bits.items())]))
     rows = df.select(ROW_ID, *columns, pattern.alias("pattern"))
-    sums = [F.sum(name).alias(name) for name in targets]
-    census = rows.groupBy("pattern").agg(F.count("*").alias("n"), *sums).collect()
-
-    means = {}
-    for name in targets:
-        holders = [group for group in census if group.pattern & bits[name]]
-        count = sum(group.n for group in holders)
-        means[name] = sum(group[name] for group in holders) / count if count else None
-        if count < 2:
-            log.warning("Column %s has fewer than two values to impute from", name)
+    patterns, means = _census(rows, {name: bits[name] for name in targets})
 
     # A route sends the rows of one pattern to the donors of another that can give them something.
     wanted = sum(bits[name] for name in targets)
-    patterns = sorted(group.pattern for group in census)
     routes = [(own, donor) for own in patterns for donor in patterns if own & donor and donor & ~own & wanted]
     if not routes:
-        return df.withColumns({name: F.coalesce(name, F.lit(means[name])) for name in targets})
+        return lambda gappy: gappy.withColumns({name: F.coalesce(name, F.lit(means[name])) for name in targets})
 
     candidates = materialize(first_copies(rows, columns, k))
     found = _estimates(_nearest_donors(candidates, bits, targets, routes, k, layout), k)
-    estimates = found.join(candidates, F.col("query_id") == F.col(ROW_ID)).select(*columns, "_estimates")
-    has_donors = pattern.isin(sorted({own for own, _ in routes}))
+    by_values = found.join(candidates, F.col("query_id") == F.col(ROW_ID)).select(*columns, "_estimates")
+    estimates, has_donors = Dimension.of(by_values, columns), pattern.isin(sorted({own for own, _ in routes}))
     filled = {name: F.coalesce(name, F.col("_estimates")[at], F.lit(means[name])) for at, name in enumerate(targets)}
-    return lookup(df, estimates, columns, only=has_donors).withColumns(filled).drop("_estimates")
+    return lambda gappy: estimates.attach(gappy, only=has_donors).withColumns(filled).drop("_estimates")
+
+
+def _census(rows: DataFrame, bits: dict[str, int]) -> tuple[list[int], dict[str, float | None]]:
+    """The patterns of present columns that occur, and the mean of each column in `bits`, from one pass."""
+    sums = [F.sum(name).alias(name) for name in bits]
+    groups = rows.groupBy("pattern").agg(F.count("*").alias("n"), *sums).collect()
+    means = {}
+    for name, bit in bits.items():
+        holders = [group for group in groups if group.pattern & bit]
+        count = sum(group.n for group in holders)
+        means[name] = sum(group[name] for group in holders) / count if count else None
+        if count < 2:
+            log.warning("Column %s has fewer than two values to impute from", name)
+    return sorted(group.pattern for group in groups), means
 
 
 def _nearest_donors(
@@ -87,23 +96,26 @@ def _nearest_donors(
     numbers = {space: number for number, space in enumerate(spaces)}
     donor_routes = [(*space, number) for space, number in numbers.items()]
     query_routes = [(own, own & donor, numbers[donor, own & donor]) for own, donor in routes]
-    on_shared = ", ".join(f"if(shared & {bit} > 0, {quoted(name)}, 0D)" for name, bit in bits.items())
-    on_offer = ", ".join(f"if(shared & {bits[name]} = 0, {quoted(name)}, NULL)" for name in targets)
+    on_shared = [f"if(shared & {bit} > 0, {quoted(name)}, 0D) AS axis_{bit}" for name, bit in bits.items()]
+    on_offer = [f"if(shared & {bits[name]} = 0, {quoted(name)}, NULL) AS offer_{bits[name]}" for name in targets]
+    axes = [f"axis_{bit}" for bit in bits.values()]
+    vector, offers = F.array(*axes).alias("vector"), F.array(*[f"offer_{bits[name]}" for name in targets])
 
     def projected(rows: DataFrame, along: list[tuple[int, int, int]]) -> DataFrame:
         routed = rows.join(F.broadcast(local_frame(spark, along, "pattern int, shared int, space int")), "pattern")
-        return routed.selectExpr("space", ROW_ID, f"array({on_shared}) AS vector", f"array({on_offer}) AS offers")
+        return routed.selectExpr("space", ROW_ID, *on_shared, *on_offer)
 
     # A point is known by its first donor. The k nearest points by that order hold the k nearest donors.
     points = (
-        first_copies(projected(spread(candidates), donor_routes), ["space", "vector"], k)
-        .groupBy("fingerprint", "space", "vector")
-        .agg(F.min(ROW_ID).alias("point_id"), F.collect_list(F.struct(ROW_ID, "offers")).alias("donors"))
-        .drop("fingerprint")
+        first_copies(projected(spread(candidates), donor_routes), ["space", *axes], k)
+        .groupBy("fingerprint", "space", *axes)
+        .agg(F.min(ROW_ID).alias("point_id"), F.collect_list(F.struct(ROW_ID, offers.alias("offers"))).alias("donors"))
+        .select("space", "point_id", vector, "donors")
     )
-    queries = projected(candidates.where("place = 1"), query_routes).withColumnRenamed(ROW_ID, "query_id")
+    queries = projected(candidates.where("place = 1"), query_routes)
     scales = [len(bits) / shared.bit_count() for _, shared in spaces]
-    return NeighbourIndex.build(points, len(bits), scales, layout).search(queries, k)
+    index = NeighbourIndex.build(points, len(bits), scales, layout)
+    return index.search(queries.select("space", F.col(ROW_ID).alias("query_id"), vector), k)
 
 
 def _estimates(matches: DataFrame, k: int) -> DataFrame:

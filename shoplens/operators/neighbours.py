@@ -183,9 +183,10 @@ def nearest_rows(
     found = index.search(searching.withColumnRenamed(ROW_ID, "query_id"), k + 1, recall=recall)
     others = first_rows(found.where("point_id != query_id"), ["query_id"], ["distance", "point_id"], k)
 
-    common = searching.groupBy("vector").agg(F.sort_array(F.collect_list(ROW_ID)).alias("first_copies"))
+    of_common_vectors = searching.join(searching.where(F.col("place") > k), "vector", "left_semi")
+    common = of_common_vectors.groupBy("vector").agg(F.sort_array(F.collect_list(ROW_ID)).alias("first_copies"))
     later_copies = (
-        lookup(rows, common.where(F.size("first_copies") > k), ["vector"])
+        lookup(rows, common, ["vector"])
         .where(F.col(ROW_ID) > F.array_max("first_copies"))
         .select(ROW_ID, F.posexplode(F.slice("first_copies", 1, k)).alias("position", "neighbour_id"))
         .selectExpr(ROW_ID, "position + 1 AS place", "neighbour_id", "0D AS distance")

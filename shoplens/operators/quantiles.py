@@ -24,7 +24,8 @@ from shoplens.execution import collect_bounded, local_frame
 
 # Measures span many orders of magnitude, so the first buckets are a thousandth wide on a log scale.
 FIRST_BUCKET = "floor(signum({0}) * log1p(abs(double({0}))) * 1024)"
-NEXT_BUCKET = "floor((value - low) / (high - low) * 4096)"
+# In a span of few rows each value is a bucket of its own, which settles the span.
+NEXT_BUCKET = "if(size <= 16384, value, floor((value - low) / (high - low) * 4096))"
 MAX_BUCKETS = 5_000_000
 
 
@@ -137,8 +138,8 @@ def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> dict[
 def _narrow(values: DataFrame, keys: Sequence[str], unsettled: dict[_Span, list[int]]) -> list[tuple[int, _Span]]:
     value_type = values.schema["value"].dataType
     schema = StructType([values.schema[key] for key in keys])
-    schema.add("span", "integer").add("low", value_type).add("high", value_type)
-    rows = [(*span.series, number, span.low, span.high) for number, span in enumerate(unsettled)]
+    schema.add("span", "integer").add("low", value_type).add("high", value_type).add("size", "long")
+    rows = [(*span.series, number, span.low, span.high, span.size) for number, span in enumerate(unsettled)]
     spans = local_frame(values.sparkSession, rows, schema).withColumn("coarse", F.expr(FIRST_BUCKET.format("low")))
     inside = (
         values.withColumn("coarse", F.expr(FIRST_BUCKET.format("value")))

@@ -1,8 +1,8 @@
 """Exact ranks and quantiles within any number of groups, however uneven their sizes.
 
-A window over a group would send all of it to one task. Instead the distinct values are range
-partitioned, so that a large group spans many slices; windows run within a slice, and only the slices'
-totals meet per group.
+A window over a group would send all of it to one task. Instead the distinct values are sorted across
+tasks and cut into slices of bounded size; windows run within a slice, and only the slices' totals meet
+per group.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from shoplens.execution import materialize
 
+VALUES_PER_SLICE = 2**14
+
 
 def sorted_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `below`, the group's rows with a smaller value, and `total`, all of the group's rows.
 
     `counts` has one row per group and non-null `value`, which occurs `n` times.
     """
-    ranged = counts.repartitionByRange(*keys, "value")
-    # Range bounds come from a sample, so the slices must be fixed before they are read twice.
-    sliced = materialize(ranged.select("*", F.struct(*keys).alias("_group"), F.spark_partition_id().alias("_slice")))
+    ordered = counts.repartitionByRange(*keys, "value").sortWithinPartitions(*keys, "value")
+    place = {"_group": F.struct(*keys), "_slice": F.expr(f"monotonically_increasing_id() DIV {VALUES_PER_SLICE}")}
+    # The sort's range bounds come from a sample, so the slices must be fixed before they are read twice.
+    sliced = materialize(ordered.withColumns(place))
     group = Window.partitionBy("_group")
     offsets = (
         sliced.groupBy("_group", "_slice")
@@ -32,7 +35,8 @@ def sorted_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum("size").over(group).alias("total"),
         )
     )
-    running = F.sum("n").over(Window.partitionBy("_group", "_slice").orderBy("value"))
+    within_slice = Window.partitionBy("_slice", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = F.sum("n").over(within_slice)
     positioned = sliced.withColumn("_running", running).join(offsets, ["_group", "_slice"])
     return positioned.select(*counts.columns, F.expr("_offset + _running - n AS below"), "total")
 

@@ -58,7 +58,7 @@ def column_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct values and ranges of all columns, marking the eleven that the models leave out."""
-    return reports.reduction_preview(typed_columns(spark, data_dir, *PRODUCT_COLUMNS))
+    return reports.reduction_preview(typed_columns(spark, data_dir, *PRODUCT_COLUMNS, on_all_cores=True))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counts, quartiles and capping limits of the measures from one pass of sketches."""
-    return profile.sketch_profile(typed_columns(spark, data_dir, *MEASURES), MEASURES)
+    return profile.sketch_profile(typed_columns(spark, data_dir, *MEASURES, on_all_cores=True), MEASURES)
 
 
 def measure_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,19 @@ from shoplens.sources.tables import read_as_stored, read_table, table_path
 LATEST_CRAWL_FROM = "2024-03-25"
 
 
-def typed_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """These columns of `raw_products`, with finite doubles for numbers and fractions for rates."""
-    return type_products(read_table(spark, data_dir, "raw_products").selectExpr(*columns))
+def typed_columns(spark: SparkSession, data_dir: str, *columns: str, on_all_cores: bool = False) -> DataFrame:
+    """These columns of `raw_products`, with finite doubles for numbers and fractions for rates.
+
+    Ask for `on_all_cores` where the work per row costs more than dealing out a small table does.
+    """
+    raw = read_table(spark, data_dir, "raw_products").selectExpr(*columns)
+    return type_products(spread(raw) if on_all_cores else raw)
 
 
 def stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """`row_id` and whichever product columns `raw_products` has, not yet typed."""
     raw = read_as_stored(spark, data_dir, "raw_products")
-    return spread(raw.selectExpr(*present(raw, [ROW_ID, *PRODUCT_FIELDS])))
+    return raw.selectExpr(*present(raw, [ROW_ID, *PRODUCT_FIELDS]))
 
 
 def crawled_since(moment: str) -> Column:

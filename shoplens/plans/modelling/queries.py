@@ -155,9 +155,9 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five most similar products, by the standardised measures other than sales."""
     features = [name for name in MEASURES if name != TARGET]
-    points = cap_and_log(spread(typed_columns(spark, data_dir, ROW_ID, *features))).fillna(0)
+    points = cap_and_log(typed_columns(spark, data_dir, ROW_ID, *features)).fillna(0)
     points = Standardizer.fit(points, features).transform(points).withColumn("vector", feature_array(features))
-    return nearest_rows(points, len(features), SIMILAR_PRODUCTS, RECALL)
+    return nearest_rows(spread(points), len(features), SIMILAR_PRODUCTS, RECALL)
 
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -117,7 +117,7 @@ def origin_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """A repeatable random split into train, validation and test rows, written with all their columns."""
-    split = with_split(read_table(spark, data_dir, "raw_products"), validation_share=0.2, seed=seed)
+    split = with_split(spread(read_table(spark, data_dir, "raw_products")), validation_share=0.2, seed=seed)
     return OutputFolder.open(spark, out_dir).write("splits", split, partition_by="split").select(ROW_ID, "split")
 
 

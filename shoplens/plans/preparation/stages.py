@@ -8,13 +8,13 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.columns import CATEGORY, FLAGS, MEASURES, ROW_ID, SHOP_METRICS, TARGET, UNKNOWN, present
-from shoplens.execution import concurrently
+from shoplens.columns import CAPPED, CATEGORY, FLAGS, MEASURES, ROW_ID, SHOP_METRICS, TARGET, UNKNOWN, present
+from shoplens.execution import concurrently, spread
 from shoplens.operators import encoding, features
 from shoplens.operators.coercion import type_products, without_non_finite
 from shoplens.operators.encoding import MultiLabelEncoder, OneHotEncoder
 from shoplens.operators.filling import ABSENT_MEANS_ZERO, FILLED_TEXTS, TextFiller, fill_zeros
-from shoplens.operators.imputation import impute_from_neighbours
+from shoplens.operators.imputation import neighbour_imputer
 from shoplens.operators.origins import OTHER, countries_text, origin_labeller
 from shoplens.operators.profile import column_counts
 from shoplens.operators.scaling import Caps, MinMaxScaler, take_logs
@@ -80,18 +80,20 @@ class Preparation:
 
     def _cleaned(self, typed: DataFrame, aliases: DataFrame) -> DataFrame:
         products = fill_zeros(typed).fillna(UNKNOWN, present(typed, ["origin"]))
-        # Texts and origins are learned without the imputed values, so all three can be worked on at once.
-        imputed, texts, labeller = concurrently(
+        imputed_and_capped = [name for name in CAPPED if name in SHOP_METRICS]
+        # Only the caps of the imputed columns have to wait for another step.
+        imputer, texts, caps, labeller = concurrently(
             self.out.spark,
             [
-                lambda: impute_from_neighbours(products, present(products, SHOP_METRICS)),
+                lambda: neighbour_imputer(products, present(products, SHOP_METRICS)),
                 lambda: TextFiller.fit(products),
+                lambda: Caps.fit(products.drop(*imputed_and_capped)),
                 lambda: origin_labeller(products, aliases) if "origin" in products.columns else None,
             ],
         )
-        caps = Caps.fit(imputed)
+        caps = Caps(caps.limits | Caps.fit(imputer(products), imputed_and_capped).limits)
         self.out.report("caps", asdict(caps))
-        tamed = take_logs(caps.transform(texts.transform(imputed)))
+        tamed = take_logs(caps.transform(texts.transform(imputer(spread(products)))))
         if labeller is None:
             return tamed
         return labeller(tamed).withColumn("origin", countries_text(F.col("countries"))).drop("unmatched")

@@ -40,6 +40,7 @@ RESULTS = {
     "spearman_tests_by_category": prices.significance_tests,
     "keyword_rating_impact": titles.keyword_impact,
     "follower_sales_trend": stores.follower_trend,
+    "follower_trend_bootstrap_band": stores.follower_bootstrap,
     "sales_by_follower_decade": stores.sales_by_followers,
     "rating_by_title_length": titles.rating_by_length,
     "title_length_optimum": titles.length_optimum,

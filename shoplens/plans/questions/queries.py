@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.columns import CATEGORY, ROW_ID, SHOP_METRICS, TARGET
-from shoplens.execution import spread
 from shoplens.plans.inputs import typed_columns
 from shoplens.plans.questions import answers, origins, prices, stores, titles, visuals
 from shoplens.plans.questions.table import analysis_table
@@ -127,5 +126,4 @@ def sales_by_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    products = typed_columns(spark, data_dir, *columns)
-    return analysis_table(spread(products) if "product_name" in columns else products)
+    return analysis_table(typed_columns(spark, data_dir, *columns, on_all_cores="product_name" in columns))

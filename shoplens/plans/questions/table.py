@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import SHOP_METRICS, TARGET, present
-from shoplens.execution import materialize
 from shoplens.functions.numbers import at_least
 from shoplens.functions.text import word_count
 from shoplens.operators.features import with_row_features
@@ -27,7 +26,7 @@ def analysis_table(products: DataFrame) -> DataFrame:
     if FOLLOWERS in products.columns:
         metrics = present(products, SHOP_METRICS)
         imputed = impute_from_neighbours(products, metrics, targets=[FOLLOWERS])
-        products = materialize(imputed.drop(*[name for name in metrics if name != FOLLOWERS]))
+        products = imputed.drop(*[name for name in metrics if name != FOLLOWERS])
     capped = Caps.fit(products).transform(products)
     added = {name: at_least(F.col(source), 0.0) for name, source in IN_UNITS.items() if source in products.columns}
     if "product_name" in products.columns:

@@ -1,24 +1,34 @@
 """Saving, restarting and comparing models, and their accuracy on the test tables."""
 
+from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from shoplens.execution import concurrently
+from shoplens.catalog import JOBS
 from shoplens.ml.elastic_net import FULL_GRID, train_elastic_net
 from shoplens.ml.trees import Boosting, Forest
 from shoplens.plans.end_to_end import crawl_to_model_report
-from shoplens.plans.modelling import queries
 from shoplens.plans.modelling.experiment import FULL_SEARCH_SETTING, RECIPES, Experiment, Recipe
-from shoplens.plans.preparation.queries import prepare_train_test
-from shoplens.streaming.jobs import follow_sales_scores
-from tests.support import cut_short, numbered, tuples, written_files
+from tests.support import cut_short, numbered, running_ahead, tuples, written_files
 
 LINEAR = Recipe(train_elastic_net, FULL_GRID, narrowed=FULL_GRID[:2])
 LINEAR_RECIPES = {(segment, "linear"): LINEAR for segment in ("all", "low", "high")}
+LEAST_R_SQUARED = {
+    "low_segment_support_vector": 0.2,
+    "low_segment_neighbours": 0.2,
+    "low_segment_boosting": 0.25,
+    "high_segment_elastic_net": 0.7,
+    "high_segment_forest": 0.7,
+    "high_segment_boosting": 0.7,
+    "train_elastic_net": 0.75,
+    "train_random_forest": 0.75,
+    "train_gradient_boosting": 0.75,
+    "gated_sales_predictions": 0.75,
+    "follow_sales_scores": 0.75,
+}
 
 
 @pytest.fixture
@@ -51,30 +61,48 @@ def test_a_restart_trains_only_models_without_finished_predictions(experiment, o
     assert list(out.read_report("all_linear/top_features")) == ["x"]
 
 
-def test_accuracy_on_unseen_products(spark, medium_dir, out):
-    floors = {
-        queries.train_elastic_net: 0.75,
-        queries.high_segment_elastic_net: 0.7,
-        queries.low_segment_neighbours: 0.2,
-        queries.gated_sales_predictions: 0.75,
-        follow_sales_scores: 0.75,
+@pytest.fixture(scope="module")
+def few_trees() -> Iterator[None]:
+    """Ensembles that fit in seconds. The default ones differ only in size."""
+    small = {
+        Forest: [Forest(trees=12, depth=7, features_per_split="onethird")],
+        Boosting: [Boosting(rounds=5, rate=0.5, depth=4)],
     }
-    prepare_train_test(spark, medium_dir, out.root)
-    results = concurrently(spark, [partial(job, spark, medium_dir, out.root) for job in floors])
-    for (job, floor), result in zip(floors.items(), results, strict=True):
-        rows = result.toArrow().to_pandas()
-        assert rows["row_id"].is_unique and (rows["predicted"].notna() == (rows.get("split") != "train")).all()
-        scored = rows.dropna(subset="predicted")
-        assert 1 - ((scored.predicted - scored.actual) ** 2).mean() / scored.actual.var(ddof=0) >= floor, job.__name__
+    with pytest.MonkeyPatch.context() as patch:
+        for name, recipe in RECIPES.items():
+            patch.setitem(RECIPES, name, replace(recipe, narrowed=small.get(type(recipe.settings[0]), recipe.narrowed)))
+        yield
 
 
-@pytest.fixture
-def few_trees(monkeypatch) -> None:
-    """Small ensembles, for a test of how the parts of a run fit together rather than of accuracy."""
-    small = {Forest: [Forest(trees=3, depth=3)], Boosting: [Boosting(rounds=2, depth=2)]}
-    for name, recipe in RECIPES.items():
-        narrowed = small.get(type(recipe.settings[0]), recipe.settings[:2])
-        monkeypatch.setitem(RECIPES, name, replace(recipe, narrowed=narrowed))
+@pytest.fixture(scope="module")
+def model_results(request, spark, medium_dir, tmp_path_factory, few_trees):
+    folder = str(tmp_path_factory.mktemp("models"))
+    JOBS["prepare_train_test"](spark, medium_dir, folder)
+    with running_ahead(request, lambda name: JOBS[name](spark, medium_dir, folder).toArrow().to_pandas()) as results:
+        yield results
+
+
+@pytest.mark.parametrize("name", LEAST_R_SQUARED)
+def test_accuracy_on_unseen_products(model_results, name):
+    rows = model_results(name=name)
+    assert rows["row_id"].is_unique and (rows["predicted"].notna() == (rows.get("split") != "train")).all()
+    scored = rows.dropna(subset="predicted")
+    assert 1 - ((scored.predicted - scored.actual) ** 2).mean() / scored.actual.var(ddof=0) >= LEAST_R_SQUARED[name]
+
+
+@pytest.mark.parametrize("name", ["segment_gate"])
+def test_the_gate_routes_most_unseen_products_rightly(model_results, name):
+    scored = model_results(name=name).query("split == 'test'")
+    assert ((scored["p_high"] > 0.5) == (scored["predicted_segment"] == "high")).all()
+    assert (scored["predicted_segment"] == scored["actual_segment"]).mean() >= 0.82
+
+
+@pytest.mark.parametrize("name", ["forest_feature_selection"])
+def test_reviews_matter_most_for_low_sellers(model_results, name):
+    ranking = model_results(name=name).sort_values("place")
+    assert ranking["feature"].iloc[0] in ("review_count", "reputation_score", "rating_average")
+    assert ranking["importance"].is_monotonic_decreasing and ranking["importance"].sum() == pytest.approx(1)
+    assert ranking["selected"].sum() == 20
 
 
 def test_from_landed_responses_to_a_report_and_a_restart(spark, small_dir, out, few_trees):

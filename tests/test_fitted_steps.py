@@ -73,7 +73,7 @@ def test_stored_scalers_apply_to_rows_outside_their_range(spark, out):
 
 def test_texts_are_filled_from_the_store_and_the_commonest_grade(spark):
     schema = "row_id int, store_id int, store_name string, return_rate double, return_rate_status string"
-    earlier = frame(spark, schema, (2, 1, "later", 0.1, "poor"), (1, 1, "first", 0.1, "good"), (3, None, "x", 0.1, None))
+    earlier = frame(spark, schema, (2, 1, "next", 0.1, "poor"), (1, 1, "first", 0.1, "good"), (3, None, "x", 0.1, None))
     later = frame(spark, schema, (4, 1, None, 0.2, None), (5, None, None, None, None), (6, 1, "", 0.2, ""))
     filled = TextFiller.fit(earlier).transform(later).drop("store_id", "return_rate")
     assert tuples(filled) == [(4, "first", "good"), (5, "Unknown", "Unknown"), (6, "", "")]

@@ -34,6 +34,7 @@ ON_JSON = {
     json_values.json_integer: {"12": 12, str(2**62 + 1): 2**62 + 1, '"12"': None, "1.5": None, "true": None},
     json_values.json_number: {"12": 12, "4.7": 4.7, "1e3": 1000, '"12"': None, "true": None, "{}": None},
     json_values.json_list_length: {"[]": 0, "[null, {}]": 2, '"ab"': None, "{}": None},
+    json_values.is_filled: {"null": False, "0.00": False, "-0e0": False, '"null"': True, '"[]"': True, "[0]": True},
     json_values.json_flag: {"null": None, "false": 0, "0.0": 0, '""': 0, "[]": 0, "{}": 0, '" "': 1, '"0"': 1, "2": 1},
 }
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators import ranks
 from shoplens.operators.profile import SKETCH_FRACTIONS, sketch_profile
 from shoplens.operators.quantiles import column_quantiles
 from shoplens.operators.ranks import centred_ranks, group_quantiles
@@ -56,8 +57,9 @@ def test_group_quantiles_with_one_huge_group_and_many_small_ones(spark, columns)
     assert "SinglePartition" not in plan_of(found)
 
 
-def test_ranks_continue_across_the_slices_of_a_group(spark, columns, session_setting):
+def test_ranks_continue_across_the_slices_of_a_group(spark, columns, session_setting, monkeypatch):
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(ranks, "VALUES_PER_SLICE", 4)
     counts = numbered(spark, key=np.full(ROWS, np.nan), value=columns["ties"]).groupBy("key", "value").count()
     found = centred_ranks(counts.withColumnRenamed("count", "n"), ["key"]).select("value", "rank")
     expected = pd.Series(columns["ties"]).rank() - (ROWS + 1) / 2

@@ -3,10 +3,12 @@
 import re
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shoplens.catalog import JOBS
-from shoplens.execution import concurrently
+from shoplens.execution import concurrently, spread
 from shoplens.operators import origins
 from shoplens.sql_specs import load_spec
 from tests.support import assert_same_rows, plan_of, run_sql
@@ -57,6 +59,13 @@ def test_products_are_scanned_once_and_only_for_the_columns_needed(spark, small_
     assert [set(re.findall(r"(\w+):", scan)) for scan in scans] == [columns]
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_dealt_out"), [(100_000, True), (500, False)])
+def test_only_a_scan_that_would_idle_is_dealt_out(spark, tmp_path, session_setting, rows_per_group, is_dealt_out):
+    session_setting("spark.sql.files.openCostInBytes", "1")
+    pq.write_table(pa.table({"row_id": range(100_000)}), tmp_path / "rows.parquet", row_group_size=rows_per_group)
+    assert ("Exchange" in plan_of(spread(spark.read.parquet(str(tmp_path))))) == is_dealt_out
+
+
 def test_a_huge_subcategory_is_cut_to_its_best_before_the_shuffle(spark, small_dir):
     plan = plan_of(JOBS["top_sellers_per_subcategory"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .*120, Partial", plan)

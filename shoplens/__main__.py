@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from shoplens.catalog import JOBS
 from shoplens.session import build_session
-from shoplens.sources.csv_files import write_csv
 from shoplens.sources.outputs import OutputFolder
 
 
@@ -30,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["out_dir"] = out.root
     result = out.write(f"results/{arguments.name}", job(spark, arguments.data, **options))
     if arguments.csv:
-        write_csv(result, out.path(f"results/{arguments.name}_csv"))
+        out.write_csv(f"results/{arguments.name}_csv", result)
     result.show(arguments.rows)
 
 

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 
-from shoplens.execution import CONCURRENT_ACTIONS, concurrently, materialize
+from shoplens.execution import concurrently, materialize
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold, is_held_out
 from shoplens.ml.selection import grid, random_settings, ranked, without_weakest
 from shoplens.operators.splitting import SEED
@@ -36,6 +36,9 @@ class Forest:
     min_leaf_rows: int = 1
     features_per_split: str = "sqrt"
 
+    # A growing forest holds all of its nodes in memory.
+    fits_at_once = 3
+
     @property
     def rows_per_task(self) -> int:
         """Each row passes through every tree on every level, so a task is worthwhile with few rows."""
@@ -49,7 +52,6 @@ class Forest:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=self.features_per_split,
             cacheNodeIds=True,
-            maxMemoryInMB=512,
             seed=SEED,
         )
 
@@ -65,6 +67,8 @@ class Boosting:
     feature_share: float = 1.0
     max_leaves: int | None = None
 
+    # Boosting mostly waits for its many small jobs to be scheduled.
+    fits_at_once = 8
     rows_per_task = 10_000
 
     def estimator(self) -> GBTRegressor:
@@ -155,11 +159,11 @@ def fit_trees(samples: Samples, setting: Forest | Boosting) -> Trained:
 def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column | None = None) -> Trained:
     """Choose a setting by cross-validated 'mse' or 'r2', optionally `among` some rows, and fit it on all.
 
-    All fits of the search run side by side, whereas a CrossValidator takes the folds one after another.
+    Fits of different folds run side by side, whereas a CrossValidator takes the folds one after another.
     """
     spark = samples.rows.sparkSession
-    fits = len(settings) * (FOLDS + 1)
-    vectors = as_vectors(samples, min(setting.rows_per_task for setting in settings), min(fits, CONCURRENT_ACTIONS))
+    fits, at_once = len(settings) * (FOLDS + 1), settings[0].fits_at_once
+    vectors = as_vectors(samples, min(setting.rows_per_task for setting in settings), min(fits, at_once))
     searched = vectors if among is None else vectors.where(among)
 
     def score(setting: Forest | Boosting, number: int) -> float:
@@ -171,8 +175,8 @@ def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column
     trials = [partial(score, setting, number) for setting in settings for number in range(FOLDS)]
     final_fits = [partial(setting.estimator().fit, vectors) for setting in settings]
     # Cores that the search would leave idle fit every setting on all rows, so the winner needn't wait.
-    has_spare_cores = fits * vectors.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
-    results = concurrently(spark, trials + (final_fits if has_spare_cores else []))
+    has_spare_cores = fits <= min(at_once, spark.sparkContext.defaultParallelism // vectors.rdd.getNumPartitions())
+    results = concurrently(spark, trials + (final_fits if has_spare_cores else []), at_once)
     scores = [fmean(results[start : start + FOLDS]) for start in range(0, len(trials), FOLDS)]
     best = scores.index(min(scores) if metric == "mse" else max(scores))
     model = TreeModel(results[len(trials) + best] if has_spare_cores else final_fits[best](), samples.features)

@@ -8,6 +8,7 @@ from shoplens.functions.numbers import parse_id, parse_number
 from shoplens.sources.csv_files import read_csv_as_text
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.schemas import PRODUCT_FIELDS
+from shoplens.sources.tables import read_table, table_path
 
 READERS = {"string": lambda text: text, "double": parse_number, "bigint": parse_id, "int": parse_id}
 
@@ -16,13 +17,15 @@ def import_products_csv(spark: SparkSession, csv_path: str, out_dir: str | None
     """Turn a CSV file or folder of products into `raw_products.parquet`, so that the other jobs can read it.
 
     Columns are found by the header; absent ones and unreadable numbers become null. Row ids rise with the
-    position in each file, and `crawled_at` is the time the file was last changed.
+    position in each file, and `crawled_at` is the time the file was last changed. An existing table is
+    input to other jobs, and so is never replaced.
     """
-    rows = read_csv_as_text(spark, csv_path)
+    rows, out = read_csv_as_text(spark, csv_path), OutputFolder.open(spark, out_dir)
     texts = {name: F.col(name) if name in rows.columns else F.lit(None).cast("string") for name in PRODUCT_FIELDS}
     products = rows.select(
         F.monotonically_increasing_id().alias(ROW_ID),
         *[READERS[kind](texts[name]).try_cast(kind).alias(name) for name, kind in PRODUCT_FIELDS.items()],
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("crawled_at"),
     )
-    return OutputFolder.open(spark, out_dir).write("raw_products.parquet", products)
+    products.write.mode("errorifexists").parquet(table_path(out.root, "raw_products"))
+    return read_table(spark, out.root, "raw_products")

@@ -10,7 +10,7 @@ from shoplens.plans.collection import assembly
 from shoplens.plans.collection.dimensions import SIGHTING_COLUMNS, ProductCatalog, StoreDimension
 from shoplens.plans.collection.stages import Collection, checked_responses
 from shoplens.plans.inputs import stored_products, typed_columns
-from shoplens.sources.csv_files import read_csv, write_csv
+from shoplens.sources.csv_files import read_csv
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.responses import read_responses
 from shoplens.sources.tables import read_table
@@ -106,6 +106,6 @@ def top_sellers_per_subcategory(spark: SparkSession, data_dir: str) -> DataFrame
 
 def export_products_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the product table as quoted CSV files and return what is read back from them."""
-    products, path = stored_products(spark, data_dir), OutputFolder.open(spark, out_dir).path("products_csv")
-    write_csv(spread(products), path)
-    return read_csv(spark, path, products.schema)
+    products, out = stored_products(spark, data_dir), OutputFolder.open(spark, out_dir)
+    out.write_csv("products_csv", spread(products))
+    return read_csv(spark, out.path("products_csv"), products.schema)

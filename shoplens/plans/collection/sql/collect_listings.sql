@@ -20,7 +20,8 @@ WITH newest AS (
 )
 SELECT CASE WHEN json_type(entry, 'id') LIKE '%BIGINT' THEN TRY_CAST(entry ->> 'id' AS BIGINT) END AS product_id,
        CASE WHEN json_type(entry, 'name') = 'VARCHAR' THEN nullif(entry ->> 'name', '') END AS product_name,
-       concat('https://shop.example/', CASE WHEN json_type(entry, 'url_path') = 'VARCHAR' THEN entry ->> 'url_path' END) AS product_url,
+       concat('https://shop.example/',
+              CASE WHEN json_type(entry, 'url_path') = 'VARCHAR' THEN entry ->> 'url_path' END) AS product_url,
        category_id, nullif(category_name, '') AS category_name, nullif(category_root_name, '') AS category_root_name,
        page, CAST(place AS INTEGER) AS list_position
 FROM entries JOIN flatten_subcategories USING (category_id)

@@ -29,7 +29,8 @@ SELECT product_id, spid, response_id, fetched_at,
                                FOR v IN videos]), 0) AS INTEGER) AS video_count,
        CASE WHEN NOT list_contains(empties, CAST(json_extract(doc, 'brand') AS VARCHAR)) THEN 1 ELSE 0 END AS is_brand,
        CASE WHEN json_type(doc, '$.brand.name') = 'VARCHAR' THEN doc ->> '$.brand.name' END AS brand_name,
-       CASE WHEN json_type(origin_attribute, 'value') = 'VARCHAR' THEN nullif(origin_attribute ->> 'value', '') END AS origin,
+       CASE WHEN json_type(origin_attribute, 'value') = 'VARCHAR'
+            THEN nullif(origin_attribute ->> 'value', '') END AS origin,
        CASE WHEN json_type(doc, '$.current_seller.id') LIKE '%BIGINT'
             THEN TRY_CAST(doc ->> '$.current_seller.id' AS BIGINT) END AS store_id
 FROM parts

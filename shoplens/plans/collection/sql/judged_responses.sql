@@ -8,5 +8,6 @@ WITH logs AS (
 ), parsed AS (
     SELECT * EXCLUDE (body), CAST(CASE WHEN json_valid(body) THEN body END AS JSON) AS doc FROM logs
 )
-SELECT * REPLACE (CASE WHEN http_status = 200 AND json_type(doc) = 'OBJECT' AND len(json_keys(doc)) > 0 THEN doc END AS doc)
+SELECT * REPLACE (CASE WHEN http_status = 200 AND json_type(doc) = 'OBJECT' AND len(json_keys(doc)) > 0
+                  THEN doc END AS doc)
 FROM parsed

@@ -7,7 +7,8 @@ WITH known AS (
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY fetched_at DESC, response_id DESC) = 1
 )
 SELECT product_id,
-       CASE WHEN k.row_id IS NULL THEN 'inserted' WHEN u.fetched_at > k.crawled_at THEN 'updated' ELSE 'kept' END AS action,
+       CASE WHEN k.row_id IS NULL THEN 'inserted' WHEN u.fetched_at > k.crawled_at THEN 'updated'
+            ELSE 'kept' END AS action,
        k.product_name, k.price AS previous_price,
        if(action = 'kept', k.price, u.price) AS price,
        if(action = 'kept', k.quantity_sold, u.quantity_sold) AS quantity_sold,

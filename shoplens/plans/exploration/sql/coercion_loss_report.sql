@@ -7,5 +7,6 @@ WITH places (place, column_name) AS (
 )
 SELECT column_name, count(field) AS filled, count(parsed) AS converted, filled - converted AS lost
 FROM places
-LEFT JOIN (SELECT unnest(range(1, 30)) AS place, unnest(t) AS field, unnest(v) AS parsed FROM accepted_records) USING (place)
+LEFT JOIN (SELECT unnest(range(1, 30)) AS place, unnest(t) AS field, unnest(v) AS parsed
+           FROM accepted_records) USING (place)
 GROUP BY column_name

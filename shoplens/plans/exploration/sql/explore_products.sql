@@ -8,5 +8,6 @@ WITH described AS (
     FROM text_values GROUP BY column_name
 )
 SELECT described.*, outliers,
-       CASE WHEN column_name IN ('product_id', 'product_url') THEN present + missing - distinct_values - least(missing, 1) END AS repeats
+       CASE WHEN column_name IN ('product_id', 'product_url') THEN present + missing - distinct_values
+            - least(missing, 1) END AS repeats
 FROM described LEFT JOIN iqr_outlier_report USING (column_name)

@@ -1,7 +1,8 @@
 -- uses: typed_products
 -- One row per product row and numeric column, nulls included.
 WITH numbers AS (
-    SELECT row_id, CAST(COLUMNS('^(product|category|store)_id$|price$|_count$|^is_|_rate$|sold|rating|follower') AS DOUBLE)
+    SELECT row_id,
+           CAST(COLUMNS('^(product|category|store)_id$|price$|_count$|^is_|_rate$|sold|rating|follower') AS DOUBLE)
     FROM typed_products
 )
 SELECT row_id, column_name, value,

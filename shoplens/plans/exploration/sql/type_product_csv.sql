@@ -8,6 +8,7 @@ SELECT record_id, CASE WHEN v[1] = floor(v[1]) THEN TRY_CAST(trim(t[1]) AS BIGIN
        t[19] AS brand_name, t[20] AS origin,
        CASE WHEN v[21] = floor(v[21]) THEN TRY_CAST(trim(t[21]) AS BIGINT) END AS store_id,
        t[22] AS store_name, v[23] AS store_review_count, v[24] AS total_follower, v[25] AS is_official,
-       v[26] / if(bool_or(contains(t[26], '%')) OVER (), 100, 1) AS cancel_by_seller_rate, t[27] AS cancel_by_seller_rate_status,
+       v[26] / if(bool_or(contains(t[26], '%')) OVER (), 100, 1) AS cancel_by_seller_rate,
+       t[27] AS cancel_by_seller_rate_status,
        v[28] / if(bool_or(contains(t[28], '%')) OVER (), 100, 1) AS return_rate, t[29] AS return_rate_status
 FROM accepted_records

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 FULL_SEARCH_SETTING = "spark.shoplens.fullSearch"
 # Cross-validation needs a row in each of five folds.
 MIN_TRAIN_ROWS = 5
+# Each model's search runs several fits of its own at once.
+MODELS_AT_ONCE = 3
 TOP_FEATURES = 10
 SELECTED_FEATURES = 20
 
@@ -125,7 +127,7 @@ class Experiment:
 
     def run_all(self, models: list[tuple[str, str]]) -> DataFrame:
         """Run models side by side and return all their saved predictions."""
-        concurrently(self.out.spark, [partial(self.run, *model) for model in models])
+        concurrently(self.out.spark, [partial(self.run, *model) for model in models], MODELS_AT_ONCE)
         return self.saved_predictions(models)
 
     def saved_predictions(self, models: list[tuple[str, str]]) -> DataFrame:
@@ -151,7 +153,8 @@ class Experiment:
         self.out.report("segment_sizes", sizes)
         models = [model for model in self.recipes if model[0] in sizes]
         usable = {segment for segment, size in sizes.items() if size[TRAIN] >= MIN_TRAIN_ROWS and size[TEST]}
-        self.run_all([model for model in models if model[0] in usable])
+        # The last recipes take the most steps in a row, so they start first.
+        self.run_all([model for model in reversed(models) if model[0] in usable])
         scores = metrics.compare_within_segments(self.saved_predictions(models))
         planned = local_frame(
             self.out.spark,

@@ -3,11 +3,13 @@ WITH frequent AS (
     SELECT country FROM (SELECT unnest(string_split(origin, ', ')) AS country FROM clean_products)
     WHERE country <> 'Other' GROUP BY country HAVING 50 * count(*) > (SELECT count(*) FROM raw_products)
 ), labelled AS (
-    SELECT *, string_split(origin, ', ') AS countries, (SELECT coalesce(list(country ORDER BY country), []) FROM frequent) AS kept
+    SELECT *, string_split(origin, ', ') AS countries,
+           (SELECT coalesce(list(country ORDER BY country), []) FROM frequent) AS kept
     FROM clean_products
 )
 SELECT row_id, price, original_price, discount_rate, quantity_sold, rating_average, review_count, is_return_policy,
-       is_freeship_xtra, is_authentic, image_count, video_count, is_brand, store_review_count, total_follower, is_official,
+       is_freeship_xtra, is_authentic, image_count, video_count, is_brand, store_review_count, total_follower,
+       is_official,
        rating_average * ln(1 + review_count) AS reputation_score, is_official + is_authentic + is_brand AS trust_level,
        review_count / (quantity_sold + 1) AS review_to_sold_ratio,
        coalesce(store_review_count, 0) + coalesce(total_follower, 0) AS shop_potential,

@@ -9,7 +9,8 @@ WITH points AS (
 ), donors AS (
     SELECT * FROM cells WHERE value IS NOT NULL QUALIFY row_number() OVER (PARTITION BY v, target ORDER BY row_id) <= 5
 ), differences AS (
-    SELECT g.v, target, d.row_id, d.value, g.v[1] - d.v[1] AS a, g.v[2] - d.v[2] AS b, g.v[3] - d.v[3] AS c, g.v[4] - d.v[4] AS e
+    SELECT g.v, target, d.row_id, d.value, g.v[1] - d.v[1] AS a, g.v[2] - d.v[2] AS b, g.v[3] - d.v[3] AS c,
+           g.v[4] - d.v[4] AS e
     FROM gaps g JOIN donors d USING (target)
 ), distances AS (
     SELECT v, target, row_id, value,
@@ -21,7 +22,8 @@ WITH points AS (
     QUALIFY row_number() OVER (PARTITION BY v, target ORDER BY distance, row_id) <= 5
 ), estimates AS (
     SELECT v, target,
-           coalesce(avg(value) FILTER (distance = 0), sum(value / nullif(distance, 0)) / sum(1 / nullif(distance, 0))) AS estimate
+           coalesce(avg(value) FILTER (distance = 0),
+                    sum(value / nullif(distance, 0)) / sum(1 / nullif(distance, 0))) AS estimate
     FROM nearest GROUP BY v, target
 ), filled AS (
     SELECT row_id, target, coalesce(value, estimate, avg(value) OVER (PARTITION BY target)) AS value

@@ -4,7 +4,7 @@ The files are UTF-8 with a header, quoted fields and doubled inner quotes; backs
 characters. Text survives unchanged, except that empty text, like a non-finite number, comes back as null.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,15 +25,15 @@ DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder `path` by the rows of `df`. Lists are written as JSON."""
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer of `df` in this dialect. Lists are written as JSON."""
     lists = {name: F.to_json(quoted(name)) for name, data_type in df.dtypes if data_type.startswith("array")}
-    writer = without_non_finite(df).withColumns(lists).write.mode("overwrite")
-    writer.options(**DIALECT, **files.MARK_SUCCESS, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = without_non_finite(df).withColumns(lists).write.format("csv")
+    return writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """What `write_csv` wrote, with a declared schema. A header or row that doesn't fit it is an error."""
+    """What `csv_writer` wrote, with a declared schema. A header or row that doesn't fit it is an error."""
     return _strict_reader(spark, path).schema(schema).options(**DIALECT).csv(path)
 
 

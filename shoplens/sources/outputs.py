@@ -9,17 +9,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoplens.execution import concurrently, shared_folder
 from shoplens.sources import files
+from shoplens.sources.csv_files import csv_writer
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """Tables are Parquet folders; reports and fitted values are small JSON files beside them."""
+    """Tables are Parquet folders; reports and fitted values are small JSON files beside them.
+
+    A write replaces only the job's own entry of that name. The folder and all else in it are left alone.
+    """
 
     spark: SparkSession
     root: str
@@ -45,10 +49,13 @@ class OutputFolder:
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table `name` and return it as read back, so later steps don't compute it again."""
-        writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_SUCCESS)
-        writer.parquet(self.path(name), partitionBy=partition_by)
+        _replacing(df.write).parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_csv(self, name: str, df: DataFrame) -> None:
+        """Replace the table `name` by a folder of CSV files."""
+        _replacing(csv_writer(df)).save(self.path(name))
+
     def write_all(self, builders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side."""
 
@@ -88,3 +95,7 @@ class OutputFolder:
     def read_report(self, name: str) -> dict:
         """The facts kept by `report`."""
         return json.loads(files.read_text(self.spark, self.path(f"{name}.json")))
+
+
+def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_SUCCESS)

@@ -18,7 +18,7 @@ TITLES = [
     "null",
     "12.0",
     "HOT hot photo SALE",
-    "Chính Hãng cao　cấp combo",
+    "Chính Hãng\u00a0cao\u3000cấp combo",
     unicodedata.normalize("NFD", "chính hãng giảm"),
     ' "quoted", back\\slash\\',
     "two\r\nlines\nand\ra tab\t",
@@ -31,12 +31,12 @@ ORIGINS = [
     "",
     " ; / ",
     "Việt Nam",
-    unicodedata.normalize("NFD", " VIỆT  NAM (kho)"),
+    unicodedata.normalize("NFD", " VIỆT\u00a0 NAM (kho)"),
     "nhật/việt nam, nhật | mars;mars",
     "guinea-bissau...",
     "nơi khác",
 ]
-RATES = [None, "", "--", "1,5%", "nan", "1e999", "0%", "0%", " 7 %", "3", " 1.5%", "-2e1%", "%4%"]
+RATES = [None, "", "--", "1,5%", "nan", "1e999", "0%", "0%", " 7 %", "3", "\u00a01.5%", "-2e1%", "%4%"]
 # Values of every JSON type, to be put where another type is expected.
 JSON_VALUES = [None, True, False, 0, 1, 2.5, "", " ", "12", [], [1, None], {}, {"name": "x", "id": "7"}]
 EMPTY_BODIES = [None, "", "{}", " { } ", "[]", "null"]

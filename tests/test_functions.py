@@ -16,16 +16,16 @@ EDGES = (0, 10, 20, math.inf)
 ON_TEXT = {
     numbers.parse_number: {" 42 ": 42, "1e3": 1000, "-.5": -0.5, "45000d": None, "nan": None, "1e999": None, "": None},
     numbers.parse_id: {"12.0": 12, "1e2": 100, "12.5": None, str(2**63 - 1): 2**63 - 1, str(2**63): None, "x": None},
-    numbers.parse_percent: {" 7 %": 7, " 1.5%": 1.5, "%4%": 4, "3": 3, "1,5%": None, "--": None, None: None},
+    numbers.parse_percent: {" 7 %": 7, "\u00a01.5%": 1.5, "%4%": 4, "3": 3, "1,5%": None, "--": None, None: None},
     text.nfc: {DECOMPOSED: "Việt Nam", "plain": "plain", "": "", None: None},
     text.normalize_text: {
         DECOMPOSED: "việt nam",
-        "A (b)　c...d": "a c d",
+        "A\u00a0(b)\u3000c...d": "a c d",
         "a....b": "a .b",
         "((a) b) (c\n)": "b) (c )",
         None: "",
     },
-    text.word_count: {"a b\tc\n": 3, " 　": 0, "": 0, None: 0},
+    text.word_count: {"a\u00a0b\tc\n": 3, " \u3000": 0, "": 0, None: 0},
     text.offer_id: {"p?spid=7&x=1": "7", "p?xspid=1&spid=2": "1", "p?spid=&spid=2": None, "p": None},
     keywords.keyword_count: {"hot photo sale": 3, "hotặng": 1, unicodedata.normalize("NFD", "giảm"): 0, "": 0},
 }

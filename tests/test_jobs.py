@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from shoplens.__main__ import main
 from shoplens.plans.exploration import queries as exploration
@@ -82,7 +83,10 @@ def test_the_command_line_runs_a_job_with_its_options(spark, odd_dir, out, capsy
 def test_an_imported_csv_file_serves_the_other_jobs(spark, tmp_path, out):
     lines = ["\ufeffproduct_id,product_name,price,image_count,notes", '12.0,"hot, ""new""",1.2k,3.0,', "13,,5,,x"]
     (tmp_path / "crawl.csv").write_bytes("\r\n".join(lines).encode())
-    main(["import_products_csv", "--data", str(tmp_path / "crawl.csv"), "--out", out.root])
+    command = ["import_products_csv", "--data", str(tmp_path / "crawl.csv"), "--out", out.root]
+    main(command)
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command)
     imported = read_table(spark, out.root, "raw_products").select("product_id", "product_name", "price", "image_count")
     assert tuples(imported) == [(12, 'hot, "new"', None, 3), (13, None, 5, None)]
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shoplens.execution import ResultTooLarge, collect_bounded, materialize, shared_folder
 from shoplens.operators.dedupe import latest
-from shoplens.sources.csv_files import read_csv, write_csv
+from shoplens.sources.csv_files import read_csv
 from shoplens.sources.upsert_table import UpsertTable
 from tests.support import cut_short, frame, tuples
 
@@ -18,11 +18,11 @@ VERSIONED = "key int, version int"
 
 
 def test_csv_keeps_awkward_values_and_a_rerun_replaces_the_folder(spark, out):
-    texts = [' a, "b" ', "back\\", '\\"', "two\r\nlines\n", "null", "#note", "﻿mark", "text"]
+    texts = [' a, "b" ', "back\\", '\\"', "two\r\nlines\n", "null", "#note", "\ufeffmark", "text"]
     rows = [(2**62 + number, text, 0.1 + number) for number, text in enumerate(texts)]
     schema, path = "id bigint, text string, value double", out.path("csv")
-    write_csv(frame(spark, schema, (9, "stale", 9.0)), path)
-    write_csv(frame(spark, schema, *rows, (1, "", math.nan), (None, None, None)), path)
+    out.write_csv("csv", frame(spark, schema, (9, "stale", 9.0)))
+    out.write_csv("csv", frame(spark, schema, *rows, (1, "", math.nan), (None, None, None)))
     assert tuples(read_csv(spark, path, schema)) == [(None, None, None), (1, None, None), *rows]
 
 

@@ -101,7 +101,7 @@ class Moments:
             for penalty in sorted(errors, key=lambda penalty: -penalty.alpha * penalty.l1_ratio):
                 intercept, weights = _optimum(others, penalty, weights)
                 residual = np.array([intercept, *weights, -1.0])
-                errors[penalty] += max(float(residual @ held_out @ residual), 0.0) / held_out[0, 0] / FOLDS
+                errors[penalty] += max(float(residual @ held_out @ residual / held_out[0, 0]), 0.0) / FOLDS
         return errors
 
     def fit(self, penalty: Penalty, features: Sequence[str] | None = None) -> Fit:

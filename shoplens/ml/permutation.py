@@ -1,8 +1,9 @@
 """Permutation importance: how much worse a fitted model gets when one feature is shuffled among the rows."""
 
 import math
+from statistics import fmean
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID, quoted
@@ -12,6 +13,7 @@ from shoplens.operators.splitting import SEED, random_order
 
 ROWS_PER_RING = 200
 KEEP_ABOVE_SHARE_OF_MEAN = 0.1
+SCHEMA = "feature string, importance double, importance_std double, is_kept boolean"
 
 
 def permutation_importances(model: Model, samples: Samples, repeats: int = 10, seed: int = SEED) -> DataFrame:
@@ -34,13 +36,12 @@ def permutation_importances(model: Model, samples: Samples, repeats: int = 10, s
         .selectExpr("repeat", "shuffled", "base", LABEL, *swapped)
     )
     rises = model.transform(variants).groupBy("shuffled", "repeat").agg(F.expr(f"avg({squared_error} - base) AS rise"))
-    measured = rises.groupBy("shuffled").agg(
-        F.avg("rise").alias("importance"), F.stddev_pop("rise").alias("importance_std")
-    )
-    names = local_frame(samples.rows.sparkSession, enumerate(samples.features), "shuffled int, feature string")
-    importances = names.join(measured, "shuffled", "left").drop("shuffled").fillna(0.0)
-    threshold = KEEP_ABOVE_SHARE_OF_MEAN * F.avg("importance").over(Window.partitionBy())
-    return importances.withColumn("is_kept", F.col("importance") > threshold)
+    per_feature = rises.groupBy("shuffled").agg(F.avg("rise"), F.stddev_pop("rise")).collect()
+    measured = dict.fromkeys(samples.features, (0.0, 0.0))
+    measured |= {samples.features[position]: (mean, deviation) for position, mean, deviation in per_feature}
+    threshold = KEEP_ABOVE_SHARE_OF_MEAN * fmean(mean for mean, _ in measured.values())
+    rows = [(name, mean, deviation, mean > threshold) for name, (mean, deviation) in measured.items()]
+    return local_frame(samples.rows.sparkSession, rows, SCHEMA)
 
 
 def _with_partners(rows: DataFrame, samples: Samples, repeats: int, seed: int) -> DataFrame:

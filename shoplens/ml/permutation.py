@@ -45,7 +45,7 @@ def permutation_importances(model: Model, samples: Samples, repeats: int = 10, s
 
 
 def _with_partners(rows: DataFrame, samples: Samples, repeats: int, seed: int) -> DataFrame:
-    """Each row once per `repeat`, with `partner`: the features of the row it takes its shuffled value from.
+    """Each row once per `repeat`, with `partner`: the row that it takes its shuffled value from.
 
     Rows are dealt at random into rings of bounded size, and in repeat r each takes from the r-th next in
     its ring. Each repeat is then a permutation in which a row's partner is equally likely any other row,

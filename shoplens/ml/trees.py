@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from statistics import fmean
 
@@ -150,9 +150,10 @@ def as_vectors(samples: Samples, rows_per_task: int, fits: int = 1) -> DataFrame
     return materialize(samples.laid_out(rows_per_task, fits).select("part", LABEL, vector))
 
 
-def fit_trees(samples: Samples, setting: Forest | Boosting) -> Trained:
-    """One fit on all samples."""
-    model = TreeModel(setting.estimator().fit(as_vectors(samples, setting.rows_per_task)), samples.features)
+def fit_trees(samples: Samples, setting: Forest | Boosting, vectors: DataFrame | None = None) -> Trained:
+    """One fit on all samples, laid out over all cores unless their `vectors` are given."""
+    vectors = as_vectors(samples, setting.rows_per_task) if vectors is None else vectors
+    model = TreeModel(setting.estimator().fit(vectors), samples.features)
     return Trained(model, {"chosen": asdict(setting), "features": samples.features}, model.importances())
 
 
@@ -173,20 +174,15 @@ def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column
         return mse if metric == "mse" else 1 - mse / variance if variance else 0.0
 
     trials = [partial(score, setting, number) for setting in settings for number in range(FOLDS)]
-    final_fits = [partial(setting.estimator().fit, vectors) for setting in settings]
     # Cores that the search would leave idle fit every setting on all rows, so the winner needn't wait.
     has_spare_cores = fits <= min(at_once, spark.sparkContext.defaultParallelism // vectors.rdd.getNumPartitions())
-    results = concurrently(spark, trials + (final_fits if has_spare_cores else []), at_once)
+    early_fits = [partial(fit_trees, samples, setting, vectors) for setting in settings if has_spare_cores]
+    results = concurrently(spark, trials + early_fits, at_once)
     scores = [fmean(results[start : start + FOLDS]) for start in range(0, len(trials), FOLDS)]
     best = scores.index(min(scores) if metric == "mse" else max(scores))
-    model = TreeModel(results[len(trials) + best] if has_spare_cores else final_fits[best](), samples.features)
-    choices = {
-        "chosen": asdict(settings[best]),
-        f"cv_{metric}": scores[best],
-        "tried": [asdict(setting) | {f"cv_{metric}": value} for setting, value in zip(settings, scores, strict=True)],
-        "features": samples.features,
-    }
-    return Trained(model, choices, model.importances())
+    final = results[len(trials) + best] if early_fits else fit_trees(samples, settings[best])
+    tried = [asdict(setting) | {f"cv_{metric}": value} for setting, value in zip(settings, scores, strict=True)]
+    return replace(final, choices=final.choices | {f"cv_{metric}": scores[best], "tried": tried})
 
 
 def train_forest(samples: Samples, settings: Sequence[Forest] = FOREST_SEARCH) -> Trained:

@@ -58,7 +58,10 @@ def distinct_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def composition(df: DataFrame, category: str, item: str) -> DataFrame:
-    """Per category: its rows, its distinct items as `products`, its `share` of all rows and its `size_rank`."""
+    """Per category: its rows, its distinct items as `products`, its `share` of all rows and its `size_rank`.
+
+    The ranking window sees one row per category, so `category` should be a coarse one.
+    """
     sizes = df.groupBy(category).agg(F.count("*").alias("row_count"), F.count_distinct(item).alias("products"))
     by_size = Window.orderBy(F.desc("row_count"), category)
     everything = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Multi-pass jobs reuse generated code, which these two keep from being compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

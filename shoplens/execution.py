@@ -1,5 +1,6 @@
 """How the jobs cut lineage, fetch small results and overlap independent Spark actions."""
 
+import pickle
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Sequence
@@ -8,13 +9,14 @@ from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplens.columns import ROW_ID, present
+from shoplens.sources import files
 
 T = TypeVar("T")
 
@@ -41,10 +43,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it outlives any executor."""
+def materialize(df: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute `df` once into the shared folder, where it outlives any executor.
+
+    The shuffles behind it are then of no further use, but their files stay until the JVM happens to collect its
+    garbage. Where they are large, ask to release them at once.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if release_shuffles:
+        df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
@@ -80,13 +89,30 @@ def spread(df: DataFrame) -> DataFrame:
     cores, tasks = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
     if cores < 2 * tasks <= 4 * cores:
         # Spark cuts a mid-sized table into a split per core, but splits within one Parquet row group are empty.
-        tasks = len(df.select(F.spark_partition_id()).distinct().collect())
+        paths = df.inputFiles()
+        if 0 < 2 * len(paths) <= cores and all(path.endswith(".parquet") for path in paths):
+            tasks = sum(files.row_groups(df.sparkSession, path) for path in paths)
     if 2 * tasks > cores:
         return df
     # Dealing by id spares the sort that makes dealing in turn repeatable.
     return df.repartition(cores, *present(df, (ROW_ID, "record_id")))
 
 
+def broadcast_model(model: T) -> Callable[[], T]:
+    """A function that gives a task the `model`, which is sent to each executor once and unpacked once per task.
+
+    It is pickled together with its classes, since executors need not have this package.
+    """
+    packed, unpacked = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(model)), []
+
+    def load() -> T:
+        if not unpacked:
+            unpacked.append(pickle.loads(packed.value))
+        return unpacked[0]
+
+    return load
+
+
 def shared(compute: Callable[[str], T]) -> Callable[[str], T]:
     """`compute`, run once per argument even if several concurrent actions ask for it at the same time."""
     cached, locks = cache(compute), {}

@@ -32,35 +32,49 @@ class Dimension:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str]) -> Dimension:
         """Compute and measure `df`. The session setting `spark.shoplens.broadcastBytes` moves the limit."""
-        rows = materialize(df)
-        limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        return cls(rows, keys, _size_in_bytes(rows) <= limit)
-
-    def attach(self, facts: DataFrame, only: Column | None = None, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+        # The rows are measured while they are written, which saves reading them again.
+        observed = df.observe("dimension", _size_in_bytes(df))
+        rows = materialize(observed)
+        size = observed._jdf.queryExecution().observedMetrics().apply("dimension").getLong(0)
+        return cls(rows, keys, size <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))))
+
+    def attach(
+        self,
+        facts: DataFrame,
+        only: Column | None = None,
+        demand: DataFrame | None = None,
+        rows_per_lane: int = ROWS_PER_LANE,
+    ) -> DataFrame:
         """Add the dimension's columns to `facts`; null without a match. A null key matches a null key.
 
-        A large dimension is joined by shuffling, with each hot key spread over as many lanes as its rows
-        need. With `only`, the other fact rows get nulls and are never shuffled.
+        With `only`, the other fact rows get nulls. A large dimension is joined by shuffling, with each hot key
+        spread over as many lanes as its rows need. Hot keys are found in a sample of `facts`; where those are costly
+        to compute, pass as `demand` a stored table with the same keys.
         """
-        wanted = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+        marked = facts.withColumn("_wanted", F.lit(True) if only is None else F.coalesce(only, F.lit(False)))
         if self.is_small:
-            marked = facts.withColumn("_wanted", wanted)
             return _left_join(marked, F.broadcast(self.rows), self.keys, F.col("_wanted")).drop("_wanted")
-        joined = _salted_join(facts.where(wanted), self.rows, self.keys, rows_per_lane)
-        return joined.unionByName(facts.where(~wanted), allowMissingColumns=True)
+        hot = _hot_keys(marked.where("_wanted") if demand is None else demand, self.keys, rows_per_lane)
+        return _salted_join(marked, self.rows, self.keys, hot).drop("_wanted")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], only: Column | None = None) -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    only: Column | None = None,
+    demand: DataFrame | None = None,
+) -> DataFrame:
     """Measure a dimension and attach it to `facts` once."""
-    return Dimension.of(dimension, keys).attach(facts, only)
+    return Dimension.of(dimension, keys).attach(facts, only, demand)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    sizes = [str(16 * len(df.columns))]
+def _size_in_bytes(df: DataFrame) -> Column:
+    sizes = [f"{16 * len(df.columns)}L"]
     for name, data_type in df.dtypes:
         if data_type.startswith(("string", "binary", "array", "map", "struct")):
             sizes.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
-    return df.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *conditions: Column) -> DataFrame:
@@ -70,15 +84,20 @@ def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *conditio
     return joined.drop(*right_keys.values())
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
+def _hot_keys(demand: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
     # The sample only sizes the lanes; every row is joined, however many lanes its key gets.
     fraction = min(SAMPLED_PER_LANE / rows_per_lane, 1.0)
-    sampled = facts.select(*keys).sample(fraction, seed=0)
+    sampled = demand.select(*keys).sample(fraction, seed=0)
     loads = sampled.groupBy(*keys).agg(F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("_lanes"))
-    hot = F.broadcast(materialize(loads.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS)))
+    return F.broadcast(materialize(loads.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS)))
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     lanes = F.coalesce("_lanes", F.lit(1))
     # The lane is a function of the row, so a task that is run again sends each row the same way.
-    lane = F.pmod(F.xxhash64(*map(quoted, present(facts, [ROW_ID]) or facts.columns)), lanes)
+    draw = F.xxhash64(*map(quoted, present(facts, [ROW_ID]) or facts.columns))
+    # Rows that aren't wanted get lanes below 0, which match nothing and scatter them, whatever their keys.
+    lane = F.when(F.col("_wanted"), F.pmod(draw, lanes)).otherwise(F.bitwise_not(F.shiftrightunsigned(draw, 1)))
     spread = _left_join(facts, hot, keys).withColumn("_lane", lane).drop("_lanes")
     copied = _left_join(dimension, hot, keys).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return _left_join(spread, copied.drop("_lanes").hint("merge"), [*keys, "_lane"]).drop("_lane")

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's file systems, so that any path Spark can read will do."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 # Spark writes this marker last, so a folder that has it is whole. Writers ask for it explicitly
@@ -44,6 +46,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups that the footer of a Parquet file lists."""
+    _, location = _resolve(spark, unquote(uri))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that it holds. Only for folders that the caller itself has just made."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

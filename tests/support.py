@@ -61,6 +61,21 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the described plan of every action taken within it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_execution()
+    yield plans
+    found = map(store.execution, range(before + 1, last_execution() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
 def written_files(folder: str) -> dict[str, int]:
     """Every file under `folder` with the time it was last written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

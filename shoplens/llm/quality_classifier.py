@@ -32,6 +32,9 @@ TOLERANCE = 1e-4
 RANKING_PRIOR = 0.5
 RANKING_TOLERANCE = 2e-3
 SCORE_BINS = 1000
+# Standard errors by which a cut is handicapped, and the least share by which the estimated prior is lowered.
+CUT_ERRORS = 6
+MIN_CAUTION = 0.02
 # Each feature's effect may bend at these many standard deviations from the corpus's mean.
 BENDS = (-1.0, 1.0)
 
@@ -66,7 +69,7 @@ class QualityClassifier:
         id_col: str = "doc_id",
         text_col: str = "text",
         prior: float | None = None,
-        ridge: float = 0.1,
+        ridge: float = 1.0,
     ) -> QualityClassifier:
         """Learn from all of `docs` that have words; those whose id is in `trusted` are known to be good.
 
@@ -77,19 +80,25 @@ class QualityClassifier:
         described = docs.select(named(id_col).alias("id"), text_features(text_col).alias("features"))
         marks = trusted.select(named(id_col).alias("id")).distinct().withColumn("trusted", F.lit(1.0))
         joined = described.join(materialize(marks), "id", "left").select("features.*", "trusted")
-        table = materialize(joined.fillna(0.0)).where("length > 0")
+        # Halving by content keeps all copies of a text on one side.
+        table = materialize(joined.fillna(0.0)).where("length > 0").withColumn("half", F.xxhash64(*FEATURES) > 0)
         moments = [F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev_pop)]
-        rows, positives, means, deviations = table.agg(F.count("*"), F.sum("trusted"), *moments).first()
-        weights = np.zeros(1 + len(FEATURES) * (1 + len(BENDS)))
+        counts = [F.expr(f"array(count_if({on}), count_if({on} AND trusted > 0))") for on in ("half", "NOT half")]
+        means, deviations, *halves = table.agg(*moments, *counts).first()
+        (rows, positives), weights = np.sum(halves, axis=0), np.zeros(1 + len(FEATURES) * (1 + len(BENDS)))
         if not positives:
             return cls(Basis(np.zeros(len(FEATURES)), np.ones(len(FEATURES))), weights, prior or RANKING_PRIOR)
 
         basis = Basis(np.array(means), np.maximum(deviations, 0.01))
-        table = table.coalesce(rows // ROWS_PER_TASK + 1)
-        risk = _Risk(table, basis, rows, positives, ridge / np.sqrt(positives))
+        table = table.coalesce(int(rows) // ROWS_PER_TASK + 1)
+        ranked_on = counted_on = risk = _Risk(table, basis, rows, positives, ridge)
         if prior is None:
-            weights = risk.minimise(weights, RANKING_PRIOR, RANKING_TOLERANCE)
-            prior = estimate_prior(*risk.score_histograms(weights))
+            # A ranking flatters the trusted documents that it was fitted on, so the prior is read from the others.
+            if np.all(halves):
+                ranked_on = _Risk(table.where("half"), basis, *halves[0], ridge)
+                counted_on = _Risk(table.where("NOT half"), basis, *halves[1], ridge)
+            weights = ranked_on.minimise(weights, RANKING_PRIOR, RANKING_TOLERANCE)
+            prior = estimate_prior(*counted_on.score_histograms(weights))
         return cls(basis, risk.minimise(weights, prior, TOLERANCE), prior)
 
     def score(self, docs: DataFrame, text_col: str = "text", output: str = "quality") -> DataFrame:
@@ -114,15 +123,15 @@ def estimate_prior(trusted: np.ndarray, corpus: np.ndarray) -> float:
 
     Above a score that junk doesn't reach, the corpus's share over the trusted documents' share is the prior. The
     cut with the lowest upper confidence bound is used (Garg et al. 2021). Too high a prior would force junk to be
-    called good, while too low a one only dampens all scores, so two standard errors are taken off.
+    called good, while too low a one only dampens all scores, so a standard error is taken off.
     """
     trusted_above, corpus_above = np.cumsum(trusted[::-1]), np.cumsum(corpus[::-1])
     reached = trusted_above > 0
     trusted_share, corpus_share = trusted_above[reached] / trusted.sum(), corpus_above[reached] / corpus.sum()
     ratios = corpus_share / trusted_share
     errors = 0.5 / np.sqrt(trusted.sum()) / trusted_share
-    best = np.argmin(ratios + 2 * errors)
-    return float(ratios[best] / (1 + 2 * errors[best]))
+    best = np.argmin(ratios + CUT_ERRORS * errors)
+    return float(ratios[best] / (1 + max(errors[best], MIN_CAUTION)))
 
 
 @dataclass(frozen=True)
@@ -135,8 +144,8 @@ class _Risk:
     table: DataFrame
     basis: Basis
     rows: int
-    positives: float
-    penalty: float
+    positives: int
+    ridge: float
 
     def minimise(self, weights: np.ndarray, prior: float, tolerance: float) -> np.ndarray:
         """Take Newton steps from `weights`, halving any that don't help, until less than `tolerance` is to gain."""
@@ -170,7 +179,7 @@ class _Risk:
 
         size = len(weights) + 1
         trusted_as_good, trusted_as_junk, corpus_as_junk = self._sum((3, size, size), losses)
-        penalties = self.penalty * np.append(1e-3, np.ones(len(weights) - 1))
+        penalties = self.ridge / np.sqrt(self.positives) * np.append(1e-3, np.ones(len(weights) - 1))
         penalty = _packed(penalties @ weights**2 / 2, penalties * weights, np.diag(penalties))
         on_good = prior * trusted_as_good / self.positives + penalty
         on_junk = corpus_as_junk / self.rows - prior * trusted_as_junk / self.positives

@@ -172,20 +172,23 @@ def _code_points(words: Words, row: int, starts: np.ndarray, ends: np.ndarray) -
 def _count_uses(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of the most unevenly used words, their uses by fold and label, and all words' totals.
 
-    A use is a word between particular neighbours. However often a document or a passage was copied, its words
-    count once, so they aren't mistaken for toxic ones.
+    A use is a word's first occurrence in a document, with its neighbours, and equal uses count once. So neither
+    one document's topic nor a much copied passage is mistaken for toxic vocabulary.
     """
 
+    def first_uses(hashes: np.ndarray) -> np.ndarray:
+        contexts = window_hashes(np.pad(hashes.view(np.uint64), CONTEXT_WORDS // 2), CONTEXT_WORDS)
+        words, firsts = np.unique(hashes, return_index=True)
+        return np.array([words, contexts[firsts].astype(np.int32)])
+
     def in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        margin = np.zeros(CONTEXT_WORDS // 2, np.int64)
         for batch in batches:
             for rows in chunks(batch["text"]):
-                words = _split(batch["text"][rows])
-                texts = _hashes_per_text(words)
-                padded = [np.concatenate([margin, hashes, margin]).view(np.uint64) for hashes in texts]
-                contexts = np.concatenate([window_hashes(hashes, CONTEXT_WORDS) for hashes in padded])
-                marks = {name: batch[name][rows].take(words.rows()) for name in ("label", "fold")}
-                yield pa.record_batch({"word": np.concatenate(texts), "context": contexts.astype(np.int32), **marks})
+                per_text = [first_uses(hashes) for hashes in _hashes_per_text(_split(batch["text"][rows]))]
+                owners = np.repeat(np.arange(len(per_text)), [own.shape[1] for own in per_text])
+                marks = {name: batch[name][rows].take(owners) for name in ("label", "fold")}
+                words, contexts = np.concatenate(per_text, axis=1)
+                yield pa.record_batch({"word": words, "context": contexts.astype(np.int32), **marks})
 
     found = sample.select("text", "label", "fold").mapInArrow(in_context, "word long, context int, label int, fold int")
     uses = found.groupBy("word", "context", "label").agg(F.min("fold").alias("fold"))

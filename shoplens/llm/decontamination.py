@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import materialize
-from shoplens.llm.frames import attach, broadcast_model, named, over_texts, unused_name, whole_text
+from shoplens.execution import broadcast_model, materialize
+from shoplens.llm.frames import attach, named, over_texts, unused_name, whole_text
 from shoplens.llm.words import ALPHANUMERIC, Words, list_array, ranges, struct_array
 from shoplens.llm.wu_manber import Patterns
 
@@ -159,7 +159,7 @@ def _parts(benchmark: DataFrame, id_col: str, text_col: str, index_bytes: int) -
 
 def _search(items: DataFrame, window_words: int, text_col: str) -> Column:
     ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    index = broadcast_model(items.sparkSession, WindowIndex.of(ids, texts, window_words))
+    index = broadcast_model(WindowIndex.of(ids, texts, window_words))
     return over_texts(lambda chunk: index().search(chunk), _FOUND, text_col)
 
 

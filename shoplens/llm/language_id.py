@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import collect_bounded, held_in_plan
-from shoplens.llm.frames import broadcast_model, named, over_texts, uniform, whole_text
+from shoplens.execution import broadcast_model, collect_bounded, held_in_plan
+from shoplens.llm.frames import named, over_texts, uniform, whole_text
 from shoplens.llm.words import ALPHABETIC, SPACE, chunks, joined_bytes, list_array, struct_array
 
 UNDETERMINED = "und"
@@ -72,8 +72,8 @@ class LanguageIdentifier:
         def fit_language(drawn: pa.Table) -> pa.Table:
             order = pc.sort_indices(drawn["draw"]).to_pylist()[:rows_per_language]
             vectors = np.array([np.frombuffer(drawn["vector"][row].as_buffer(), np.float32) for row in order])
-            centroids = spherical_kmeans(vectors, centroids_per_language)
-            ends, radii = _radii(drawn["log_length"].to_numpy()[order], (vectors @ centroids.T).max(axis=1))
+            centroids, cosines = spherical_kmeans(vectors, centroids_per_language)
+            ends, radii = _radii(drawn["log_length"].to_numpy()[order], cosines)
             flat = list_array([centroids.size], centroids.ravel())
             return pa.table({"lang": drawn["lang"][:1], "centroids": flat, "log_lengths": [ends], "radii": [radii]})
 
@@ -96,7 +96,7 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is `und` in both, with score 0. So is any text if nothing was learned.
         """
-        model = broadcast_model(docs.sparkSession, self)
+        model = broadcast_model(self)
         returns = "nearest string, score double, rejected boolean, lang string"
         return docs.withColumn(output, over_texts(lambda texts: model().classify(texts), returns, text_col))
 
@@ -118,17 +118,22 @@ class LanguageIdentifier:
         return struct_array(nearest=nearest, score=scores, rejected=rejected, lang=lang)
 
 
-def spherical_kmeans(vectors: np.ndarray, clusters: int) -> np.ndarray:
-    """Up to `clusters` unit centroids of unit vectors, which come in random order and are first dealt out in turn."""
+def spherical_kmeans(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to `clusters` unit centroids of unit vectors, which come in random order and are first dealt out in turn.
+
+    Also returns each vector's cosine with the nearest centroid of the others, which is what an unseen one would get.
+    """
     nearest = np.arange(len(vectors)) % clusters
     for _ in range(MAX_KMEANS_STEPS):
         sizes = np.bincount(nearest)
-        kept = np.flatnonzero(sizes >= min(MIN_CLUSTER_SHARE * len(vectors), sizes.max()))
-        centroids = _normalised((kept[:, None] == nearest).astype(np.float32) @ vectors)
-        previous, nearest = nearest, (vectors @ centroids.T).argmax(axis=1)
+        members = nearest[:, None] == np.flatnonzero(sizes >= min(MIN_CLUSTER_SHARE * len(vectors), sizes.max()))
+        sums = members.T.astype(np.float32) @ vectors
+        previous, nearest = nearest, (vectors @ _normalised(sums).T).argmax(axis=1)
         if np.array_equal(nearest, previous):
             break
-    return centroids
+    products = vectors @ sums.T
+    squared_lengths = (sums**2).sum(axis=1) - members * (2 * products - 1)
+    return _normalised(sums), ((products - members) / np.sqrt(np.maximum(squared_lengths, 1))).max(axis=1)
 
 
 def _ngram_counts(texts: pa.Array) -> np.ndarray:

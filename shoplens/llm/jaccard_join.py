@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
 # The screen looks for this share of the overlap that a link needs.
-SCREENED_OVERLAP = 1 / 16
+SCREENED_OVERLAP = 1 / 8
 # A set loads its block with its shingles and SET_LOAD, so a block has about 1,000 sets or 500,000 shingles at most.
 BLOCK_LOAD = 2**19
 SET_LOAD = 2**9
@@ -110,8 +110,9 @@ def _grouped_rows(texts: DataFrame, width: int, similarity: float, count_links:
         .agg(F.count("*").alias("copies"), F.min("key").alias("first"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    sets = materialize(_rarest_first(texts, _screened(texts, nodes, width, threshold), width))
-    members = materialize(_meetings(sets, threshold))
+    candidates = materialize(_screened(texts, nodes, width, threshold), release_shuffles=True)
+    sets = materialize(_rarest_first(texts, candidates, width, threshold), release_shuffles=True)
+    members = materialize(_meetings(sets, threshold), release_shuffles=True)
 
     def compare(invited: DataFrame) -> DataFrame:
         return _compare_blocks(invited, sets, threshold, block_load)
@@ -180,21 +181,21 @@ def _screened(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fractio
     return counted.withColumn("passes", is_ambiguous | may_link).where("passes").select(*nodes.columns)
 
 
-def _rarest_first(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+def _rarest_first(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Per node its `size`, `copies` and the ascending `ranks` of those shingles that another node has too.
 
     A rank is the number of binary digits of the shingle's frequency, followed by the leading bits of its hash.
+    Nodes that share too few shingles for any link are left out.
     """
-    nodes = materialize(nodes)
-    carriers = measured(nodes.select(F.xxhash64("first").alias("carrier")))
-    carried = texts.join(carriers, F.xxhash64("key") == F.col("carrier"), "semi")
-    sets = _shingled(carried, width, kept=lambda size: size).select("digest", "shingles").dropDuplicates(["digest"])
-    postings = sets.join(nodes, sets["digest"].eqNullSafe(nodes["digest"]))
-    postings = postings.select("node", F.explode_outer("shingles").alias("shingle"))
+    carried = texts.join(measured(nodes.selectExpr("first AS key", "node")), "key").selectExpr("node AS key", "text")
+    # Both the counting and the join read the sets, which are cheaper to compute again than to store.
+    postings = _shingled(carried, width, kept=lambda size: size).select("key", F.explode_outer("shingles"))
+    postings = postings.toDF("node", "shingle")
     shared = with_totals(postings, "shingle", F.count("*").alias("holders"), having="holders > 1")
     rank = F.expr("shiftleft(floor(log2(holders)), 57) | shiftrightunsigned(shingle, 7)")
-    ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(rank)).alias("ranks"))
-    return ranked.join(nodes.select("node", "size", "copies"), "node")
+    ranked = shared.groupBy("node").agg(F.sort_array(F.collect_set(rank)).alias("ranks"))
+    enough = F.size("ranks").cast("long") * threshold.denominator >= F.col("size") * threshold.numerator
+    return ranked.join(nodes.select("node", "size", "copies"), "node").where(enough)
 
 
 def _meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -11,10 +11,10 @@ from shoplens.functions.literals import constant
 
 MISSING_LIMIT_PCT = 25
 SKETCH_FRACTIONS = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-# Rank error of at most 1 in 4000, and distinct counts with a standard error of 0.4%.
-QUANTILE_ACCURACY = 4000
+# Ranks with an error of about 1 in 3000, and distinct counts with a standard error of 0.4%.
+QUANTILE_SKETCH_SIZE = 8192
 DISTINCT_SKETCH_BITS = 16
-SKETCHES_PER_CORE = 4
+MERGE_LANES = 64
 
 
 def column_counts(df: DataFrame) -> DataFrame:
@@ -71,20 +71,33 @@ def composition(df: DataFrame, category: str, item: str) -> DataFrame:
 
 
 def sketch_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact counts and extremes with estimated distinct counts and percentiles, from fixed-size sketches."""
-    spark = df.sparkSession
-    # One sketch per column and task is merged at the end, so the tasks are tied to the cores, not the files.
-    rows = df.coalesce(SKETCHES_PER_CORE * spark.sparkContext.defaultParallelism)
-    every_column = local_frame(spark, [(name, None) for name in columns], "column_name string, value double")
-    values = rows.unpivot([], list(columns), "column_name", "value").union(every_column.coalesce(1))
+    """Exact counts and extremes with estimated distinct counts and percentiles, from fixed-size sketches.
+
+    Every split of the input makes its own sketches, and they are merged in two levels, so no task gets them all.
+    """
+    blanks = local_frame(df.sparkSession, [(name, None) for name in columns], "column_name string, value double")
+    values = df.unpivot([], list(columns), "column_name", "value").union(blanks.coalesce(1))
     value = F.col("value")
-    distinct_sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
-    sketched = values.groupBy("column_name").agg(
-        F.count(value).alias("n"),
-        F.hll_sketch_estimate(distinct_sketch).alias("distinct_values"),
-        F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
-        F.percentile_approx(value, list(SKETCH_FRACTIONS.values()), QUANTILE_ACCURACY).alias("percentiles"),
+    per_lane = (
+        values.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("column_name", "lane")
+        .agg(
+            F.count(value).alias("n"),
+            F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS).alias("distinct"),
+            F.min(value).alias("minimum"),
+            F.max(value).alias("maximum"),
+            F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias("ranks"),
+        )
+    )
+    merged = per_lane.groupBy("column_name").agg(
+        F.sum("n").alias("n"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("distinct_values"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+        F.kll_merge_agg_double("ranks", QUANTILE_SKETCH_SIZE).alias("ranks"),
     )
-    percentiles = {name: F.get("percentiles", position) for position, name in enumerate(SKETCH_FRACTIONS)}
-    return sketched.withColumns(percentiles).drop("percentiles")
+    percentiles = {
+        name: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("ranks", F.lit(fraction)))
+        for name, fraction in SKETCH_FRACTIONS.items()
+    }
+    return merged.withColumns(percentiles).drop("ranks")

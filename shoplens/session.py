@@ -9,10 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint's files once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams accept rows however late, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # See sources.responses.accept_repeated_keys.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Multi-pass jobs reuse generated code, which these two keep from being compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -2,7 +2,7 @@
 
 Each parser is a projection of a response log, so it serves batch and streaming reads. It keeps every
 response, replaces `body` by the attributes, and adds `outcome`. Only a 'good' response has attributes; any
-other keeps its text as `failed_body`.
+other keeps its text as `failed_body`. A job calls `accept_repeated_keys` before it runs any of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,10 +50,17 @@ PERFORMANCE_BODY = (
 )
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Set up a session for parsing responses. This is the one setting that the library changes in a session.
+
+    A repeated key is legal JSON and its last value counts, but by default Spark rejects the whole body. The setting
+    has to stay, because Spark consults it only when a plan is run.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_bodies(responses: DataFrame, shape: str = "variant") -> DataFrame:
     """Replace the text in `body` by its value of the declared `shape`, and add the response's `outcome`."""
-    # A repeated key is legal JSON and its last value counts; by default Spark rejects the whole body.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status = F.col("http_status")
     document = F.when(status == 200, parse_object(F.col("body"))).try_cast(shape)
     outcome = (
@@ -190,4 +197,5 @@ PARSERS = {
 
 def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The response log `name`, put through its parser."""
+    accept_repeated_keys(spark)
     return PARSERS[name](spread(read_table(spark, data_dir, name)))

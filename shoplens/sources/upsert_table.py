@@ -1,7 +1,7 @@
 """A keyed Parquet table that takes upserts and stays readable whenever a load stops."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -21,12 +21,16 @@ class UpsertTable:
 
     `merge` reduces rows to one per key. It must not depend on the order of its input or on repeats,
     which is what makes a repeated load harmless. Every write goes to a new numbered folder, so nothing a
-    reader uses is touched; folders before the newest snapshot can be expired at leisure.
+    reader uses is touched.
+
+    The last two snapshots and their loads are retained. Older folders are removed if this very object wrote them;
+    those from earlier runs are only listed by `expired_parts`, for their owner to remove.
     """
 
     folder: OutputFolder
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
+    written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -46,9 +50,18 @@ class UpsertTable:
         else:
             self._add(SNAPSHOT, self.merge(rows.union(self._read(parts))))
 
+    def expired_parts(self) -> list[str]:
+        """The folders from before the last two finished snapshots, which no current reader needs."""
+        parts = self._all_parts()
+        snapshots = [name for name in parts if name.endswith(SNAPSHOT) and self.folder.is_complete(name)]
+        return parts[: parts.index(snapshots[-2])] if len(snapshots) > 1 else []
+
     def _add(self, kind: str, rows: DataFrame) -> None:
         number = max((int(name.partition("-")[0]) for name in self._all_parts()), default=0) + 1
-        self.folder.write(f"{number:010d}-{kind}", rows)
+        self.folder.write(name := f"{number:010d}-{kind}", rows)
+        self.written.add(name)
+        for expired in self.written.intersection(self.expired_parts() if kind == SNAPSHOT else ()):
+            files.remove_folder(self.folder.spark, self.folder.path(expired))
 
     def _all_parts(self) -> list[str]:
         names = files.list_names(self.folder.spark, self.folder.root)

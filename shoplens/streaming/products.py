@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import CATEGORY, FLAGS, MEASURES, ROW_ID, TARGET
+from shoplens.execution import local_frame
 from shoplens.functions.numbers import finite
 from shoplens.ml.elastic_net import LinearModel, Moments, Penalty
 from shoplens.ml.samples import PREDICTION, Samples
@@ -65,8 +66,8 @@ class SalesScorer:
         out.report("sales_scorer", asdict(self))
 
     def score(self, raw: DataFrame) -> DataFrame:
-        """`row_id`, `actual` and a finite, non-negative `predicted`. A scorer fitted on nothing scores nothing."""
-        scored = self.model.transform(_model_inputs(raw, self.caps)).where(F.lit(TARGET in self.caps.limits))
+        """`row_id`, `actual` and a finite, non-negative `predicted`."""
+        scored = self.model.transform(_model_inputs(raw, self.caps))
         predicted = F.greatest(finite(F.col(PREDICTION)), F.lit(0.0))
         return scored.select(ROW_ID, F.col(TARGET).alias("actual"), predicted.alias("predicted"))
 
@@ -76,11 +77,15 @@ def score_new_products(
 ) -> DataFrame:
     """Append a sales prediction for every `arriving` row that was crawled from `new_from` on.
 
-    The first start fits the scorer on the `stored` rows from before that time; later starts load it.
+    The first start fits the scorer on the `stored` rows from before that time; later starts load it. While
+    there are no such rows, nothing is scored and no progress is saved, so the arrived rows wait for a later start.
     """
     is_new = crawled_since(new_from)
     if not out.has_report("sales_scorer"):
-        SalesScorer.fit(stored.where(~is_new)).save(out)
+        earlier = stored.where(~is_new)
+        if earlier.isEmpty():
+            return local_frame(out.spark, [], f"{ROW_ID} bigint, actual double, predicted double")
+        SalesScorer.fit(earlier).save(out)
     return append_rows(SalesScorer.load(out).score(arriving.where(is_new)), out, "scored_products")
 
 

@@ -1,8 +1,12 @@
-"""Streaming jobs on the response logs of a running crawl."""
+"""Streaming jobs on the response logs of a running crawl.
+
+No row is ever too late, so no watermark could expire state. These jobs keep none: what they must remember lies in
+stored tables, of which a batch reads only its own part.
+"""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.dedupe import latest
@@ -11,7 +15,8 @@ from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.responses import RECENCY, failures, good, parse_details, parse_shops, read_bodies
 from shoplens.sources.schemas import DETAIL_FIELDS
 from shoplens.sources.upsert_table import UpsertTable
-from shoplens.streaming.sinks import append_rows, catch_up, store_aggregates
+from shoplens.streaming.hourly_log import HourlyLog, hour_number
+from shoplens.streaming.sinks import append_batches, for_each_batch, upsert_batches
 
 OFFER_KEY = ("product_id", "spid")
 COUNTED_OUTCOMES = {
@@ -20,7 +25,10 @@ COUNTED_OUTCOMES = {
     "no_answer": responses.NO_ANSWER,
     "bad_bodies": responses.BAD_BODY,
 }
-SHOP_FOLLOWS_WITHIN_SECONDS = 3600
+HEALTH_KEY = ("endpoint", "fetch_date", "fetch_hour")
+PAIR_KEY = (*OFFER_KEY, "store_id")
+PAIRED_DETAILS = ("price", "quantity_sold")
+PAIRED_SHOP_FIELDS = ("store_name", "total_follower", "is_official")
 
 
 def track_offers(details: DataFrame, out: OutputFolder) -> DataFrame:
@@ -28,81 +36,80 @@ def track_offers(details: DataFrame, out: OutputFolder) -> DataFrame:
 
     The stored table is the only state, and it decides by the time of fetching, not of arrival.
     """
+    responses.accept_repeated_keys(out.spark)
     parsed = parse_details(details)
     offers = UpsertTable(out.child("offers"), good(parsed).schema, lambda rows: latest(rows, OFFER_KEY, RECENCY))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            out.write(f"failed_details/batch={batch_id}", failures(batch, "product_details"))
-            offers.upsert(good(batch))
-        finally:
-            batch.unpersist()
-
-    catch_up(parsed.writeStream.foreachBatch(store), out, "offers")
+        out.write(f"failed_details/batch={batch_id}", failures(batch, "product_details"))
+        offers.upsert(good(batch))
+
+    for_each_batch(parsed, store, out, "offers")
     return offers.read().select(*OFFER_KEY, "response_id", *DETAIL_FIELDS)
 
 
 def monitor_health(logs: dict[str, DataFrame], out: OutputFolder) -> DataFrame:
     """Count good, failed and malformed responses per endpoint and hour, each response once.
 
-    Telling a repeated delivery from a late one takes the id of every response seen, but never its body.
+    A batch counts the hours that it touches again, from their logged ids and outcomes. Bodies are never kept.
     """
+    responses.accept_repeated_keys(out.spark)
     judged = [
         read_bodies(log).select(F.lit(name).alias("endpoint"), *RECENCY, "outcome") for name, log in logs.items()
     ]
-    hourly = (
-        reduce(DataFrame.union, judged)
-        .dropDuplicates(["endpoint", "response_id"])
-        .groupBy("endpoint", F.to_date("fetched_at").alias("fetch_date"), F.hour("fetched_at").alias("fetch_hour"))
-        .agg(
-            F.count("*").alias("responses"),
-            *[F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in COUNTED_OUTCOMES.items()],
-        )
-    )
-    return store_aggregates(hourly, ["endpoint", "fetch_date", "fetch_hour"], out, "crawl_health")
+    stream = reduce(DataFrame.union, judged).withColumn("hour", hour_number("fetched_at"))
+    seen = HourlyLog(out.child("seen_responses"))
+
+    def recount(batch: DataFrame, batch_id: int) -> DataFrame:
+        return _hourly_counts(seen.add(batch, batch_id))
+
+    return upsert_batches(stream, recount, _hourly_counts(stream).schema, HEALTH_KEY, out, "crawl_health")
 
 
 def pair_details_with_shops(details: DataFrame, shops: DataFrame, out: OutputFolder) -> DataFrame:
     """Append each good detail together with every good shop response for its offer in the following hour.
 
-    The hour is part of the join key, so the history of an offer that is fetched again and again is spread
-    over many keys, and a response is compared only with those near it in time.
+    A batch is joined with the logged responses of its own and the adjoining hours, and adds the pairs in which at
+    least one response is new.
     """
-    key = ["store_id", *OFFER_KEY, "period"]
-    detail_side = _once(parse_details(details)).select(
-        F.col("response_id").alias("detail_response_id"),
-        F.col("fetched_at").alias("detail_at"),
-        F.explode(F.array(_period(), _period() + 1)).alias("period"),
-        *key[:-1],
-        "price",
-        "quantity_sold",
-    )
-    shop_side = _once(parse_shops(shops)).withColumn("period", _period()).drop("store_review_count")
-    delay = F.col("fetched_at") - F.col("detail_at")
-    in_time = delay.between(F.expr("INTERVAL 0 SECONDS"), F.expr(f"INTERVAL {SHOP_FOLLOWS_WITHIN_SECONDS} SECONDS"))
-    pairs = detail_side.join(shop_side, key).where(in_time)
-    return append_rows(
-        pairs.selectExpr(
-            "detail_response_id",
-            "response_id AS shop_response_id",
-            *OFFER_KEY,
-            "store_id",
-            "price",
-            "quantity_sold",
-            "store_name",
-            "total_follower",
-            "is_official",
-        ),
-        out,
-        "detail_shop_pairs",
-    )
+    responses.accept_repeated_keys(out.spark)
 
+    def side(parsed: DataFrame, fields: tuple[str, ...], is_detail: bool) -> DataFrame:
+        pairable = good(parsed).dropna(subset=PAIR_KEY)
+        return pairable.selectExpr(f"{is_detail} AS is_detail", *RECENCY, *PAIR_KEY, *fields)
 
-def _once(parsed: DataFrame) -> DataFrame:
-    return good(parsed).dropna(subset=["store_id", "spid"]).dropDuplicates(["response_id"])
+    sides = side(parse_details(details), PAIRED_DETAILS, True), side(parse_shops(shops), PAIRED_SHOP_FIELDS, False)
+    stream = sides[0].unionByName(sides[1], allowMissingColumns=True).withColumn("hour", hour_number("fetched_at"))
+    seen = HourlyLog(out.child("pairable_responses"))
 
+    def new_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
+        return _new_pairs(seen.add(batch, batch_id, hours_around=1))
 
-def _period() -> Column:
-    seconds = "timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', fetched_at)"
-    return F.expr(f"{seconds} DIV {SHOP_FOLLOWS_WITHIN_SECONDS}")
+    schema = _new_pairs(stream.withColumn("is_new", F.lit(True))).schema
+    return append_batches(stream, new_pairs, schema, out, "detail_shop_pairs")
+
+
+def _hourly_counts(judged: DataFrame) -> DataFrame:
+    hours = F.to_date("fetched_at").alias("fetch_date"), F.hour("fetched_at").alias("fetch_hour")
+    return judged.groupBy("endpoint", *hours).agg(
+        F.count("*").alias("responses"),
+        *[F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in COUNTED_OUTCOMES.items()],
+    )
+
+
+def _new_pairs(known: DataFrame) -> DataFrame:
+    """The hour is part of the join key, so an offer that is fetched again and again is spread over many keys."""
+    details = known.where("is_detail").selectExpr(
+        "response_id AS detail_response_id",
+        "fetched_at AS detail_at",
+        "is_new AS detail_is_new",
+        "explode(array(hour, hour + 1)) AS hour",
+        *PAIR_KEY,
+        *PAIRED_DETAILS,
+    )
+    shops = known.where("NOT is_detail").drop(*PAIRED_DETAILS).withColumnRenamed("response_id", "shop_response_id")
+    return (
+        details.join(shops, [*PAIR_KEY, "hour"])
+        .where("(detail_is_new OR is_new) AND fetched_at - detail_at BETWEEN INTERVAL 0 SECONDS AND INTERVAL 1 HOUR")
+        .select("detail_response_id", "shop_response_id", *PAIR_KEY, *PAIRED_DETAILS, *PAIRED_SHOP_FIELDS)
+    )

@@ -1,15 +1,20 @@
 """Running a stream into a stored table, exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from shoplens.operators.dedupe import latest
+from shoplens.sources import files
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.upsert_table import UpsertTable
 
+# From a batch and its number to the rows to store. A batch that is run again must give the same rows.
+BatchStep = Callable[[DataFrame, int], DataFrame]
+
 
 def catch_up(writer: DataStreamWriter, out: OutputFolder, name: str) -> None:
     """Process what has landed since the progress saved under `name`, in as many batches as it takes."""
@@ -23,16 +28,41 @@ def append_rows(stream: DataFrame, out: OutputFolder, name: str) -> DataFrame:
     return out.spark.read.schema(stream.schema).parquet(out.path(name))
 
 
-def store_aggregates(aggregates: DataFrame, keys: Sequence[str], out: OutputFolder, name: str) -> DataFrame:
-    """Keep a streaming aggregation in the table `name`, writing only the groups that each batch changed.
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], object], out: OutputFolder, name: str) -> None:
+    """Catch up by calling `store` with each batch's changed rows, which it may read several times, and its number."""
+
+    def with_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            store(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(with_cached), out, name)
+
 
-    A group's row from the later batch wins, so a batch that is run twice changes nothing.
-    """
+def append_batches(stream: DataFrame, step: BatchStep, schema: StructType, out: OutputFolder, name: str) -> DataFrame:
+    """Append what `step` makes of each batch to the table `name`, in one folder per batch."""
+    table = out.child(name)
+    for_each_batch(stream, lambda batch, number: table.write(f"batch-{number}", step(batch, number)), out, name)
+    finished = filter(table.is_complete, files.list_names(out.spark, table.root))
+    return out.spark.read.schema(schema).parquet(*map(table.path, finished))
 
-    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    table = UpsertTable(out.child(name), numbered(aggregates, 0).schema, lambda rows: latest(rows, keys, ["batch_id"]))
-    writer = aggregates.writeStream.outputMode("update")
-    catch_up(writer.foreachBatch(lambda changed, batch_id: table.upsert(numbered(changed, batch_id))), out, name)
+def upsert_batches(
+    stream: DataFrame, step: BatchStep, schema: StructType, keys: Sequence[str], out: OutputFolder, name: str
+) -> DataFrame:
+    """Keep per key the row that `step` made of the latest batch, so a batch that is run twice changes nothing."""
+    numbered = StructType(list(schema)).add("batch_id", "long")
+    table = UpsertTable(out.child(name), numbered, lambda rows: latest(rows, keys, ["batch_id"]))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(step(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    for_each_batch(stream, store, out, name)
     return table.read().drop("batch_id")
+
+
+def store_aggregates(aggregates: DataFrame, keys: Sequence[str], out: OutputFolder, name: str) -> DataFrame:
+    """Keep a streaming aggregation in the table `name`, writing only the groups that each batch changed."""
+    return upsert_batches(aggregates, lambda changed, _: changed, aggregates.schema, keys, out, name)

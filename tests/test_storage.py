@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from shoplens.execution import ResultTooLarge, collect_bounded, materialize, shared_folder
 from shoplens.operators.dedupe import latest
+from shoplens.sources import upsert_table
 from shoplens.sources.csv_files import read_csv
 from shoplens.sources.upsert_table import UpsertTable
 from tests.support import cut_short, frame, tuples
@@ -69,6 +70,16 @@ def test_a_load_that_fails_leaves_the_table_as_it_was(spark, table):
     assert tuples(table.read()) == [(1, 3)]
 
 
+def test_old_snapshots_expire_but_those_of_another_run_are_only_listed(spark, table, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_PENDING_LOADS", 0)
+    table.upsert(frame(spark, VERSIONED, (0, 1)))
+    next_run = UpsertTable(table.folder, table.schema, table.merge)
+    for key in range(1, 5):
+        next_run.upsert(frame(spark, VERSIONED, (key, 1)))
+    assert sorted(int(path.name[:10]) for path in Path(table.folder.root).iterdir()) == [1, 4, 5]
+    assert next_run.expired_parts() == ["0000000001-snapshot"] and next_run.read().count() == 5
+
+
 def test_lineage_is_cut_by_files_in_the_shared_folder(spark):
     fixed = materialize(spark.range(3).select(F.rand()))
     assert "ReliableCheckpointRDD" in fixed.rdd.toDebugString().decode()

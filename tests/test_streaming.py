@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from shoplens.sources.tables import read_table
 from shoplens.streaming import jobs
+from shoplens.streaming.hourly_log import HourlyLog
 from shoplens.streaming.products import SalesScorer
-from tests.support import arrow_table, product, response, tuples
+from tests.support import arrow_table, frame, product, response, tuples
 
 OFFER = {"product_id": 1, "spid": "1"}
 NEW = datetime(2024, 3, 25)
@@ -100,6 +101,26 @@ def test_arriving_rows_are_scored_once_by_the_stored_model(run_with_crash, spark
     assert scored == tuples(SalesScorer.load(out).score(new_rows))
 
 
+def test_rows_that_land_before_any_earlier_ones_are_scored_once_those_are_there(spark, tmp_path, out):
+    folder = tmp_path / "raw_products.parquet"
+    folder.mkdir()
+    earlier = [product(number, quantity_sold=float(number)) for number in range(50)]
+    scored = []
+    for number, rows in enumerate([[product(50, crawled_at=NEW)], [*earlier, product(51, crawled_at=NEW)]]):
+        pq.write_table(arrow_table("raw_products", rows), folder / f"{number}.parquet")
+        scored.append(tuples(jobs.follow_sales_scores(spark, str(tmp_path), out.root).select("row_id")))
+    assert scored == [[], [(50,), (51,)]]
+
+
+def test_a_batch_reads_only_its_own_hours_and_a_row_three_days_late_counts_once(spark, out):
+    log, schema = HourlyLog(out), "response_id bigint, hour bigint"
+    log.add(frame(spark, schema, (1, 0), (2, 1), (3, 2), (4, 72)), batch_id=0)
+    for _attempt in range(2):
+        known = log.add(frame(spark, schema, (1, 0), (5, 0), (5, 0)), batch_id=1, hours_around=1)
+        assert tuples(known) == [(1, 0, False), (2, 1, False), (5, 0, True)]
+        assert {Path(path).parent.name for path in known.inputFiles()} == {"hour=0", "hour=1"}
+
+
 def test_without_earlier_rows_nothing_is_scored(run_with_crash):
     assert run_with_crash(jobs.follow_sales_scores, {"raw_products": [product(1, crawled_at=NEW)]}).count() == 0
 

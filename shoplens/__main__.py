@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from shoplens.catalog import JOBS
 from shoplens.session import build_session
@@ -15,17 +16,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     job = JOBS[arguments.name]
-    parameters = inspect.signature(job).parameters
-    kinds = {name: type(known.default) for name, known in parameters.items() if isinstance(known.default, int | str)}
-    if unknown := [name for name, _ in arguments.option if name not in kinds]:
-        parser.error(f"{arguments.name} has no option {unknown[0]}; it has: {', '.join(kinds) or 'none'}")
-    options = {name: kinds[name](value) for name, value in arguments.option}
+    try:
+        options = _job_arguments(job, dict(arguments.option))
+    except ValueError as error:
+        parser.error(f"{arguments.name} {error}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoplens").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))
     out = OutputFolder.open(spark, arguments.out)
-    if "out_dir" in parameters:
+    if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out.root
     result = out.write(f"results/{arguments.name}", job(spark, arguments.data, **options))
     if arguments.csv:
@@ -33,6 +33,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments.rows)
 
 
+def _job_arguments(job: Callable, given: dict[str, str]) -> dict:
+    """The job's arguments from texts, which may name its own parameters or the fields of its `options`."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    grouped = vars(defaults["options"]) if "options" in defaults else {}
+    known = {name: default for name, default in defaults.items() if isinstance(default, int | float | str)} | grouped
+    if unknown := [name for name in given if name not in known]:
+        raise ValueError(f"has no option {unknown[0]}; it has: {', '.join(known) or 'none'}")
+    values = {name: _parsed(text, like=known[name]) for name, text in given.items()}
+    if grouped:
+        changes = {name: values.pop(name) for name in given if name in grouped}
+        values["options"] = replace(defaults["options"], **changes)
+    return values
+
+
+def _parsed(text: str, like: object) -> object:
+    """Lists of columns are separated by commas. An option without a default is a count."""
+    if isinstance(like, tuple):
+        return tuple(name for name in text.split(",") if name)
+    return int(text) if like is None else type(like)(text)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, sign, value = text.partition("=")
     if not sign:

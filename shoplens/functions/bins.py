@@ -29,6 +29,11 @@ def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Colu
     return F.when(value.between(low, high), F.when(low < high, number).otherwise(0)).cast("int")
 
 
+def edge_label(edge: Column) -> Column:
+    """An edge rounded to three decimals, all of which show unless it is then whole."""
+    return F.regexp_replace(F.format_string("%.3f", F.round(edge, 3) + 0.0), r"\.000$", "")
+
+
 def edge_at(edges: Sequence[float], position: Column) -> Column:
     """The edge with this number; an infinite edge, which stands for no limit, gives null."""
     limits = [F.lit(edge if abs(edge) < float("inf") else None) for edge in edges]

@@ -37,6 +37,11 @@ def split_list(text: Column, separators: str) -> Column:
     return F.array_remove(F.split(F.trim(text), f" *[{marks}] *"), "")
 
 
+def capitalised(text: Column) -> Column:
+    """The first character in upper case and all others in lower case, unlike `initcap`, which treats every word."""
+    return F.concat(F.upper(F.left(text, F.lit(1))), F.lower(F.substr(text, F.lit(2))))
+
+
 def word_count(text: Column) -> Column:
     """The number of pieces between Unicode white space, 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))

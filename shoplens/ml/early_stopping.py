@@ -2,6 +2,9 @@
 
 Spark's GBTRegressor stops at the first tree that doesn't help, can't be continued, and gives its first
 tree full weight. Waiting for a number of trees, all at the same rate, needs the loop to be out here.
+
+The features are binned once, to a byte each. A tree then has no values to sort, and the rows that are kept with
+their residuals are an eighth of the size.
 """
 
 from __future__ import annotations
@@ -11,32 +14,37 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import concurrently, materialize
-from shoplens.ml.samples import LABEL, PREDICTION, Samples, is_held_out
-from shoplens.ml.trees import EARLY_STOPPED, Boosting, as_vectors, feature_vector
-from shoplens.operators.splitting import SEED
+from shoplens.functions.literals import constant
+from shoplens.ml.samples import LABEL, PREDICTION, Samples, feature_array, is_held_out
+from shoplens.ml.trees import Boosting
+from shoplens.operators.quantiles import series_quantiles
 from shoplens.sources.outputs import OutputFolder
 
+EARLY_STOPPED = Boosting(rounds=10_000, rate=0.1, depth=6)
 PATIENCE = 50
-TREES_PER_CHECKPOINT = 5
+BINS = 32
+TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A starting value and trees whose predictions are added to it at `rate`."""
+    """A starting value and trees whose predictions are added to it at `rate`. They read bins between the `cuts`."""
 
     features: list[str]
+    cuts: list[list[float]]
     start: float
     rate: float
     trees: list[DecisionTreeRegressionModel]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `prediction`."""
-        scored = df.withColumn("features", feature_vector(self.features))
+        scored = df.withColumn("features", array_to_vector(_bins(self.features, self.cuts)))
         steps = [f"_step_{number}" for number in range(len(self.trees))]
         for tree, step in zip(self.trees, steps, strict=True):
             scored = tree.transform(scored, {tree.predictionCol: step})
@@ -70,20 +78,23 @@ class LearningCurve:
 
 def boost_until_stalled(samples: Samples, setting: Boosting = EARLY_STOPPED, patience: int = PATIENCE) -> LearningCurve:
     """Add trees until `patience` in a row bring no new best on the held-out fifth. Needs two samples."""
-    vectors = as_vectors(samples, setting.rows_per_task).withColumn("held_out", is_held_out())
-    start, variance = vectors.where("NOT held_out").agg(F.avg(LABEL), F.var_pop(LABEL)).first()
-    state = vectors.select("held_out", "features", (F.col(LABEL) - start).alias("residual_0"))
-    learner = DecisionTreeRegressor(maxDepth=setting.depth, seed=SEED)
+    cuts = _cuts(samples)
+    bins = _bins(samples.features, cuts).alias("bins")
+    binned = materialize(samples.laid_out(setting.rows_per_task).select(is_held_out().alias("held_out"), bins, LABEL))
+    start, variance = binned.where("NOT held_out").agg(F.avg(LABEL), F.var_pop(LABEL)).first()
+    state = binned.select("held_out", "bins", (F.col(LABEL) - start).alias("residual_0"))
+    learner = DecisionTreeRegressor(maxDepth=setting.depth, maxBins=BINS, seed=samples.seed)
     trees, train_mse, validation_mse, best = [], [variance], [math.inf], 1
 
     while numbers := range(len(trees) + 1, min(len(trees) + TREES_PER_CHECKPOINT, best + patience, setting.rounds) + 1):
+        state = state.withColumn("features", array_to_vector("bins"))
         for number in numbers:
             before, step = f"residual_{number - 1}", f"step_{number}"
             trees.append(learner.setParams(labelCol=before, predictionCol=step).fit(state.where("NOT held_out")))
             after = f"{before} - {setting.rate}D * {step} AS residual_{number}"
             state = trees[-1].transform(state).selectExpr("*", after)
         residuals = [f"residual_{number}" for number in numbers]
-        state = materialize(state.select("held_out", "features", *residuals))
+        state = materialize(state.select("held_out", "bins", *residuals))
         mean_squares = F.expr(f"array({', '.join(f'avg({name} * {name})' for name in residuals)})")
         errors = dict(state.groupBy("held_out").agg(mean_squares).collect())
         train_mse += errors[False]
@@ -94,6 +105,23 @@ def boost_until_stalled(samples: Samples, setting: Boosting = EARLY_STOPPED, pat
     falls = np.maximum(-np.diff(train_mse[: best + 1]), 0)
     gains = falls @ np.array([tree.featureImportances.toArray() for tree in trees[:best]])
     importances = dict(zip(samples.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
-    model = BoostedTrees(samples.features, start, setting.rate, trees[:best])
+    model = BoostedTrees(samples.features, cuts, start, setting.rate, trees[:best])
     train_rmse, validation_rmse = np.sqrt([train_mse[1:], validation_mse[1:]]).tolist()
     return LearningCurve(train_rmse, validation_rmse, best, model, importances)
+
+
+def _cuts(samples: Samples) -> list[list[float]]:
+    """Per feature, the distinct exact quantiles of the rows that aren't held out, from the minimum on."""
+    values = F.posexplode(feature_array(samples.features)).alias("feature", "value")
+    learned = samples.laid_out(Boosting.rows_per_task).where(~is_held_out()).select(values).withColumn("n", F.lit(1))
+    found = series_quantiles(learned, ["feature"], [step / (BINS - 1) for step in range(BINS - 1)])
+    return [sorted(set(found[(feature,)])) for feature in range(len(samples.features))]
+
+
+def _bins(features: list[str], cuts: list[list[float]]) -> Column:
+    """For each feature, the number of its cuts that lie below its value."""
+    return F.zip_with(
+        feature_array(features),
+        constant(cuts, "array<array<double>>"),
+        lambda value, own: F.size(F.filter(own, lambda cut: cut < value)).cast("tinyint"),
+    )

@@ -22,6 +22,7 @@ from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, fold
 from shoplens.ml.selection import grid, without_weakest
 from shoplens.operators.array_sums import centred_moments, pooled, sum_over_rows
 from shoplens.operators.scaling import Standardizer
+from shoplens.sources.outputs import OutputFolder
 
 FOLDS = 5
 NEGLIGIBLE_COEFFICIENT = 1e-8
@@ -61,6 +62,15 @@ class LinearModel:
         terms = [f"{sql_double(weight)} * coalesce({quoted(name)}, 0)" for name, weight in self.weights.items()]
         return df.withColumn(PREDICTION, F.expr(" + ".join([sql_double(self.intercept), *terms])))
 
+    def save(self, folder: OutputFolder) -> None:
+        """Store the model in `folder`."""
+        folder.report("weights", asdict(self))
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> LinearModel:
+        """The model stored in `folder`."""
+        return cls(**folder.read_report("weights"))
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -126,7 +136,8 @@ def train_elastic_net(samples: Samples, settings: Sequence[Penalty] = FULL_GRID,
     used = {name: size for name, size in moments.fit(best).coefficients.items() if abs(size) > NEGLIGIBLE_COEFFICIENT}
     features = without_weakest(used, 0.25, at_least=10, else_best=15) if drop_weakest and used else list(used)
     final = moments.fit(best, features)
-    choices = {"chosen": asdict(best), "cv_mse": errors[best], "features": features}
+    tried = [asdict(setting) | {"cv_mse": error} for setting, error in errors.items()]
+    choices = {"chosen": asdict(best), "cv_mse": errors[best], "tried": tried, "features": features}
     return Trained(final.model, choices, final.coefficients)
 
 

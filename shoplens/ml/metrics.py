@@ -14,6 +14,8 @@ from shoplens.operators.distributions import scatter_cells
 TRUTH = "quantity_sold_ground_truth"
 PREDICTED = "quantity_sold_predicted"
 ALL, LOW, HIGH = "all", "low", "high"
+# Squared errors that differ by no more than this are a tie.
+TIE = 1e-9
 
 
 def error_metrics(truth: Column, predicted: Column) -> dict[str, Column]:
@@ -58,6 +60,35 @@ def compare_within_segments(predictions: DataFrame) -> DataFrame:
     )
 
 
+def gain_from_segments(predictions: DataFrame) -> DataFrame:
+    """Every model of a segment against every model of all products, on the `samples` that both predicted.
+
+    Negative predictions count as 0, and a repeated sample counts once, with its mean squared error. `wins` and
+    `losses` are the samples on which the segment's model is the better and the worse one.
+    """
+    usable = _usable(predictions, ["segment", "model", "sample_id"]).dropna(subset="truth")
+    miss = F.col("truth") - at_least(F.col("predicted"), 0.0)
+    errors = usable.groupBy("sample_id", "segment", "model").agg(F.avg(miss * miss).alias("error"))
+    # A sample has one error per model, so its models can be paired in place, without reading the table twice.
+    entry, segment = F.struct("segment", "model", "error"), F.col("segment")
+    sides = {"own": segment.isin(LOW, HIGH), "full": segment == ALL}
+    lists = [F.collect_list(F.when(on, entry)).alias(side) for side, on in sides.items()]
+    pairs = errors.groupBy("sample_id").agg(*lists)
+    for side in sides:
+        pairs = pairs.withColumn(side, F.explode(side))
+    own, full = F.col("own.error"), F.col("full.error")
+    rmse_segment, rmse_full = (finite(F.sqrt(F.avg(error))) for error in (own, full))
+    names = F.col("own.segment"), F.col("own.model").alias("segment_model"), F.col("full.model").alias("full_model")
+    return pairs.groupBy(*names).agg(
+        F.count("*").alias("samples"),
+        rmse_segment.alias("rmse_segment"),
+        rmse_full.alias("rmse_full"),
+        (rmse_full - rmse_segment).alias("gain"),
+        F.count_if((own < full) & (full - own > TIE)).alias("wins"),
+        F.count_if((own > full) & (own - full > TIE)).alias("losses"),
+    )
+
+
 def prediction_cells(predictions: DataFrame) -> DataFrame:
     """Per segment and model, prediction against truth as counts on a square grid with equal axes."""
     keys = ["segment", "model"]

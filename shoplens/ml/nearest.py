@@ -1,4 +1,6 @@
-"""Nearest-neighbour regression on the distributed neighbour join."""
+"""Nearest-neighbour regression on the clustered neighbour search."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -12,13 +14,14 @@ from shoplens.execution import concurrently, materialize
 from shoplens.functions.literals import constant
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold
 from shoplens.ml.selection import grid
+from shoplens.operators.clustered_search import ClusteredIndex, Probing
 from shoplens.operators.dedupe import first_copies
 from shoplens.operators.joins import lookup
-from shoplens.operators.neighbours import NeighbourIndex, inverse_distance_mean
+from shoplens.operators.neighbours import inverse_distance_mean
 from shoplens.operators.scaling import Standardizer
+from shoplens.sources.outputs import OutputFolder
 
 FOLDS = 3
-RECALL = 0.95
 
 
 @dataclass(frozen=True)
@@ -37,49 +40,65 @@ SEARCH = grid(Neighbours, k=(3, 5, 7, 11, 15, 21), weighted=(False, True), power
 class NeighbourModel:
     """The indexed training rows. Spaces 0 to 2 each lack one fold; the last one has all rows."""
 
-    index: NeighbourIndex
+    index: ClusteredIndex
     scaler: Standardizer
     setting: Neighbours
+    probes: int
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `prediction`. Rows with equal features search once."""
         rows = df.withColumn("vector", _standardised(self.scaler))
         distinct = rows.select(F.lit(FOLDS).alias("space"), "vector").distinct()
         queries = materialize(distinct.withColumn("query_id", F.monotonically_increasing_id()))
-        matches = self.index.search(queries, self.setting.k, self.setting.power, RECALL)
+        matches = self.index.search(queries, self.setting.k, self.setting.power, self.probes)
         means = matches.groupBy("query_id").agg(_mean(self.setting.weighted).alias(PREDICTION))
         return lookup(rows, means.join(queries, "query_id").select("vector", PREDICTION), ["vector"]).drop("vector")
 
+    def save(self, folder: OutputFolder) -> None:
+        """Store the model, training rows included, in `folder`."""
+        self.index.save(folder)
+        folder.report("search", {"scaler": asdict(self.scaler), "setting": asdict(self.setting), "probes": self.probes})
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> NeighbourModel:
+        """The model stored in `folder`."""
+        stored = folder.read_report("search")
+        scaler, setting = Standardizer(**stored["scaler"]), Neighbours(**stored["setting"])
+        return cls(ClusteredIndex.load(folder), scaler, setting, stored["probes"])
+
 
 def train_neighbours(samples: Samples, settings: Sequence[Neighbours] = SEARCH) -> Trained:
-    """The setting with the least three-fold squared error.
+    """The setting with the least three-fold squared error, and the recall that its search was measured to have.
 
     One search per kind of distance, for the greatest k and all folds together, scores every setting.
     """
     scaler = Standardizer.fit(samples.rows, samples.features)
     rows = samples.rows.select(ROW_ID, LABEL, fold(FOLDS).alias("fold"), _standardised(scaler).alias("vector"))
-    counts = sorted({setting.k for setting in settings})
+    rows, counts = materialize(rows), sorted({setting.k for setting in settings})
     in_spaces = rows.withColumn("space", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).where("space != fold")
     points = first_copies(in_spaces, ["space", "vector"], counts[-1])
     points = points.selectExpr("space", f"{ROW_ID} AS point_id", "vector", LABEL)
-    index = NeighbourIndex.build(points, len(samples.features), scales=[1.0] * (FOLDS + 1))
+    index = ClusteredIndex.build(points, len(samples.features), spaces=FOLDS + 1, seed=samples.seed)
     queries = rows.select(F.col("fold").alias("space"), F.col(ROW_ID).alias("query_id"), "vector", LABEL)
 
-    def errors_under(power: int) -> dict[Neighbours, float]:
-        matches = index.search(queries, counts[-1], power, RECALL).withColumn("k", F.explode(F.lit(counts)))
+    def errors_under(power: int) -> dict[Neighbours, tuple[float, Probing]]:
+        probing = index.measure(queries, counts[-1], power)
+        matches = index.search(queries, counts[-1], power, probing.probes).withColumn("k", F.explode(F.lit(counts)))
         kinds = {"equal": False, "weighted": True}
         means = [_mean(weighted).alias(kind) for kind, weighted in kinds.items()]
         predicted = matches.where("place <= k").groupBy("query_id", "k").agg(*means).join(queries, "query_id")
         squared_errors = [F.expr(f"avg(pow({kind} - {LABEL}, 2)) AS {kind}") for kind in kinds]
         per_fold = predicted.groupBy("k", "space").agg(*squared_errors)
         per_count = per_fold.groupBy("k").agg(*[F.avg(kind).alias(kind) for kind in kinds]).collect()
-        return {Neighbours(row.k, weighted, power): row[kind] for row in per_count for kind, weighted in kinds.items()}
+        return {Neighbours(row.k, kinds[kind], power): (row[kind], probing) for row in per_count for kind in kinds}
 
     searches = [partial(errors_under, power) for power in {setting.power for setting in settings}]
-    errors = {setting: error for found in concurrently(rows.sparkSession, searches) for setting, error in found.items()}
-    best = min(settings, key=errors.get)
-    choices = {"chosen": asdict(best), "cv_mse": errors[best], "features": samples.features}
-    return Trained(NeighbourModel(index, scaler, best), choices)
+    found = {setting: own for search in concurrently(rows.sparkSession, searches) for setting, own in search.items()}
+    best = min(settings, key=lambda setting: found[setting][0])
+    error, probing = found[best]
+    tried = [asdict(setting) | {"cv_mse": found[setting][0]} for setting in settings]
+    choices = {"chosen": asdict(best), "cv_mse": error, "tried": tried, "features": samples.features}
+    return Trained(NeighbourModel(index, scaler, best, probing.probes), choices | {"search": asdict(probing)})
 
 
 def _standardised(scaler: Standardizer) -> Column:

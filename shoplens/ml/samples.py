@@ -29,23 +29,34 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class Samples:
-    """Training rows: `row_id`, `label`, a random `part`, and one finite double column per feature."""
+    """Training rows: `row_id`, `label`, a random `part`, and one finite double column per feature.
+
+    `seed` drew the parts, and trainers use it for their own draws.
+    """
 
     rows: DataFrame
     features: list[str]
     size: int
+    seed: int = SEED
 
     @classmethod
-    def of(cls, df: DataFrame, target: str = TARGET, part: Column | None = None) -> Samples:
-        """Learn `target` from all other columns of `df` that don't leak it. Nulls count as 0.
+    def of(
+        cls,
+        df: DataFrame,
+        target: str = TARGET,
+        part: Column | None = None,
+        leaking: Sequence[str] = LEAKING_FEATURES,
+        seed: int = SEED,
+    ) -> Samples:
+        """Learn `target` from all other columns of `df` but the `leaking` ones. Nulls count as 0.
 
         Trainers read `df` a few times, so it should be a stored table or a projection of one.
         """
-        features = [name for name in df.columns if name not in (ROW_ID, target, *LEAKING_FEATURES)]
-        part = equal_parts(df, random_order(SEED), PARTS) if part is None else part
+        features = [name for name in df.columns if name not in (ROW_ID, target, *leaking)]
+        part = equal_parts(df, random_order(seed), PARTS) if part is None else part
         numbers = [f"coalesce(double({quoted(name)}), 0D)" for name in (target, *features)]
         rows = df.withColumn("_part", part).selectExpr(ROW_ID, "_part", *numbers).toDF(ROW_ID, "part", LABEL, *features)
-        return cls(rows, features, rows.count())
+        return cls(rows, features, rows.count(), seed)
 
     def using(self, features: Sequence[str]) -> Samples:
         """The same rows with only these features."""
@@ -55,14 +66,14 @@ class Samples:
         """The same rows with changed values."""
         return replace(self, rows=transform(self.rows))
 
-    def laid_out(self, rows_per_task: int, fits: int = 1) -> DataFrame:
-        """The rows in as many tasks as are worth starting for `fits` that each pass over them many times.
+    def laid_out(self, rows_per_task: int) -> DataFrame:
+        """The rows in as many tasks as are worth starting for a fit that passes over them many times.
 
-        The fits share the cores, and no task gets more than `MAX_ROWS_PER_TASK`. A row's place depends on
-        its id alone, so that seeded sampling draws the same rows in every run.
+        Starting a task costs about as much as `rows_per_task` rows do, so a pass is quickest with the root of their
+        ratio; but no task gets more than `MAX_ROWS_PER_TASK`. Spark seeds its sampling per task, so a row's place
+        depends on the data alone, and a seed gives the same model on any number of cores.
         """
-        cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / fits)
-        tasks = max(min(math.ceil(self.size / rows_per_task), cores), math.ceil(self.size / MAX_ROWS_PER_TASK), 1)
+        tasks = math.ceil(max(math.sqrt(self.size / rows_per_task), self.size / MAX_ROWS_PER_TASK, 1))
         return self.rows.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
 
 

@@ -17,9 +17,9 @@ HIGH_FROM = 2.0
 GATE_FOREST = Forest(trees=100)
 
 
-def segment_of(log_sales: Column) -> Column:
+def segment_of(log_sales: Column, high_from: float = HIGH_FROM) -> Column:
     """'low' or 'high'; null for unknown sales."""
-    return F.when(log_sales < HIGH_FROM, LOW).when(log_sales >= HIGH_FROM, HIGH)
+    return F.when(log_sales < high_from, LOW).when(log_sales >= high_from, HIGH)
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,10 @@ class GatedModel:
         return both.withColumn(PREDICTION, at_least(chosen, 0.0)).drop("_if_low", "p_high")
 
 
-def train_gate(samples: Samples, setting: Forest = GATE_FOREST) -> Gate:
+def train_gate(samples: Samples, setting: Forest = GATE_FOREST, high_from: float = HIGH_FROM) -> Gate:
     """Learn each sample's segment from its features."""
     if not samples.size:
         return Gate(None)
-    classes = samples.mapped(lambda rows: rows.withColumn(LABEL, (F.col(LABEL) >= HIGH_FROM).cast("double")))
-    fitted = setting.estimator(RandomForestClassifier).fit(as_vectors(classes, setting.rows_per_task))
+    classes = samples.mapped(lambda rows: rows.withColumn(LABEL, (F.col(LABEL) >= high_from).cast("double")))
+    fitted = setting.estimator(samples.seed, RandomForestClassifier).fit(as_vectors(classes, setting.rows_per_task))
     return Gate(TreeModel(fitted, samples.features))

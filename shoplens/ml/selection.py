@@ -2,14 +2,13 @@
 
 import random
 from collections.abc import Callable, Sequence
-from itertools import product
+from itertools import product, zip_longest
 from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.execution import local_frame
-from shoplens.operators.splitting import SEED
 
 Setting = TypeVar("Setting")
 
@@ -19,9 +18,12 @@ def grid(kind: Callable[..., Setting], **options: Sequence) -> tuple[Setting, ..
     return tuple(kind(**dict(zip(options, values, strict=True))) for values in product(*options.values()))
 
 
-def random_settings(settings: Sequence[Setting], count: int = 10, seed: int = SEED) -> tuple[Setting, ...]:
-    """A repeatable random choice from a grid."""
-    return tuple(random.Random(seed).sample(settings, min(count, len(settings))))
+def random_settings(settings: Sequence[Setting], count: int, seed: int, varying: str) -> tuple[Setting, ...]:
+    """A repeatable random choice from a grid, in which the values of the field `varying` take turns."""
+    by_value: dict[object, list[Setting]] = {}
+    for setting in random.Random(seed).sample(settings, len(settings)):
+        by_value.setdefault(getattr(setting, varying), []).append(setting)
+    return tuple(setting for turn in zip_longest(*by_value.values()) for setting in turn if setting)[:count]
 
 
 def ranked(importances: dict[str, float]) -> list[str]:

@@ -3,7 +3,7 @@
 The objective is the usual  |w|² / 2 + C sum(max(0, |error| - epsilon)).  A kernel matrix would pair all
 rows, so kernels are approximated on a fixed number of landmark rows (Williams and Seeger 2001), and the
 loss is minimised by iteratively reweighted least squares (Pérez-Cruz et al. 2000). One iteration is one
-pass over all rows, and that pass serves every setting and fold of the search at once.
+pass over all rows, and that pass serves every setting and fold of the search that still improves.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_arr
 from shoplens.ml.selection import grid
 from shoplens.operators.array_sums import sum_over_rows
 from shoplens.operators.scaling import Standardizer
-from shoplens.operators.splitting import SEED, random_order
+from shoplens.operators.splitting import random_order
+from shoplens.sources.outputs import OutputFolder
 
 FOLDS = 3
 LANDMARKS = 150
-ITERATIONS = 8
+# A fit has converged once a pass lowers its objective by less than this share.
+TOLERANCE = 2e-4
 # Errors closer than this to the edge of the tube are weighted as if they were this far from it.
 EDGE_SMOOTHING = 0.02
 ROWS_PER_TASK = 1_500
@@ -45,7 +47,7 @@ class SupportVector:
 
 KERNELS = ("linear", "radial", "cubic")
 FULL_SEARCH = grid(SupportVector, c=(0.1, 1.0, 10.0, 100.0), epsilon=(0.01, 0.1, 0.2), kernel=KERNELS)
-SEARCH = grid(SupportVector, c=(0.1, 1.0), epsilon=(0.1, 0.2), kernel=KERNELS)
+SEARCH = grid(SupportVector, c=(0.1, 1.0, 10.0, 100.0), epsilon=(0.1,), kernel=KERNELS)
 
 
 @dataclass(frozen=True)
@@ -111,37 +113,57 @@ class KernelModel:
 
         return df.withColumn(PREDICTION, predict(feature_array(self.features)))
 
+    def save(self, folder: OutputFolder) -> None:
+        """Store the model in `folder`."""
+        arrays = {name: array.tolist() for name, array in vars(self.kernel_map).items() if name != "kernel"}
+        described = {"features": self.features, "kernel": self.kernel_map.kernel, "weights": self.weights.tolist()}
+        folder.report("kernel_model", described | {"map": arrays})
 
-def tune_support_vector(samples: Samples, settings: Sequence[SupportVector] = SEARCH) -> Trained:
-    """The setting with the least three-fold squared error, fitted on all samples."""
+    @classmethod
+    def load(cls, folder: OutputFolder) -> KernelModel:
+        """The model stored in `folder`."""
+        stored = folder.read_report("kernel_model")
+        kernel_map = KernelMap(stored["kernel"], **{name: np.array(array) for name, array in stored["map"].items()})
+        return cls(stored["features"], kernel_map, np.array(stored["weights"]))
+
+
+def tune_support_vector(
+    samples: Samples,
+    settings: Sequence[SupportVector] = SEARCH,
+    landmarks: int = LANDMARKS,
+    tolerance: float = TOLERANCE,
+) -> Trained:
+    """The setting with the least three-fold squared error, fitted on all samples until it has converged."""
     columns = ["_fold", LABEL, *samples.features]
     rows = materialize(samples.laid_out(ROWS_PER_TASK).withColumn("_fold", fold(FOLDS)).select(*map(quoted, columns)))
     scaler = Standardizer.fit(rows, samples.features)
-    drawn = samples.rows.orderBy(random_order(SEED + 1)).limit(LANDMARKS).select(feature_array(samples.features))
-    landmarks = np.array([row[0] for row in drawn.collect()])
-    maps = {kernel: KernelMap.fit(kernel, scaler, landmarks) for kernel in {setting.kernel for setting in settings}}
-
-    # Per setting, one row of weights for each left-out fold, and a last one that leaves nothing out.
-    weights = {setting: np.zeros((FOLDS + 1, maps[setting.kernel].width)) for setting in settings}
-    for iteration in range(ITERATIONS):
-        weights = _reweighted_fit(rows, columns, maps, weights, is_first=iteration == 0)
+    drawn = samples.rows.orderBy(random_order(samples.seed + 1)).limit(landmarks)
+    marks = np.array([row[0] for row in drawn.select(feature_array(samples.features)).collect()])
+    maps = {kernel: KernelMap.fit(kernel, scaler, marks) for kernel in {setting.kernel for setting in settings}}
+    weights, passes = _converged_fits(rows, columns, maps, settings, tolerance)
     errors = _validation_errors(rows, columns, maps, weights)
     best = min(errors, key=errors.get)
     choices = {
         "chosen": asdict(best),
         "cv_mse": errors[best],
-        "tried": [asdict(setting) | {"cv_mse": error} for setting, error in errors.items()],
+        "tried": [asdict(setting) | {"cv_mse": errors[setting], "passes": passes[setting]} for setting in errors],
+        "landmarks": len(marks),
+        "tolerance": tolerance,
         "features": samples.features,
     }
     return Trained(KernelModel(samples.features, maps[best.kernel], weights[best][FOLDS]), choices)
 
 
-def train_support_vector(samples: Samples, settings: Sequence[SupportVector] = SEARCH) -> Trained:
-    """Tune on all the samples' features, then again on those that matter when shuffled, and keep the better."""
-    first = refined = tune_support_vector(samples, settings)
-    kept = {row.feature for row in permutation_importances(first.model, samples).where("is_kept").collect()}
+def train_support_vector(samples: Samples, settings: Sequence[SupportVector] = SEARCH, **precision) -> Trained:
+    """Tune on all the samples' features, then again on those that matter when shuffled, and keep the better.
+
+    `precision` may give the `landmarks` and the `tolerance` of `tune_support_vector`.
+    """
+    first = refined = tune_support_vector(samples, settings, **precision)
+    shuffled = permutation_importances(first.model, samples, seed=samples.seed)
+    kept = [row.feature for row in shuffled.where("is_kept").collect()]
     if MIN_REFINED_FEATURES <= len(kept) < len(samples.features):
-        refined = tune_support_vector(samples.using([name for name in samples.features if name in kept]), settings)
+        refined = tune_support_vector(samples.using(kept), settings, **precision)
     before, after = first.choices["cv_mse"], refined.choices["cv_mse"]
     used = refined if after < before else first
     return Trained(used.model, used.choices | {"cv_mse_before_refinement": before, "cv_mse_after_refinement": after})
@@ -157,16 +179,36 @@ def _residuals(block: np.ndarray, maps: dict[str, KernelMap], weights: Weights)
         yield setting, coordinates[setting.kernel], block[:, 1] - candidates @ coordinates[setting.kernel].T
 
 
+def _converged_fits(
+    rows: DataFrame, columns: list[str], maps: dict[str, KernelMap], settings: Sequence[SupportVector], tolerance: float
+) -> tuple[Weights, dict[SupportVector, int]]:
+    """Per setting its passes, and one row of weights for each left-out fold and a last that leaves nothing out."""
+    weights = {setting: np.zeros((FOLDS + 1, maps[setting.kernel].width)) for setting in settings}
+    weights, _ = _reweighted_fit(rows, columns, maps, weights, is_first=True)
+    passes, improving = dict.fromkeys(settings, 1), dict.fromkeys(settings, np.inf)
+    while improving:
+        better, reached = _reweighted_fit(rows, columns, maps, {own: weights[own] for own in improving}, is_first=False)
+        weights |= better
+        passes |= {setting: passes[setting] + 1 for setting in better}
+        improving = {
+            setting: objectives
+            for setting, objectives in reached.items()
+            if (improving[setting] - objectives > tolerance * np.maximum(objectives, 1)).any()
+        }
+    return weights, passes
+
+
 def _reweighted_fit(
     rows: DataFrame, columns: list[str], maps: dict[str, KernelMap], weights: Weights, is_first: bool
-) -> Weights:
-    """Minimise the quadratic that touches the loss at the current errors and lies above it elsewhere.
+) -> tuple[Weights, dict[SupportVector, np.ndarray]]:
+    """Better weights, and the objectives over C that the given ones reach.
 
+    The better ones minimise the quadratic that touches the loss at the current errors and lies above it elsewhere.
     Up to a constant, the loss is the mean distance of the error from the two edges of the tube, and each
     of those distances d is bounded by (d² / current + current) / 2. The first fit is plain ridge.
     """
     widest = max(kernel_map.width for kernel_map in maps.values())
-    shape = (len(weights), FOLDS + 1, widest, widest + 1)
+    shape = (len(weights), FOLDS + 1, widest, widest + 2)
 
     def normal_equations(block: np.ndarray) -> np.ndarray:
         equations = np.zeros(shape)
@@ -182,14 +224,16 @@ def _reweighted_fit(
                 weighted = coordinates[used] * root_weight[used, None]
                 own[left_out, :width, :width] = weighted.T @ weighted
                 own[left_out, :width, -1] = weighted.T @ (root_weight * target)[used]
+                own[left_out, 0, -2] = np.maximum(np.abs(errors[left_out, used]) - setting.epsilon, 0).sum()
         return equations
 
-    solved = {}
+    solved, objectives = {}, {}
     for setting, own in zip(weights, sum_over_rows(rows, columns, shape, normal_equations), strict=True):
         width = maps[setting.kernel].width
         ridge = np.diag([0.0] + [1 / setting.c] * (width - 1))
         solved[setting] = np.linalg.solve(own[:, :width, :width] + ridge, own[:, :width, -1:])[:, :, 0]
-    return solved
+        objectives[setting] = own[:, 0, -2] + weights[setting] ** 2 @ ridge.diagonal() / 2
+    return solved, objectives
 
 
 def _validation_errors(

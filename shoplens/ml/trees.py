@@ -1,7 +1,7 @@
 """Random forests and boosted trees on Spark ML, tuned by three-fold cross-validation.
 
-Every level of every boosting round is a Spark job, so the default searches are the cheap corner of the
-full grids, which are here as well. The settings that were tried are always part of the reported choices.
+Every level of every boosting round is a Spark job, so the default searches are narrower than the full grids,
+which are here as well. The reported choices list the settings tried, and what Spark was told for each.
 """
 
 from __future__ import annotations
@@ -12,19 +12,21 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from statistics import fmean
 
+import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 
 from shoplens.execution import concurrently, materialize
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold, is_held_out
-from shoplens.ml.selection import grid, random_settings, ranked, without_weakest
-from shoplens.operators.splitting import SEED
+from shoplens.ml.selection import grid, without_weakest
+from shoplens.sources.outputs import OutputFolder
 
 FOLDS = 3
 # Spark's deepest tree stands in for no limit.
 UNLIMITED_DEPTH = 30
+TREES_PER_GROVE = 25
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,8 @@ class Forest:
     """Settings of a random forest."""
 
     trees: int = 200
-    depth: int = 10
+    depth: int = UNLIMITED_DEPTH
+    min_split_rows: int = 2
     min_leaf_rows: int = 1
     features_per_split: str = "sqrt"
 
@@ -44,16 +47,23 @@ class Forest:
         """Each row passes through every tree on every level, so a task is worthwhile with few rows."""
         return max(1_000_000 // self.trees, 1)
 
-    def estimator(self, kind: type[Estimator] = RandomForestRegressor) -> Estimator:
+    def parameters(self) -> dict:
+        """What Spark is told. It bounds only the leaves, so a leaf needs half of the rows to split, rounded up."""
+        return {
+            "numTrees": self.trees,
+            "maxDepth": self.depth,
+            "minInstancesPerNode": max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
+            "featureSubsetStrategy": self.features_per_split,
+        }
+
+    def described(self) -> dict:
+        """The settings, and the depth and the rows per leaf that are `fitted`."""
+        fitted = {"depth": self.depth, "min_leaf_rows": self.parameters()["minInstancesPerNode"]}
+        return asdict(self) | {"fitted": fitted}
+
+    def estimator(self, seed: int, kind: type[Estimator] = RandomForestRegressor) -> Estimator:
         """The Spark ML estimator with these settings."""
-        return kind(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=self.features_per_split,
-            cacheNodeIds=True,
-            seed=SEED,
-        )
+        return kind(**self.parameters(), seed=seed)
 
 
 @dataclass(frozen=True)
@@ -68,30 +78,41 @@ class Boosting:
     max_leaves: int | None = None
 
     # Boosting mostly waits for its many small jobs to be scheduled.
-    fits_at_once = 8
+    fits_at_once = 9
     rows_per_task = 10_000
 
-    def estimator(self) -> GBTRegressor:
-        """The Spark ML estimator with these settings.
+    @property
+    def fitted_depth(self) -> int:
+        """Spark grows trees level by level, so a limit on leaves becomes the greatest depth that keeps it."""
+        return min(self.depth, int(math.log2(self.max_leaves))) if self.max_leaves else self.depth
+
+    def described(self) -> dict:
+        """The settings, and what is `fitted`. Spark gives its first tree full weight, whatever the rate."""
+        return asdict(self) | {"fitted": {"depth": self.fitted_depth, "first_tree_weight": 1.0}}
 
-        Spark grows trees level by level, so a limit on leaves becomes the greatest depth that keeps it.
-        Its gradient is twice the residual, so its step is half the learning rate.
-        """
+    def estimator(self, seed: int) -> GBTRegressor:
+        """The Spark ML estimator with these settings. Its gradient is twice the residual, so its step is halved."""
         return GBTRegressor(
             maxIter=self.rounds,
             stepSize=self.rate / 2,
-            maxDepth=min(self.depth, int(math.log2(self.max_leaves))) if self.max_leaves else self.depth,
+            maxDepth=self.fitted_depth,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            seed=SEED,
+            seed=seed,
         )
 
 
 Settings = Sequence[Forest] | Sequence[Boosting]
 
-FULL_FOREST_SEARCH = grid(
-    Forest, trees=(200, 500), depth=(10, 20, UNLIMITED_DEPTH), min_leaf_rows=(1, 2), features_per_split=("sqrt", "log2")
+FOREST_GRID = grid(
+    Forest,
+    trees=(200, 500),
+    depth=(10, 20, UNLIMITED_DEPTH),
+    min_split_rows=(2, 5),
+    min_leaf_rows=(1, 2),
+    features_per_split=("sqrt", "log2"),
 )
+PRUNED_FOREST_GRID = tuple(setting for setting in FOREST_GRID if setting.min_leaf_rows == 1)
 BOOSTING_GRID = grid(
     Boosting,
     rounds=(100, 500, 1000, 5000, 10000),
@@ -100,27 +121,25 @@ BOOSTING_GRID = grid(
     row_share=(0.6, 0.8, 1.0),
     feature_share=(0.6, 0.8, 1.0),
 )
-FULL_BOOSTING_SEARCH = random_settings(BOOSTING_GRID)
-FULL_PRUNED_BOOSTING_SEARCH = random_settings([setting for setting in BOOSTING_GRID if setting.rounds <= 5000])
-FULL_LEAF_LIMITED_SEARCH = random_settings(
-    grid(
-        Boosting,
-        rounds=(100, 500, 1000),
-        rate=(0.05, 0.1, 0.2),
-        max_leaves=(31, 50, 100),
-        depth=(5, 7, 9, UNLIMITED_DEPTH),
-        row_share=(0.8, 1.0),
-        feature_share=(0.8, 1.0),
-    )
+PRUNED_BOOSTING_GRID = tuple(setting for setting in BOOSTING_GRID if setting.rounds <= 5000)
+LEAF_LIMITED_GRID = grid(
+    Boosting,
+    rounds=(100, 500, 1000),
+    rate=(0.05, 0.1, 0.2),
+    max_leaves=(31, 50, 100),
+    depth=(5, 7, 9, UNLIMITED_DEPTH),
+    row_share=(0.8, 1.0),
+    feature_share=(0.8, 1.0),
 )
 
-FOREST_SEARCH = grid(Forest, min_leaf_rows=(2,), features_per_split=("sqrt", "log2"))
-BOOSTING_SEARCH = (Boosting(rate=0.1), Boosting(rate=0.2, row_share=0.8, feature_share=0.8))
-LEAF_LIMITED_SEARCH = grid(Boosting, rate=(0.05, 0.1), depth=(5,), max_leaves=(31,), feature_share=(0.8,))
+NARROW_FOREST_GRID = (Forest(depth=10), Forest(depth=20, min_split_rows=5))
+NARROW_BOOSTING_GRID = grid(Boosting, rate=(0.1, 0.2), depth=(3, 5), row_share=(0.8, 1.0), feature_share=(0.8, 1.0))
+# The only depth and leaf limits of the grid that Spark fits exactly.
+NARROW_LEAF_LIMITED_GRID = grid(
+    Boosting, rate=(0.05, 0.1), depth=(5,), max_leaves=(50,), row_share=(0.8, 1.0), feature_share=(0.8, 1.0)
+)
 
-RANKING_FOREST = Forest(trees=400, depth=6, features_per_split="onethird")
-EARLY_STOPPED = Boosting(rounds=10_000, rate=0.1, depth=6)
-EARLY_STOP_TOLERANCE = 0.001
+RANKING_FOREST = Forest(trees=400, features_per_split="onethird")
 
 
 @dataclass(frozen=True)
@@ -138,23 +157,36 @@ class TreeModel:
         """Each feature's share of the reduction in impurity; all 0 without splits."""
         return dict(zip(self.features, self.fitted.featureImportances.toArray().tolist(), strict=True))
 
+    def save(self, folder: OutputFolder) -> None:
+        """Store a regression model in `folder`."""
+        self.fitted.write().overwrite().save(folder.path("trees"))
+        is_boosted = isinstance(self.fitted, GBTRegressionModel)
+        folder.report("ensemble", {"is_boosted": is_boosted, "features": self.features})
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> TreeModel:
+        """The model stored in `folder`."""
+        stored = folder.read_report("ensemble")
+        kind = GBTRegressionModel if stored["is_boosted"] else RandomForestRegressionModel
+        return cls(kind.load(folder.path("trees")), stored["features"])
+
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The feature columns as a Spark ML vector."""
     return array_to_vector(feature_array(features))
 
 
-def as_vectors(samples: Samples, rows_per_task: int, fits: int = 1) -> DataFrame:
-    """`part`, `label` and the vector `features`, computed once for all the `fits` that read them."""
+def as_vectors(samples: Samples, rows_per_task: int) -> DataFrame:
+    """`part`, `label` and the vector `features`, computed once for all the fits that read them."""
     vector = feature_vector(samples.features).alias("features")
-    return materialize(samples.laid_out(rows_per_task, fits).select("part", LABEL, vector))
+    return materialize(samples.laid_out(rows_per_task).select("part", LABEL, vector))
 
 
 def fit_trees(samples: Samples, setting: Forest | Boosting, vectors: DataFrame | None = None) -> Trained:
-    """One fit on all samples, laid out over all cores unless their `vectors` are given."""
+    """One fit on all samples, from their `vectors` if these have been computed already."""
     vectors = as_vectors(samples, setting.rows_per_task) if vectors is None else vectors
-    model = TreeModel(setting.estimator().fit(vectors), samples.features)
-    return Trained(model, {"chosen": asdict(setting), "features": samples.features}, model.importances())
+    model = TreeModel(setting.estimator(samples.seed).fit(vectors), samples.features)
+    return Trained(model, {"chosen": setting.described(), "features": samples.features}, model.importances())
 
 
 def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column | None = None) -> Trained:
@@ -162,76 +194,78 @@ def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column
 
     Fits of different folds run side by side, whereas a CrossValidator takes the folds one after another.
     """
-    spark = samples.rows.sparkSession
-    fits, at_once = len(settings) * (FOLDS + 1), settings[0].fits_at_once
-    vectors = as_vectors(samples, min(setting.rows_per_task for setting in settings), min(fits, at_once))
+    vectors = as_vectors(samples, min(setting.rows_per_task for setting in settings))
     searched = vectors if among is None else vectors.where(among)
 
     def score(setting: Forest | Boosting, number: int) -> float:
-        fitted = setting.estimator().fit(searched.where(fold(FOLDS) != number))
+        fitted = setting.estimator(samples.seed).fit(searched.where(fold(FOLDS) != number))
         scored = fitted.transform(searched.where(fold(FOLDS) == number))
         mse, variance = scored.selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))", f"var_pop({LABEL})").first()
         return mse if metric == "mse" else 1 - mse / variance if variance else 0.0
 
     trials = [partial(score, setting, number) for setting in settings for number in range(FOLDS)]
-    # Cores that the search would leave idle fit every setting on all rows, so the winner needn't wait.
-    has_spare_cores = fits <= min(at_once, spark.sparkContext.defaultParallelism // vectors.rdd.getNumPartitions())
-    early_fits = [partial(fit_trees, samples, setting, vectors) for setting in settings if has_spare_cores]
-    results = concurrently(spark, trials + early_fits, at_once)
+    results = concurrently(samples.rows.sparkSession, trials, settings[0].fits_at_once)
     scores = [fmean(results[start : start + FOLDS]) for start in range(0, len(trials), FOLDS)]
     best = scores.index(min(scores) if metric == "mse" else max(scores))
-    final = results[len(trials) + best] if early_fits else fit_trees(samples, settings[best])
-    tried = [asdict(setting) | {f"cv_{metric}": value} for setting, value in zip(settings, scores, strict=True)]
+    final = fit_trees(samples, settings[best], vectors)
+    tried = [setting.described() | {f"cv_{metric}": value} for setting, value in zip(settings, scores, strict=True)]
     return replace(final, choices=final.choices | {f"cv_{metric}": scores[best], "tried": tried})
 
 
-def train_forest(samples: Samples, settings: Sequence[Forest] = FOREST_SEARCH) -> Trained:
+def train_forest(samples: Samples, settings: Sequence[Forest]) -> Trained:
     """The forest with the best cross-validated R²."""
     return tune_trees(samples, settings, "r2")
 
 
-def train_pruned_forest(samples: Samples, settings: Sequence[Forest] = FOREST_SEARCH) -> Trained:
+def train_pruned_forest(samples: Samples, settings: Sequence[Forest]) -> Trained:
     """Search again without the weakest fifth of the features, and use that forest unless it is over 2% worse."""
     full = train_forest(samples, settings)
     pruned = train_forest(samples.using(without_weakest(full.importances, 0.2, at_least=15, else_best=30)), settings)
+    return pruned_unless_worse(full, pruned)
+
+
+def pruned_unless_worse(full: Trained, pruned: Trained) -> Trained:
+    """The pruned forest, unless its R² is lower by more than 2% of the full one's absolute R². Reports both."""
     full_score, pruned_score = full.choices["cv_r2"], pruned.choices["cv_r2"]
     use_pruned = pruned_score >= full_score - 0.02 * abs(full_score)
     used = pruned if use_pruned else full
     outcome = {"full_cv_r2": full_score, "pruned_cv_r2": pruned_score, "used": "pruned" if use_pruned else "full"}
-    return Trained(used.model, used.choices | outcome, used.importances)
+    return replace(used, choices=used.choices | outcome)
 
 
-def train_leaf_limited_boosting(samples: Samples, settings: Sequence[Boosting] = LEAF_LIMITED_SEARCH) -> Trained:
+def train_leaf_limited_boosting(samples: Samples, settings: Sequence[Boosting]) -> Trained:
     """The boosted trees of limited leaf count with the least cross-validated squared error."""
     return tune_trees(samples, settings, "mse")
 
 
-def train_boosting(samples: Samples, settings: Sequence[Boosting] = BOOSTING_SEARCH) -> Trained:
-    """Search on four fifths of the rows and refit on all.
-
-    Alongside, a first fit that stops when the remaining fifth no longer improves ranks the features.
-    """
-
-    def first_fit() -> dict:
-        vectors = as_vectors(samples, EARLY_STOPPED.rows_per_task).withColumn("held_out", is_held_out())
-        estimator = EARLY_STOPPED.estimator()
-        estimator.setParams(validationIndicatorCol="held_out", validationTol=EARLY_STOP_TOLERANCE)
-        model = TreeModel(estimator.fit(vectors), samples.features)
-        return {"first_fit_trees": model.fitted.getNumTrees, "first_fit_ranking": ranked(model.importances())}
+def train_boosting(samples: Samples, settings: Sequence[Boosting]) -> Trained:
+    """Search on the four fifths of the rows that early stopping doesn't hold out, and refit on all."""
+    return tune_trees(samples, settings, "mse", among=~is_held_out())
 
-    search = partial(tune_trees, samples, settings, "mse", among=~is_held_out())
-    tuned, ranking = concurrently(samples.rows.sparkSession, [search, first_fit])
-    return Trained(tuned.model, tuned.choices | ranking, tuned.importances)
 
-
-def train_pruned_boosting(samples: Samples, settings: Sequence[Boosting] = BOOSTING_SEARCH) -> Trained:
+def train_pruned_boosting(samples: Samples, settings: Sequence[Boosting]) -> Trained:
     """Tuned boosted trees, fitted once more without the weakest fifth of their features."""
     tuned = train_boosting(samples, settings)
-    strong = without_weakest(tuned.importances, 0.2, at_least=15, else_best=25)
-    pruned = fit_trees(samples.using(strong), Boosting(**tuned.choices["chosen"]))
-    return Trained(pruned.model, tuned.choices | pruned.choices, pruned.importances)
+    chosen = next(setting for setting in settings if setting.described() == tuned.choices["chosen"])
+    pruned = fit_trees(samples.using(without_weakest(tuned.importances, 0.2, at_least=15, else_best=25)), chosen)
+    return replace(pruned, choices=tuned.choices | pruned.choices)
 
 
 def rank_by_forest(samples: Samples, setting: Forest = RANKING_FOREST) -> dict[str, float]:
-    """Feature importances from a large forest, by which other models select their features."""
-    return fit_trees(samples, setting).importances if samples.size else dict.fromkeys(samples.features, 0.0)
+    """Feature importances from a large forest, by which other models select their features.
+
+    A forest's importances are the mean of its trees', so it is grown in groves that are dropped once measured, and
+    its nodes are never all in memory.
+    """
+    if not samples.size:
+        return dict.fromkeys(samples.features, 0.0)
+    vectors = as_vectors(samples, replace(setting, trees=TREES_PER_GROVE).rows_per_task)
+
+    def summed_importances(first_tree: int) -> np.ndarray:
+        grove = replace(setting, trees=min(TREES_PER_GROVE, setting.trees - first_tree))
+        seed = int(np.random.default_rng([samples.seed, first_tree]).integers(2**31))
+        return grove.trees * grove.estimator(seed).fit(vectors).featureImportances.toArray()
+
+    groves = [partial(summed_importances, first_tree) for first_tree in range(0, setting.trees, TREES_PER_GROVE)]
+    total = sum(concurrently(samples.rows.sparkSession, groves, 2 * setting.fits_at_once))
+    return dict(zip(samples.features, (total / (total.sum() or 1)).tolist(), strict=True))

@@ -50,13 +50,23 @@ def with_row_features(df: DataFrame, names: Iterable[str] = ROW_FEATURES) -> Dat
     return df.withColumns(possible)
 
 
-def with_relative_price(df: DataFrame) -> DataFrame:
-    """Add `price_vs_category`: the price over 1 + its root category's mean price; 1 without categories."""
+def category_prices(df: DataFrame) -> DataFrame | None:
+    """Each root category's mean price, or None if `df` lacks either column."""
+    if not {CATEGORY, "price"} <= set(df.columns):
+        return None
+    return df.dropna(subset=CATEGORY).groupBy(CATEGORY).agg(F.avg("price").alias("mean_price"))
+
+
+def with_relative_price(df: DataFrame, prices: DataFrame | None = None) -> DataFrame:
+    """Add `price_vs_category`: the price over 1 + its root category's mean price; 1 without categories.
+
+    The means are the given `category_prices`, or else those of `df`. A category that they lack gives null.
+    """
     if "price" not in df.columns:
         return df
     if CATEGORY not in df.columns:
         return df.withColumn("price_vs_category", F.lit(1.0))
-    means = df.dropna(subset=CATEGORY).groupBy(CATEGORY).agg(F.avg("price").alias("_mean_price"))
+    means = (category_prices(df) if prices is None else prices).toDF(CATEGORY, "_mean_price")
     relative = F.try_divide("price", F.col("_mean_price") + 1)
     return lookup(df, means, [CATEGORY]).withColumn("price_vs_category", relative).drop("_mean_price")
 

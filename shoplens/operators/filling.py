@@ -38,15 +38,18 @@ class TextFiller:
             names = Dimension.of(named.agg(F.min_by("store_name", ROW_ID).alias("_first_name")), ["store_id"])
         return cls(names, commonest_values(df, present(df, RATE_OF_STATUS)))
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Fill store names, and grades whose typed rate is known. Any text still missing becomes 'Unknown'."""
+    def transform(self, df: DataFrame, demand: DataFrame | None = None) -> DataFrame:
+        """Fill store names, and grades whose typed rate is known. Any text still missing becomes 'Unknown'.
+
+        `demand` is as for `Dimension.attach`.
+        """
         fills = {
             status: F.coalesce(status, F.when(F.col(RATE_OF_STATUS[status]).isNotNull(), grade))
             for status, grade in self.grades.items()
             if RATE_OF_STATUS[status] in df.columns
         }
         if self.store_names:
-            df = self.store_names.attach(df, only=F.expr("store_name IS NULL AND store_id IS NOT NULL"))
+            df = self.store_names.attach(df, F.expr("store_name IS NULL AND store_id IS NOT NULL"), demand)
             fills["store_name"] = F.coalesce("store_name", "_first_name")
         return df.withColumns(fills).drop("_first_name").fillna(UNKNOWN, present(df, FILLED_TEXTS))
 

@@ -9,17 +9,21 @@ Rows with equal values search once. As donors they count separately, but only th
 ever be chosen, so a store with a third of all rows costs no more than any other.
 """
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.columns import ROW_ID, quoted
-from shoplens.execution import local_frame, materialize, spread
+from shoplens.execution import concurrently, local_frame, materialize, spread
 from shoplens.operators.dedupe import first_copies, first_rows
 from shoplens.operators.joins import Dimension
 from shoplens.operators.neighbours import Layout, NeighbourIndex, inverse_distance_mean
+from shoplens.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -39,33 +43,82 @@ def impute_from_neighbours(
     Donors are weighted by inverse distance, unless some match exactly, which then count alone. A row
     without donors gets the column's mean. Imputed values are never used as input.
     """
-    return df.transform(neighbour_imputer(df, columns, targets, k, layout))
+    return df.transform(Donors.of(df, columns, k).imputer(targets=targets, layout=layout))
 
 
-def neighbour_imputer(
-    df: DataFrame, columns: Sequence[str], targets: Sequence[str] | None = None, k: int = 5, layout: Layout = LAYOUT
-) -> Callable[[DataFrame], DataFrame]:
-    """Do the search of `impute_from_neighbours`, and return the step that fills rows of `df` with its results."""
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"Neighbour imputation takes at most {MAX_COLUMNS} columns.")
-    targets = list(columns if targets is None else targets)
-    bits = {name: 1 << position for position, name in enumerate(columns)}
-    pattern = F.expr(" + ".join(["0", *(f"nvl2({quoted(name)}, {bit}, 0)" for name, bit in bits.items())]))
-    rows = df.select(ROW_ID, *columns, pattern.alias("pattern"))
-    patterns, means = _census(rows, {name: bits[name] for name in targets})
-
-    # A route sends the rows of one pattern to the donors of another that can give them something.
-    wanted = sum(bits[name] for name in targets)
-    routes = [(own, donor) for own in patterns for donor in patterns if own & donor and donor & ~own & wanted]
-    if not routes:
-        return lambda gappy: gappy.withColumns({name: F.coalesce(name, F.lit(means[name])) for name in targets})
-
-    candidates = materialize(first_copies(rows, columns, k))
-    found = _estimates(_nearest_donors(candidates, bits, targets, routes, k, layout), k)
-    by_values = found.join(candidates, F.col("query_id") == F.col(ROW_ID)).select(*columns, "_estimates")
-    estimates, has_donors = Dimension.of(by_values, columns), pattern.isin(sorted({own for own, _ in routes}))
-    filled = {name: F.coalesce(name, F.col("_estimates")[at], F.lit(means[name])) for at, name in enumerate(targets)}
-    return lambda gappy: estimates.attach(gappy, only=has_donors).withColumns(filled).drop("_estimates")
+@dataclass(frozen=True)
+class Donors:
+    """All that imputation learns from a table.
+
+    `rows` has the first `k` copies of each combination of values in `columns`. A pattern has a bit for each column
+    that is present.
+    """
+
+    rows: DataFrame
+    columns: list[str]
+    k: int
+    patterns: list[int]
+    means: dict[str, float | None]
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str], k: int = 5) -> Donors:
+        """The donors among the rows of `df`."""
+        if len(columns) > MAX_COLUMNS:
+            raise ValueError(f"Neighbour imputation takes at most {MAX_COLUMNS} columns.")
+        rows = df.select(ROW_ID, *columns, _pattern(columns).alias("pattern"))
+        copies = first_copies(rows, ["pattern", *columns], k)
+        steps = [lambda: _census(rows, _bits(columns)), lambda: materialize(copies)]
+        (patterns, means), first = concurrently(df.sparkSession, steps)
+        return cls(first, list(columns), k, patterns, means)
+
+    def save(self, out: OutputFolder) -> None:
+        """Keep the donors in `out`."""
+        out.write("donors", self.rows)
+        out.report("imputation", {name: value for name, value in vars(self).items() if name != "rows"})
+
+    @classmethod
+    def load(cls, out: OutputFolder) -> Donors:
+        """The donors kept in `out`."""
+        return cls(out.read("donors"), **out.read_report("imputation"))
+
+    def imputer(
+        self, others: DataFrame | None = None, targets: Sequence[str] | None = None, layout: Layout = LAYOUT
+    ) -> Callable[..., DataFrame]:
+        """Search for the rows of the donors' own table, or else for `others`, and return the step that fills them.
+
+        The step takes the rows to fill and, optionally, the `demand` of `Dimension.attach`.
+        """
+        targets, bits, pattern = list(targets or self.columns), _bits(self.columns), _pattern(self.columns)
+        asking, patterns = self.rows.where("place = 1"), self.patterns
+        if others is not None:
+            distinct = others.select(*self.columns, pattern.alias("pattern")).distinct()
+            asking = materialize(distinct.withColumn(ROW_ID, F.monotonically_increasing_id()))
+            patterns, _ = _census(asking, {})
+
+        # A route sends the rows of one pattern to the donors of another that can give them something.
+        wanted, means = sum(bits[name] for name in targets), {name: F.lit(self.means[name]) for name in targets}
+        routes = [(own, donor) for own in patterns for donor in self.patterns if own & donor and donor & ~own & wanted]
+        if not routes:
+            return lambda gappy, demand=None: gappy.withColumns({name: F.coalesce(name, means[name]) for name in means})
+
+        found = _estimates(_nearest_donors(self.rows, asking, bits, targets, routes, self.k, layout), self.k)
+        by_values = found.join(asking, F.col("query_id") == F.col(ROW_ID)).select(*self.columns, "_estimates")
+        estimates, has_donors = Dimension.of(by_values, self.columns), pattern.isin(sorted({own for own, _ in routes}))
+        filled = {name: F.coalesce(name, F.col("_estimates")[at], means[name]) for at, name in enumerate(targets)}
+
+        def fill(gappy: DataFrame, demand: DataFrame | None = None) -> DataFrame:
+            return estimates.attach(gappy, has_donors, demand).withColumns(filled).drop("_estimates")
+
+        return fill
+
+
+def _bits(columns: Sequence[str]) -> dict[str, int]:
+    return {name: 1 << position for position, name in enumerate(columns)}
+
+
+def _pattern(columns: Sequence[str]) -> Column:
+    terms = [f"nvl2({quoted(name)}, {bit}, 0)" for name, bit in _bits(columns).items()]
+    return F.expr(" + ".join(["0", *terms]))
 
 
 def _census(rows: DataFrame, bits: dict[str, int]) -> tuple[list[int], dict[str, float | None]]:
@@ -84,13 +137,14 @@ def _census(rows: DataFrame, bits: dict[str, int]) -> tuple[list[int], dict[str,
 
 def _nearest_donors(
     candidates: DataFrame,
+    asking: DataFrame,
     bits: dict[str, int],
     targets: list[str],
     routes: list[tuple[int, int]],
     k: int,
     layout: Layout,
 ) -> DataFrame:
-    """For the first of each set of equal rows, in each of its spaces: the nearest points and their `donors`."""
+    """For each `asking` row, in each of its spaces: the nearest points and their `donors`."""
     spark = candidates.sparkSession
     spaces = sorted({(donor, own & donor) for own, donor in routes})
     numbers = {space: number for number, space in enumerate(spaces)}
@@ -112,7 +166,7 @@ def _nearest_donors(
         .agg(F.min(ROW_ID).alias("point_id"), F.collect_list(F.struct(ROW_ID, offers.alias("offers"))).alias("donors"))
         .select("space", "point_id", vector, "donors")
     )
-    queries = projected(candidates.where("place = 1"), query_routes)
+    queries = projected(asking, query_routes)
     scales = [len(bits) / shared.bit_count() for _, shared in spaces]
     index = NeighbourIndex.build(points, len(bits), scales, layout)
     return index.search(queries.select("space", F.col(ROW_ID).alias("query_id"), vector), k)

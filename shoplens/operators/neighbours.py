@@ -5,41 +5,32 @@ points of its own cell, which tells it how far its k-th neighbour can be at most
 other cells whose bounding box lies within that radius. Nothing is broadcast but the cell boundaries, each
 visit yields at most k rows, and the result is exact.
 
-In many dimensions most visits find nothing. Asking for a `recall` below 1 shortens the radius of the
-visits by a factor that is measured against exact answers for a sample of the queries.
+In many dimensions nearly every box is within the radius; `clustered_search` is the way there.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from shoplens.columns import ROW_ID, present
-from shoplens.execution import collect_bounded, held_in_plan, materialize, shuffle_width
-from shoplens.operators.cells import Boxes, CellTree, Metric, in_steps, search_cell
-from shoplens.operators.dedupe import first_copies, first_rows
-from shoplens.operators.joins import lookup
+from shoplens.columns import present
+from shoplens.execution import broadcast_model, collect_bounded, held_in_plan, materialize, shuffle_width
+from shoplens.operators.cells import LEAF, Boxes, CellTree, Metric, in_steps, search_cell
+from shoplens.operators.dedupe import first_rows
 
-log = logging.getLogger(__name__)
-
-QUERY_KEY = ("query_id", "space", "reach")
+QUERY_KEY = ("query_id", "space")
 SAMPLE_PER_CELL = 64
-# The sample that places the cell boundaries holds about this many numbers at most; beyond, cells grow.
-MAX_SAMPLE_VALUES = 32_000_000
+# The top of the tree is grown from about this many points. The executors divide its leaves further.
+TOP_SAMPLE = 2**15
 MAX_CELLS = 2_000_000
-REACHES = (0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0)
-TRIAL_QUERIES = 1_000
-# With fewer cells per space than this, the exact search costs less than the trial would save.
-TRIAL_CELLS = 64
 
 
 @dataclass(frozen=True)
@@ -55,86 +46,37 @@ DEFAULT_LAYOUT = Layout()
 
 
 @dataclass(frozen=True)
-class NeighbourIndex:
-    """Points placed in cells, ready to be searched any number of times.
-
-    `oversized` lists the cells, if there are any, whose points have to be divided into several shards.
-    """
+class PlacedPoints:
+    """Points with their `cell`. `oversized` lists the cells, if any, that have to be divided into several shards."""
 
     points: DataFrame
     dimensions: int
-    tree: CellTree
-    boxes: Boxes | None
-    oversized: DataFrame | None
     scales: tuple[float, ...]
     layout: Layout
+    oversized: DataFrame | None
 
     @classmethod
-    def build(
-        cls, points: DataFrame, dimensions: int, scales: Sequence[float] = (1.0,), layout: Layout = DEFAULT_LAYOUT
-    ) -> NeighbourIndex:
-        """Index `points`: `space`, a `point_id` unique in it, a finite `vector`, and any columns to hand back.
-
-        Spaces are independent searches that share the passes; they are numbered from 0, and each has an
-        entry in `scales` for its metric. A sample places the boundaries of the cells; all points are indexed.
-        """
-        points = materialize(points.withColumn("space", F.col("space").cast("int")))
-        count = points.count()
-        fraction = min(SAMPLE_PER_CELL / layout.cell_points, MAX_SAMPLE_VALUES / max(count * dimensions, 1))
-        drawn = points.where(_drawn(fraction, "space", "point_id")).select("space", "vector")
-        sample = collect_bounded(drawn, 2 * MAX_SAMPLE_VALUES // dimensions, "sampled points")
-        vectors, spaces = _matrix(sample["vector"], dimensions), sample["space"].to_numpy()
-        leaf_size = min(SAMPLE_PER_CELL, layout.cell_points)
-        tree = CellTree.grow([vectors[spaces == space] for space in range(len(scales))], leaf_size)
-        placed = points.withColumn("cell", _cell(tree, dimensions)).drop("space")
-        boxes = None
-        if tree.has_cuts:
-            placed = materialize(placed)
-            boxes = _bounding_boxes(placed, tree, dimensions)
-        oversized = _overfull(placed, count, layout.shard_points)
-        return cls(placed, dimensions, tree, boxes, oversized, tuple(scales), layout)
-
-    def search(self, queries: DataFrame, k: int, power: int = 2, recall: float = 1.0) -> DataFrame:
-        """The `k` nearest points of each query: a `space`, a bigint `query_id` unique in it, and a `vector`.
-
-        Gives `space`, `query_id`, the point's columns, `distance` and `place`, partitioned by `query_id`;
-        ties go to the smaller `point_id`. About the share `recall` of the matches is no farther than the
-        true k-th neighbour. The queries are read a few times, so they should be cheap to compute.
+    def of(
+        cls, points: DataFrame, most_per_cell: int, dimensions: int, scales: Sequence[float], layout: Layout
+    ) -> PlacedPoints:
+        """Each space has an entry in `scales` for its metric."""
+        return cls(points, dimensions, tuple(scales), layout, _overfull(points, most_per_cell, layout.shard_points))
+
+    def visit(
+        self,
+        visits: DataFrame,
+        most_per_cell: int,
+        k: int,
+        power: int,
+        geometry: Callable[[], tuple[CellTree, Boxes]] | None = None,
+    ) -> DataFrame:
+        """Each query's `k` best matches within its `radius` in the `cell` that it visits.
+
+        Given the cells' `geometry`, there is one more row per query, with the `next_cells` that it has to visit.
         """
-        # The two sides of a cogroup meet only if their keys have the same type.
-        queries = queries.select(F.col("space").cast("int"), "query_id", "vector")
-        count = queries.count()
-        is_large = len(self.tree.child) > 2 * TRIAL_CELLS * len(self.scales)
-        reach = self._reach_for(queries, count, k, power, recall) if recall < 1 and is_large else 1.0
-        return self._search(queries.withColumn("reach", F.lit(reach)), count, k, power).drop("reach")
-
-    def _reach_for(self, queries: DataFrame, count: int, k: int, power: int, recall: float) -> float:
-        """The smallest share of the radius that still gives `recall` on a sample of the queries."""
-        trial = queries.where(_drawn(TRIAL_QUERIES / max(count, 1), "query_id", "space"))
-        trial = materialize(trial.withColumn("reach", F.explode(F.lit(list(REACHES)))))
-        found = self._search(trial, trial.count(), k, power)
-        true_radius = F.expr("max(if(reach = 1, distance, NULL))").over(Window.partitionBy("query_id", "space"))
-        hits = found.select("reach", (F.col("distance") <= true_radius).cast("int").alias("hit"))
-        measured = dict(hits.groupBy("reach").avg("hit").collect())
-        log.info("Recall by share of the search radius: %s", sorted(measured.items()))
-        return min((reach for reach, share in measured.items() if share >= recall), default=1.0)
-
-    def _search(self, queries: DataFrame, count: int, k: int, power: int) -> DataFrame:
-        at_home = queries.withColumns({"cell": _cell(self.tree, self.dimensions), "radius": F.lit(np.inf)})
-        matches = self._visit(at_home, count, k, power, self.boxes)
-        if self.tree.has_cuts:
-            first = materialize(matches)
-            visits = first.withColumn("cell", F.explode("next_cells")).select(*at_home.columns)
-            matches = first.where("next_cells IS NULL").unionByName(self._visit(visits, count, k, power, None))
-        matches = matches.drop("vector", "radius", "next_cells")
-        by_query = matches.repartition(shuffle_width(queries.sparkSession), "query_id")
-        return first_rows(by_query, QUERY_KEY, ["distance", "point_id"], k)
-
-    def _visit(self, visits: DataFrame, count: int, k: int, power: int, boxes: Boxes | None) -> DataFrame:
-        """Matches in the visited cells and, given `boxes`, one more row per query with its `next_cells`."""
-        tree, scales, dimensions = self.tree, self.scales, self.dimensions
+        scales, dimensions = self.scales, self.dimensions
         payload = self.points.drop("vector", "cell").schema
-        schema = StructType([*visits.drop("cell").schema, *payload])
+        schema = StructType([*visits.schema, *payload])
         schema = schema.add("distance", "double").add("next_cells", ArrayType(IntegerType())).toNullable()
         nothing = to_arrow_schema(schema).empty_table()
 
@@ -143,24 +85,25 @@ class NeighbourIndex:
                 return nothing
             cell, shard, space = key[0].as_py(), key[1].as_py(), queries["space"][0].as_py()
             metric, parts = Metric(power, scales[space]), [nothing]
-            vectors, radius = _matrix(queries["vector"], dimensions), queries["radius"].to_numpy()
+            vectors, radius = as_matrix(queries["vector"], dimensions), queries["radius"].to_numpy()
             if points.num_rows:
                 points = points.sort_by("point_id")
-                found = search_cell(vectors, radius, _matrix(points["vector"], dimensions), k, metric)
+                found = search_cell(vectors, radius, as_matrix(points["vector"], dimensions), k, metric)
                 query, point, distance, radius = found
-                columns = {name: queries[name].take(query) for name in QUERY_KEY}
+                columns = {name: queries[name].take(query) for name in (*QUERY_KEY, "cell")}
                 columns |= {name: points[name].take(point) for name in payload.names}
                 parts.append(pa.table(columns | {"distance": distance}))
-            if boxes and shard == 0:
-                reach, next_cells = radius * queries["reach"].to_numpy(), []
+            if geometry and shard == 0:
+                (tree, boxes), next_cells = geometry(), []
                 for step in in_steps(np.arange(len(vectors))):
-                    next_cells += tree.other_cells_within(boxes, space, cell, vectors[step], reach[step], metric)
+                    next_cells += tree.other_cells_within(boxes, space, cell, vectors[step], radius[step], metric)
                 columns = {name: queries[name] for name in (*QUERY_KEY, "vector")}
                 parts.append(pa.table(columns | {"radius": radius, "next_cells": next_cells}))
             return pa.concat_tables(parts, promote_options="permissive").cast(nothing.schema)
 
         # Each lane of a cell's visitors meets each shard of its points, so no group outgrows a task.
-        visits, points = _divided(visits, self.points, _overfull(visits, count, self.layout.lane_queries), "lane")
+        crowded = _overfull(visits, most_per_cell, self.layout.lane_queries)
+        visits, points = _divided(visits, self.points, crowded, "lane")
         points, visits = _divided(points, visits, self.oversized, "shard")
         width, key = shuffle_width(visits.sparkSession), ("cell", "shard", "lane")
         # Both sides may stem from one table; toDF gives their columns the separate identities a cogroup needs.
@@ -168,30 +111,77 @@ class NeighbourIndex:
         return visits.cogroup(points).applyInArrow(meet, schema)
 
 
-def nearest_rows(
-    rows: DataFrame, dimensions: int, k: int, recall: float = 1.0, layout: Layout = DEFAULT_LAYOUT
-) -> DataFrame:
-    """For each `row_id`, the `k` other rows whose `vector` is nearest: `place`, `neighbour_id`, `distance`.
-
-    Only the first k + 1 copies of a vector take part in the search. Any further copy's neighbours are
-    simply the first k.
-    """
-    rows = materialize(rows.select(ROW_ID, "vector"))
-    searching = materialize(first_copies(rows, ["vector"], k + 1).withColumn("space", F.lit(0)))
-    points = searching.selectExpr("space", f"{ROW_ID} AS point_id", "vector")
-    index = NeighbourIndex.build(points, dimensions, layout=layout)
-    found = index.search(searching.withColumnRenamed(ROW_ID, "query_id"), k + 1, recall=recall)
-    others = first_rows(found.where("point_id != query_id"), ["query_id"], ["distance", "point_id"], k)
-
-    of_common_vectors = searching.join(searching.where(F.col("place") > k), "vector", "left_semi")
-    common = of_common_vectors.groupBy("vector").agg(F.sort_array(F.collect_list(ROW_ID)).alias("first_copies"))
-    later_copies = (
-        lookup(rows, common, ["vector"])
-        .where(F.col(ROW_ID) > F.array_max("first_copies"))
-        .select(ROW_ID, F.posexplode(F.slice("first_copies", 1, k)).alias("position", "neighbour_id"))
-        .selectExpr(ROW_ID, "position + 1 AS place", "neighbour_id", "0D AS distance")
-    )
-    return later_copies.union(others.select("query_id", "place", "point_id", "distance"))
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """Points in the cells of a k-d tree, ready to be searched exactly any number of times."""
+
+    placed: PlacedPoints
+    tree: CellTree
+    boxes: Boxes | None
+
+    @classmethod
+    def build(
+        cls,
+        points: DataFrame,
+        dimensions: int,
+        scales: Sequence[float] = (1.0,),
+        layout: Layout = DEFAULT_LAYOUT,
+        top_sample: int = TOP_SAMPLE,
+    ) -> NeighbourIndex:
+        """Index `points`: `space`, a `point_id` unique in it, a finite `vector`, and any columns to hand back.
+
+        Spaces are independent searches that share the passes; they are numbered from 0, and each has an
+        entry in `scales` for its metric. A sample places the boundaries of the cells; all points are indexed.
+        """
+        points = materialize(points.withColumn("space", F.col("space").cast("int")))
+        count = points.count()
+        fraction, leaf_size = min(SAMPLE_PER_CELL / layout.cell_points, 1), min(SAMPLE_PER_CELL, layout.cell_points)
+        sample = points.where(is_drawn(fraction, "space", "point_id"))
+        thinned = sample.where(is_drawn(top_sample / max(count, 1), "space", "point_id"))
+        top = collect_bounded(thinned.select("space", "vector"), 2 * top_sample, "sampled points")
+        vectors, spaces = as_matrix(top["vector"], dimensions), top["space"].to_numpy()
+        tree = CellTree.grow([vectors[spaces == space] for space in range(len(scales))], leaf_size)
+        if fraction * count > top_sample:
+            tree = _divided_further(tree, sample, dimensions, leaf_size)
+        placed, boxes = points.withColumn("cell", _cell(tree, dimensions)).drop("space"), None
+        if tree.has_cuts:
+            placed = materialize(placed)
+            boxes = _bounding_boxes(placed, tree, dimensions)
+        return cls(PlacedPoints.of(placed, count, dimensions, scales, layout), tree, boxes)
+
+    def search(self, queries: DataFrame, k: int, power: int = 2) -> DataFrame:
+        """The `k` nearest points of each query: a `space`, a bigint `query_id` unique in it, and a `vector`.
+
+        Gives `space`, `query_id`, the point's columns, `distance` and `place`, partitioned by `query_id`;
+        ties go to the smaller `point_id`. The queries are read a few times, so they should be cheap to compute.
+        """
+        # The two sides of a cogroup meet only if their keys have the same type.
+        queries = queries.select(F.col("space").cast("int"), "query_id", "vector")
+        count = queries.count()
+        at_home = queries.withColumns({"cell": _cell(self.tree, self.placed.dimensions), "radius": F.lit(np.inf)})
+        if self.boxes is None:
+            return nearest_matches(self.placed.visit(at_home, count, k, power), k)
+        first = materialize(self.placed.visit(at_home, count, k, power, broadcast_model((self.tree, self.boxes))))
+        visits = first.withColumn("cell", F.explode("next_cells")).select(*at_home.columns)
+        further = self.placed.visit(visits, count, k, power)
+        return nearest_matches(first.where("next_cells IS NULL").unionByName(further), k)
+
+
+def nearest_matches(matches: DataFrame, k: int) -> DataFrame:
+    """Of the matches from all of a query's visits, the `k` nearest with their `place`."""
+    found = matches.drop("vector", "radius", "next_cells")
+    by_query = found.repartition(shuffle_width(matches.sparkSession), "query_id")
+    return first_rows(by_query, QUERY_KEY, ["distance", "point_id"], k)
+
+
+def is_drawn(fraction: float, *key: str) -> Column:
+    """A repeatable random choice of about this fraction of the rows."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 1) < fraction * 2.0**63
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """A column of vectors as one row per vector."""
+    return np.asarray(pc.list_flatten(vectors), dtype=float).reshape(-1, dimensions)
 
 
 def inverse_distance_mean(value: Column) -> Column:
@@ -225,13 +215,26 @@ def _divided(
     )
 
 
-def _drawn(fraction: float, *key: str) -> Column:
-    """A repeatable random choice of about this fraction of the rows."""
-    return F.shiftrightunsigned(F.xxhash64(*key), 1) < fraction * 2.0**63
+def _divided_further(top: CellTree, sample: DataFrame, dimensions: int, leaf_size: int) -> CellTree:
+    """Grow a subtree from the sample's points in each leaf of `top`, a task at a time, and graft them all on."""
 
+    def grow(key: tuple, points: pa.Table) -> pa.Table:
+        subtree = CellTree.grow([as_matrix(points["vector"], dimensions)], leaf_size)
+        nodes = np.arange(len(subtree.child))
+        return pa.table({"leaf": np.full_like(nodes, key[0].as_py()), "node": nodes, **vars(subtree)})
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors), dtype=float).reshape(-1, dimensions)
+    leaves = sample.select(_cell(top, dimensions).alias("leaf"), "vector").groupBy("leaf")
+    grown = leaves.applyInArrow(grow, "leaf long, node long, axis long, threshold double, child long")
+    table = collect_bounded(grown, 2 * MAX_CELLS, "nodes").sort_by([("leaf", "ascending"), ("node", "ascending")])
+    leaf, node, axis, threshold, child = (column.to_numpy() for column in table.columns)
+    # A subtree's root takes its leaf's place, and its other nodes are appended in their order.
+    is_root = node == 0
+    child = np.where(child == LEAF, LEAF, child - node + len(top.child) - 1 + np.cumsum(~is_root))
+    grafted = []
+    for upper, lower in zip(vars(top).values(), (axis, threshold, child), strict=True):
+        grafted.append(np.concatenate([upper, lower[~is_root]]))
+        grafted[-1][leaf[is_root]] = lower[is_root]
+    return CellTree(*grafted)
 
 
 def _bounding_boxes(placed: DataFrame, tree: CellTree, dimensions: int) -> Boxes:
@@ -240,15 +243,16 @@ def _bounding_boxes(placed: DataFrame, tree: CellTree, dimensions: int) -> Boxes
         for extreme in ("min", "max")
     ]
     cells = collect_bounded(placed.groupBy("cell").agg(*corners), MAX_CELLS, "cells")
-    return tree.boxes(cells["cell"].to_numpy(), _matrix(cells["min"], dimensions), _matrix(cells["max"], dimensions))
+    return tree.boxes(cells["cell"].to_numpy(), *(as_matrix(cells[corner], dimensions) for corner in ("min", "max")))
 
 
 def _cell(tree: CellTree, dimensions: int) -> Column:
     if not tree.has_cuts:
         return F.col("space")
+    cells = broadcast_model(tree)
 
     @F.arrow_udf("int")
     def locate(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.locate(_matrix(vectors, dimensions), spaces.to_numpy()))
+        return pa.array(cells().locate(as_matrix(vectors, dimensions), spaces.to_numpy()))
 
     return locate("space", "vector")

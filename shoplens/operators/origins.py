@@ -17,6 +17,8 @@ from shoplens.operators.joins import Dimension
 OTHER = "Other"
 # Hyphens are left alone because they occur inside country names.
 SEPARATORS = "/,;|"
+# Other ways in which origins are commonly split, to measure what the choice of separators does to the counts.
+SEPARATORS_BY_USE = {"cleaning": SEPARATORS, "analysis": "/,;", "encoding": "/,-"}
 # Spark searches a map entry by entry, so a longer alias table is better joined.
 MAX_INLINED_ALIASES = 2_000
 
@@ -40,7 +42,9 @@ def origin_labeller(df: DataFrame, aliases: DataFrame) -> Callable[[DataFrame],
     if labels.is_small:
         return labels.attach
     known = aliases.select("spelling", "country").take(MAX_INLINED_ALIASES + 1)
-    return partial(_label_in_place, dict(known)) if len(known) <= MAX_INLINED_ALIASES else labels.attach
+    if len(known) <= MAX_INLINED_ALIASES:
+        return partial(_label_in_place, dict(known))
+    return partial(labels.attach, demand=df)
 
 
 def with_countries(df: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -59,6 +63,20 @@ def unknown_spellings(df: DataFrame, aliases: DataFrame) -> DataFrame:
     return pieces.groupBy("spelling").agg(F.sum("count").alias("mentions")).join(aliases, "spelling", "left_anti")
 
 
+def counts_by_separators(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per country, its rows under each of `SEPARATORS_BY_USE`, and the `disputed` ones that have it under only some."""
+    origins = df.groupBy("origin").count().withColumn("text", normalize_text(F.col("origin")))
+    splits = F.array(*(split_list(F.col("text"), separators) for separators in SEPARATORS_BY_USE.values()))
+    ways = origins.select("origin", "count", F.posexplode(splits).alias("way", "pieces"))
+    pieces = ways.withColumn("spelling", F.explode_outer("pieces")).join(aliases, "spelling", "left")
+    labels = pieces.fillna(OTHER, "country")
+    found = labels.groupBy("origin", "count", "country").agg(F.collect_set("way").alias("ways"))
+    counted = {f"by_{use}": F.array_contains("ways", way) for way, use in enumerate(SEPARATORS_BY_USE)}
+    counted["disputed"] = F.size("ways") < len(SEPARATORS_BY_USE)
+    totals = [F.sum(F.col("count") * holds.cast("int")).alias(name) for name, holds in counted.items()]
+    return found.groupBy("country").agg(*totals)
+
+
 def _pieces() -> Column:
     return split_list(normalize_text(F.col("origin")), SEPARATORS)
 

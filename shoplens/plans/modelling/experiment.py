@@ -1,35 +1,37 @@
-"""Running models on one train/test split, saving what each of them found, and comparing them."""
+"""Running models on one train/test split, keeping them and what they found, and comparing them."""
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.columns import ROW_ID, TARGET
+from shoplens.columns import ROW_ID, quoted
 from shoplens.execution import concurrently, local_frame, shared
 from shoplens.ml import metrics, nearest, support_vector, trees
+from shoplens.ml.early_stopping import EARLY_STOPPED, LearningCurve, boost_until_stalled
 from shoplens.ml.elastic_net import FULL_GRID, SEGMENT_GRID, LinearModel, train_elastic_net
 from shoplens.ml.metrics import ALL, HIGH, LOW, PREDICTED, TRUTH
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, Trainer
 from shoplens.ml.segments import segment_of
-from shoplens.ml.selection import importance_table, ranked
+from shoplens.ml.selection import importance_table, random_settings, ranked
+from shoplens.ml.storage import load_model, save_model
 from shoplens.operators.encoding import conform_columns
-from shoplens.operators.features import LEAKING_FEATURES
 from shoplens.operators.splitting import TEST, TRAIN
+from shoplens.plans.options import DEFAULTS, Options
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.schemas import TABLES
 
 log = logging.getLogger(__name__)
 
 FULL_SEARCH_SETTING = "spark.shoplens.fullSearch"
+FULL_DRAWS, NARROW_DRAWS = 10, 2
 # Cross-validation needs a row in each of five folds.
 MIN_TRAIN_ROWS = 5
 # Each model's search runs several fits of its own at once.
 MODELS_AT_ONCE = 3
-TOP_FEATURES = 10
 SELECTED_FEATURES = 20
 
 
@@ -37,41 +39,58 @@ SELECTED_FEATURES = 20
 class Recipe:
     """A trainer, its whole search space, and the part of it that is searched unless the whole is asked for.
 
-    It learns from all features but those `without`, or from just the `best` by a forest's ranking.
+    A search that `is_random` tries only some settings of that space. The model learns from all features but those
+    `without`, or from just the `best` by a forest's ranking. With `first_fit`, boosting that stops early ranks the
+    segment's features alongside.
     """
 
     trainer: Trainer
     settings: Sequence
     narrowed: Sequence | None = None
+    is_random: bool = False
     without: tuple[str, ...] = ()
     best: int | None = None
+    first_fit: bool = False
 
 
 RECIPES = {
     (ALL, "elastic_net"): Recipe(train_elastic_net, FULL_GRID),
-    (ALL, "random_forest"): Recipe(trees.train_forest, trees.FULL_FOREST_SEARCH, trees.FOREST_SEARCH),
-    # The two left out repeat what reputation_score and video_count say, and only dilute the importances.
+    (ALL, "random_forest"): Recipe(trees.train_forest, trees.FOREST_GRID, trees.NARROW_FOREST_GRID),
     (ALL, "gradient_boosting"): Recipe(
-        trees.train_boosting, trees.FULL_BOOSTING_SEARCH, trees.BOOSTING_SEARCH, without=("review_count", "has_video")
+        trees.train_boosting,
+        trees.BOOSTING_GRID,
+        trees.NARROW_BOOSTING_GRID,
+        is_random=True,
+        # These two repeat what reputation_score and video_count say, and only dilute the importances.
+        without=("review_count", "has_video"),
+        first_fit=True,
     ),
     (LOW, "boosting"): Recipe(
-        trees.train_leaf_limited_boosting, trees.FULL_LEAF_LIMITED_SEARCH, trees.LEAF_LIMITED_SEARCH
+        trees.train_leaf_limited_boosting, trees.LEAF_LIMITED_GRID, trees.NARROW_LEAF_LIMITED_GRID, is_random=True
     ),
     (LOW, "support_vector"): Recipe(
         support_vector.train_support_vector, support_vector.FULL_SEARCH, support_vector.SEARCH, best=SELECTED_FEATURES
     ),
     (LOW, "neighbours"): Recipe(nearest.train_neighbours, nearest.SEARCH, best=40),
     (HIGH, "elastic_net"): Recipe(partial(train_elastic_net, drop_weakest=True), SEGMENT_GRID),
-    (HIGH, "forest"): Recipe(trees.train_pruned_forest, trees.FULL_FOREST_SEARCH, trees.FOREST_SEARCH),
-    (HIGH, "boosting"): Recipe(trees.train_pruned_boosting, trees.FULL_PRUNED_BOOSTING_SEARCH, trees.BOOSTING_SEARCH),
+    (HIGH, "forest"): Recipe(trees.train_pruned_forest, trees.PRUNED_FOREST_GRID, trees.NARROW_FOREST_GRID),
+    (HIGH, "boosting"): Recipe(
+        trees.train_pruned_boosting,
+        trees.PRUNED_BOOSTING_GRID,
+        trees.NARROW_BOOSTING_GRID,
+        is_random=True,
+        first_fit=True,
+    ),
 }
+# The fits that only rank a segment's features.
+RANKERS = {"forest": trees.RANKING_FOREST, "first_fit": EARLY_STOPPED}
 
 
 class Experiment:
-    """Models named by segment and model. Each keeps its predictions and reports in `<out>/<segment>_<model>`.
+    """Models named by segment and model. Each is kept with its predictions and reports in `<out>/<segment>_<model>`.
 
     The leaking features are dropped from both tables, and `test` gets any column of `train` that it lacks.
-    A segment's `samples` and feature `importances` are computed once for all of its models.
+    A segment's `samples`, its forest's `importances` and its `first_fit` are computed once for all of its models.
     """
 
     def __init__(
@@ -79,83 +98,134 @@ class Experiment:
         train: DataFrame,
         test: DataFrame,
         out: OutputFolder,
+        options: Options = DEFAULTS,
         recipes: Mapping[tuple[str, str], Recipe] = RECIPES,
-        ranking: trees.Forest = trees.RANKING_FOREST,
     ):
-        self.train = train.drop(*LEAKING_FEATURES)
-        self.test = conform_columns(test.drop(*LEAKING_FEATURES), self.train)
-        self.out = out
-        self.recipes = recipes
-        self.samples = shared(lambda segment: Samples.of(_rows_of(self.train, segment)))
-        self.importances = shared(lambda segment: trees.rank_by_forest(self.samples(segment), ranking))
+        self.train = train.drop(*options.leaking)
+        self.test = conform_columns(test.drop(*options.leaking), self.train)
+        self.out, self.options, self.recipes = out, options, recipes
+        self.actual = F.col(quoted(options.target))
+        self.samples = shared(self._samples)
+        self.importances = shared(lambda segment: trees.rank_by_forest(self.samples(segment), RANKERS["forest"]))
+        self.first_fit = shared(self._first_fit)
 
-    def fit(self, segment: str, recipe: Recipe) -> Trained:
-        """Train on a segment. One too small to tune on gets the mean of its train rows, 0 without any.
+    def folder(self, segment: str, model: str) -> OutputFolder:
+        """Where a model and its findings are kept."""
+        return self.out.child(f"{segment}_{model}")
 
-        The session setting `spark.shoplens.fullSearch` asks for the recipe's whole search space.
-        """
+    def segment(self, actual: Column) -> Column:
+        """'low' or 'high', by the chosen threshold."""
+        return segment_of(actual, self.options.high_from)
+
+    def fit(self, segment: str, recipe: Recipe) -> Trained:
+        """Train on a segment. One too small to tune on gets the mean of its train rows, 0 without any."""
         samples = self.samples(segment)
         if samples.size < MIN_TRAIN_ROWS:
             log.warning("Segment '%s' has only %d train rows; predicting their mean", segment, samples.size)
             mean = samples.rows.agg(F.avg(LABEL)).first()[0]
             return Trained(LinearModel(mean or 0.0, {}), {"chosen": "mean", "train_rows": samples.size})
-        features = ranked(self.importances(segment))[: recipe.best] if recipe.best else samples.features
-        wants_all = self.out.spark.conf.get(FULL_SEARCH_SETTING, "false").lower() == "true"
-        settings = recipe.settings if wants_all or not recipe.narrowed else recipe.narrowed
-        trained = recipe.trainer(samples.using([name for name in features if name not in recipe.without]), settings)
-        search = {"settings_tried": len(settings), "settings_in_full_search": len(recipe.settings)}
+        features, settings = samples.features, self._settings(recipe)
+        if recipe.best:
+            features = ranked(self.importances(segment))[: self.options.selected_features or recipe.best]
+        used = samples.using([name for name in features if name not in recipe.without])
+        first_fit = partial(self.first_fit, segment) if recipe.first_fit else lambda: None
+        curve, trained = concurrently(self.out.spark, [first_fit, partial(recipe.trainer, used, settings)])
+        search = {"settings_tried": len(settings), "settings_in_full_grid": len(recipe.settings)}
+        if curve:
+            rounds = {"rounds": len(curve.validation_rmse), "best_round": curve.best}
+            search["first_fit"] = rounds | {"ranking": ranked(curve.importances)}
         return replace(trained, choices=search | trained.choices)
 
     def run(self, segment: str, model: str) -> DataFrame:
-        """Train a model and save its predictions of the test rows, unless they are there already."""
-        folder = self._folder(segment, model)
+        """Train and keep a model, and return its predictions of the test rows.
 
-        def train_and_predict() -> DataFrame:
-            trained = self.fit(segment, self.recipes[segment, model])
+        A model that was finished earlier, with the same options and settings to try, is not trained again.
+        """
+        folder, recipe = self.folder(segment, model), self.recipes[segment, model]
+        request = {"options": asdict(self.options), "settings": [asdict(own) for own in self._settings(recipe)]}
+        if folder.is_complete("predictions") and folder.has_finished("request", request):
+            return folder.read("predictions")
+        with folder.working_on("request", request):
+            trained = self.fit(segment, recipe)
+            save_model(trained.model, folder.child("model"))
             folder.report("choices", trained.choices)
-            if trained.importances:
-                folder.write("importances", importance_table(self.out.spark, trained.importances))
-                best = ranked(trained.importances)[:TOP_FEATURES]
-                folder.report("top_features", {name: trained.importances[name] for name in best})
-            return as_predictions(trained.model.transform(_rows_of(self.test, segment)), segment, model)
-
-        predictions = folder.resume("predictions", train_and_predict)
-        if not folder.has_report("test_metrics"):
+            self._keep_importances(folder, trained.importances)
+            scored = trained.model.transform(self._rows_of(self.test, segment))
+            predictions = folder.write("predictions", self.as_predictions(scored, segment, model))
             scores = metrics.compare_on_both_scales(predictions, keys=()).first().asDict()
             folder.report("test_metrics", scores | {"mse": scores["rmse"] and scores["rmse"] ** 2})
         return predictions
 
-    def run_all(self, models: list[tuple[str, str]]) -> DataFrame:
-        """Run models side by side and return all their saved predictions."""
-        concurrently(self.out.spark, [partial(self.run, *model) for model in models], MODELS_AT_ONCE)
-        return self.saved_predictions(models)
+    def run_all(self, models: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+        """Run side by side those of `models` whose segment has enough train rows, and return which these are."""
+        sizes = self.segment_sizes()
+        usable = [model for model in models if sizes[model[0]][TRAIN] >= MIN_TRAIN_ROWS]
+        if skipped := [model for model in models if model not in usable]:
+            log.warning("Too few train rows for %s", skipped)
+        # Boosting takes the most steps in a row, so it starts first.
+        longest_first = sorted(usable, key=lambda model: not self.recipes[model].is_random)
+        concurrently(self.out.spark, [partial(self.run, *model) for model in longest_first], MODELS_AT_ONCE)
+        return usable
 
-    def saved_predictions(self, models: list[tuple[str, str]]) -> DataFrame:
+    def saved_predictions(self, models: Sequence[tuple[str, str]]) -> DataFrame:
         """The finished prediction files of `models`; missing ones are reported and skipped."""
-        folders = {model: self._folder(*model) for model in models}
+        folders = {model: self.folder(*model) for model in models}
         missing = [model for model, folder in folders.items() if not folder.is_complete("predictions")]
         if missing:
             log.warning("No saved predictions for %s", missing)
         paths = [folder.path("predictions") for model, folder in folders.items() if model not in missing]
         return self.out.spark.read.schema(TABLES["saved_predictions"]).parquet(*paths)
 
+    def saved_importances(self, segment: str, model: str) -> dict[str, float]:
+        """The importances that a model or the 'first_fit' left; none if it wasn't fitted."""
+        folder = self.folder(segment, model)
+        return dict(folder.read("importances").drop("place").collect()) if folder.is_complete("importances") else {}
+
+    def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per row and model of all products or of its segment: `keys`, `segment`, `model`, `actual` and `predicted`.
+
+        Models that aren't kept yet are trained first, and all are then loaded from their folders. A segment that is
+        too small to fit predicts null.
+        """
+        fitted = self.run_all(list(self.recipes))
+
+        def scored_by(segment: str, model: str) -> DataFrame:
+            own = self._rows_of(rows, segment)
+            if (segment, model) in fitted:
+                own = load_model(self.folder(segment, model).child("model")).transform(own)
+            else:
+                own = own.withColumn(PREDICTION, F.lit(None).cast("double"))
+            named = own.select(*keys, F.lit(segment), F.lit(model), self.actual, PREDICTION)
+            # Writing each model's scores on their own lets its trees leave the driver's memory again.
+            scores = named.toDF(*keys, "segment", "model", "actual", "predicted")
+            return self.out.child("scores").write(f"{segment}_{model}", scores)
+
+        scorings = [partial(scored_by, *model) for model in self.recipes]
+        return reduce(DataFrame.union, concurrently(self.out.spark, scorings, MODELS_AT_ONCE))
+
+    def all_rows(self) -> DataFrame:
+        """Run every model; per model and row of its segment: `row_id`, `split`, `actual` and any `predicted`."""
+        saved = self.saved_predictions(self.run_all(list(self.recipes)))
+        predictions = saved.selectExpr(f"sample_id AS {ROW_ID}", "segment", "model", f"{PREDICTED} AS predicted")
+        rows = self.with_train_rows(self.test.select(ROW_ID, self.actual.alias("actual")))
+        in_segments = rows.withColumn("segment", F.explode(F.array(F.lit(ALL), self.segment(F.col("actual")))))
+        models = local_frame(self.out.spark, self.recipes, "segment string, model string")
+        return in_segments.join(F.broadcast(models), "segment").join(predictions, [ROW_ID, "segment", "model"], "left")
+
     def compare_full_models(self) -> DataFrame:
-        """Run the models of all products and compare them on both scales."""
+        """Run the models of all products and compare them on both scales. Too few rows to fit give null metrics."""
         models = [model for model in self.recipes if model[0] == ALL]
-        scores = metrics.compare_on_both_scales(self.run_all(models)).withColumnRenamed("n", "test_rows")
+        scores = metrics.compare_on_both_scales(self.saved_predictions(self.run_all(models)))
         planned = local_frame(self.out.spark, models, "segment string, model string")
-        compared = planned.join(scores, "model", "left").fillna(0, "test_rows").drop("segment", "skipped")
-        return self.out.write("comparison", compared)
+        compared = planned.join(scores.withColumnRenamed("n", "test_rows"), "model", "left")
+        return self.out.write("comparison", compared.fillna(self.test.count(), "test_rows").drop("segment", "skipped"))
 
     def compare_segment_models(self) -> DataFrame:
         """Run the models of low and of high sellers and compare them. A segment too small gets null metrics."""
-        sizes = self.segment_sizes()
+        sizes = {segment: size for segment, size in self.segment_sizes().items() if segment != ALL}
         self.out.report("segment_sizes", sizes)
         models = [model for model in self.recipes if model[0] in sizes]
-        usable = {segment for segment, size in sizes.items() if size[TRAIN] >= MIN_TRAIN_ROWS and size[TEST]}
-        # The last recipes take the most steps in a row, so they start first.
-        self.run_all([model for model in reversed(models) if model[0] in usable])
-        scores = metrics.compare_within_segments(self.saved_predictions(models))
+        scores = metrics.compare_within_segments(self.saved_predictions(self.run_all(models)))
         planned = local_frame(
             self.out.spark,
             [(segment, model, sum(sizes[segment].values()), *sizes[segment].values()) for segment, model in models],
@@ -165,32 +235,48 @@ class Experiment:
         return self.out.write("segment_comparison", compared)
 
     def segment_sizes(self) -> dict[str, dict[str, int]]:
-        """The train and test rows of low and of high sellers."""
-        rows = self.with_train_rows(self.test.select(ROW_ID, F.col(TARGET).alias("actual")))
-        counted = rows.groupBy(segment_of(F.col("actual")), "split").count().collect()
-        counts = {(segment, side): count for segment, side, count in counted}
-        return {segment: {side: counts.get((segment, side), 0) for side in (TRAIN, TEST)} for segment in (LOW, HIGH)}
+        """The train and test rows of low sellers, of high sellers and of all products."""
+        rows = self.with_train_rows(self.test.select(ROW_ID, self.actual.alias("actual")))
+        sizes = {segment: {TRAIN: 0, TEST: 0} for segment in (LOW, HIGH, ALL)}
+        for segment, side, count in rows.groupBy(self.segment(F.col("actual")), "split").count().collect():
+            for counted in {segment or ALL, ALL}:
+                sizes[counted][side] += count
+        return sizes
 
     def with_train_rows(self, scored: DataFrame, segment: str = ALL) -> DataFrame:
         """Scored test rows (`row_id`, `actual`, ...) and the segment's unscored train rows, told apart by `split`."""
-        train = _rows_of(self.train, segment).select(ROW_ID, F.lit(TRAIN).alias("split"), F.col(TARGET).alias("actual"))
-        return train.unionByName(scored.withColumn("split", F.lit(TEST)), allowMissingColumns=True)
+        train = self._rows_of(self.train, segment).select(ROW_ID, F.lit(TRAIN), self.actual)
+        tested = scored.withColumn("split", F.lit(TEST))
+        return train.toDF(ROW_ID, "split", "actual").unionByName(tested, allowMissingColumns=True)
 
-    def _folder(self, segment: str, model: str) -> OutputFolder:
-        return self.out.child(f"{segment}_{model}")
+    def as_predictions(self, scored: DataFrame, segment: str, model: str, *more: str) -> DataFrame:
+        """Scored rows in the layout of a predictions table."""
+        named = scored.select(ROW_ID, F.lit(segment), F.lit(model), self.actual.cast("double"), PREDICTION, *more)
+        return named.toDF("sample_id", "segment", "model", TRUTH, PREDICTED, *more)
 
+    def _rows_of(self, df: DataFrame, segment: str) -> DataFrame:
+        return df if segment == ALL else df.where(self.segment(self.actual) == segment)
 
-def as_predictions(scored: DataFrame, segment: str, model: str, *more: str) -> DataFrame:
-    """Scored rows in the layout of a predictions table."""
-    return scored.select(
-        F.col(ROW_ID).alias("sample_id"),
-        F.lit(segment).alias("segment"),
-        F.lit(model).alias("model"),
-        F.col(TARGET).alias(TRUTH),
-        F.col(PREDICTION).alias(PREDICTED),
-        *more,
-    )
+    def _samples(self, segment: str) -> Samples:
+        rows, options = self._rows_of(self.train, segment), self.options
+        return Samples.of(rows, options.target, leaking=options.leaking, seed=options.seed)
 
+    def _first_fit(self, segment: str) -> LearningCurve | None:
+        """Boosting that stops early, with its importances kept. It needs a row to learn from and one to hold out."""
+        if self.samples(segment).size < 2:
+            return None
+        curve = boost_until_stalled(self.samples(segment), RANKERS["first_fit"])
+        self._keep_importances(self.folder(segment, "first_fit"), curve.importances)
+        return curve
+
+    def _settings(self, recipe: Recipe) -> Sequence:
+        """The settings to try. The session setting `spark.shoplens.fullSearch` asks for the whole search space."""
+        wants_all = self.out.spark.conf.get(FULL_SEARCH_SETTING, "false").lower() == "true"
+        space = recipe.settings if wants_all or not recipe.narrowed else recipe.narrowed
+        draws = self.options.random_settings or (FULL_DRAWS if wants_all else NARROW_DRAWS)
+        return random_settings(space, draws, self.options.seed, varying="depth") if recipe.is_random else space
 
-def _rows_of(df: DataFrame, segment: str) -> DataFrame:
-    return df if segment == ALL else df.where(segment_of(F.col(TARGET)) == segment)
+    def _keep_importances(self, folder: OutputFolder, importances: dict[str, float]) -> None:
+        folder.write("importances", importance_table(self.out.spark, importances))
+        best = ranked(importances)[: self.options.top_features]
+        folder.report("top_features", {name: importances[name] for name in best})

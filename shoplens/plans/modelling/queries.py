@@ -1,129 +1,217 @@
 """Modelling: predicting units sold, ranking features and comparing models. Sales are ln(1 + capped units)."""
 
-from functools import partial
+from dataclasses import asdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.columns import MEASURES, ROW_ID, TARGET
+from shoplens.columns import FLAGS, MEASURES, ROW_ID, TARGET
 from shoplens.execution import concurrently, local_frame, spread
 from shoplens.ml import elastic_net, metrics
-from shoplens.ml.early_stopping import boost_until_stalled
 from shoplens.ml.elastic_net import Moments, Penalty
 from shoplens.ml.metrics import ALL, HIGH, LOW, PREDICTED, TRUTH
-from shoplens.ml.nearest import RECALL
 from shoplens.ml.permutation import permutation_importances
 from shoplens.ml.samples import Samples, feature_array
-from shoplens.ml.segments import GatedModel, segment_of, train_gate
+from shoplens.ml.segments import Gate, GatedModel, train_gate
 from shoplens.ml.selection import importance_table
+from shoplens.operators.clustered_search import nearest_rows
 from shoplens.operators.filling import fill_zeros
-from shoplens.operators.neighbours import nearest_rows
-from shoplens.operators.scaling import Standardizer, cap_and_log
+from shoplens.operators.scaling import Standardizer, cap_and_log, take_logs
 from shoplens.operators.splitting import equal_parts
-from shoplens.plans.inputs import stored_products, typed_columns
-from shoplens.plans.modelling.experiment import RECIPES, SELECTED_FEATURES, Experiment, as_predictions
+from shoplens.plans.collection.assembly import LISTING_KEY
+from shoplens.plans.exploration.queries import type_product_csv
+from shoplens.plans.inputs import restartable_folder, stored_products, typed_columns
+from shoplens.plans.modelling.experiment import RECIPES, SELECTED_FEATURES, Experiment
+from shoplens.plans.modelling.own_files import experiment_on_files, split_into_files
+from shoplens.plans.options import DEFAULTS, Options
+from shoplens.plans.preparation.new_crawl import prepared_new_crawl
 from shoplens.plans.preparation.stages import Preparation
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.tables import read_table
 
 MODERATE_PENALTY = Penalty(alpha=0.01, l1_ratio=0.5)
 SIMILAR_PRODUCTS = 5
-
-
-def train_elastic_net(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+# Predicting the number of reviews. A product has a rating only if it has reviews, so the rating would give them away.
+REVIEW_OPTIONS = Options(
+    target="review_count",
+    leaking=("rating_average",),
+    unscaled=FLAGS,
+    seed=7,
+    test_share=0.25,
+    high_from=1.0,
+    selected_features=8,
+    random_settings=3,
+    top_features=5,
+)
+
+
+def train_elastic_net(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Tune, prune and refit a regularised linear model of sales, and predict the test rows."""
-    return _run(_experiment(spark, data_dir, out_dir), ALL, "elastic_net")
+    return _run(_experiment(spark, data_dir, out_dir, options), ALL, "elastic_net")
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Tune a random forest of sales by cross-validation, and predict the test rows."""
-    return _run(_experiment(spark, data_dir, out_dir), ALL, "random_forest")
+    return _run(_experiment(spark, data_dir, out_dir, options), ALL, "random_forest")
 
 
-def train_gradient_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_gradient_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Tune boosted trees of sales, refit them on all train rows, and predict the test rows."""
-    return _run(_experiment(spark, data_dir, out_dir), ALL, "gradient_boosting")
+    return _run(_experiment(spark, data_dir, out_dir, options), ALL, "gradient_boosting")
 
 
-def train_and_compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_compare_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """The modelling job: train the linear, forest and boosted models on one split and compare them."""
-    return _experiment(spark, data_dir, out_dir).compare_full_models()
+    return _experiment(spark, data_dir, out_dir, options).compare_full_models()
 
 
-def low_segment_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def low_segment_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Predict the sales of low sellers with boosted trees of limited leaf count."""
-    return _run(_experiment(spark, data_dir, out_dir), LOW, "boosting")
+    return _run(_experiment(spark, data_dir, out_dir, options), LOW, "boosting")
 
 
-def low_segment_support_vector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def low_segment_support_vector(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Predict the sales of low sellers with support-vector regression on selected features."""
-    return _run(_experiment(spark, data_dir, out_dir), LOW, "support_vector")
+    return _run(_experiment(spark, data_dir, out_dir, options), LOW, "support_vector")
 
 
-def low_segment_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def low_segment_neighbours(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Predict the sales of low sellers from their most similar training products."""
-    return _run(_experiment(spark, data_dir, out_dir), LOW, "neighbours")
+    return _run(_experiment(spark, data_dir, out_dir, options), LOW, "neighbours")
 
 
-def high_segment_elastic_net(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def high_segment_elastic_net(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Predict the sales of high sellers with an elastic net refitted without its weakest features."""
-    return _run(_experiment(spark, data_dir, out_dir), HIGH, "elastic_net")
+    return _run(_experiment(spark, data_dir, out_dir, options), HIGH, "elastic_net")
 
 
-def high_segment_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def high_segment_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Predict the sales of high sellers with a forest, dropping weak features if that costs little."""
-    return _run(_experiment(spark, data_dir, out_dir), HIGH, "forest")
+    return _run(_experiment(spark, data_dir, out_dir, options), HIGH, "forest")
 
 
-def high_segment_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def high_segment_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Predict the sales of high sellers with boosted trees refitted without their weakest features."""
-    return _run(_experiment(spark, data_dir, out_dir), HIGH, "boosting")
+    return _run(_experiment(spark, data_dir, out_dir, options), HIGH, "boosting")
 
 
-def train_segmented_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_segmented_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """The segmented modelling job: three models of low sellers and three of high sellers, compared."""
-    return _experiment(spark, data_dir, out_dir).compare_segment_models()
-
-
-def segment_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _experiment(spark, data_dir, out_dir, options).compare_segment_models()
+
+
+def score_new_crawl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """The scoring job: predict the sales of every listing of the landed crawl with the nine kept models.
+
+    Each listing is scored by the three models of all products and the three of its segment. The models learn from
+    `raw_products` alone, and a further run on the same `out_dir` only loads them.
+    """
+    experiment = _experiment(spark, data_dir, out_dir, options)
+    preparation = Preparation(experiment.out)
+    return experiment.score(preparation.scaled(prepared_new_crawl(preparation, data_dir)), LISTING_KEY)
+
+
+def train_on_own_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = REVIEW_OPTIONS
+) -> DataFrame:
+    """Split and scale the numbers of `csv_records` into CSV files, and train all nine models from those.
+
+    Measures are logged and nulls count as 0; records without the target are left out. Gives every record once for
+    each model of all products and of its segment.
+    """
+    out = restartable_folder(spark, data_dir, out_dir, "csv_records")
+    typed = type_product_csv(spark, data_dir, out.path("typing")).dropna(subset=options.target)
+    table = take_logs(typed.selectExpr(f"record_id AS {ROW_ID}", *MEASURES, *FLAGS).fillna(0), MEASURES)
+    experiment = experiment_on_files(*split_into_files(table, out, options), out, options)
+    return experiment.all_rows().withColumnRenamed(ROW_ID, "record_id")
+
+
+def compare_feature_importances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """What drives sales: every feature's rank in the linear, forest and boosted models and in the first fit."""
+    experiment = _experiment(spark, data_dir, out_dir, options)
+    models = [model for model in experiment.recipes if model[0] == ALL]
+    if not experiment.run_all(models):
+        experiment.first_fit(ALL)
+
+    def ranking(model: str) -> DataFrame:
+        found = experiment.saved_importances(ALL, model)
+        sizes = {feature: abs(found.get(feature, 0.0)) for feature in experiment.samples(ALL).features}
+        return _ranking(experiment, sizes).select(F.lit(model).alias("model"), "*")
+
+    rankings = map(ranking, [*(name for _, name in models), "first_fit"])
+    return experiment.out.write("feature_rankings", reduce(DataFrame.union, rankings))
+
+
+def segment_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Classify the test rows as low or high sellers without knowing their sales."""
-    experiment = _experiment(spark, data_dir, out_dir)
-    folder, gate = experiment.out.child("gate"), train_gate(experiment.samples(ALL))
-    scored = gate.transform(experiment.test).selectExpr(ROW_ID, f"{TARGET} AS actual", "predicted_segment", "p_high")
-    scored, actual_segment = folder.write("predictions", scored), segment_of(F.col("actual"))
+    experiment = _experiment(spark, data_dir, out_dir, options)
+    folder, gated = experiment.out.child("gate"), _gate(experiment).transform(experiment.test)
+    scored = gated.select(ROW_ID, experiment.actual.alias("actual"), "predicted_segment", "p_high")
+    scored, actual_segment = folder.write("predictions", scored), experiment.segment(F.col("actual"))
     accuracy = F.avg((actual_segment == F.col("predicted_segment")).cast("int"))
     folder.report("test_metrics", {"accuracy": scored.agg(accuracy).first()[0]})
     rows = experiment.with_train_rows(scored)
     return rows.select(ROW_ID, "split", actual_segment.alias("actual_segment"), "predicted_segment", "p_high")
 
 
-def gated_sales_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gated_sales_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """Predict unseen products by routing each through the segment classifier to that segment's elastic net."""
-    experiment = _experiment(spark, data_dir, out_dir)
+    experiment = _experiment(spark, data_dir, out_dir, options)
     fits = [partial(experiment.fit, segment, RECIPES[ALL, "elastic_net"]) for segment in (LOW, HIGH)]
-    gate, low, high = concurrently(spark, [lambda: train_gate(experiment.samples(ALL)), *fits])
+    gate, low, high = concurrently(spark, [partial(_gate, experiment), *fits])
     scored = GatedModel(gate, low.model, high.model).transform(experiment.test)
-    predictions = experiment.out.child("gated").write("predictions", as_predictions(scored, ALL, "gated", "routed_to"))
-    return experiment.with_train_rows(_scored_rows(predictions))
+    predictions = experiment.as_predictions(scored, ALL, "gated", "routed_to")
+    return experiment.with_train_rows(_scored_rows(experiment.out.child("gated").write("predictions", predictions)))
 
 
-def forest_feature_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forest_feature_selection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """All features ranked by a forest's importance for low sellers, with the best twenty selected."""
-    experiment = _experiment(spark, data_dir, out_dir)
-    flags = Preparation(experiment.out).flag_columns()
-    own_names = {column: name for columns in flags.values() for column, name in columns.items()}
-    importances = {own_names.get(column, column): share for column, share in experiment.importances(LOW).items()}
-    return importance_table(spark, importances).withColumn("selected", F.col("place") <= SELECTED_FEATURES)
+    experiment = _experiment(spark, data_dir, out_dir, options)
+    selected = F.col("place") <= (options.selected_features or SELECTED_FEATURES)
+    return _ranking(experiment, experiment.importances(LOW)).withColumn("selected", selected)
 
 
-def boosting_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosting_early_stopping(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """The learning curve of boosting until the validation error stalls; the best model is kept."""
-    experiment = _experiment(spark, data_dir, out_dir)
-    samples, rows = experiment.samples(ALL), []
-    if samples.size > 1:
-        curve, folder = boost_until_stalled(samples), experiment.out.child("early_stopping")
-        curve.model.save(folder.child("model"))
-        folder.write("importances", importance_table(spark, curve.importances))
+    experiment = _experiment(spark, data_dir, out_dir, options)
+    rows = []
+    if curve := experiment.first_fit(ALL):
+        curve.model.save(experiment.folder(ALL, "first_fit").child("model"))
         errors = zip(curve.train_rmse, curve.validation_rmse, strict=True)
         rows = [(number, *pair, number == curve.best) for number, pair in enumerate(errors, 1)]
     return local_frame(spark, rows, "boost_round int, train_rmse double, validation_rmse double, is_best boolean")
@@ -152,12 +240,14 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_importances(Moments.of(samples).fit(MODERATE_PENALTY).model, samples)
 
 
-def approx_nearest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's five most similar products, by the standardised measures other than sales."""
+def approx_nearest_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each product's five most similar products, by the standardised measures but sales, with the recall noted."""
     features = [name for name in MEASURES if name != TARGET]
     points = cap_and_log(typed_columns(spark, data_dir, ROW_ID, *features)).fillna(0)
     points = Standardizer.fit(points, features).transform(points).withColumn("vector", feature_array(features))
-    return nearest_rows(spread(points), len(features), SIMILAR_PRODUCTS, RECALL)
+    neighbours, probing = nearest_rows(spread(points), len(features), SIMILAR_PRODUCTS)
+    OutputFolder.open(spark, out_dir).report("neighbour_search", asdict(probing))
+    return neighbours
 
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -172,15 +262,33 @@ def compare_segment_models(spark: SparkSession, data_dir: str, out_dir: str | No
     return OutputFolder.open(spark, out_dir).write("segment_comparison", metrics.compare_within_segments(predictions))
 
 
+def segmentation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved models of low and of high sellers beat those of all products, on the same test products."""
+    return metrics.gain_from_segments(read_table(spark, data_dir, "saved_predictions"))
+
+
 def prediction_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual sales for every saved model, as cell counts that can be plotted at any size."""
     return metrics.prediction_cells(read_table(spark, data_dir, "saved_predictions"))
 
 
-def _experiment(spark: SparkSession, data_dir: str, out_dir: str | None) -> Experiment:
+def _experiment(spark: SparkSession, data_dir: str, out_dir: str | None, options: Options) -> Experiment:
     preparation = Preparation.restartable(spark, data_dir, out_dir)
-    train, test = preparation.run(stored_products(spark, data_dir), read_table(spark, data_dir, "origin_aliases"))
-    return Experiment(train, test, preparation.out)
+    aliases = read_table(spark, data_dir, "origin_aliases")
+    train, test = preparation.run(stored_products(spark, data_dir), aliases, options)
+    return Experiment(train, test, preparation.out, options)
+
+
+def _gate(experiment: Experiment) -> Gate:
+    return train_gate(experiment.samples(ALL), high_from=experiment.options.high_from)
+
+
+def _ranking(experiment: Experiment, importances: dict[str, float]) -> DataFrame:
+    """The `importance_table`, with each flag under its own name and not that of its stored column."""
+    flags = Preparation(experiment.out).flag_columns()
+    own_names = {column: name for columns in flags.values() for column, name in columns.items()}
+    renamed = {own_names.get(column, column): importance for column, importance in importances.items()}
+    return importance_table(experiment.out.spark, renamed)
 
 
 def _run(experiment: Experiment, segment: str, model: str) -> DataFrame:

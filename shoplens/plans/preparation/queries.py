@@ -12,10 +12,12 @@ from shoplens.operators import features
 from shoplens.operators.encoding import OneHotEncoder
 from shoplens.operators.filling import FILLED_TEXTS, TextFiller, fill_zeros
 from shoplens.operators.imputation import impute_from_neighbours
-from shoplens.operators.origins import countries_text, unknown_spellings, with_countries
+from shoplens.operators.origins import countries_text, counts_by_separators, unknown_spellings, with_countries
 from shoplens.operators.scaling import Caps, MinMaxScaler, Standardizer, cap_and_log, take_logs
 from shoplens.operators.splitting import SEED, TEST, TRAIN, with_split
 from shoplens.plans.inputs import LATEST_CRAWL_FROM, crawled_since, stored_products, typed_columns
+from shoplens.plans.options import DEFAULTS, Options
+from shoplens.plans.preparation.new_crawl import prepared_new_crawl
 from shoplens.plans.preparation.stages import Preparation, fit_origin_encoder
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.tables import read_table
@@ -34,14 +36,22 @@ def build_processed_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     return preparation.with_flag_arrays(preparation.process())
 
 
-def prepare_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_train_test(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
     """All preprocessing, from raw products to scaled train and test rows; a restart continues it."""
     preparation = Preparation.restartable(spark, data_dir, out_dir)
-    train, test = preparation.run(stored_products(spark, data_dir), _aliases(spark, data_dir))
+    train, test = preparation.run(stored_products(spark, data_dir), _aliases(spark, data_dir), options)
     both = train.withColumn("split", F.lit(TRAIN)).union(test.withColumn("split", F.lit(TEST)))
     return preparation.with_flag_arrays(both).selectExpr(ROW_ID, "split", f"* EXCEPT ({ROW_ID}, split)")
 
 
+def prepare_new_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The landed crawl's listings as model inputs, by the imputation, caps and encoding of the earlier crawls."""
+    preparation = Preparation.restartable(spark, data_dir, out_dir)
+    return preparation.with_flag_arrays(prepared_new_crawl(preparation, data_dir))
+
+
 def knn_impute_shop_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing shop reviews, followers and rates, estimated from the five most similar rows."""
     return impute_from_neighbours(typed_columns(spark, data_dir, ROW_ID, *SHOP_METRICS), SHOP_METRICS)
@@ -78,6 +88,11 @@ def unknown_origin_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_spellings(read_table(spark, data_dir, "raw_products"), _aliases(spark, data_dir))
 
 
+def origin_separator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each country's number of products depends on the separators at which origins are split."""
+    return counts_by_separators(read_table(spark, data_dir, "raw_products"), _aliases(spark, data_dir))
+
+
 def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reputation, trust, shop reach, visual, discount and relative-price features of every product."""
     products = typed_columns(spark, data_dir, ROW_ID, CATEGORY, *MEASURES, *FLAGS)
@@ -115,9 +130,11 @@ def origin_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "country string, share double, has_flag boolean")
 
 
-def split_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def split_train_test(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED, test_share: float = 0.2
+) -> DataFrame:
     """A repeatable random split into train, validation and test rows, written with all their columns."""
-    split = with_split(spread(read_table(spark, data_dir, "raw_products")), validation_share=0.2, seed=seed)
+    split = with_split(spread(read_table(spark, data_dir, "raw_products")), test_share, validation_share=0.2, seed=seed)
     return OutputFolder.open(spark, out_dir).write("splits", split, partition_by="split").select(ROW_ID, "split")
 
 

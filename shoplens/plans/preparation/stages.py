@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.columns import CAPPED, CATEGORY, FLAGS, MEASURES, ROW_ID, SHOP_METRICS, TARGET, UNKNOWN, present
+from shoplens.columns import CAPPED, CATEGORY, FLAGS, MEASURES, ROW_ID, SHOP_METRICS, UNKNOWN, present
 from shoplens.execution import concurrently, spread
 from shoplens.operators import encoding, features
 from shoplens.operators.coercion import type_products, without_non_finite
 from shoplens.operators.encoding import MultiLabelEncoder, OneHotEncoder
 from shoplens.operators.filling import ABSENT_MEANS_ZERO, FILLED_TEXTS, TextFiller, fill_zeros
-from shoplens.operators.imputation import neighbour_imputer
+from shoplens.operators.imputation import Donors
 from shoplens.operators.origins import OTHER, countries_text, origin_labeller
 from shoplens.operators.profile import column_counts
 from shoplens.operators.scaling import Caps, MinMaxScaler, take_logs
 from shoplens.operators.splitting import TEST, TRAIN, with_split
 from shoplens.plans.inputs import restartable_folder
+from shoplens.plans.options import DEFAULTS, Options
 from shoplens.sources.outputs import OutputFolder
 
 CLEANED, PROCESSED, FULL = "cleaned", "processed", "full"
 FILLING_STEPS = {"zeros": ABSENT_MEANS_ZERO, "neighbours": SHOP_METRICS, "texts": FILLED_TEXTS}
+# All that cleaning learns comes from these columns.
+LEARNED_FROM = tuple(dict.fromkeys((ROW_ID, "store_id", *CAPPED, *SHOP_METRICS, *FILLED_TEXTS)))
 
 
 @dataclass(frozen=True)
@@ -55,18 +60,44 @@ class Preparation:
         """Reduce the cleaned table to its numbers, add the features, and encode category and origin."""
         return self.out.resume(PROCESSED, lambda: self._processed(self.out.read(CLEANED)))
 
-    def split_and_scale(self) -> tuple[DataFrame, DataFrame]:
-        """The train and test tables, scaled by the train rows' ranges. The unscaled rows are kept as `full`."""
-        if not all(map(self.out.is_complete, (FULL, TRAIN, TEST))):
-            full = with_split(self.out.read(PROCESSED))
-            concurrently(self.out.spark, [lambda: self._write_sides(full), lambda: self.out.resume(FULL, lambda: full)])
+    def split_and_scale(self, options: Options = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+        """The train and test tables, scaled by the train rows' ranges. The unscaled rows are kept as `full`.
+
+        A split that was made with other options is made again.
+        """
+        request = {name: getattr(options, name) for name in ("target", "unscaled", "seed", "test_share")}
+        is_current = self.out.has_finished("split", request)
+        if not (is_current and all(map(self.out.is_complete, (FULL, TRAIN, TEST)))):
+            with self.out.working_on("split", request):
+                full = with_split(self.out.read(PROCESSED), options.test_share, seed=options.seed)
+                unscaled = [options.target, *options.unscaled, *chain(*self.flag_columns().values())]
+                tables = scaled_sides(full, unscaled, self.out) | {FULL: full}
+                missing = [name for name in tables if not (is_current and self.out.is_complete(name))]
+                self.out.write_all({name: partial(tables.get, name) for name in missing})
         return self.out.read(TRAIN), self.out.read(TEST)
 
-    def run(self, raw: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def run(self, raw: DataFrame, aliases: DataFrame, options: Options = DEFAULTS) -> tuple[DataFrame, DataFrame]:
         """All stages, continuing from the last finished table."""
         self.clean(raw, aliases)
         self.process()
-        return self.split_and_scale()
+        return self.split_and_scale(options)
+
+    def transform(self, raw: DataFrame, aliases: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Further raw rows with their `keys` and the columns of the processed table.
+
+        Donors, means, caps, category prices and levels are loaded, not fitted, so the rows don't affect each other.
+        Only the unit of the two rates is decided among them.
+        """
+        products = _with_defaults(type_products(raw))
+        steps = [lambda: Donors.load(self.out).imputer(others=products), partial(_labeller, products, aliases)]
+        imputer, labeller = concurrently(self.out.spark, steps)
+        cleaned = labeller(take_logs(Caps(**self.out.read_report("caps")).transform(imputer(products))))
+        return self._feature_steps(cleaned, keys)["encoded"]
+
+    def scaled(self, processed: DataFrame) -> DataFrame:
+        """Further processed rows, scaled by the stored ranges of the train rows."""
+        scaler = MinMaxScaler(**self.out.read_report("ranges"))
+        return scaler.transform(without_non_finite(processed, as_double=list(scaler.ranges)))
 
     def flag_columns(self) -> dict[str, dict[str, str]]:
         """For `category_flags` and `origin_flags`: each flag's column in the stored tables, and its own name."""
@@ -79,79 +110,94 @@ class Preparation:
         return df
 
     def _cleaned(self, typed: DataFrame, aliases: DataFrame) -> DataFrame:
-        products = fill_zeros(typed).fillna(UNKNOWN, present(typed, ["origin"]))
+        """The products are read twice: for a narrow table on which all steps are fitted, and to apply the steps."""
+        products = _with_defaults(typed)
+        narrow = self.out.write("cleaning_inputs", products.selectExpr(*present(products, LEARNED_FROM)))
         imputed_and_capped = [name for name in CAPPED if name in SHOP_METRICS]
-        # Only the caps of the imputed columns have to wait for another step.
-        imputer, texts, caps, labeller = concurrently(
+
+        def imputer_and_its_caps() -> tuple[Callable[..., DataFrame], Caps]:
+            donors = Donors.of(narrow, present(narrow, SHOP_METRICS))
+            impute, _ = concurrently(self.out.spark, [donors.imputer, partial(donors.save, self.out)])
+            return impute, Caps.fit(impute(narrow), imputed_and_capped)
+
+        (imputer, imputed_caps), texts, caps, labeller = concurrently(
             self.out.spark,
             [
-                lambda: neighbour_imputer(products, present(products, SHOP_METRICS)),
-                lambda: TextFiller.fit(products),
-                lambda: Caps.fit(products.drop(*imputed_and_capped)),
-                lambda: origin_labeller(products, aliases) if "origin" in products.columns else None,
+                imputer_and_its_caps,
+                lambda: TextFiller.fit(narrow),
+                lambda: Caps.fit(narrow.drop(*imputed_and_capped)),
+                lambda: _labeller(narrow, aliases),
             ],
         )
-        caps = Caps(caps.limits | Caps.fit(imputer(products), imputed_and_capped).limits)
+        caps = Caps(caps.limits | imputed_caps.limits)
         self.out.report("caps", asdict(caps))
-        tamed = take_logs(caps.transform(texts.transform(imputer(spread(products)))))
-        if labeller is None:
-            return tamed
-        return labeller(tamed).withColumn("origin", countries_text(F.col("countries"))).drop("unmatched")
+        filled = texts.transform(imputer(spread(products), demand=narrow), demand=narrow)
+        return labeller(take_logs(caps.transform(filled)))
 
     def _processed(self, cleaned: DataFrame) -> DataFrame:
-        numbers = [name for name in cleaned.columns if name in (ROW_ID, *MEASURES, *FLAGS)]
-        categorical = present(cleaned, [CATEGORY, "countries"])
-        reduced = cleaned.selectExpr(*numbers, *categorical, *present(cleaned, ["product_name"]))
-        priced, categories, origins = concurrently(
+        prices = features.category_prices(cleaned)
+        _, categories, origins = concurrently(
             self.out.spark,
             [
-                lambda: features.with_relative_price(reduced),
-                lambda: OneHotEncoder.fit(reduced, CATEGORY) if CATEGORY in categorical else None,
-                lambda: fit_origin_encoder(reduced) if "countries" in categorical else None,
+                lambda: None if prices is None else self.out.write("category_prices", prices),
+                lambda: OneHotEncoder.fit(cleaned, CATEGORY) if CATEGORY in cleaned.columns else None,
+                lambda: fit_origin_encoder(cleaned) if "countries" in cleaned.columns else None,
             ],
         )
-        featured = features.with_title_features(features.with_row_features(priced))
-        added = present(featured, features.NUMERIC_FEATURES + features.TITLE_FEATURES)
-        featured = featured.selectExpr(*numbers, *categorical, *added)
-        encoded = self._encoded(featured, categories, origins).drop(*categorical)
-        steps = {"cleaned": cleaned, "reduced": reduced, "featured": featured, "encoded": encoded}
-        self.out.report("column_counts", {step: len(df.columns) for step, df in steps.items()})
-        return encoded
-
-    def _encoded(self, df: DataFrame, categories: OneHotEncoder | None, origins: MultiLabelEncoder | None) -> DataFrame:
-        """Add one named column per flag, and keep the encoders and the columns' names."""
-        fitted, flag_names, flag_columns = {}, {}, {}
+        fitted, flag_names = {}, {}
         if categories:
-            df = df.withColumn("category_flags", categories.flags())
-            fitted["categories"] = asdict(categories)
-            flag_names["category_flags"] = categories.flag_names
+            fitted["categories"], flag_names["category_flags"] = asdict(categories), categories.flag_names
         if origins:
-            df = df.withColumns({"others": origins.others(), "origin_flags": origins.flags()})
             fitted["origins"] = asdict(origins)
             flag_names["origin_flags"] = [f"origin_{label}" for label in origins.frequent]
-        for array, names in flag_names.items():
-            flag_columns[array] = dict(zip(encoding.storable_names(names), names, strict=True))
-            df = encoding.spread_flags(df, array, list(flag_columns[array]))
+        flag_columns = {
+            array: dict(zip(encoding.storable_names(names), names, strict=True)) for array, names in flag_names.items()
+        }
         self.out.report("encoding", fitted | {"flag_columns": flag_columns})
-        return df
+        steps = self._feature_steps(cleaned, [ROW_ID])
+        self.out.report("column_counts", {step: len(df.columns) for step, df in steps.items()})
+        return steps["encoded"]
 
-    def _write_sides(self, full: DataFrame) -> None:
-        unscaled = {ROW_ID, "split", TARGET, *(name for columns in self.flag_columns().values() for name in columns)}
-        candidates = [name for name in full.columns if name not in unscaled]
-        numbers = without_non_finite(full, as_double=candidates)
-        binary, scaler = concurrently(
-            self.out.spark,
-            [
-                lambda: encoding.binary_columns(numbers, candidates),
-                lambda: MinMaxScaler.fit(numbers.where(F.col("split") == TRAIN), candidates),
-            ],
-        )
-        scaler = MinMaxScaler({name: limits for name, limits in scaler.ranges.items() if name not in binary})
-        self.out.report("binary_columns", {"left_unscaled": binary})
-        self.out.report("ranges", asdict(scaler))
-        scaled = scaler.transform(numbers)
-        train, test = (scaled.where(F.col("split") == side).drop("split") for side in (TRAIN, TEST))
-        self.out.write_all({TRAIN: lambda: train, TEST: lambda: test})
+    def _feature_steps(self, cleaned: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+        """The table after each step from cleaned to encoded, by the stored category prices and encoders."""
+        numbers = [*keys, *(name for name in cleaned.columns if name in (*MEASURES, *FLAGS))]
+        categorical = present(cleaned, [CATEGORY, "countries"])
+        reduced = cleaned.selectExpr(*numbers, *categorical, *present(cleaned, ["product_name"]))
+        prices = self.out.read("category_prices") if self.out.is_complete("category_prices") else None
+        priced = features.with_relative_price(reduced, prices)
+        featured = features.with_title_features(features.with_row_features(priced))
+        added = present(featured, features.NUMERIC_FEATURES + features.TITLE_FEATURES)
+        encoded = featured = featured.selectExpr(*numbers, *categorical, *added)
+
+        stored = self.out.read_report("encoding")
+        if "categories" in stored:
+            encoded = encoded.withColumn("category_flags", OneHotEncoder(**stored["categories"]).flags())
+        if "origins" in stored:
+            origins = MultiLabelEncoder(**stored["origins"])
+            encoded = encoded.withColumns({"others": origins.others(), "origin_flags": origins.flags()})
+        for array, columns in stored["flag_columns"].items():
+            encoded = encoding.spread_flags(encoded, array, list(columns))
+        return {"cleaned": cleaned, "reduced": reduced, "featured": featured, "encoded": encoded.drop(*categorical)}
+
+
+def scaled_sides(full: DataFrame, unscaled: Sequence[str], out: OutputFolder) -> dict[str, DataFrame]:
+    """The train and the test rows of a table with a `split`, scaled by the train rows' ranges, which are kept in `out`.
+
+    The `unscaled` columns stay as they are, and so do those that hold only 0 and 1.
+    """
+    candidates = [name for name in full.columns if name not in {ROW_ID, "split", *unscaled}]
+    numbers = without_non_finite(full, as_double=candidates)
+    binary, scaler = concurrently(
+        out.spark,
+        [
+            lambda: encoding.binary_columns(numbers, candidates),
+            lambda: MinMaxScaler.fit(numbers.where(F.col("split") == TRAIN), candidates),
+        ],
+    )
+    scaler = MinMaxScaler({name: limits for name, limits in scaler.ranges.items() if name not in binary})
+    out.report("binary_columns", {"left_unscaled": binary})
+    out.report("ranges", asdict(scaler))
+    return {side: scaler.transform(numbers).where(F.col("split") == side).drop("split") for side in (TRAIN, TEST)}
 
 
 def fit_origin_encoder(df: DataFrame) -> MultiLabelEncoder:
@@ -159,6 +205,18 @@ def fit_origin_encoder(df: DataFrame) -> MultiLabelEncoder:
     return MultiLabelEncoder.fit(df, "countries", pooled=[OTHER])
 
 
+def _with_defaults(typed: DataFrame) -> DataFrame:
+    return fill_zeros(typed).fillna(UNKNOWN, present(typed, ["origin"]))
+
+
+def _labeller(products: DataFrame, aliases: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The step that adds `countries` and makes `origin` their text; without that column it does nothing."""
+    if "origin" not in products.columns:
+        return lambda rows: rows
+    label = origin_labeller(products, aliases)
+    return lambda rows: label(rows).withColumn("origin", countries_text(F.col("countries"))).drop("unmatched")
+
+
 def _missing_by_column(df: DataFrame) -> dict[str, int]:
     return dict(column_counts(df).select("column_name", "missing").collect())
 

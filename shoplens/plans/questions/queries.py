@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.columns import CATEGORY, ROW_ID, SHOP_METRICS, TARGET
 from shoplens.plans.inputs import typed_columns
-from shoplens.plans.questions import answers, origins, prices, stores, titles, visuals
+from shoplens.plans.questions import answers, charts, origins, prices, stores, titles, visuals
 from shoplens.plans.questions.table import analysis_table
 from shoplens.sources.outputs import OutputFolder
 from shoplens.sources.tables import read_table
@@ -16,6 +16,13 @@ def answer_research_questions(spark: SparkSession, data_dir: str, out_dir: str |
     return answers.answer_questions(*tables, OutputFolder.open(spark, out_dir))
 
 
+def research_chart_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Questions 2, 3 and 5 ready to chart: labelled visual bins, keywords by impact, categories by price effect."""
+    columns = (CATEGORY, "product_name", "price", "rating_average", "image_count", "video_count", TARGET)
+    table = analysis_table(typed_columns(spark, data_dir, *columns))
+    return charts.chart_series(table, OutputFolder.open(spark, out_dir))
+
+
 def origin_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1: the twenty origins with most products and the twenty with the best mean rating."""
     products = typed_columns(spark, data_dir, "origin", "rating_average")

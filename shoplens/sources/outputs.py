@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -96,6 +97,17 @@ class OutputFolder:
         """The facts kept by `report`."""
         return json.loads(files.read_text(self.spark, self.path(f"{name}.json")))
 
+    def has_finished(self, name: str, request: dict) -> bool:
+        """Whether the last work noted as `name` was for this very `request`, and came to its end."""
+        return self.has_report(name) and self.read_report(name) == json.loads(json.dumps(request | {"finished": True}))
+
+    @contextmanager
+    def working_on(self, name: str, request: dict) -> Iterator[None]:
+        """Note the `request` as unfinished while its outputs are being replaced, and as finished afterwards."""
+        self.report(name, request | {"finished": False})
+        yield
+        self.report(name, request | {"finished": True})
+
 
 def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_SUCCESS)

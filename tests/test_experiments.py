@@ -11,7 +11,9 @@ from shoplens.catalog import JOBS
 from shoplens.ml.elastic_net import FULL_GRID, train_elastic_net
 from shoplens.ml.trees import Boosting, Forest
 from shoplens.plans.end_to_end import crawl_to_model_report
-from shoplens.plans.modelling.experiment import FULL_SEARCH_SETTING, RECIPES, Experiment, Recipe
+from shoplens.plans.modelling.experiment import FULL_SEARCH_SETTING, RANKERS, RECIPES, Experiment, Recipe
+from shoplens.plans.modelling.own_files import experiment_on_files
+from shoplens.plans.options import Options
 from tests.support import cut_short, numbered, running_ahead, tuples, written_files
 
 LINEAR = Recipe(train_elastic_net, FULL_GRID, narrowed=FULL_GRID[:2])
@@ -37,17 +39,45 @@ def experiment(spark, out) -> Experiment:
     x = np.append(np.linspace(0, 1.9, 40), [3, 4, 5])
     train = numbered(spark, x=x, flag=x * 0, review_to_sold_ratio=x, quantity_sold=x)
     test = numbered(spark, x=[-1, 1, 4], review_to_sold_ratio=[9, 9, 9], quantity_sold=[0, 1, 4])
-    return Experiment(train, test, out, LINEAR_RECIPES)
+    return Experiment(train, test, out, recipes=LINEAR_RECIPES)
 
 
 def test_segments_clip_predictions_and_skip_what_is_too_small_to_fit(experiment, caplog):
     high, low = tuples(experiment.compare_segment_models())
     assert high == ("high", "linear", 4, 3, 1, None, None, None)
     assert low == pytest.approx(("low", "linear", 42, 40, 2, 0, 0, 1), abs=1e-3)
+    assert "Too few train rows for [('high', 'linear')]" in caplog.text
+    sizes = experiment.out.read_report("segment_sizes")
+    assert sizes == {"low": {"train": 40, "test": 2}, "high": {"train": 3, "test": 1}}
+    assert experiment.saved_predictions(list(LINEAR_RECIPES)[1:]).count() == 2
     assert "No saved predictions for [('high', 'linear')]" in caplog.text
 
 
-def test_a_restart_trains_only_models_without_finished_predictions(experiment, out, session_setting):
+def test_too_few_rows_for_any_model_give_null_metrics(experiment, out):
+    tiny = Experiment(experiment.train.where("row_id < 3"), experiment.test, out, recipes=LINEAR_RECIPES)
+    assert tuples(tiny.compare_full_models()) == [("linear", 3, *[None] * 6)]
+
+
+def test_further_rows_are_scored_by_the_kept_models_of_their_segment(spark, experiment, out):
+    rows = numbered(spark, x=[1.5, 3], flag=[0, 0], quantity_sold=[1, 2])
+    scored = [row[1:] for row in tuples(experiment.score(rows, ["row_id"]).drop("model"))]
+    expected = [("all", 1, 1.5), ("low", 1, 1.5), ("all", 2, 3), ("high", 2, None)]
+    assert scored == [pytest.approx(row, abs=1e-3) for row in expected]
+    kept = written_files(out.path("all_linear"))
+    assert experiment.score(rows, ["row_id"]).count() == 4 and written_files(out.path("all_linear")) == kept
+
+
+def test_any_pair_of_csv_files_can_be_modelled(tmp_path, out):
+    lines = ["width,the.answer,hint", *(f"{number},{3 * number},{3 * number}" for number in range(20)), "7,n/a,0"]
+    (tmp_path / "train.csv").write_text("\n".join(lines))
+    (tmp_path / "test.csv").write_text("the.answer,width\n90,30\n")
+    options = Options(target="the.answer", leaking=("hint",))
+    experiment = experiment_on_files(str(tmp_path / "train.csv"), str(tmp_path / "test.csv"), out, options)
+    assert experiment.run("all", "elastic_net").first()[3:] == pytest.approx((90, 90), rel=1e-3)
+    assert out.read_report("all_elastic_net/choices")["features"] == ["width"]
+
+
+def test_a_restart_trains_only_what_is_unfinished_or_searched_differently(experiment, out, session_setting):
     experiment.run("all", "linear")
     finished = written_files(out.root)
     experiment.run("all", "linear")
@@ -55,6 +85,10 @@ def test_a_restart_trains_only_models_without_finished_predictions(experiment, o
     assert out.read_report("all_linear/choices")["settings_tried"] == 2
 
     cut_short(out.path("all_linear/predictions"))
+    assert experiment.run("all", "linear").count() == 3
+    scores = out.read_report("all_linear/test_metrics")
+    assert (scores["n"], scores["mse"], scores["mae"]) == pytest.approx((3, 1 / 3, 1 / 3), abs=1e-3)
+
     session_setting(FULL_SEARCH_SETTING, "true")
     assert experiment.run("all", "linear").count() == 3
     assert out.read_report("all_linear/choices")["settings_tried"] == 88
@@ -71,15 +105,22 @@ def few_trees() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         for name, recipe in RECIPES.items():
             patch.setitem(RECIPES, name, replace(recipe, narrowed=small.get(type(recipe.settings[0]), recipe.narrowed)))
+        patch.setitem(RANKERS, "forest", replace(RANKERS["forest"], trees=10))
+        patch.setitem(RANKERS, "first_fit", replace(RANKERS["first_fit"], rounds=4))
         yield
 
 
 @pytest.fixture(scope="module")
-def model_results(request, spark, medium_dir, tmp_path_factory, few_trees):
+def models_dir(spark, medium_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("models"))
     JOBS["prepare_train_test"](spark, medium_dir, folder)
-    with running_ahead(request, lambda name: JOBS[name](spark, medium_dir, folder).toArrow().to_pandas()) as results:
-        yield results
+    return folder
+
+
+@pytest.fixture(scope="module")
+def model_results(request, spark, medium_dir, models_dir, few_trees):
+    with running_ahead(request, lambda name: JOBS[name](spark, medium_dir, models_dir).toArrow().to_pandas()) as ran:
+        yield ran
 
 
 @pytest.mark.parametrize("name", LEAST_R_SQUARED)
@@ -105,6 +146,31 @@ def test_reviews_matter_most_for_low_sellers(model_results, name):
     assert ranking["selected"].sum() == 20
 
 
+def test_kept_models_rank_their_features_and_score_a_new_crawl(spark, medium_dir, models_dir, few_trees):
+    ranks = JOBS["compare_feature_importances"](spark, medium_dir, models_dir).toArrow().to_pandas()
+    by_model = ranks.pivot(index="feature", columns="model", values="importance")
+    assert list(by_model) == ["elastic_net", "first_fit", "gradient_boosting", "random_forest"]
+    assert (by_model >= 0).all(axis=None) and list(by_model.sum()[1:]) == pytest.approx([1, 1, 1])
+    assert by_model["gradient_boosting"]["review_count"] == 0 < by_model["first_fit"]["review_count"]
+
+    scores = JOBS["score_new_crawl"](spark, medium_dir, models_dir).toArrow().to_pandas()
+    assert set(scores.groupby(["category_id", "page", "list_position"]).size()) == {6}
+    for (segment, _), own in scores.groupby(["segment", "model"]):
+        r_squared = 1 - ((own.predicted - own.actual) ** 2).mean(skipna=False) / own.actual.var(ddof=0)
+        assert own.predicted.corr(own.actual) >= 0.3 and r_squared >= {"all": 0.75, "high": 0.65, "low": -1}[segment]
+
+
+def test_all_nine_models_follow_the_options_of_a_run_on_own_files(spark, small_dir, out, few_trees):
+    rows = JOBS["train_on_own_files"](spark, small_dir, out.root).toArrow().to_pandas()
+    assert list(rows) == ["record_id", "segment", "model", "split", "actual", "predicted"]
+    assert set(rows.groupby(["record_id", "split"]).size()) == {6}
+    assert (rows["split"] == "test").sum() == 6 * np.ceil(len(rows) / 6 / 4) == rows["predicted"].notna().sum()
+    assert rows.query("segment == 'low'")["actual"].max() < 1 <= rows.query("segment == 'high'")["actual"].min()
+    features = out.read_report("low_neighbours/choices")["features"]
+    assert len(features) == 8 and not {"rating_average", "review_count", "row_id"} & set(features)
+    assert len(out.read_report("high_forest/top_features")) == len(out.read_report("high_first_fit/top_features")) == 5
+
+
 def test_from_landed_responses_to_a_report_and_a_restart(spark, small_dir, out, few_trees):
     report = tuples(crawl_to_model_report(spark, small_dir, out.root))
     assert {row[0] for row in report} == {"collection", "columns", "questions", "models", "segment models"}

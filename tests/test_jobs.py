@@ -1,6 +1,7 @@
 """What the exploration, preparation and analysis jobs write, and how they cope with absent columns."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,15 +9,17 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shoplens.__main__ import main
+from shoplens.catalog import JOBS
+from shoplens.execution import concurrently
 from shoplens.plans.exploration import queries as exploration
 from shoplens.plans.exploration.reports import explore
-from shoplens.plans.preparation.queries import prepare_train_test
+from shoplens.plans.preparation.queries import prepare_new_crawl, prepare_train_test
 from shoplens.plans.preparation.stages import Preparation
 from shoplens.sources.csv_files import read_csv_as_text
 from shoplens.sources.schemas import PRODUCT_FIELDS
 from shoplens.sources.tables import read_table
 from shoplens.sql_specs import load_spec
-from tests.support import cut_short, numbered, product, run_sql, tuples, write_tables, written_files
+from tests.support import assert_same_rows, cut_short, numbered, product, run_sql, tuples, write_tables, written_files
 
 
 def test_model_inputs_are_the_processed_rows_scaled_by_the_train_rows(spark, odd_dir, out):
@@ -44,6 +47,51 @@ def test_model_inputs_are_the_processed_rows_scaled_by_the_train_rows(spark, odd
     assert {name: written_files(out.path(name)) for name in finished} == finished
 
 
+def test_the_split_follows_its_options_also_in_a_folder_that_holds_another(spark, odd_dir, out):
+    before = prepare_train_test(spark, odd_dir, out.root).toArrow().to_pandas()
+    cleaned = written_files(out.path("cleaned"))
+    options = ["--option=test_share=0.5", "--option=seed=7", "--option=unscaled=price,image_count"]
+    main(["prepare_train_test", "--data", odd_dir, "--out", out.root, *options])
+    test = out.read("test").toArrow().to_pandas()
+    assert len(test) == math.ceil(len(before) / 2) and test["price"].max() > 2
+    assert not set(before.query("split == 'test'")["row_id"]) <= set(test["row_id"])
+    assert written_files(out.path("cleaned")) == cleaned
+
+
+def test_stored_steps_turn_raw_rows_into_processed_ones_whatever_comes_with_them(spark, odd_dir, out):
+    listings = prepare_new_crawl(spark, odd_dir, out.root)
+    processed = run_sql(load_spec("build_processed_table"), odd_dir)
+    assert listings.columns == ["category_id", "page", "list_position", *processed.column_names[1:]]
+    assert listings.count() == run_sql(load_spec("collect_raw_products"), odd_dir).num_rows
+
+    preparation, aliases = Preparation(out), read_table(spark, odd_dir, "origin_aliases")
+    stranger = product(-(2**62), category_root_name="Unseen", price=1e30, origin="Atlantis", return_rate="1%")
+    raw = read_table(spark, odd_dir, "raw_products").where("row_id % 2 = 0")
+    raw = raw.union(spark.createDataFrame([stranger], raw.schema))
+    found = preparation.with_flag_arrays(preparation.transform(raw, aliases, ["row_id"])).toArrow().sort_by("row_id")
+    assert_same_rows(found[1:], processed.filter(processed["row_id"].to_numpy() % 2 == 0))
+    unseen = found.to_pylist()[0]
+    assert (sum(unseen["category_flags"]), unseen["price_vs_category"], unseen["others"]) == (0, None, 1)
+    assert unseen["price"] == pytest.approx(processed["price"].to_pandas().max())
+
+
+def test_every_job_leaves_the_reports_that_it_promises(spark, odd_dir, out):
+    names = ("type_product_csv", "answer_research_questions", "encode_origins", "build_processed_table")
+    concurrently(spark, [partial(JOBS[name], spark, odd_dir, out.root) for name in names])
+    stated = {"rejected_records": "rejected_csv_records", "coercion_losses": "coercion_loss_report"}
+    stated |= {name: name for name in ("origin_rankings", "keyword_rating_impact", "sales_by_title_length")}
+    for table, spec in stated.items():
+        assert_same_rows(out.read(table).toArrow(), run_sql(load_spec(spec), odd_dir))
+
+    strengths = run_sql(load_spec("price_sensitivity_by_category"), odd_dir)["strength"].to_pylist()
+    strong = strengths.count("strong")
+    assert out.read_report("price_sensitive_categories") == {"strong": strong, "not_strong": len(strengths) - strong}
+    for country, share, has_flag in run_sql(load_spec("origin_label_shares"), odd_dir).to_pandas().to_numpy():
+        assert out.read_report("origin_shares")[country] == {"share": pytest.approx(share), "kept": has_flag}
+    counts = out.read_report("column_counts")
+    assert (counts["cleaned"], counts["featured"], counts["encoded"]) == (31, 29, len(out.read("processed").columns))
+
+
 def test_preparation_skips_the_rules_of_absent_columns(spark, odd_dir, out):
     raw = numbered(spark, price=[1, 2, 3, 4, math.nan], quantity_sold=[0, 5, math.nan, 2, 9])
     train, test = Preparation(out).run(raw, read_table(spark, odd_dir, "origin_aliases"))

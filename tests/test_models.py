@@ -1,5 +1,7 @@
 """Each trainer on planted data, against a plain implementation or by its accuracy on unseen rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -12,9 +14,10 @@ from shoplens.ml.early_stopping import BoostedTrees, boost_until_stalled
 from shoplens.ml.elastic_net import Moments, Penalty, train_elastic_net
 from shoplens.ml.nearest import Neighbours, train_neighbours
 from shoplens.ml.permutation import permutation_importances
-from shoplens.ml.samples import PARTS, Samples
+from shoplens.ml.samples import PARTS, Samples, Trained
 from shoplens.ml.segments import train_gate
-from shoplens.ml.selection import without_weakest
+from shoplens.ml.selection import random_settings, without_weakest
+from shoplens.ml.storage import load_model, save_model
 from shoplens.ml.support_vector import KERNELS, SupportVector, train_support_vector, tune_support_vector
 from shoplens.ml.trees import Boosting, Forest
 from tests.support import numbered, tuples
@@ -92,6 +95,95 @@ def test_elastic_net_keeps_only_the_features_that_its_penalty_leaves(samples):
     assert (trained.choices["chosen"]["alpha"], trained.choices["features"]) == (0.2, ["strong", "weak"])
 
 
+def wide_samples(spark, weights: list[float], noise: float) -> Samples:
+    """Features f00, f01, ... that add up to the label with these weights."""
+    random = np.random.default_rng(11)
+    x = random.normal(size=(len(weights), 300))
+    columns = {f"f{number:02d}": values for number, values in enumerate(x)}
+    rows = numbered(spark, **columns, quantity_sold=weights @ x + random.normal(0, noise, 300))
+    return Samples.of(rows, part=F.col("row_id") % PARTS)
+
+
+def test_the_weakest_quarter_of_an_elastic_net_is_dropped_on_request(spark):
+    trained = train_elastic_net(wide_samples(spark, list(range(16, 0, -1)), 0.1), [Penalty(0.001, 0.5)], True)
+    assert set(trained.choices["features"]) == set(trained.model.weights) == {f"f{number:02d}" for number in range(12)}
+
+
+@pytest.mark.parametrize(("minor_weight", "noise", "features_used"), [(0.0, 1.0, 10), (0.1, 0.01, 20)])
+def test_support_vectors_drop_minor_features_only_if_that_helps(spark, minor_weight, noise, features_used):
+    wide = wide_samples(spark, [1.0] * 10 + [minor_weight] * 10, noise)
+    choices = train_support_vector(wide, [SupportVector(1, 0.01, "linear")]).choices
+    before, after = choices["cv_mse_before_refinement"], choices["cv_mse_after_refinement"]
+    assert len(choices["features"]) == features_used and before != after and choices["cv_mse"] == min(before, after)
+
+
+def test_support_vectors_take_more_passes_for_a_finer_tolerance(samples):
+    settings = [SupportVector(10, 0.1, "radial")]
+    rough, fine = (tune_support_vector(samples, settings, 30, tolerance).choices for tolerance in (0.1, 1e-4))
+    assert rough["tried"][0]["passes"] < fine["tried"][0]["passes"] and fine["landmarks"] == 30
+
+
+@pytest.mark.parametrize(
+    ("full", "pruned", "used"),
+    [(0.5, 0.491, "pruned"), (0.5, 0.489, "full"), (-1, -1.01, "pruned"), (-1, -1.03, "full")],
+)
+def test_a_pruned_forest_may_lose_two_percent(full, pruned, used):
+    chosen = trees.pruned_unless_worse(Trained("full", {"cv_r2": full}), Trained("pruned", {"cv_r2": pruned}))
+    assert chosen.model == chosen.choices["used"] == used
+
+
+def test_pruned_trees_are_fitted_again_without_the_weakest_fifth(spark):
+    wide = wide_samples(spark, [0.0] * 4 + [1.0] * 16, 0.1)
+    boosted = trees.train_pruned_boosting(wide, [Boosting(rounds=3, rate=0.5, depth=6)])
+    assert boosted.model.fitted.numFeatures == len(boosted.choices["features"]) == 16
+    forest = trees.train_pruned_forest(wide, [Forest(trees=30, depth=4)])
+    assert forest.model.fitted.numFeatures == {"pruned": 16, "full": 20}[forest.choices["used"]]
+    assert forest.choices["full_cv_r2"] != forest.choices["pruned_cv_r2"]
+
+
+def test_narrow_searches_lie_in_their_grids_vary_depth_and_are_fitted_as_reported():
+    assert set(trees.NARROW_FOREST_GRID) <= set(trees.PRUNED_FOREST_GRID) and len(trees.FOREST_GRID) == 48
+    assert [(forest.depth, forest.min_split_rows) for forest in trees.NARROW_FOREST_GRID] == [(10, 2), (20, 5)]
+    assert set(trees.NARROW_BOOSTING_GRID) <= set(trees.PRUNED_BOOSTING_GRID)
+    for seed in range(10):
+        assert {own.depth for own in random_settings(trees.NARROW_BOOSTING_GRID, 2, seed, "depth")} == {3, 5}
+    assert set(trees.NARROW_LEAF_LIMITED_GRID) <= set(trees.LEAF_LIMITED_GRID)
+    assert all(own.fitted_depth == own.depth for own in trees.NARROW_LEAF_LIMITED_GRID)
+
+
+def test_a_seed_gives_the_same_forest_on_any_cores_and_layout(spark, samples, monkeypatch):
+    def predictions(cores: int, seed: int) -> list[float]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        laid_out = replace(samples, seed=seed).mapped(lambda rows: rows.repartition(cores))
+        vectors = trees.as_vectors(laid_out, rows_per_task=70)
+        assert vectors.rdd.getNumPartitions() == 3
+        return list(predict(spark, trees.fit_trees(laid_out, Forest(trees=5, depth=4), vectors).model))
+
+    assert predictions(cores=2, seed=1) == predictions(cores=4, seed=1) != predictions(cores=4, seed=2)
+
+
+def test_a_forest_grown_in_groves_ranks_the_planted_features_first(samples):
+    importances = trees.rank_by_forest(samples, Forest(trees=30, features_per_split="all"))
+    assert sorted(importances, key=importances.get, reverse=True)[:2] == ["strong", "weak"]
+    assert importances["constant"] == 0 < importances["noise"] and sum(importances.values()) == pytest.approx(1)
+
+
+@pytest.mark.parametrize(
+    ("trainer", "setting"),
+    [
+        (train_elastic_net, Penalty(0.01, 0.5)),
+        (trees.train_forest, Forest(trees=3, depth=3)),
+        (trees.train_boosting, Boosting(rounds=2)),
+        (tune_support_vector, SupportVector(1, 0.1, "radial")),
+        (train_neighbours, Neighbours(3, True, 1)),
+    ],
+)
+def test_a_loaded_model_predicts_what_the_saved_one_did(spark, samples, out, trainer, setting):
+    model = trainer(samples, [setting]).model
+    save_model(model, out)
+    assert predict(spark, load_model(out)) == pytest.approx(predict(spark, model), abs=1e-12)
+
+
 def test_pruning_falls_back_to_a_number_of_best_features():
     importances = {"a": -5.0, "b": 4.0, "c": 3.0, "d": 2.0, "e": 1.0}
     assert without_weakest(importances, 0.5, at_least=3, else_best=4) == ["a", "b", "c"]
@@ -150,7 +242,9 @@ def test_a_boosting_search_prefers_the_setting_that_learns(spark, samples):
     settings = [Boosting(rounds=6, rate=rate, max_leaves=7) for rate in (0.01, 0.8)]
     trained = trees.train_leaf_limited_boosting(samples, settings)
     assert trained.choices["chosen"]["rate"] == 0.8
-    assert all(tree.numNodes <= 2 * 7 - 1 for tree in trained.model.fitted.trees)
+    fitted, reported = trained.model.fitted, trained.choices["chosen"]["fitted"]
+    assert all(tree.numNodes <= 2 * 7 - 1 for tree in fitted.trees)
+    assert reported == {"depth": max(tree.depth for tree in fitted.trees), "first_tree_weight": fitted.treeWeights[0]}
     assert r_squared(linear_sales(UNSEEN), predict(spark, trained.model)) > 0.85
 
 

@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from shoplens.operators import neighbours
-from shoplens.operators.imputation import impute_from_neighbours
-from shoplens.operators.neighbours import Layout, NeighbourIndex, nearest_rows
+from shoplens.operators.clustered_search import ClusteredIndex, nearest_rows
+from shoplens.operators.imputation import Donors, impute_from_neighbours
+from shoplens.operators.neighbours import Layout, NeighbourIndex
 from tests.support import frame, numbered, tuples
 
 # So small that the few test rows fill many cells, and overfill some with visitors or points.
@@ -21,12 +21,15 @@ def distances(queries: np.ndarray, points: np.ndarray, power: int = 2) -> np.nda
     return np.linalg.norm(queries[:, None] - points, ord=power, axis=2)
 
 
-@pytest.mark.parametrize(("power", "layout"), [(1, TINY_CELLS), (2, TINY_CELLS), (1, Layout()), (2, Layout())])
-def test_search_is_exact_and_breaks_ties_by_id(spark, power, layout):
+@pytest.mark.parametrize(
+    ("power", "layout", "top_sample"), [(1, TINY_CELLS, 60), (2, TINY_CELLS, 900), (1, Layout(), 60), (2, Layout(), 60)]
+)
+def test_search_is_exact_and_breaks_ties_by_id(spark, power, layout, top_sample):
     random = np.random.default_rng(4)
     points, queries = random.integers(0, 12, (900, 3)) * 1.0, random.integers(-3, 15, (400, 3)) * 1.0
     queries[:130] = queries[0]
-    index = NeighbourIndex.build(as_vectors(spark, points, "point_id"), 3, layout=layout)
+    index = NeighbourIndex.build(as_vectors(spark, points, "point_id"), 3, layout=layout, top_sample=top_sample)
+    assert max(row["count"] for row in index.placed.points.groupBy("cell").count().collect()) <= layout.cell_points
     found = index.search(as_vectors(spark, queries, "query_id"), 4, power)
     expected = np.argsort(distances(queries, points, power), axis=1, kind="stable")[:, :4]
     assert [row[2] for row in tuples(found.select("query_id", "place", "point_id"))] == expected.ravel().tolist()
@@ -35,7 +38,7 @@ def test_search_is_exact_and_breaks_ties_by_id(spark, power, layout):
 def test_nearest_rows_when_a_third_of_them_are_copies(spark):
     points = np.random.default_rng(5).normal(size=(300, 4))
     points[::3] = points[0]
-    found = np.array(tuples(nearest_rows(as_vectors(spark, points, "row_id"), 4, 5, layout=TINY_CELLS)))
+    found = np.array(tuples(nearest_rows(as_vectors(spark, points, "row_id"), 4, 5, 1.0, TINY_CELLS)[0]))
     apart = distances(points, points) + np.diag(np.full(300, np.inf))
     row, neighbour = found[:, 0].astype(int), found[:, 2].astype(int)
     np.testing.assert_allclose(found[:, 3], np.sort(apart, axis=1)[:, :5].ravel())
@@ -45,17 +48,23 @@ def test_nearest_rows_when_a_third_of_them_are_copies(spark):
 
 def test_fewer_rows_than_neighbours(spark):
     rows = as_vectors(spark, np.array([[0.0], [3.0]]), "row_id")
-    assert tuples(nearest_rows(rows, 1, 5)) == [(0, 1, 1, 3.0), (1, 1, 0, 3.0)]
+    assert tuples(nearest_rows(rows, 1, 5)[0]) == [(0, 1, 1, 3.0), (1, 1, 0, 3.0)]
 
 
-def test_a_shortened_search_keeps_its_recall(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TRIAL_CELLS", 1)
-    points, queries = np.random.default_rng(6).normal(size=(2, 1200, 8))
-    index = NeighbourIndex.build(as_vectors(spark, points, "point_id"), 8, layout=Layout(cell_points=64))
-    found = index.search(as_vectors(spark, queries, "query_id"), 5, recall=0.9)
-    lengths = np.array(tuples(found.select("query_id", "distance")))[:, 1].reshape(-1, 5)
-    fifth = np.sort(distances(queries, points), axis=1)[:, 4:5]
-    assert 0.9 <= (lengths <= fifth + 1e-12).mean() < 1
+def test_ten_times_the_points_need_about_as_few_probes_for_the_same_recall(spark):
+    random, probings = np.random.default_rng(6), []
+    mixing = random.normal(size=(4, 20))
+    for count in (2_000, 20_000):
+        drawn = random.random((count + 400, 4)) @ mixing + random.normal(0, 0.02, (count + 400, 20))
+        points, queries = np.split(drawn, [count])
+        index = ClusteredIndex.build(as_vectors(spark, points, "point_id"), 20, layout=Layout(cell_points=100))
+        probings.append(index.measure(as_vectors(spark, queries[200:], "query_id"), 5, power=1))
+        found = index.search(as_vectors(spark, queries[:200], "query_id"), 5, 1, probings[-1].probes)
+        lengths = np.array(tuples(found.select("query_id", "distance")))[:, 1].reshape(200, 5)
+        fifth = np.array([np.sort(distances(query[None], points, 1)[0])[4] for query in queries[:200]])
+        assert 0.9 <= (lengths <= fifth[:, None] + 1e-9).mean() < 1
+    assert [probing.cells for probing in probings] == [20, 200]
+    assert probings[1].probes <= probings[0].probes + 3 <= 8
 
 
 def imputed_by_brute_force(values: np.ndarray) -> np.ndarray:
@@ -85,6 +94,13 @@ def test_imputation_with_ties_and_one_store_holding_a_third_of_the_rows(spark, l
     np.testing.assert_allclose(np.array(tuples(found))[:, 1:], imputed_by_brute_force(values))
 
 
+def test_stored_donors_fill_other_rows_which_never_become_donors_themselves(spark, out):
+    Donors.of(numbered(spark, a=[0, 10, 10], b=[0, 100, np.nan]), ["a", "b"]).save(out)
+    others = numbered(spark, a=[2, 2, np.nan, np.nan], b=[np.nan, 7, 100, np.nan])
+    filled = np.array(tuples(others.transform(Donors.load(out).imputer(others))))
+    np.testing.assert_allclose(filled[:, 1:], [[2, 20], [2, 7], [10, 100], [20 / 3, 50]])
+
+
 def test_a_column_without_values_stays_empty_and_is_warned_about(spark, caplog):
     found = impute_from_neighbours(numbered(spark, a=[1, 3, np.nan], b=[np.nan] * 3), ["a", "b"])
     assert tuples(found) == [(0, 1, None), (1, 3, None), (2, 2, None)]

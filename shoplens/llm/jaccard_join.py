@@ -38,6 +38,8 @@ SCREENED_OVERLAP = 1 / 8
 # A set loads its block with its shingles and SET_LOAD, so a block has about 1,000 sets or 500,000 shingles at most.
 BLOCK_LOAD = 2**19
 SET_LOAD = 2**9
+# Up to this many blocks, comparing all of them costs less than a second round would.
+FEW_BLOCKS = 4
 
 _TILE = ("meeting", "stored_block", "probing_block")
 
@@ -221,14 +223,14 @@ def _meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _connect(members: DataFrame, compare: Callable[[DataFrame], DataFrame], block_load: int) -> DataFrame:
     """The connected components, without comparing the bulk of a large family of near copies with itself.
 
-    First one block of each meeting meets everyone, which finishes all meetings of one block. In the others, only
-    the sets outside the largest component found so far still have to meet everyone.
+    Meetings of few blocks are finished at once. In a crowded one, a single block meets everyone first; after that,
+    only the sets outside the largest component found so far still have to.
     """
-    blocks = F.ceil(F.sum("load") / block_load).alias("blocks")
-    members = materialize(with_totals(members, "meeting", blocks))
-    scouts = members.withColumn("is_open", F.pmod(F.xxhash64("node", "meeting"), F.col("blocks")) == 0)
-    roots = connected_components(compare(scouts).select("node", "root"))
-    crowds = members.where("blocks > 1")
+    members = materialize(with_totals(members, "meeting", F.ceil(F.sum("load") / block_load).alias("blocks")))
+    is_crowded = F.col("blocks") > FEW_BLOCKS
+    is_scout = F.pmod(F.xxhash64("node", "meeting"), F.col("blocks")) == 0
+    roots = connected_components(compare(members.withColumn("is_open", ~is_crowded | is_scout)).select("node", "root"))
+    crowds = members.where(is_crowded)
     if crowds.count() == 0:
         return roots
     placed = materialize(crowds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))

@@ -38,7 +38,7 @@ SCREENED_OVERLAP = 1 / 8
 # A set loads its block with its shingles and SET_LOAD, so a block has about 1,000 sets or 500,000 shingles at most.
 BLOCK_LOAD = 2**19
 SET_LOAD = 2**9
-# Up to this many blocks, comparing all of them costs less than a second round would.
+# Up to this many blocks, comparing all of them costs less than a second pass would.
 FEW_BLOCKS = 4
 
 _TILE = ("meeting", "stored_block", "probing_block")

@@ -32,7 +32,7 @@ MAX_KMEANS_STEPS = 25
 MIN_CLUSTER_SHARE = 0.05
 # The radius lies this many robust standard deviations, and at least MIN_MARGIN, beyond the usual log distance.
 REJECTION_DEVIATIONS = 4.0
-MIN_MARGIN = 0.2
+MIN_MARGIN = 0.45
 
 _FITTED = "lang string, centroids array<float>, log_lengths array<double>, radii array<double>"
 

@@ -61,5 +61,5 @@ def train_gate(samples: Samples, setting: Forest = GATE_FOREST, high_from: float
     if not samples.size:
         return Gate(None)
     classes = samples.mapped(lambda rows: rows.withColumn(LABEL, (F.col(LABEL) >= high_from).cast("double")))
-    fitted = setting.estimator(samples.seed, RandomForestClassifier).fit(as_vectors(classes, setting.rows_per_task))
+    fitted = setting.estimator(samples, RandomForestClassifier).fit(as_vectors(classes, setting.rows_per_task))
     return Gate(TreeModel(fitted, samples.features))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from statistics import fmean
@@ -19,6 +20,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import Column, DataFrame
 
 from shoplens.execution import concurrently, materialize
+from shoplens.ml.heap_budget import heap_reserved
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, Trained, feature_array, fold, is_held_out
 from shoplens.ml.selection import grid, without_weakest
 from shoplens.sources.outputs import OutputFolder
@@ -26,7 +28,13 @@ from shoplens.sources.outputs import OutputFolder
 FOLDS = 3
 # Spark's deepest tree stands in for no limit.
 UNLIMITED_DEPTH = 30
-TREES_PER_GROVE = 25
+TREES_PER_GROVE = 20
+GROVES_AT_ONCE = 5
+ROWS_PER_HISTOGRAM_MB = 400
+MAX_HISTOGRAM_MB = 256
+# What a growing tree takes of the heap for each row, and the most for each of its possible leaves.
+HEAP_BYTES_PER_ROW = 140
+HEAP_BYTES_PER_LEAF = 900
 
 
 @dataclass(frozen=True)
@@ -39,31 +47,38 @@ class Forest:
     min_leaf_rows: int = 1
     features_per_split: str = "sqrt"
 
-    # A growing forest holds all of its nodes in memory.
-    fits_at_once = 3
-
     @property
     def rows_per_task(self) -> int:
         """Each row passes through every tree on every level, so a task is worthwhile with few rows."""
         return max(1_000_000 // self.trees, 1)
 
-    def parameters(self) -> dict:
-        """What Spark is told. It bounds only the leaves, so a leaf needs half of the rows to split, rounded up."""
-        return {
-            "numTrees": self.trees,
-            "maxDepth": self.depth,
-            "minInstancesPerNode": max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
-            "featureSubsetStrategy": self.features_per_split,
-        }
+    @property
+    def fitted_leaf_rows(self) -> int:
+        """Spark bounds only the leaves, so a leaf also needs half of the rows to split, rounded up."""
+        return max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2))
 
     def described(self) -> dict:
         """The settings, and the depth and the rows per leaf that are `fitted`."""
-        fitted = {"depth": self.depth, "min_leaf_rows": self.parameters()["minInstancesPerNode"]}
-        return asdict(self) | {"fitted": fitted}
-
-    def estimator(self, seed: int, kind: type[Estimator] = RandomForestRegressor) -> Estimator:
-        """The Spark ML estimator with these settings."""
-        return kind(**self.parameters(), seed=seed)
+        return asdict(self) | {"fitted": {"depth": self.depth, "min_leaf_rows": self.fitted_leaf_rows}}
+
+    def turn(self, samples: Samples) -> AbstractContextManager:
+        """A context that is entered once there is room on the heap for this fit. It changes no result."""
+        per_tree = min(HEAP_BYTES_PER_ROW * samples.size, HEAP_BYTES_PER_LEAF * 2**self.depth)
+        return heap_reserved(samples.rows.sparkSession, self.trees * per_tree)
+
+    def estimator(self, samples: Samples, kind: type[Estimator] = RandomForestRegressor) -> Estimator:
+        """The Spark ML estimator with these settings.
+
+        Memory for histograms only saves passes over the rows, so few rows get little of it and spare the heap.
+        """
+        return kind(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.fitted_leaf_rows,
+            featureSubsetStrategy=self.features_per_split,
+            maxMemoryInMB=min(8 + samples.size // ROWS_PER_HISTOGRAM_MB, MAX_HISTOGRAM_MB),
+            seed=samples.seed,
+        )
 
 
 @dataclass(frozen=True)
@@ -77,8 +92,6 @@ class Boosting:
     feature_share: float = 1.0
     max_leaves: int | None = None
 
-    # Boosting mostly waits for its many small jobs to be scheduled.
-    fits_at_once = 9
     rows_per_task = 10_000
 
     @property
@@ -90,7 +103,11 @@ class Boosting:
         """The settings, and what is `fitted`. Spark gives its first tree full weight, whatever the rate."""
         return asdict(self) | {"fitted": {"depth": self.fitted_depth, "first_tree_weight": 1.0}}
 
-    def estimator(self, seed: int) -> GBTRegressor:
+    def turn(self, samples: Samples) -> AbstractContextManager:
+        """Boosting grows one small tree at a time, and need not wait for room."""
+        return nullcontext()
+
+    def estimator(self, samples: Samples) -> GBTRegressor:
         """The Spark ML estimator with these settings. Its gradient is twice the residual, so its step is halved."""
         return GBTRegressor(
             maxIter=self.rounds,
@@ -98,7 +115,7 @@ class Boosting:
             maxDepth=self.fitted_depth,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            seed=seed,
+            seed=samples.seed,
         )
 
 
@@ -185,7 +202,8 @@ def as_vectors(samples: Samples, rows_per_task: int) -> DataFrame:
 def fit_trees(samples: Samples, setting: Forest | Boosting, vectors: DataFrame | None = None) -> Trained:
     """One fit on all samples, from their `vectors` if these have been computed already."""
     vectors = as_vectors(samples, setting.rows_per_task) if vectors is None else vectors
-    model = TreeModel(setting.estimator(samples.seed).fit(vectors), samples.features)
+    with setting.turn(samples):
+        model = TreeModel(setting.estimator(samples).fit(vectors), samples.features)
     return Trained(model, {"chosen": setting.described(), "features": samples.features}, model.importances())
 
 
@@ -198,13 +216,14 @@ def tune_trees(samples: Samples, settings: Settings, metric: str, among: Column
     searched = vectors if among is None else vectors.where(among)
 
     def score(setting: Forest | Boosting, number: int) -> float:
-        fitted = setting.estimator(samples.seed).fit(searched.where(fold(FOLDS) != number))
-        scored = fitted.transform(searched.where(fold(FOLDS) == number))
-        mse, variance = scored.selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))", f"var_pop({LABEL})").first()
+        with setting.turn(samples):
+            fitted = setting.estimator(samples).fit(searched.where(fold(FOLDS) != number))
+            scored = fitted.transform(searched.where(fold(FOLDS) == number))
+            mse, variance = scored.selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))", f"var_pop({LABEL})").first()
         return mse if metric == "mse" else 1 - mse / variance if variance else 0.0
 
     trials = [partial(score, setting, number) for setting in settings for number in range(FOLDS)]
-    results = concurrently(samples.rows.sparkSession, trials, settings[0].fits_at_once)
+    results = concurrently(samples.rows.sparkSession, trials)
     scores = [fmean(results[start : start + FOLDS]) for start in range(0, len(trials), FOLDS)]
     best = scores.index(min(scores) if metric == "mse" else max(scores))
     final = fit_trees(samples, settings[best], vectors)
@@ -220,7 +239,8 @@ def train_forest(samples: Samples, settings: Sequence[Forest]) -> Trained:
 def train_pruned_forest(samples: Samples, settings: Sequence[Forest]) -> Trained:
     """Search again without the weakest fifth of the features, and use that forest unless it is over 2% worse."""
     full = train_forest(samples, settings)
-    pruned = train_forest(samples.using(without_weakest(full.importances, 0.2, at_least=15, else_best=30)), settings)
+    strong = without_weakest(full.importances, 0.2, at_least=15, else_best=30)
+    pruned = train_forest(samples.using(strong), settings) if len(strong) < len(samples.features) else full
     return pruned_unless_worse(full, pruned)
 
 
@@ -247,7 +267,8 @@ def train_pruned_boosting(samples: Samples, settings: Sequence[Boosting]) -> Tra
     """Tuned boosted trees, fitted once more without the weakest fifth of their features."""
     tuned = train_boosting(samples, settings)
     chosen = next(setting for setting in settings if setting.described() == tuned.choices["chosen"])
-    pruned = fit_trees(samples.using(without_weakest(tuned.importances, 0.2, at_least=15, else_best=25)), chosen)
+    strong = without_weakest(tuned.importances, 0.2, at_least=15, else_best=25)
+    pruned = fit_trees(samples.using(strong), chosen) if len(strong) < len(samples.features) else tuned
     return replace(pruned, choices=tuned.choices | pruned.choices)
 
 
@@ -264,8 +285,9 @@ def rank_by_forest(samples: Samples, setting: Forest = RANKING_FOREST) -> dict[s
     def summed_importances(first_tree: int) -> np.ndarray:
         grove = replace(setting, trees=min(TREES_PER_GROVE, setting.trees - first_tree))
         seed = int(np.random.default_rng([samples.seed, first_tree]).integers(2**31))
-        return grove.trees * grove.estimator(seed).fit(vectors).featureImportances.toArray()
+        with grove.turn(samples):
+            return grove.trees * grove.estimator(replace(samples, seed=seed)).fit(vectors).featureImportances.toArray()
 
     groves = [partial(summed_importances, first_tree) for first_tree in range(0, setting.trees, TREES_PER_GROVE)]
-    total = sum(concurrently(samples.rows.sparkSession, groves, 2 * setting.fits_at_once))
+    total = sum(concurrently(samples.rows.sparkSession, groves, GROVES_AT_ONCE))
     return dict(zip(samples.features, (total / (total.sum() or 1)).tolist(), strict=True))

@@ -30,8 +30,7 @@ FULL_SEARCH_SETTING = "spark.shoplens.fullSearch"
 FULL_DRAWS, NARROW_DRAWS = 10, 2
 # Cross-validation needs a row in each of five folds.
 MIN_TRAIN_ROWS = 5
-# Each model's search runs several fits of its own at once.
-MODELS_AT_ONCE = 3
+LOADED_AT_ONCE = 3
 SELECTED_FEATURES = 20
 
 
@@ -132,8 +131,12 @@ class Experiment:
         curve, trained = concurrently(self.out.spark, [first_fit, partial(recipe.trainer, used, settings)])
         search = {"settings_tried": len(settings), "settings_in_full_grid": len(recipe.settings)}
         if curve:
-            rounds = {"rounds": len(curve.validation_rmse), "best_round": curve.best}
-            search["first_fit"] = rounds | {"ranking": ranked(curve.importances)}
+            search["first_fit"] = {
+                "rounds": len(curve.validation_rmse),
+                "best_round": curve.best,
+                "validation_rmse": min(curve.validation_rmse),
+                "ranking": ranked(curve.importances),
+            }
         return replace(trained, choices=search | trained.choices)
 
     def run(self, segment: str, model: str) -> DataFrame:
@@ -162,9 +165,7 @@ class Experiment:
         usable = [model for model in models if sizes[model[0]][TRAIN] >= MIN_TRAIN_ROWS]
         if skipped := [model for model in models if model not in usable]:
             log.warning("Too few train rows for %s", skipped)
-        # Boosting takes the most steps in a row, so it starts first.
-        longest_first = sorted(usable, key=lambda model: not self.recipes[model].is_random)
-        concurrently(self.out.spark, [partial(self.run, *model) for model in longest_first], MODELS_AT_ONCE)
+        concurrently(self.out.spark, [partial(self.run, *model) for model in usable])
         return usable
 
     def saved_predictions(self, models: Sequence[tuple[str, str]]) -> DataFrame:
@@ -196,12 +197,12 @@ class Experiment:
             else:
                 own = own.withColumn(PREDICTION, F.lit(None).cast("double"))
             named = own.select(*keys, F.lit(segment), F.lit(model), self.actual, PREDICTION)
-            # Writing each model's scores on their own lets its trees leave the driver's memory again.
+            # Writing each model's scores on their own lets its trees leave the heap again.
             scores = named.toDF(*keys, "segment", "model", "actual", "predicted")
             return self.out.child("scores").write(f"{segment}_{model}", scores)
 
         scorings = [partial(scored_by, *model) for model in self.recipes]
-        return reduce(DataFrame.union, concurrently(self.out.spark, scorings, MODELS_AT_ONCE))
+        return reduce(DataFrame.union, concurrently(self.out.spark, scorings, LOADED_AT_ONCE))
 
     def all_rows(self) -> DataFrame:
         """Run every model; per model and row of its segment: `row_id`, `split`, `actual` and any `predicted`."""

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shoplens.catalog import JOBS
@@ -14,6 +15,7 @@ from shoplens.plans.end_to_end import crawl_to_model_report
 from shoplens.plans.modelling.experiment import FULL_SEARCH_SETTING, RANKERS, RECIPES, Experiment, Recipe
 from shoplens.plans.modelling.own_files import experiment_on_files
 from shoplens.plans.options import Options
+from shoplens.sources.outputs import OutputFolder
 from tests.support import cut_short, numbered, running_ahead, tuples, written_files
 
 LINEAR = Recipe(train_elastic_net, FULL_GRID, narrowed=FULL_GRID[:2])
@@ -95,9 +97,9 @@ def test_a_restart_trains_only_what_is_unfinished_or_searched_differently(experi
     assert list(out.read_report("all_linear/top_features")) == ["x"]
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def few_trees() -> Iterator[None]:
-    """Ensembles that fit in seconds. The default ones differ only in size."""
+    """Ensembles that fit in seconds, for the tests that aren't about accuracy."""
     small = {
         Forest: [Forest(trees=12, depth=7, features_per_split="onethird")],
         Boosting: [Boosting(rounds=5, rate=0.5, depth=4)],
@@ -111,16 +113,21 @@ def few_trees() -> Iterator[None]:
 
 
 @pytest.fixture(scope="module")
-def models_dir(spark, medium_dir, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("models"))
-    JOBS["prepare_train_test"](spark, medium_dir, folder)
+def kept_models(spark, medium_dir, tmp_path_factory) -> OutputFolder:
+    """A folder in which all nine models have been trained, once and side by side, with their default searches."""
+    folder = OutputFolder(spark, str(tmp_path_factory.mktemp("models")))
+    JOBS["prepare_train_test"](spark, medium_dir, folder.root)
+    Experiment(folder.read("train"), folder.read("test"), folder).run_all(list(RECIPES))
     return folder
 
 
 @pytest.fixture(scope="module")
-def model_results(request, spark, medium_dir, models_dir, few_trees):
-    with running_ahead(request, lambda name: JOBS[name](spark, medium_dir, models_dir).toArrow().to_pandas()) as ran:
-        yield ran
+def model_results(request, spark, medium_dir, kept_models):
+    def run(name: str) -> pd.DataFrame:
+        return JOBS[name](spark, medium_dir, kept_models.root).toArrow().to_pandas()
+
+    with running_ahead(request, run) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", LEAST_R_SQUARED)
@@ -146,14 +153,49 @@ def test_reviews_matter_most_for_low_sellers(model_results, name):
     assert ranking["selected"].sum() == 20
 
 
-def test_kept_models_rank_their_features_and_score_a_new_crawl(spark, medium_dir, models_dir, few_trees):
-    ranks = JOBS["compare_feature_importances"](spark, medium_dir, models_dir).toArrow().to_pandas()
+@pytest.mark.parametrize("name", ["train_and_compare_models"])
+def test_models_of_all_products_are_compared_on_one_split(model_results, name):
+    scores = model_results(name=name)
+    assert sorted(scores["model"]) == ["elastic_net", "gradient_boosting", "random_forest"]
+    assert scores.eval("test_rows == 1200 and r2 >= 0.75 and mae <= rmse").all()
+
+
+@pytest.mark.parametrize("name", ["train_segmented_models"])
+def test_models_of_low_and_high_sellers_are_compared_within_their_segments(model_results, name):
+    scores = model_results(name=name)
+    assert len(scores) == 6 and scores.eval("segment_rows == train_rows + test_rows").all()
+    assert (scores["r2"] >= scores["segment"].map({"low": 0.25, "high": 0.7})).all()
+
+
+@pytest.mark.parametrize("model", ["all_gradient_boosting", "high_boosting"])
+def test_the_first_fit_ends_fifty_trees_after_its_best_and_ranks_most_features(kept_models, model):
+    first_fit = kept_models.read_report(f"{model}/choices")["first_fit"]
+    ranking = kept_models.read(f"{model.partition('_')[0]}_first_fit/importances").orderBy("place").collect()
+    assert first_fit["rounds"] == first_fit["best_round"] + 50
+    assert first_fit["validation_rmse"] < kept_models.read("full").selectExpr("std(quantity_sold)").first()[0] / 2
+    assert [row.feature for row in ranking] == first_fit["ranking"] and ranking[len(ranking) * 3 // 4].importance > 0
+
+
+def test_the_learning_curve_marks_its_best_round(spark, small_dir, few_trees):
+    curve = JOBS["boosting_early_stopping"](spark, small_dir).toArrow().to_pandas().set_index("boost_round")
+    assert list(curve.index) == [1, 2, 3, 4] and curve["train_rmse"].is_monotonic_decreasing
+    assert list(curve.index[curve["is_best"]]) == [curve["validation_rmse"].idxmin()]
+
+
+@pytest.mark.parametrize("name", ["compare_feature_importances"])
+def test_all_four_models_rank_every_feature(model_results, name):
+    ranks = model_results(name=name)
+    leading = ranks.query("place <= 3 and feature in ('review_count', 'reputation_score', 'rating_average')")
+    assert leading["model"].nunique() == 4
     by_model = ranks.pivot(index="feature", columns="model", values="importance")
     assert list(by_model) == ["elastic_net", "first_fit", "gradient_boosting", "random_forest"]
     assert (by_model >= 0).all(axis=None) and list(by_model.sum()[1:]) == pytest.approx([1, 1, 1])
     assert by_model["gradient_boosting"]["review_count"] == 0 < by_model["first_fit"]["review_count"]
 
-    scores = JOBS["score_new_crawl"](spark, medium_dir, models_dir).toArrow().to_pandas()
+
+@pytest.mark.parametrize("name", ["score_new_crawl"])
+def test_the_kept_models_score_every_listing_of_a_new_crawl(model_results, name):
+    scores = model_results(name=name)
     assert set(scores.groupby(["category_id", "page", "list_position"]).size()) == {6}
     for (segment, _), own in scores.groupby(["segment", "model"]):
         r_squared = 1 - ((own.predicted - own.actual) ** 2).mean(skipna=False) / own.actual.var(ddof=0)

@@ -11,7 +11,7 @@ from shoplens.catalog import JOBS
 from shoplens.execution import concurrently, spread
 from shoplens.operators import origins
 from shoplens.sql_specs import load_spec
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, recorded_plans, run_sql
 
 WITH_LOOKUPS = (
     "collect_raw_products",
@@ -29,6 +29,37 @@ def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark,
     concurrently(spark, [partial(check, name) for name in WITH_LOOKUPS])
 
 
+def scans_of(table: str, plans: list[str]) -> int:
+    """How often the table is a leaf of the plans. An adaptive plan is listed twice; its initial form counts."""
+    scans = 0
+    for plan in plans:
+        tree = plan.partition("\n\n")[0].rpartition("== Initial Plan ==")[2]
+        numbers = re.findall(rf"(\(\d+\)) Scan .*\n(?:.+\n)*?Location: .*/{table}\]", plan)
+        scans += sum(number in tree for number in numbers)
+    return scans
+
+
+def test_cleaning_reads_the_raw_table_four_times_even_without_broadcasts(spark, odd_dir, nothing_is_small):
+    with recorded_plans(spark) as plans:
+        JOBS["clean_products"](spark, odd_dir)
+    # The unit of the rates may take a second look.
+    assert 4 <= scans_of("raw_products.parquet", plans) <= 5
+
+
+def test_the_shop_stage_runs_each_join_once_even_without_broadcasts(spark, odd_dir, nothing_is_small):
+    with recorded_plans(spark) as plans:
+        JOBS["collect_raw_products"](spark, odd_dir)
+    joining = [plan for plan in plans if "SortMergeJoin" in plan]
+    assert (scans_of("details", joining), scans_of("details", plans)) == (1, 3)
+
+
+@pytest.mark.parametrize("name", ["pearson_matrix", "visuals_sales_correlation", "approx_measure_profile"])
+def test_summaries_stay_in_the_jvm_and_keep_the_tasks_of_their_scan(spark, small_dir, name):
+    with recorded_plans(spark) as plans:
+        JOBS[name](spark, small_dir).collect()
+    assert plans and not any(re.search(r"Arrow|Python|Coalesce\n.*\nArguments: (?!1\n)", plan) for plan in plans)
+
+
 @pytest.mark.parametrize(("inlined_aliases", "shuffles_rows"), [(4, False), (3, True)])
 def test_countless_origins(spark, odd_dir, nothing_is_small, monkeypatch, inlined_aliases, shuffles_rows):
     monkeypatch.setattr(origins, "MAX_INLINED_ALIASES", inlined_aliases)

@@ -31,7 +31,7 @@ UNLIMITED_DEPTH = 30
 TREES_PER_GROVE = 20
 GROVES_AT_ONCE = 5
 ROWS_PER_HISTOGRAM_MB = 400
-MAX_HISTOGRAM_MB = 256
+MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB = 24, 256
 # What a growing tree takes of the heap for each row, and the most for each of its possible leaves.
 HEAP_BYTES_PER_ROW = 140
 HEAP_BYTES_PER_LEAF = 900
@@ -64,19 +64,18 @@ class Forest:
     def turn(self, samples: Samples) -> AbstractContextManager:
         """A context that is entered once there is room on the heap for this fit. It changes no result."""
         per_tree = min(HEAP_BYTES_PER_ROW * samples.size, HEAP_BYTES_PER_LEAF * 2**self.depth)
-        return heap_reserved(samples.rows.sparkSession, self.trees * per_tree)
+        return heap_reserved(samples.rows.sparkSession, self.trees * per_tree + _histogram_mb(samples) * 2**20)
 
     def estimator(self, samples: Samples, kind: type[Estimator] = RandomForestRegressor) -> Estimator:
-        """The Spark ML estimator with these settings.
-
-        Memory for histograms only saves passes over the rows, so few rows get little of it and spare the heap.
-        """
+        """The Spark ML estimator with these settings."""
         return kind(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.fitted_leaf_rows,
             featureSubsetStrategy=self.features_per_split,
-            maxMemoryInMB=min(8 + samples.size // ROWS_PER_HISTOGRAM_MB, MAX_HISTOGRAM_MB),
+            maxMemoryInMB=_histogram_mb(samples),
+            # Without this, every pass would serialise all of its unfinished trees into its tasks.
+            cacheNodeIds=True,
             seed=samples.seed,
         )
 
@@ -156,7 +155,7 @@ NARROW_LEAF_LIMITED_GRID = grid(
     Boosting, rate=(0.05, 0.1), depth=(5,), max_leaves=(50,), row_share=(0.8, 1.0), feature_share=(0.8, 1.0)
 )
 
-RANKING_FOREST = Forest(trees=400, features_per_split="onethird")
+RANKING_FOREST = Forest(trees=400)
 
 
 @dataclass(frozen=True)
@@ -291,3 +290,8 @@ def rank_by_forest(samples: Samples, setting: Forest = RANKING_FOREST) -> dict[s
     groves = [partial(summed_importances, first_tree) for first_tree in range(0, setting.trees, TREES_PER_GROVE)]
     total = sum(concurrently(samples.rows.sparkSession, groves, GROVES_AT_ONCE))
     return dict(zip(samples.features, (total / (total.sum() or 1)).tolist(), strict=True))
+
+
+def _histogram_mb(samples: Samples) -> int:
+    """Memory for a forest's histograms only saves passes over the rows, so few rows get little of it."""
+    return min(MIN_HISTOGRAM_MB + samples.size // ROWS_PER_HISTOGRAM_MB, MAX_HISTOGRAM_MB)

@@ -1,55 +1,54 @@
-"""Boosting one tree at a time until the validation error has stopped improving.
+"""Boosting until the validation error has stopped improving for a number of trees.
 
-Spark's GBTRegressor stops at the first tree that doesn't help, can't be continued, and gives its first
-tree full weight. Waiting for a number of trees, all at the same rate, needs the loop to be out here.
+Spark's GBTRegressor stops at the first tree that doesn't help, and can't be continued. So it is run in stretches, each
+on the residuals of the one before and as long as the patience has left. A stretch bins and caches its rows once.
 
-The features are binned once, to a byte each. A tree then has no values to sort, and the rows that are kept with
-their residuals are an eighth of the size.
+Spark also gives the first tree of a fit full weight, whatever the rate. That tree is spent on *decoys*: one row for
+each of its levels, almost weightless, with a label so extreme that every level splits off one of them. The real rows
+end up in a single leaf, which holds their mean, and all trees that tell them apart are added at the same rate.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import concurrently, materialize
-from shoplens.functions.literals import constant
+from shoplens.execution import concurrently, local_frame, materialize
 from shoplens.ml.samples import LABEL, PREDICTION, Samples, feature_array, is_held_out
 from shoplens.ml.trees import Boosting
-from shoplens.operators.quantiles import series_quantiles
 from shoplens.sources.outputs import OutputFolder
 
 EARLY_STOPPED = Boosting(rounds=10_000, rate=0.1, depth=6)
 PATIENCE = 50
-BINS = 32
-TREES_PER_CHECKPOINT = 10
+DECOY_WEIGHT = 2.0**-10
+# With each decoy's label this many times the last, splitting off one gains more than splitting off two.
+DECOY_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A starting value and trees whose predictions are added to it at `rate`. They read bins between the `cuts`."""
+    """A starting value, and trees whose predictions are added to it with `weight`."""
 
     features: list[str]
-    cuts: list[list[float]]
     start: float
-    rate: float
+    weight: float
     trees: list[DecisionTreeRegressionModel]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `prediction`."""
-        scored = df.withColumn("features", array_to_vector(_bins(self.features, self.cuts)))
+        scored = df.withColumn("features", _real_vector(self.features))
         steps = [f"_step_{number}" for number in range(len(self.trees))]
         for tree, step in zip(self.trees, steps, strict=True):
             scored = tree.transform(scored, {tree.predictionCol: step})
         total = F.aggregate(F.array(*steps), F.lit(0.0), lambda so_far, step: so_far + step)
-        return scored.withColumn(PREDICTION, self.start + self.rate * total).drop("features", *steps)
+        return scored.withColumn(PREDICTION, self.start + self.weight * total).drop("features", *steps)
 
     def save(self, folder: OutputFolder) -> None:
         """Store the model in `folder`."""
@@ -78,50 +77,47 @@ class LearningCurve:
 
 def boost_until_stalled(samples: Samples, setting: Boosting = EARLY_STOPPED, patience: int = PATIENCE) -> LearningCurve:
     """Add trees until `patience` in a row bring no new best on the held-out fifth. Needs two samples."""
-    cuts = _cuts(samples)
-    bins = _bins(samples.features, cuts).alias("bins")
-    binned = materialize(samples.laid_out(setting.rows_per_task).select(is_held_out().alias("held_out"), bins, LABEL))
-    start, variance = binned.where("NOT held_out").agg(F.avg(LABEL), F.var_pop(LABEL)).first()
-    state = binned.select("held_out", "bins", (F.col(LABEL) - start).alias("residual_0"))
-    learner = DecisionTreeRegressor(maxDepth=setting.depth, maxBins=BINS, seed=samples.seed)
-    trees, train_mse, validation_mse, best = [], [variance], [math.inf], 1
-
-    while numbers := range(len(trees) + 1, min(len(trees) + TREES_PER_CHECKPOINT, best + patience, setting.rounds) + 1):
-        state = state.withColumn("features", array_to_vector("bins"))
-        for number in numbers:
-            before, step = f"residual_{number - 1}", f"step_{number}"
-            trees.append(learner.setParams(labelCol=before, predictionCol=step).fit(state.where("NOT held_out")))
-            after = f"{before} - {setting.rate}D * {step} AS residual_{number}"
-            state = trees[-1].transform(state).selectExpr("*", after)
-        residuals = [f"residual_{number}" for number in numbers]
-        state = materialize(state.select("held_out", "bins", *residuals))
-        mean_squares = F.expr(f"array({', '.join(f'avg({name} * {name})' for name in residuals)})")
-        errors = dict(state.groupBy("held_out").agg(mean_squares).collect())
-        train_mse += errors[False]
-        validation_mse += errors[True]
-        best = int(np.argmin(validation_mse))
+    columns = {"held_out": is_held_out(), "features": _real_vector(samples.features), "weight": F.lit(1.0)}
+    residuals = samples.laid_out(setting.rows_per_task).withColumns(columns).select(*columns, LABEL)
+    trees, starts, train_mse, validation_mse, falls, best = [], [0.0], [], [], [], 1
+
+    while (rounds := min(best + patience, setting.rounds) - len(trees)) > 0:
+        residuals = materialize(residuals)
+        learned, held_out = residuals.where("NOT held_out"), residuals.where("held_out")
+        stretch = _boost_from_mean(learned, samples, Boosting(rounds, setting.rate, setting.depth))
+        mean, *added = stretch.trees
+        trees += added
+        starts += [starts[-1] + mean.predict(Vectors.zeros(stretch.numFeatures))] * rounds
+        errors = stretch.evaluateEachIteration(learned, "squared")
+        train_mse += errors[1:]
+        falls += np.maximum(-np.diff(errors), 0).tolist()
+        validation_mse += stretch.evaluateEachIteration(held_out, "squared")[1:]
+        best = 1 + int(np.argmin(validation_mse))
+        residuals = stretch.transform(residuals).withColumn(LABEL, F.col(LABEL) - F.col(PREDICTION)).drop(PREDICTION)
 
     # A tree's importances are shares of its own gain, which is proportional to the fall in training error.
-    falls = np.maximum(-np.diff(train_mse[: best + 1]), 0)
-    gains = falls @ np.array([tree.featureImportances.toArray() for tree in trees[:best]])
+    gains = falls[:best] @ np.array([tree.featureImportances.toArray()[:-1] for tree in trees[:best]])
     importances = dict(zip(samples.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
-    model = BoostedTrees(samples.features, cuts, start, setting.rate, trees[:best])
-    train_rmse, validation_rmse = np.sqrt([train_mse[1:], validation_mse[1:]]).tolist()
+    model = BoostedTrees(samples.features, starts[best], stretch.treeWeights[-1], trees[:best])
+    train_rmse, validation_rmse = np.sqrt([train_mse, validation_mse]).tolist()
     return LearningCurve(train_rmse, validation_rmse, best, model, importances)
 
 
-def _cuts(samples: Samples) -> list[list[float]]:
-    """Per feature, the distinct exact quantiles of the rows that aren't held out, from the minimum on."""
-    values = F.posexplode(feature_array(samples.features)).alias("feature", "value")
-    learned = samples.laid_out(Boosting.rows_per_task).where(~is_held_out()).select(values).withColumn("n", F.lit(1))
-    found = series_quantiles(learned, ["feature"], [step / (BINS - 1) for step in range(BINS - 1)])
-    return [sorted(set(found[(feature,)])) for feature in range(len(samples.features))]
-
-
-def _bins(features: list[str], cuts: list[list[float]]) -> Column:
-    """For each feature, the number of its cuts that lie below its value."""
-    return F.zip_with(
-        feature_array(features),
-        constant(cuts, "array<array<double>>"),
-        lambda value, own: F.size(F.filter(own, lambda cut: cut < value)).cast("tinyint"),
-    )
+def _real_vector(features: list[str]) -> Column:
+    """The features, and one more that numbers the decoys and is 0 in every real row."""
+    return array_to_vector(F.array_append(feature_array(features), 0.0))
+
+
+def _boost_from_mean(rows: DataFrame, samples: Samples, setting: Boosting) -> GBTRegressionModel:
+    """A tree that gives all `rows` their mean label, and then the trees of `setting`."""
+    width, numbers = len(samples.features), range(1, setting.depth + 1)
+    # No split of the real rows gains more than the sum of their squares. Only its number tells a decoy from its twin.
+    squares, twin = rows.agg(F.sum(F.col(LABEL) ** 2), F.min(vector_to_array("features"))).first()
+    unit = 1 + (squares / DECOY_WEIGHT) ** 0.5
+    made = [([*twin[:-1], float(number)], DECOY_WEIGHT, unit * DECOY_GROWTH**number) for number in numbers]
+    decoys = local_frame(rows.sparkSession, made, f"features array<double>, weight double, {LABEL} double")
+    both = rows.select(*decoys.columns).union(decoys.withColumn("features", array_to_vector("features")).coalesce(1))
+    # Spark finds a number's thresholds in a sample, which would miss the decoys, but it tries all categories.
+    kinds = {"num_attrs": width + 1, "attrs": {"nominal": [{"idx": width, "num_vals": setting.depth + 1}]}}
+    estimator = setting.estimator(samples).setMaxIter(1 + setting.rounds).setWeightCol("weight")
+    return estimator.fit(both.coalesce(rows.rdd.getNumPartitions()).withMetadata("features", {"ml_attr": kinds}))

@@ -260,6 +260,22 @@ def test_boosting_stops_after_its_patience_and_keeps_the_best_model(spark, sampl
     assert np.sqrt(np.mean(errors**2)) == pytest.approx(min(curve.validation_rmse))
 
 
+def test_every_tree_of_every_stretch_takes_the_same_share_off_the_error(spark):
+    """One split explains these labels, which lie far from 0, in more rows than Spark looks at for thresholds."""
+    rows = spark.range(30_000).selectExpr("id AS row_id", "id DIV 15 % 2 AS side", "1000 + 2 * side AS quantity_sold")
+    two_sides = Samples.of(rows, part=F.col("row_id") % PARTS)
+    curve = boost_until_stalled(two_sides, Boosting(rounds=5, rate=0.1, depth=3), patience=2)
+    assert curve.train_rmse == pytest.approx([0.9**number for number in range(1, 6)])
+    assert curve.validation_rmse == pytest.approx(curve.train_rmse)
+    assert (curve.best, curve.model.start, curve.importances) == (5, pytest.approx(1001), {"side": 1})
+
+
+def test_boosting_with_nothing_to_learn_stops_after_its_patience(spark):
+    pair = Samples.of(numbered(spark, x=[1, 2], quantity_sold=[0.3, 0.7]), part=F.col("row_id"))
+    curve = boost_until_stalled(pair, patience=3)
+    assert curve.validation_rmse == pytest.approx([0.4] * 4) and curve.importances == {"x": 0}
+
+
 def test_the_gate_tells_low_from_high_sellers(spark, samples):
     found = predict(spark, train_gate(samples, Forest(trees=10, depth=5)), column="predicted_segment")
     assert np.mean((found == "high") == (linear_sales(UNSEEN) >= 2)) > 0.9

@@ -54,10 +54,11 @@ def attach(docs: DataFrame, key: Column, table: DataFrame, output: str) -> DataF
     """Add as `output` the value that `table`, of unique keys and their values, has for each row's `key`.
 
     A small table is broadcast. With a large one both sides come straight from a shuffle, which lets adaptive
-    execution split a hot key over many tasks.
+    execution split a hot key over many tasks. The key becomes a column first: a join on a hash of the text would
+    shuffle the text, needed or not, and hash it again for every comparison of its sort.
     """
     key_name, value_name = unused_name(docs, "_attached_key"), unused_name(docs, "_attached_value")
-    joined = docs.join(measured(table.toDF(key_name, value_name)), key == F.col(key_name), "left")
+    joined = docs.withColumn(key_name, key).join(measured(table.toDF(key_name, value_name)), key_name, "left")
     return joined.withColumn(output, F.col(value_name)).drop(key_name, value_name)
 
 

@@ -1,5 +1,6 @@
 """Secrets by hand, and what the ledger spares a later scan. Every credential here is made up for the test."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -50,6 +51,15 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, out, sess
     assert changed.entries().count() == 6
 
 
+def test_findings_too_many_to_broadcast_are_joined_back_without_moving_text(spark, out, nothing_is_small, capsys):
+    history = out.write("history", frame(spark, HISTORY, ("a", 1, HEX), ("a", 2, "plain"), ("b", 1, HEX)))
+    found = SecretLedger.open(spark, out.path("ledger")).scan(history).selectExpr("path", "version", "size(secrets)")
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert any("path#" in columns for columns in shuffled) and not any("text#" in columns for columns in shuffled)
+    assert tuples(found) == [("a", 1, 1), ("a", 2, 0), ("b", 1, 1)]
+
+
 def test_a_scan_that_was_cut_short_is_done_again(spark, out):
     docs, ledger = documents(spark, (1, f"a token={HEX} b"), (2, None)), SecretLedger.open(spark, out.root)
     ledger.update(docs)

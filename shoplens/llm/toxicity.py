@@ -4,6 +4,9 @@ A word's score is the log of how much likelier it is in toxic than in clean docu
 clean text these scores drift down, and a text of n words has by chance about `K n exp(-λ s)` segments that score s
 or more (Karlin and Altschul 1990). Segments that beat this are the passages. So one insult counts in a long
 document, where an average would drown it, and length alone makes no document toxic.
+
+An inflected insult has many forms, each too rare to learn. A word without a score of its own takes that of its
+longest telling stem, which is just its first few bytes.
 """
 
 from __future__ import annotations
@@ -31,39 +34,63 @@ PRIOR_USES = 2.0
 # A word gets a score of its own if its likelihood ratio statistic and its log-odds both reach these.
 MIN_EVIDENCE = 15.0
 MIN_LOG_ODDS = 1.0
+# A stem also speaks for words that were never seen, so it has to be more one-sided.
+MIN_STEM_LOG_ODDS = 3.0
+STEM_BYTES = (8, 7, 6, 5, 4)
 
+_STEM_SHIFTS = [64 - 8 * length for length in STEM_BYTES]
 _PASSAGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p": pa.float64()}))
 _SCORED = "score double, passages array<struct<start: long, end: long, log_odds: double, p: double>>"
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """Words and stems by sorted key. A word is on level 0 and its stems follow, longest first, cut from its head."""
+
+    keys: np.ndarray
+    levels: np.ndarray
+    heads: np.ndarray
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Log-odds by sorted word hash. The one more entry at the end of `log_odds` is for all other words together."""
+    """Log-odds by sorted key of word or stem. The one more entry at the end is for all other words together."""
 
-    words: np.ndarray
+    keys: np.ndarray
     log_odds: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, uses: np.ndarray, totals: np.ndarray) -> Lexicon:
-        """From each word's clean and toxic `uses`, and the `totals` of all words."""
+    def of(cls, candidates: Candidates, uses: np.ndarray, totals: np.ndarray) -> Lexicon:
+        """From each candidate's clean and toxic `uses`, and the `totals` of all words.
+
+        A stem is judged only by the uses that no word or longer stem in the lexicon explains, so one common insult
+        casts no blame on other words that begin like it.
+        """
         if not totals.all():
-            return cls(words[:0], np.zeros(1))
-        shares = totals / totals.sum()
+            return cls(candidates.keys[:0], np.zeros(1))
+        shares, uses, telling = totals / totals.sum(), uses.copy(), np.zeros(len(uses), bool)
 
         def log_odds(counts: np.ndarray) -> np.ndarray:
             return np.diff(np.log((counts + PRIOR_USES * shares) / totals))[:, 0]
 
-        expected = uses.sum(axis=1, keepdims=True) * shares
-        evidence = 2 * (uses * np.log(np.maximum(uses, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
-        telling = (evidence >= MIN_EVIDENCE) & (np.abs(log_odds(uses)) >= MIN_LOG_ODDS)
-        return cls(words[telling], log_odds(np.vstack([uses[telling], totals - uses[telling].sum(axis=0)])))
-
-    def segments(self, hashes: np.ndarray) -> list[tuple[int, int, float]]:
-        """The maximal scoring segments of one text's words."""
-        if not len(self.words):
+        def evidence(counts: np.ndarray) -> np.ndarray:
+            expected = counts.sum(axis=1, keepdims=True) * shares
+            return 2 * (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
+
+        for level in range(1 + len(STEM_BYTES)):
+            own, least = np.flatnonzero(candidates.levels == level), MIN_STEM_LOG_ODDS if level else MIN_LOG_ODDS
+            chosen = own[(evidence(uses[own]) >= MIN_EVIDENCE) & (np.abs(log_odds(uses[own])) >= least)]
+            telling[chosen] = True
+            for shorter in _places(candidates.keys, _stems(candidates.heads[chosen])[level:]):
+                np.subtract.at(uses, shorter[shorter >= 0], uses[chosen[shorter >= 0]])
+        return cls(candidates.keys[telling], log_odds(np.vstack([uses[telling], totals - uses[telling].sum(axis=0)])))
+
+    def segments(self, keys: np.ndarray) -> list[tuple[int, int, float]]:
+        """The maximal scoring segments of one text, from its words' `keys` by level. A word's first known counts."""
+        if not len(self.keys):
             return []
-        places = np.searchsorted(self.words, hashes)
-        return maximal_segments(self.log_odds[np.where(self.words.take(places, mode="clip") == hashes, places, -1)])
+        places = _places(self.keys, keys)
+        return maximal_segments(self.log_odds[places[(places >= 0).argmax(axis=0), np.arange(keys.shape[1])]])
 
 
 @dataclass(frozen=True)
@@ -103,9 +130,9 @@ class ToxicityScorer:
     ) -> ToxicityScorer:
         """Learn from at most `rows_per_label` toxic (1) and as many clean (0) documents that `labels` names by id.
 
-        The model holds the `max_words` most telling words at most. It is calibrated on scores that each document
-        gets from the other folds, as an unseen one would. Unless both labels occur, no passage is ever found, and
-        every document gets one score of at most 0.5.
+        The model holds the `max_words` most telling words and stems at most. It is calibrated on scores that each
+        document gets from the other folds, as an unseen one would. Unless both labels occur, no passage is ever
+        found, and every document gets one score of at most 0.5.
         """
         sample = labelled_sample(docs, labels, label_col, id_col, text_col, rows_per_label)
         sample = materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
@@ -115,8 +142,8 @@ class ToxicityScorer:
 
         def search(texts: pa.Array, folds: pa.Array) -> pa.Array:
             split = _split(texts)
-            per_text = zip(folds.to_pylist(), _hashes_per_text(split), strict=True)
-            scores = [[score for _, _, score in unseeing[fold].segments(hashes)] for fold, hashes in per_text]
+            per_text = zip(folds.to_pylist(), _keys_per_text(split), strict=True)
+            scores = [[score for _, _, score in unseeing[fold].segments(keys)] for fold, keys in per_text]
             return struct_array(words=split.counts(), scores=pa.array(scores, pa.list_(pa.float64())))
 
         found = over_texts(search, "words long, scores array<double>", "text", F.col("fold"))
@@ -138,11 +165,11 @@ class ToxicityScorer:
         def compute(texts: pa.Array) -> pa.Array:
             split = _split(texts)
             evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-            for row, hashes in enumerate(_hashes_per_text(split)):
-                if segments := lexicon.segments(hashes):
+            for row, keys in enumerate(_keys_per_text(split)):
+                if segments := lexicon.segments(keys):
                     starts, ends, scores = map(np.array, zip(*segments, strict=True))
-                    evidence[row] = chance.evidence(scores, len(hashes))
-                    chances = -np.expm1(-np.exp(-chance.surprise(scores, len(hashes))))
+                    evidence[row] = chance.evidence(scores, keys.shape[1])
+                    chances = -np.expm1(-np.exp(-chance.surprise(scores, keys.shape[1])))
                     found = zip(*_code_points(split, row, starts, ends), scores, chances, strict=True)
                     passages[row] = [passage for passage in found if passage[3] <= significance]
             probabilities = sigmoid(intercept + slope * evidence).round(6)
@@ -156,9 +183,21 @@ def _split(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _hashes_per_text(words: Words) -> list[np.ndarray]:
-    hashes = words.hashes().view(np.int64)
-    return [hashes[start:stop] for start, stop in pairwise(words.bounds.tolist())]
+def _stems(heads: np.ndarray) -> np.ndarray:
+    """A row of keys for each of `STEM_BYTES`. No word begins with a zero byte, so no two rows share a key."""
+    return heads << np.array(_STEM_SHIFTS)[:, None]
+
+
+def _keys_per_text(words: Words) -> list[np.ndarray]:
+    """Per text, a row of its words' hashes and the rows of their stems, of which the first is their heads."""
+    keys = np.vstack([words.hashes().view(np.int64), _stems(words.heads().view(np.int64))])
+    return [keys[:, start:stop] for start, stop in pairwise(words.bounds.tolist())]
+
+
+def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each of `keys` is among the sorted `known` ones, or -1."""
+    places = np.searchsorted(known, keys)
+    return np.where(known.take(places, mode="clip") == keys, places, -1)
 
 
 def _code_points(words: Words, row: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -169,41 +208,46 @@ def _code_points(words: Words, row: int, starts: np.ndarray, ends: np.ndarray) -
     return np.searchsorted(characters, [words.starts[first + starts], words.ends[first + ends - 1]])
 
 
-def _count_uses(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the most unevenly used words, their uses by fold and label, and all words' totals.
+def _count_uses(sample: DataFrame, max_words: int) -> tuple[Candidates, np.ndarray, np.ndarray]:
+    """The most unevenly used words and stems, their uses by fold and label, and all words' totals.
 
     A use is a word's first occurrence in a document, with its neighbours, and equal uses count once. So neither
     one document's topic nor a much copied passage is mistaken for toxic vocabulary.
     """
 
-    def first_uses(hashes: np.ndarray) -> np.ndarray:
+    def first_uses(keys: np.ndarray) -> np.ndarray:
+        hashes, heads = keys[:2]
         contexts = window_hashes(np.pad(hashes.view(np.uint64), CONTEXT_WORDS // 2), CONTEXT_WORDS)
         words, firsts = np.unique(hashes, return_index=True)
-        return np.array([words, contexts[firsts].astype(np.int32)])
+        return np.array([words, heads[firsts], contexts[firsts].astype(np.int32)])
 
     def in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                per_text = [first_uses(hashes) for hashes in _hashes_per_text(_split(batch["text"][rows]))]
+                per_text = [first_uses(keys) for keys in _keys_per_text(_split(batch["text"][rows]))]
                 owners = np.repeat(np.arange(len(per_text)), [own.shape[1] for own in per_text])
                 marks = {name: batch[name][rows].take(owners) for name in ("label", "fold")}
-                words, contexts = np.concatenate(per_text, axis=1)
-                yield pa.record_batch({"word": words, "context": contexts.astype(np.int32), **marks})
+                words, heads, contexts = np.concatenate(per_text, axis=1)
+                yield pa.record_batch({"word": words, "head": heads, "context": contexts.astype(np.int32), **marks})
 
-    found = sample.select("text", "label", "fold").mapInArrow(in_context, "word long, context int, label int, fold int")
-    uses = found.groupBy("word", "context", "label").agg(F.min("fold").alias("fold"))
+    schema = "word long, head long, context int, label int, fold int"
+    found = sample.select("text", "label", "fold").mapInArrow(in_context, schema)
+    uses = found.groupBy("word", "head", "context", "label").agg(F.min("fold").alias("fold"))
     cells = {f"uses_{fold}_{label}": f"fold = {fold} AND label = {label}" for fold in range(FOLDS) for label in (0, 1)}
     per_cell = [F.count_if(F.expr(cell)).alias(name) for name, cell in cells.items()]
-    counts = materialize(uses.groupBy("word").agg(*per_cell))
-    totals = np.reshape([total or 0 for total in counts.agg(*map(F.sum, cells)).first()], (FOLDS, 2))
+    words = materialize(uses.groupBy("word", "head").agg(*per_cell))
+    sums = [F.sum(name).alias(name) for name in cells]
+    totals = np.reshape([total or 0 for total in words.agg(*sums).first()], (FOLDS, 2))
+    keys = F.posexplode(F.array("word", *(F.shiftleft("head", shift) for shift in _STEM_SHIFTS))).alias("level", "key")
+    counts = words.select("*", keys).groupBy("level", "key").agg(F.min("head").alias("head"), *sums)
 
     clean, toxic = (sum(F.col(f"uses_{fold}_{label}") for fold in range(FOLDS)) for label in (0, 1))
     toxic_share = float(totals[:, 1].sum() / max(totals.sum(), 1))
     unevenness = F.abs(toxic - toxic_share * (clean + toxic)) / F.sqrt(clean + toxic)
     candidates = counts.where((clean + toxic > 1) & (unevenness > 2 * (toxic_share * (1 - toxic_share)) ** 0.5))
-    table = candidates.orderBy(unevenness.desc(), "word").limit(max_words).toArrow().sort_by("word")
-    per_word = np.column_stack([table[name].to_numpy() for name in cells]).reshape(-1, FOLDS, 2)
-    return table["word"].to_numpy(), per_word, totals
+    table = candidates.orderBy(unevenness.desc(), "key").limit(max_words).toArrow().sort_by("key")
+    per_key = np.column_stack([table[name].to_numpy() for name in cells]).reshape(-1, FOLDS, 2)
+    return Candidates(*(table[name].to_numpy() for name in ("key", "level", "head"))), per_key, totals
 
 
 def _fit_chance(clean: DataFrame) -> ChanceSegments:

@@ -94,6 +94,10 @@ class Words:
         """A 64-bit hash of each word, the same in every process."""
         return hash_slices(self.data, self.starts, self.ends)
 
+    def heads(self) -> np.ndarray:
+        """Each word's first eight bytes as a little-endian number, with zeros after the end of a shorter word."""
+        return _eight_bytes_at(self.data)[self.starts] & _FIRST_BYTES[np.minimum(self.ends - self.starts, 8)]
+
     def spelled(self, positions: np.ndarray) -> pa.Array:
         """The bytes of the words at `positions`."""
         buffers = [None, pa.py_buffer(self.edges), pa.py_buffer(self.data)]
@@ -103,8 +107,7 @@ class Words:
 
 def hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each `data[start:end]`, read eight bytes at a time."""
-    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
-    lengths = ends - starts
+    eight_bytes_at, lengths = _eight_bytes_at(data), ends - starts
     hashes = mix(eight_bytes_at[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
     long = np.flatnonzero(lengths > 8)
     if len(long):
@@ -115,6 +118,10 @@ def hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return hashes
 
 
+def _eight_bytes_at(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive entries along the last axis, placed at the first of them."""
     count = max(hashes.shape[-1] - width + 1, 0)

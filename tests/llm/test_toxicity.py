@@ -32,10 +32,10 @@ def test_segments_match_their_definition(scores):
     assert maximal_segments(np.array(scores, float)) == by_definition(scores)
 
 
-def insulting(seed: int) -> str:
+def insulting(seed: int, insults: list[str] = INSULTS) -> str:
     draw, words = random.Random(seed), words_of(seed, 100)
     for _ in range(3):
-        words.insert(draw.randrange(100), draw.choice(INSULTS))
+        words.insert(draw.randrange(100), draw.choice(insults))
     return " ".join(words)
 
 
@@ -61,6 +61,22 @@ def test_every_passage_of_a_long_document_is_located(spark, scorer):
     assert [text[passage.start : passage.end] for passage in found.passages] == passages and found.score > 0.9
 
 
+def test_words_that_only_begin_like_a_known_insult_are_not_blamed(spark, scorer):
+    (found,) = annotations(scorer.score(documents(spark, (1, insulting(1, ["blockade", "blockheater"])))), "toxicity")
+    assert found.score < 0.5 and not found.passages
+
+
+def test_unseen_forms_of_an_inflected_insult_are_found_by_their_stem(spark):
+    def inflected(seed: int) -> str:
+        return insulting(seed, [f"dolt{ending}{seed}" for ending in words_of(seed, 3, "south")])
+
+    labels = frame(spark, "doc_id bigint, toxic int", *((seed, int(seed >= 200)) for seed in range(240)))
+    learned = documents(spark, *enumerate([*map(prose, range(200)), *map(inflected, range(200, 240))]))
+    unseen = documents(spark, *enumerate([*map(inflected, range(300, 320)), *map(prose, range(320, 340))]))
+    found = annotations(ToxicityScorer.fit(learned, labels).score(unseen), "toxicity")
+    assert [own.score >= 0.7 for own in found] == [True] * 20 + [False] * 20
+
+
 def test_one_label_alone_teaches_nothing(spark):
     docs = documents(spark, (1, insulting(1)), (2, None))
     scorer = ToxicityScorer.fit(docs, frame(spark, "doc_id bigint, toxic int", (1, 1), (2, 1)))

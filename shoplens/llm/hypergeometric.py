@@ -4,6 +4,9 @@ The outcome is distributed as if all blocks had been shuffled and cut into equal
 only counts are split.
 """
 
+from collections.abc import Callable
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,10 @@ from shoplens.llm.frames import uniform
 
 # Outcomes further from the mean than this many times (1 + its root) are too rare for a 52-bit draw.
 REACH = 12
-LEVELS_PER_STAGE = 8
+# After this many levels the nodes are dealt out again, to more tasks the more shards there are.
+LEVELS_PER_STAGE = 6
+
+_HALF_WIDTHS = [2**power for power in reversed(range(30))]
 
 
 def hypergeometric(marked: Column, population: Column, draws: Column, key: Column) -> Column:
@@ -40,45 +46,69 @@ def hypergeometric(marked: Column, population: Column, draws: Column, key: Colum
 
 
 def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> Column:
-    """How many items of each kind are among `draws` taken from an urn with the array `counts` of them."""
+    """How many items of each kind are among `draws` taken from an urn with the array `counts` of them.
+
+    The draws are shared between two halves of the kinds, then between the halves of these, and so on. Drawing for
+    one kind after the other would copy the array of results each time, which is quadratic in the kinds.
+    """
+
+    def from_urn(urn: Column) -> Column:
+        def held(first: Column, width: Column) -> Column:
+            kinds = F.sequence(first, first + width - 1)
+            return _total(F.transform(kinds, lambda kind: F.coalesce(F.get(urn, kind), F.lit(0))))
+
+        def halve(wanted: Column, first: Column, width: Column) -> Column:
+            seed = F.xxhash64(key, first, width)
+            halves = F.array(held(first, width), held(first + width, width))
+            drawn = _let(halves, lambda sizes: hypergeometric(sizes[0], sizes[0] + sizes[1], wanted, seed))
+            return _let(drawn, lambda got: F.array(got, wanted - got))
 
-    def state(population: Column, wanted: Column, taken: Column) -> Column:
-        return F.struct(population.alias("population"), wanted.alias("wanted"), taken.alias("taken"))
+        def refine(taken: Column, width: Column) -> Column:
+            return F.flatten(F.transform(taken, lambda wanted, part: halve(wanted, 2 * part * width, width)))
 
-    def take(urn: Column, count: Column) -> Column:
-        drawn = hypergeometric(count, urn["population"], urn["wanted"], F.xxhash64(key, F.size(urn["taken"])))
-        # Passing the draw through a lambda evaluates it once for both of its uses.
-        return F.transform(
-            F.array(drawn),
-            lambda got: state(urn["population"] - count, urn["wanted"] - got, F.concat(urn["taken"], F.array(got))),
-        )[0]
+        widths = F.filter(F.lit(_HALF_WIDTHS), lambda width: width < F.size(urn))
+        return F.slice(F.aggregate(widths, F.array(draws.cast("long")), refine), 1, F.size(urn))
 
-    population = F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
-    start = state(population, draws.cast("long"), F.array().cast("array<long>"))
-    return F.aggregate(counts, start, take, lambda urn: urn["taken"])
+    return _let(counts, from_urn)
 
 
 def deal_to_shards(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split each `source_index`'s `quota` of blocks among `shards`, whose sizes differ by one block at most.
 
-    The sources are numbered from 0. Returns, per `shard` and `source_index`, its number of `blocks` and the
-    `first_draw` of its range; a source's ranges are disjoint and together cover its quota.
+    Returns, per `shard` and `source_index` of which it gets any, its number of `blocks` and the `first_draw` of its
+    range; a source's ranges are disjoint and together cover its quota. A node of the tree lists only the sources
+    that it has blocks of, so no level holds more entries than there are blocks.
     """
-    counts = F.sort_array(F.collect_list(F.struct("source_index", "quota")))["quota"]
-    nodes = quotas.agg(counts.alias("counts")).selectExpr(
-        "0L AS low", f"{shards}L AS high", "counts", "array_repeat(0L, size(counts)) AS firsts"
+    shares = F.sort_array(F.collect_list(_share(F.col("source_index"), F.col("quota"), F.lit(0).cast("long"))))
+    nodes = quotas.where("quota > 0").agg(shares.alias("shares")).selectExpr("0L AS low", f"{shards}L AS high", "*")
+    low, middle, high, blocks = F.col("low"), F.expr("(low + high) DIV 2"), F.col("high"), F.col("shares.blocks")
+    room = F.call_function("div", _total(blocks) * (middle - low), high - low)
+    lower = multivariate_hypergeometric(blocks, room, F.xxhash64(F.lit(seed), low, high))
+
+    def child(first: Column, end: Column, divide: Callable[[Column, Column], Column]) -> Column:
+        own = F.filter(F.zip_with("shares", "lower", divide), lambda share: share["blocks"] > 0)
+        return F.struct(first.alias("low"), end.alias("high"), own.alias("shares"))
+
+    halves = F.array(
+        child(low, middle, lambda had, gone: _share(had.source_index, gone, had.first_draw)),
+        child(middle, high, lambda had, gone: _share(had.source_index, had.blocks - gone, had.first_draw + gone)),
     )
-    room = F.expr("aggregate(counts, 0L, (held, more) -> held + more) * (middle - low) DIV (high - low)")
-    lower = multivariate_hypergeometric(F.col("counts"), room, F.xxhash64(F.lit(seed), "low", "high"))
-    halves = """inline(array(
-        struct(low, middle AS high, lower AS counts, firsts),
-        struct(middle AS low, high, zip_with(counts, lower, (held, gone) -> held - gone) AS counts,
-               zip_with(firsts, lower, (start, gone) -> start + gone) AS firsts)))"""
     # A node holds the blocks of the shards `low` up to `high`. Each level replaces it by its two halves.
     for level in range((shards - 1).bit_length()):
         if level and level % LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(2**LEVELS_PER_STAGE, "low")
-        drawn = nodes.withColumn("middle", F.expr("(low + high) DIV 2")).withColumn("lower", lower)
-        nodes = drawn.selectExpr(halves).where("low < high")
-    leaves = nodes.selectExpr("int(low) AS shard", "posexplode(arrays_zip(counts, firsts)) AS (source_index, share)")
-    return leaves.selectExpr("shard", "source_index", "share.counts AS blocks", "share.firsts AS first_draw")
+            nodes = nodes.repartition(min(2**level, ceil(shards / 2**LEVELS_PER_STAGE)), "low")
+        nodes = nodes.withColumn("lower", lower).select(F.inline(halves)).where(low < high)
+    return nodes.selectExpr("int(low) AS shard", "inline(shares)")
+
+
+def _share(source: Column, blocks: Column, first_draw: Column) -> Column:
+    return F.struct(source.alias("source_index"), blocks.alias("blocks"), first_draw.alias("first_draw"))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once, however often and in whatever loop it is used."""
+    return F.transform(F.array(value), use)[0]

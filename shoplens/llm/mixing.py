@@ -94,7 +94,7 @@ class Mix:
         described = sizes.join(F.broadcast(sources.withColumnRenamed("source", "name")), F.expr("source <=> name"))
         seeded = described.drop("source", "name", "weight").withColumn("value", F.xxhash64(F.lit(seed), "key"))
         lined_up = materialize(sorted_positions(seeded, ["source_index"]))
-        draws = deal_to_shards(sources, shards, seed).where("blocks > 0")
+        draws = deal_to_shards(sources, shards, seed)
         draws = draws.selectExpr("shard", "source_index", "explode(sequence(first_draw, first_draw + blocks - 1)) draw")
         placements = _uses(lined_up, block_words, seed).join(draws.hint("merge"), ["source_index", "draw"])
         return cls(docs, sources, lined_up, placements, id_col, text_col)

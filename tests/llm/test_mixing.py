@@ -82,3 +82,11 @@ def test_the_tree_splits_every_quota_into_adjoining_ranges_and_even_shards(spark
         ranges = sorted((row.shard, row.first_draw, row.blocks) for row in dealt if row.source_index == source)
         assert [draw for _, first, blocks in ranges for draw in range(first, first + blocks)] == list(range(quota))
     assert set(np.bincount([row.shard for row in dealt], [row.blocks for row in dealt])) == {20, 21}
+
+
+def test_many_small_sources_take_one_entry_per_block(spark):
+    quotas = spark.range(30_000).selectExpr("int(id) AS source_index", "id % 2 AS quota")
+    dealt = deal_to_shards(quotas, 100, seed=2).collect()
+    assert sorted(row.source_index for row in dealt) == list(range(1, 30_000, 2))
+    assert Counter(row.shard for row in dealt) == dict.fromkeys(range(100), 150)
+    assert abs(np.corrcoef([(row.shard, row.source_index) for row in dealt], rowvar=False)[0, 1]) < 0.05

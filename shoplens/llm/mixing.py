@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.execution import ResultTooLarge, materialize
 from shoplens.llm.frames import named
 from shoplens.llm.hypergeometric import deal_to_shards
+from shoplens.operators.joins import Dimension
 from shoplens.operators.ranks import sorted_positions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,7 +27,8 @@ WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 BLOCK_WORDS = 2**12
 SHARD_WORDS = 2**24
 MIN_SHARDS = 64
-# The table of sources is broadcast, and a node of the splitting tree holds a count for each.
+REPEATS_PER_LANE = 10_000
+# The table of sources is broadcast, and the root of the splitting tree holds a count for each.
 MAX_SOURCES = 100_000
 # A prime above every quota shares no factor with it, so multiplying by it permutes the blocks.
 _STRIDE = 2**61 - 1
@@ -85,16 +87,18 @@ class Mix:
             raise ValueError("The share must not be negative; epochs, block size and shards must be positive.")
         size = F.coalesce(F.regexp_count(named(text_col), F.lit(WORD)), F.lit(0)).cast("long")
         columns = _row_key(docs, id_col, text_col).alias("key"), named(source_col).alias("source"), size.alias("n")
-        sizes = materialize(docs.select(*columns))
+        sizes = materialize(docs.select(*columns, F.monotonically_increasing_id().alias("serial")))
         sources = _with_targets(_sources(sizes, weight), share, max_epochs)
         sources = materialize(sources.withColumn("quota", F.expr(f"(goal + {block_words - 1}) DIV {block_words}")))
         if shards is None:
             shards = max(MIN_SHARDS, ceil((sources.agg(F.sum("goal")).first()[0] or 0) / SHARD_WORDS))
 
         described = sizes.join(F.broadcast(sources.withColumnRenamed("source", "name")), F.expr("source <=> name"))
-        seeded = described.drop("source", "name", "weight").withColumn("value", F.xxhash64(F.lit(seed), "key"))
+        # The serial only orders rows that are interchangeable, and lets the sort spread them over its tasks.
+        place = F.struct(F.xxhash64(F.lit(seed), "key").alias("lot"), "serial")
+        seeded = described.withColumn("value", place).drop("source", "name", "weight", "serial")
         lined_up = materialize(sorted_positions(seeded, ["source_index"]))
-        draws = deal_to_shards(sources, shards, seed)
+        draws = materialize(deal_to_shards(sources, shards, seed))
         draws = draws.selectExpr("shard", "source_index", "explode(sequence(first_draw, first_draw + blocks - 1)) draw")
         placements = _uses(lined_up, block_words, seed).join(draws.hint("merge"), ["source_index", "draw"])
         return cls(docs, sources, lined_up, placements, id_col, text_col)
@@ -111,14 +115,14 @@ class Mix:
             F.coalesce("taken", F.lit(0)).alias("taken"),
         )
 
-    def documents(self) -> DataFrame:
+    def documents(self, repeats_per_lane: int = REPEATS_PER_LANE) -> DataFrame:
         """The mix itself: the input's columns, then `shard`, `position` in it from 0, `epoch` and `n_words`.
 
         These four replace input columns of the same names. Each shard lies in one partition, in its order.
+        A row that the input repeats more than `repeats_per_lane` times is handed out by several tasks.
         """
-        keyed = self.docs.select(_row_key(self.docs, self.id_col, self.text_col), F.struct("*")).toDF("key", "doc")
-        used = keyed.dropDuplicates(["key"]).join(self.placements, "key")
-        order = Window.partitionBy("shard").orderBy(F.xxhash64("value", "start"), "source_index", "start")
+        used = self._placed_documents(repeats_per_lane)
+        order = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "start"), "source_index", "start")
         text = F.col("doc")[self.text_col]
         cut = F.array_join(F.slice(F.split(text, WORD_END), 1, F.col("words").cast("int")), "")
         added = {
@@ -131,6 +135,18 @@ class Mix:
         kept[self.text_col] = F.when(F.col("words") < F.col("n"), cut).otherwise(text)
         return used.select(*(value.alias(name) for name, value in (kept | added).items()))
 
+    def _placed_documents(self, repeats_per_lane: int) -> DataFrame:
+        """The placements, each with its `doc`. Merging repeated rows sorts all text, so it is skipped without any."""
+        pair = F.struct(_row_key(self.docs, self.id_col, self.text_col).alias("key"), F.struct("*").alias("doc"))
+        # From a plain projection, Spark would infer a constraint on the key for every subset of the columns.
+        keyed = self.docs.select(F.inline(F.array(pair)))
+        repeats = self.lined_up.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+        distinct = keyed.dropDuplicates(["key"]) if repeats > 1 else keyed
+        if repeats <= repeats_per_lane:
+            return distinct.join(self.placements, "key")
+        salted = Dimension(distinct, ["key"], is_small=False)
+        return salted.attach(self.placements, demand=self.lined_up, rows_per_lane=repeats_per_lane)
+
 
 def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     """The id and a hash of the whole row. Going through JSON admits columns, such as maps, that have no hash."""
@@ -171,7 +187,7 @@ def _uses(lined_up: DataFrame, block_words: int, seed: int) -> DataFrame:
     return uses.withColumn("start", F.expr("epoch * source_size + below")).selectExpr(
         "key",
         "source_index",
-        "value",
+        "value.lot",
         "below",
         "n",
         "epoch",

@@ -55,6 +55,20 @@ def test_another_layout_gives_the_same_mix(mix):
     assert tuples(again.documents().select(*placed)) == tuples(mix.documents().select(*placed))
 
 
+def test_a_row_that_fills_most_of_the_table_is_spread_over_lanes_and_gives_the_same_mix(spark):
+    docs = with_clashing_columns(documents(spark, *ROWS, *[(None, "one two three", None, "B")] * 300))
+    planned, placed = Mix.plan(docs, repeating_weights([5, 1]), shards=2), ("shard", "position", "doc_id", "text")
+    salted, plain = planned.documents(repeats_per_lane=50), planned.documents()
+    assert "_lane" in plan_of(salted) and "_lane" not in plan_of(plain)
+    assert salted.dtypes == plain.dtypes and tuples(salted.select(*placed)) == tuples(plain.select(*placed))
+
+
+def test_text_is_not_aggregated_when_no_row_repeats(spark, mix):
+    distinct = Mix.plan(documents(spark, *dict.fromkeys(ROWS)), repeating_weights([1]), shards=1).documents()
+    assert "first(doc" in plan_of(mix.documents()) and "first(doc" not in plan_of(distinct)
+    assert sum(len(row.text.split()) for row in distinct.collect()) == 900
+
+
 def test_unnamed_sources_stay_out_even_if_the_others_run_dry(spark):
     planned = Mix.plan(documents(spark, *ROWS), fixed_weights({"a": 1, None: 1}), max_epochs=1.5, shards=1)
     taken = planned.usage().groupBy("source_size").sum("taken")

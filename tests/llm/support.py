@@ -1,6 +1,10 @@
-"""Invented prose and awkward rows for the tests of the corpus operators."""
+"""Invented prose, awkward rows and lost executors for the tests of the corpus operators."""
 
 import random
+import threading
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from itertools import accumulate, product
 
@@ -62,3 +66,26 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 def annotations(annotated: DataFrame, column: str) -> list:
     """The values of `column` in the order of the ids."""
     return [value for _, value in sorted(annotated.select("doc_id", column).collect())]
+
+
+@contextmanager
+def losing_executors(spark: SparkSession, every_jobs: int) -> Iterator[list[int]]:
+    """Every few jobs, forget all shuffle files and cached blocks, in mid-flight. Yields the jobs at which it did."""
+    context, done, losses = spark.sparkContext._jsc, threading.Event(), []
+    environment, scheduler = context.sc().env(), context.sc().dagScheduler()
+
+    def keep_losing() -> None:
+        while not done.wait(0.01):
+            if (job := scheduler.numTotalJobs()) >= max(losses, default=0) + every_jobs:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                for cached in list(context.getPersistentRDDs().values()):
+                    cached.unpersist(False)
+                losses.append(job)
+
+    with ThreadPoolExecutor(1) as pool:
+        loser = pool.submit(keep_losing)
+        try:
+            yield losses
+        finally:
+            done.set()
+        loser.result()

@@ -1,10 +1,11 @@
-"""The pipeline on a corpus with one planted case for each stage, and on an empty one."""
+"""The pipeline on a corpus with one planted case for each stage, on an empty one, and with lost executors."""
 
 import pytest
 
 from corpus_pipeline import STAGES, run
+from shoplens.execution import shared
 from shoplens.sources.outputs import OutputFolder
-from tests.llm.support import documents, junk, prose, with_clashing_columns
+from tests.llm.support import documents, junk, losing_executors, prose, with_clashing_columns
 from tests.support import frame, running_ahead, tuples
 
 CLEAN = [(seed, prose(seed, 60 + seed % 90), None, ("a", "b", None)[seed % 3]) for seed in range(300)]
@@ -19,6 +20,7 @@ PLANTED = [(500, f"{prose(501)}\n{LEAKED}"), (600, f"{prose(600, 140)} password=
 def finished(request, spark, tmp_path_factory):
     folders = {is_empty: OutputFolder(spark, str(tmp_path_factory.mktemp("corpus"))) for is_empty in (False, True)}
 
+    @shared
     def run_on(is_empty: bool) -> OutputFolder:
         tables = {
             "documents": with_clashing_columns(documents(spark, *CLEAN, *JUNK, *COPIES, *PLANTED)),
@@ -31,7 +33,7 @@ def finished(request, spark, tmp_path_factory):
         run(spark, folder.root, folder.root)
         return folder
 
-    with running_ahead(request, run_on) as results:
+    with running_ahead(request, lambda is_empty: run_on(is_empty)) as results:
         yield results
 
 
@@ -55,3 +57,12 @@ def test_an_empty_corpus_stays_empty_and_keeps_its_columns(finished, is_empty):
     *filtered, mixed = (folder.read(name) for name, _ in STAGES)
     assert all(table.schema == folder.read("documents.parquet").schema for table in filtered)
     assert mixed.count() == 0 and mixed.columns[-4:] == ["shard", "position", "epoch", "n_words"]
+
+
+@pytest.mark.parametrize("is_empty", [False])
+def test_the_mix_is_the_same_when_executors_keep_getting_lost(spark, finished, is_empty, tmp_path):
+    folder = finished(is_empty=is_empty)
+    with losing_executors(spark, every_jobs=7) as losses:
+        disturbed = run(spark, folder.root, str(tmp_path))
+    assert len(losses) >= 10
+    assert tuples(disturbed.drop("tags")) == tuples(folder.read("source_mixing").drop("tags"))

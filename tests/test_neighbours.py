@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shoplens.operators import clustered_search
 from shoplens.operators.clustered_search import ClusteredIndex, nearest_rows
 from shoplens.operators.imputation import Donors, impute_from_neighbours
 from shoplens.operators.neighbours import Layout, NeighbourIndex
@@ -67,6 +68,23 @@ def test_ten_times_the_points_need_about_as_few_probes_for_the_same_recall(spark
     assert probings[1].probes <= probings[0].probes + 3 <= 8
 
 
+def test_probing_every_cell_is_exact_and_shuffles_few_matches(spark, monkeypatch):
+    points, queries = np.split(np.random.default_rng(8).random((2_100, 2)), [2_000])
+    index = ClusteredIndex.build(as_vectors(spark, points, "point_id"), 2, layout=Layout(cell_points=50))
+    choose, matches = clustered_search.nearest_matches, []
+    monkeypatch.setattr(clustered_search, "nearest_matches", lambda df, k: matches.append(df) or choose(df, k))
+    found = index.search(as_vectors(spark, queries, "query_id"), 3, 2, probes=40)
+    expected = np.argsort(distances(queries, points), axis=1)[:, :3]
+    assert [row[2] for row in tuples(found.select("query_id", "place", "point_id"))] == expected.ravel().tolist()
+    assert matches[0].count() < 2 * expected.size
+
+
+@pytest.mark.parametrize("count", [1, 4, 30, 31])
+def test_the_nearest_centres_are_those_of_a_full_sort_even_with_ties(count):
+    apart = np.random.default_rng(9).integers(0, 9, (50, 30)) * 1.0
+    assert (clustered_search._least(apart, count) == np.argsort(apart, axis=1, kind="stable")[:, :count]).all()
+
+
 def imputed_by_brute_force(values: np.ndarray) -> np.ndarray:
     filled = values.copy()
     for row, column in np.argwhere(np.isnan(values)):

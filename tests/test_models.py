@@ -285,3 +285,11 @@ def test_the_gate_tells_low_from_high_sellers(spark, samples):
 def test_a_gate_that_saw_one_segment_always_chooses_it(spark, sales, p_high):
     gate = train_gate(samples_of(spark, np.full(ROWS, sales)), Forest(trees=2))
     assert set(predict(spark, gate, column="p_high")) == {p_high}
+
+
+def test_a_gate_of_unlimited_depth_holds_few_nodes_in_the_session(spark):
+    sales = np.random.default_rng(12).integers(0, 2, ROWS) * 5.0
+    gate = train_gate(samples_of(spark, sales), Forest(trees=20))
+    assert gate.forest.fitted.totalNumNodes <= 20 * 31
+    # Only deep trees can learn random labels by heart.
+    assert np.mean((predict(spark, gate, X, "predicted_segment") == "high") == (sales > 0)) > 0.97

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shoplens.ml import branches, trees
+from shoplens.ml.segments import train_gate
 from shoplens.ml.splits import BINS, LEAF, SplitRule, bin_edges, leaf_values, split_nodes
 from shoplens.ml.storage import load_model, save_model
 from shoplens.ml.trees import Forest, TreeModel
@@ -78,3 +79,12 @@ def test_a_forest_in_many_shards_and_turns_learns_what_spark_ml_does(spark, monk
     assert predict(spark, setting.fit(samples, vectors)) == pytest.approx(found, abs=1e-12)
     assert predict(spark, setting.fit(replace(samples, seed=1), vectors)) != pytest.approx(found)
     assert trained.model.transform(samples.rows.limit(0)).count() == 0
+
+
+def test_the_gates_probabilities_come_from_its_branches_also_for_repeated_rows(spark):
+    samples = samples_of(spark, Y)
+    gate = train_gate(samples, Forest(trees=10))
+    scored = gate.transform(samples.rows.union(samples.rows)).toArrow().to_pandas()
+    assert gate.forest.branches.table.count() == 10 and len(scored) == 2 * len(Y)
+    assert scored["p_high"].between(0, 1).all() and (scored.groupby("row_id")["p_high"].std() < 1e-12).all()
+    assert ((scored["p_high"] > 0.5) == (scored["label"] >= 2)).mean() > 0.98

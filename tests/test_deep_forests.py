@@ -88,3 +88,8 @@ def test_the_gates_probabilities_come_from_its_branches_also_for_repeated_rows(s
     assert gate.forest.branches.table.count() == 10 and len(scored) == 2 * len(Y)
     assert scored["p_high"].between(0, 1).all() and (scored.groupby("row_id")["p_high"].std() < 1e-12).all()
     assert ((scored["p_high"] > 0.5) == (scored["label"] >= 2)).mean() > 0.98
+
+
+def test_a_search_tells_forests_with_equal_crowns_apart_by_their_branches(spark):
+    trained = trees.train_forest(samples_of(spark, Y), [Forest(trees=10, depth=4), Forest(trees=10, depth=20)])
+    assert trained.choices["chosen"]["depth"] == 20 and trained.model.fitted.getMaxDepth() == 4

@@ -7,6 +7,7 @@ import pytest
 
 from shoplens.ml import branches, trees
 from shoplens.ml.segments import train_gate
+from shoplens.ml.selection import ranked
 from shoplens.ml.splits import BINS, LEAF, SplitRule, bin_edges, leaf_values, split_nodes
 from shoplens.ml.storage import load_model, save_model
 from shoplens.ml.trees import Forest, TreeModel
@@ -93,3 +94,12 @@ def test_the_gates_probabilities_come_from_its_branches_also_for_repeated_rows(s
 def test_a_search_tells_forests_with_equal_crowns_apart_by_their_branches(spark):
     trained = trees.train_forest(samples_of(spark, Y), [Forest(trees=10, depth=4), Forest(trees=10, depth=20)])
     assert trained.choices["chosen"]["depth"] == 20 and trained.model.fitted.getMaxDepth() == 4
+
+
+def test_a_deep_forest_on_fewer_features_keeps_their_names_and_order(spark, out):
+    samples = samples_of(spark, Y).using(["weak", "constant", "strong"])
+    save_model(trees.fit_trees(samples, Forest(trees=10)).model, out)
+    loaded = load_model(out)
+    assert [len(edges) for edges in loaded.branches.crown.edges] == [BINS - 1, 0, BINS - 1]
+    assert ranked(loaded.importances()) == ["strong", "weak", "constant"]
+    assert r_squared(linear_sales(UNSEEN), predict(spark, loaded)) > 0.95

@@ -1,6 +1,7 @@
 """Each trainer on planted data, against a plain implementation or by its accuracy on unseen rows."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -260,6 +261,16 @@ def test_boosting_stops_after_its_patience_and_keeps_the_best_model(spark, sampl
     assert np.sqrt(np.mean(errors**2)) == pytest.approx(min(curve.validation_rmse))
 
 
+def test_early_stopped_trees_are_saved_a_stretch_at_a_time(spark, samples, out):
+    curve = boost_until_stalled(samples, Boosting(rounds=8, rate=0.1, depth=2), patience=4)
+    curve.model.save(out)
+    assert len(list(Path(out.root).glob("*/data"))) == 2
+    loaded = BoostedTrees.load(out)
+    assert len(loaded.trees) == curve.best == 8
+    errors = predict(spark, loaded, X[::5]) - Y[::5]
+    assert np.sqrt(np.mean(errors**2)) == pytest.approx(curve.validation_rmse[-1])
+
+
 def test_every_tree_of_every_stretch_takes_the_same_share_off_the_error(spark):
     """One split explains these labels, which lie far from 0, in more rows than Spark looks at for thresholds."""
     rows = spark.range(30_000).selectExpr("id AS row_id", "id DIV 15 % 2 AS side", "1000 + 2 * side AS quantity_sold")

@@ -4,6 +4,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import functions as F
 
 from shoplens.ml import branches, trees
 from shoplens.ml.segments import train_gate
@@ -103,3 +105,31 @@ def test_a_deep_forest_on_fewer_features_keeps_their_names_and_order(spark, out)
     assert [len(edges) for edges in loaded.branches.crown.edges] == [BINS - 1, 0, BINS - 1]
     assert ranked(loaded.importances()) == ["strong", "weak", "constant"]
     assert r_squared(linear_sales(UNSEEN), predict(spark, loaded)) > 0.95
+
+
+def test_a_deep_forest_reads_its_vectors_no_more_often_in_many_turns_than_in_one(spark, monkeypatch):
+    samples, setting, reads = samples_of(spark, Y), Forest(trees=15), spark.sparkContext.accumulator(0)
+    vectors = trees.as_vectors(samples, setting.rows_per_task)
+    top = setting.estimator(samples).fit(vectors)
+    counted = F.udf(lambda vector: reads.add(1) or vector, VectorUDT())
+
+    def grown() -> tuple[int, np.ndarray]:
+        before = reads.value
+        found = branches.Branches.grow(top, vectors.withColumn("features", counted("features")), SplitRule(9, 2, 1), 1)
+        return reads.value - before, found.importances()
+
+    in_one_turn, importances = grown()
+    monkeypatch.setattr(branches, "ROWS_PER_SHUFFLE", len(X))
+    assert grown() == (in_one_turn, pytest.approx(importances, abs=1e-12))
+
+
+def test_binned_rows_reach_the_leaves_of_spark_ml_also_on_a_threshold(spark, monkeypatch, session_setting):
+    monkeypatch.setattr(branches, "ROWS_PER_RUN", 50)
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    model = trees.fit_trees(samples_of(spark, Y), Forest(trees=5)).model
+    on_thresholds = UNSEEN.copy()
+    for feature, thresholds in enumerate(model.branches.crown.thresholds):
+        on_thresholds[: len(thresholds), feature] = thresholds
+    crown_only = replace(model, branches=replace(model.branches, table=model.branches.table.limit(0)))
+    expected = predict(spark, replace(model, branches=None), on_thresholds)
+    assert predict(spark, crown_only, on_thresholds) == pytest.approx(expected, abs=1e-12)

@@ -1,6 +1,7 @@
 """Forests whose lower levels are grown and kept on the executors."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -133,3 +134,15 @@ def test_binned_rows_reach_the_leaves_of_spark_ml_also_on_a_threshold(spark, mon
     crown_only = replace(model, branches=replace(model.branches, table=model.branches.table.limit(0)))
     expected = predict(spark, replace(model, branches=None), on_thresholds)
     assert predict(spark, crown_only, on_thresholds) == pytest.approx(expected, abs=1e-12)
+
+
+def test_turns_overlap_and_cover_every_tree_once(spark):
+    meeting = Barrier(2, timeout=30)
+
+    def numbers(turn: range):
+        assert len(turn) <= 5
+        meeting.wait()
+        return spark.range(turn.start, turn.stop)
+
+    found = branches._in_turns(spark, numbers, trees=20, rows=branches.ROWS_PER_SHUFFLE // 5)
+    assert [row.id for row in found.collect()] == list(range(20))

@@ -6,6 +6,7 @@ from threading import Barrier
 import numpy as np
 import pytest
 from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from shoplens.ml import branches, trees
@@ -146,3 +147,17 @@ def test_turns_overlap_and_cover_every_tree_once(spark):
 
     found = branches._in_turns(spark, numbers, trees=20, rows=branches.ROWS_PER_SHUFFLE // 5)
     assert [row.id for row in found.collect()] == list(range(20))
+
+
+def test_trees_hand_back_their_predictions_in_blocks(spark, monkeypatch):
+    apply, votes, samples = PandasCogroupedOps.applyInArrow, [], samples_of(spark, Y)
+
+    def recording(*arguments):
+        votes.append(apply(*arguments))
+        return votes[-1]
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", recording)
+    vectors = trees.as_vectors(samples, rows_per_task=70)
+    scored = Forest(trees=10).fit(samples, vectors).predictions(vectors).toArrow()
+    assert sum(own.count() for own in votes) == 10 * vectors.rdd.getNumPartitions()
+    assert len(scored) == len(Y) and r_squared(scored["label"].to_numpy(), scored["prediction"].to_numpy()) > 0.98

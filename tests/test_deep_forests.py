@@ -1,5 +1,6 @@
 """Forests whose lower levels are grown and kept on the executors."""
 
+import tracemalloc
 from dataclasses import replace
 from threading import Barrier
 
@@ -48,6 +49,20 @@ def test_equal_labels_are_not_split():
     assert [own.tolist() for own in found] == [[LEAF], [0.1], [0]]
 
 
+def test_flags_take_no_room_for_bins_that_they_lack():
+    def peak_bytes(last_bin: int) -> int:
+        bins = (side * last_bin).astype(np.uint8)[:, None]
+        tracemalloc.start()
+        features, numbers, _ = split_nodes(root, bins, side * 1.0, np.ones(len(root)), SplitRule(1, 1, 1), random)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert (leaf_values(root, bins, features, numbers) == side).all()
+        return peak
+
+    (root, side), random = np.divmod(np.arange(20_000), 2), np.random.default_rng(3)
+    assert peak_bytes(1) < 0.75 * peak_bytes(BINS - 1)
+
+
 def test_a_frequent_value_takes_one_bin_only():
     assert len(bin_edges(np.append(np.zeros(900), np.arange(100)))) == BINS - 1
     assert (bin_edges(np.array([0.0, 1, 1])), bin_edges(np.ones(3))) == ([0.5], [])

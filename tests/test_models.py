@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from shoplens.ml import trees
+from shoplens.ml import support_vector, trees
 from shoplens.ml.early_stopping import BoostedTrees, boost_until_stalled
 from shoplens.ml.elastic_net import Moments, Penalty, train_elastic_net
 from shoplens.ml.nearest import Neighbours, train_neighbours
@@ -217,6 +217,20 @@ def test_support_vectors_find_the_kernel_that_fits_a_curve(spark):
     assert r_squared(np.cos(2 * UNSEEN[:, 0]), predict(spark, trained.model)) > 0.9
 
 
+def test_tasks_send_one_triangle_of_each_kernels_own_equations(samples, monkeypatch):
+    add_up, sent = support_vector.sum_over_rows, []
+
+    def recording(rows, columns, shape, term):
+        sent.append(np.prod(shape))
+        return add_up(rows, columns, shape, term)
+
+    monkeypatch.setattr(support_vector, "sum_over_rows", recording)
+    settings = [SupportVector(1, 0.1, "linear"), SupportVector(1, 0.1, "radial")]
+    trained = tune_support_vector(samples, settings, landmarks=20, tolerance=0.01)
+    assert max(sent) == 4 * sum(1 + width + width * (width + 1) // 2 for width in (6, 21))
+    assert trained.choices["cv_mse"] == pytest.approx(0.5**2, rel=0.15)
+
+
 def test_support_vectors_ignore_wild_labels(spark):
     spoiled = np.where(np.arange(ROWS) % 20 == 0, 100, Y)
     trained = tune_support_vector(samples_of(spark, spoiled), [SupportVector(1, 0.1, "linear")])

@@ -1,5 +1,6 @@
 """Each trainer on planted data, against a plain implementation or by its accuracy on unseen rows."""
 
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
-from shoplens.ml import support_vector, trees
+from shoplens.ml import heap_budget, support_vector, trees
 from shoplens.ml.early_stopping import BoostedTrees, boost_until_stalled
 from shoplens.ml.elastic_net import Moments, Penalty, train_elastic_net
 from shoplens.ml.nearest import Neighbours, train_neighbours
@@ -263,6 +264,26 @@ def test_a_boosting_search_prefers_the_setting_that_learns(spark, samples):
     assert r_squared(linear_sales(UNSEEN), predict(spark, trained.model)) > 0.85
 
 
+def test_boosting_fits_take_turns_when_their_rows_would_not_all_stay_cached(samples, monkeypatch):
+    settings = [Boosting(rounds=2, depth=2, row_share=0.8, feature_share=0.8)]
+    with_room = trees.train_leaf_limited_boosting(samples, settings)
+    fit, running, at_once = GBTRegressor.fit, [], []
+
+    def counted(estimator, vectors):
+        running.append(estimator)
+        time.sleep(1)
+        at_once.append(len(running))
+        model = fit(estimator, vectors)
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted)
+    monkeypatch.setattr(heap_budget, "cache_capacity", lambda _: 200_000)
+    in_turns = trees.train_leaf_limited_boosting(samples, settings)
+    assert at_once == [1, 1, 1, 1]
+    assert (in_turns.choices, in_turns.importances) == (with_room.choices, with_room.importances)
+
+
 def test_boosting_stops_after_its_patience_and_keeps_the_best_model(spark, samples, out):
     curve = boost_until_stalled(samples, Boosting(rounds=100, rate=0.7, depth=6), patience=3)
     assert curve.best == np.argmin(curve.validation_rmse) + 1 == len(curve.validation_rmse) - 3

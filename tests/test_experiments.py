@@ -1,5 +1,6 @@
 """Saving, restarting and comparing models, and their accuracy on the test tables."""
 
+import time
 from collections.abc import Iterator
 from dataclasses import replace
 from pathlib import Path
@@ -69,6 +70,22 @@ def test_further_rows_are_scored_by_the_kept_models_of_their_segment(spark, expe
     assert experiment.score(rows, ["row_id"]).count() == 4 and written_files(out.path("all_linear")) == kept
 
 
+def test_a_kept_model_scores_while_a_slower_one_is_still_training(spark, experiment, out):
+    scored_meanwhile = []
+
+    def train_slowly(samples, settings):
+        deadline = time.monotonic() + 60
+        while not out.is_complete("scores/all_linear") and time.monotonic() < deadline:
+            time.sleep(0.1)
+        scored_meanwhile.append(out.is_complete("scores/all_linear"))
+        return train_elastic_net(samples, settings)
+
+    experiment.recipes = LINEAR_RECIPES | {("low", "linear"): replace(LINEAR, trainer=train_slowly)}
+    scored = experiment.score(numbered(spark, x=[1.5], flag=[0], quantity_sold=[1]), ["row_id"])
+    assert scored_meanwhile == [True]
+    assert dict(tuples(scored.select("segment", "predicted"))) == pytest.approx({"all": 1.5, "low": 1.5}, abs=1e-3)
+
+
 def test_any_pair_of_csv_files_can_be_modelled(tmp_path, out):
     lines = ["width,the.answer,hint", *(f"{number},{3 * number},{3 * number}" for number in range(20)), "7,n/a,0"]
     (tmp_path / "train.csv").write_text("\n".join(lines))

@@ -186,6 +186,12 @@ def test_a_loaded_model_predicts_what_the_saved_one_did(spark, samples, out, tra
     assert predict(spark, load_model(out)) == pytest.approx(predict(spark, model), abs=1e-12)
 
 
+def test_a_loaded_kernel_model_predicts_the_same_to_the_last_digit(spark, samples, out):
+    model = tune_support_vector(samples, [SupportVector(1, 0.1, "radial")]).model
+    save_model(model, out)
+    assert list(predict(spark, load_model(out))) == list(predict(spark, model))
+
+
 def test_pruning_falls_back_to_a_number_of_best_features():
     importances = {"a": -5.0, "b": 4.0, "c": 3.0, "d": 2.0, "e": 1.0}
     assert without_weakest(importances, 0.5, at_least=3, else_best=4) == ["a", "b", "c"]
